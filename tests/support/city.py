@@ -127,19 +127,21 @@ class City:
         return [*staged, lacking]
 
     def archive(self, rows: list[dict], spec: TableSpec) -> list[dict]:
+        """Files 0 to 8, of which 1, 3 and 5 are faulty, 6 is numbered sparsely and 8 is empty."""
         good = [to_csv(spec, row) for row in rows]
-        files = {file_id: good[file_id::8] for file_id in range(8)}
+        files = {file_id: good[file_id::8] for file_id in range(8)} | {8: []}
         files[1] += [good[0] + ",", "", 'a"b' + good[0], good[0] + "\r", "x" * 600 + good[0]]
-        # Bad records that a file would show as two good ones, and as one good one.
+        # Bad records that, written to a file, would pass as two good ones and as one good one.
         files[3] += [f"{good[0]}\n{good[1]}"]
         text_column = next(field.name for field in spec.fields if field.width)
-        files[5] += to_csv(spec, rows[0] | {text_column: "cut|here"}).replace(
-            "cut|here", '"cut|here"'
-        ).split("|")
-        files[8] = []
+        files[5] += to_csv(spec, rows[0] | {text_column: "cut\nhere"}).split("\n")
         headers = {0: '\ufeff"unclosed', 2: "two\nlines", 4: None}
         records = [
-            {"file_id": file_id, "record_no": number * (700_000 if file_id == 6 else 1), "record_text": text}
+            {
+                "file_id": file_id,
+                "record_no": number * 300_000 if file_id == 6 else number,
+                "record_text": text,
+            }
             for file_id, texts in files.items()
             for number, text in enumerate([headers.get(file_id, "header"), *texts])
             if text is not None

@@ -42,8 +42,8 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def job_name(value) -> str:
-    """Test ids for parameter lists that pair a job with its SQL."""
-    return getattr(value, "__name__", "sql")
+    """Test ids that show the job among the parameters and nothing else."""
+    return getattr(value, "__name__", "")
 
 
 def _sort_key(row: tuple) -> list:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from wardwatch.schemas import LOAD_ORDER, TABLES, TableSpec
 
@@ -26,7 +26,8 @@ def at(text: str) -> datetime:
 
 
 def frame(spark, table: str, rows: list[dict]):
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    schema = from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]), schema)
 
 
 def write_file(path: Path, table: str, rows: list[dict]) -> None:

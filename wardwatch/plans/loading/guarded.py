@@ -9,7 +9,7 @@ always been kept this way; :func:`dropped_rows` shows what it costs.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from wardwatch.functions.logic import all_filled
 from wardwatch.operators.merge import overwrite_matches, winning_rows
 from wardwatch.plans.loading.table import Ledger, StoredTable
-from wardwatch.plans.loading.validation import drop_deliveries
-from wardwatch.schemas import TableSpec
+from wardwatch.plans.loading.validation import Deliveries, drop_deliveries
+from wardwatch.schemas import LOAD_ORDER, TableSpec
 from wardwatch.sources.scratch import materialize
+from wardwatch.sources.snapshots import Transaction
 
 log = logging.getLogger(__name__)
 
@@ -37,21 +38,20 @@ class Outcomes:
     refused: set[int] = field(default_factory=set)
 
 
-def apply_guarded(
-    table: StoredTable, incoming: DataFrame, order: Sequence[str], refused: Collection[int] = ()
-) -> None:
-    """Merge the deliveries not merged before, in one commit. ``refused`` ones are only noted."""
+def apply_loads(table: StoredTable, staged: DataFrame) -> None:
+    """Merge the staged loads in one commit. A load that has had its turn gets no second one."""
     with table.transaction() as change:
-        ledger = Ledger(change.progress, order)
-        incoming = drop_deliveries(incoming, order[0], ledger.applied)
-        months = table.partitions_of(incoming)
-        stored = change.read(months)
-        outcomes = decide(stored, incoming, table.spec, order)
-        if outcomes.updating or outcomes.inserting:
-            change.replace(guarded_merge(stored, incoming, table.spec, order, outcomes), months)
-        ledger.record(outcomes.updating | outcomes.inserting, outcomes.refused.union(refused))
-    for number in sorted(outcomes.refused):
-        log.warning("%s: refused %s %d for a missing value", table.spec.name, order[0], number)
+        ledger = Ledger(change.progress, LOAD_ORDER)
+        pending = drop_deliveries(staged, "load_id", ledger.applied | ledger.refused)
+        _apply(table, change, pending, LOAD_ORDER)
+
+
+def apply_files(table: StoredTable, files: Deliveries) -> None:
+    """Merge the accepted files in one commit, skipping those merged before."""
+    with table.transaction() as change:
+        ledger = Ledger(change.progress, files.order)
+        _apply(table, change, files.without(ledger.applied).rows, files.order)
+        ledger.record(applied=(), refused=files.refused)
 
 
 def decide(
@@ -133,3 +133,17 @@ def dropped_rows(
             F.count_if(lost & all_filled(key)).alias("dropped_keys"),
         )
     )
+
+
+def _apply(
+    table: StoredTable, change: Transaction, incoming: DataFrame, order: Sequence[str]
+) -> None:
+    months = table.partitions_of(incoming)
+    stored = change.read(months)
+    outcomes = decide(stored, incoming, table.spec, order)
+    applied = outcomes.updating | outcomes.inserting
+    if applied:
+        change.replace(guarded_merge(stored, incoming, table.spec, order, outcomes), months)
+    Ledger(change.progress, order).record(applied, outcomes.refused)
+    for number in sorted(outcomes.refused):
+        log.warning("%s: refused load %d, which lacks a required value", table.spec.name, number)

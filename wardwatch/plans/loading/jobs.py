@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from wardwatch.operators.parallel import side_by_side
 from wardwatch.operators.stacking import stack
 from wardwatch.plans.loading import backlog, changes, guarded, refresh, validation
+from wardwatch.plans.loading.inputs import landing, stored_table
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.reports.delivery import as_one_table
 from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TABLES, TableSpec
 from wardwatch.sources import database
-from wardwatch.sources.extracts import unpack_archive
-from wardwatch.sources.folders import unique_name
 from wardwatch.sources.scratch import materialize, scratch_scope, work_folder
 from wardwatch.sources.snapshots import publish
-from wardwatch.sources.tables import read_archive, read_staged, read_stored, table_path
+from wardwatch.sources.tables import read_archive, read_staged, read_stored
 
 
 def refresh_and_report(
@@ -204,20 +203,6 @@ def read_database_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read_table(spark, source, ACCIDENTS.name, ACCIDENTS.month_column)
 
 
-def stored_table(
-    spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str | None
-) -> StoredTable:
-    """The table in the work folder, which starts out as its namesake in the data folder."""
-    return StoredTable(spark, spec, work_folder(spark, work_dir), table_path(data_dir, spec.name))
-
-
-def landing(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str) -> str:
-    """A new landing folder that holds the data folder's archived extracts as CSV files."""
-    folder = f"{work_dir}/extracts/{spec.source}-{unique_name()}"
-    unpack_archive(read_archive(spark, data_dir, spec), spec, folder)
-    return folder
-
-
 def _refresh(
     spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str | None
 ) -> DataFrame:
@@ -241,7 +226,7 @@ def _upsert(table: StoredTable, data_dir: str) -> DataFrame:
 
 
 def _guarded_merge(table: StoredTable, data_dir: str) -> DataFrame:
-    guarded.apply_guarded(table, read_staged(table.spark, data_dir, table.spec), LOAD_ORDER)
+    guarded.apply_loads(table, read_staged(table.spark, data_dir, table.spec))
     return table.rows()
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators.parallel import side_by_side
-from wardwatch.plans.loading.guarded import apply_guarded
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import Deliveries, screen_files
 from wardwatch.plans.reports.delivery import deliver_reports, print_reports
@@ -18,17 +18,20 @@ from wardwatch.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+# How accepted files enter a table: by the upsert, or by ``guarded.apply_files``.
+Merge = Callable[[StoredTable, Deliveries], None]
+
 
 def load_extracts(spark: SparkSession, paths: list[str], spec: TableSpec) -> Deliveries:
     """Read CSV extracts into typed rows, refusing each faulty extract whole."""
     return screen_files(to_records(read_lines(spark, paths), spec), spec)
 
 
-def refresh(table: StoredTable, landing: str, guarded: bool = False) -> DataFrame:
+def refresh(table: StoredTable, landing: str, merge: Merge = StoredTable.apply) -> DataFrame:
     """Merge the landing folder's new extracts into the table, and return the table.
 
     Extracts that were merged before are not even read. Refused ones are tried again, so they can
-    be repaired in place. ``guarded`` selects the rule of :mod:`.guarded` instead of the upsert.
+    be repaired in place.
     """
     applied = table.ledger(FILE_ORDER).applied
     extracts = list_extracts(table.spark, landing)
@@ -36,11 +39,7 @@ def refresh(table: StoredTable, landing: str, guarded: bool = False) -> DataFram
     log.info("%s: %d of %d extracts are not merged yet", table.spec.name, len(new), len(extracts))
     if new:
         with scratch_scope(table.spark):
-            deliveries = load_extracts(table.spark, new, table.spec)
-            if guarded:
-                apply_guarded(table, deliveries.rows, FILE_ORDER, deliveries.refused)
-            else:
-                table.apply(deliveries)
+            merge(table, load_extracts(table.spark, new, table.spec))
     return table.rows()
 
 
@@ -49,7 +48,7 @@ def refresh_and_report(
     landings: dict[TableSpec, str],
     warehouse: str,
     initial_dir: str | None = None,
-    guarded: bool = False,
+    merge: Merge = StoredTable.apply,
 ) -> dict[str, DataFrame]:
     """Refresh both tables, then write the reports to ``<warehouse>/reports`` and print them.
 
@@ -58,7 +57,7 @@ def refresh_and_report(
 
     def refreshed(spec: TableSpec) -> DataFrame:
         initial = table_path(initial_dir, spec.name) if initial_dir else None
-        return refresh(StoredTable(spark, spec, warehouse, initial), landings[spec], guarded)
+        return refresh(StoredTable(spark, spec, warehouse, initial), landings[spec], merge)
 
     requests, accidents = side_by_side(spark, refreshed, TABLES)
     reports = deliver_reports(requests, accidents, f"{warehouse}/reports")

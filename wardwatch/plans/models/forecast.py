@@ -33,14 +33,17 @@ def forecast_daily_requests(requests: DataFrame, year: int) -> DataFrame:
         observed = F.coalesce(F.sum(known).over(alike), F.lit(0))
         return (observed + PRIOR_REQUESTS) / (expected + PRIOR_REQUESTS)
 
+    def last_year_total(value: Column) -> Column:
+        return F.sum(F.when(age.between(1, DAYS_PER_YEAR), value)).over(agency)
+
     days = days.withColumn("mean", F.avg(known).over(agency))
     days = days.withColumn("pattern", effect(F.weekday(day)) * effect(F.month(day)))
-    adjusted = known / F.col("pattern")
-    level = F.avg(F.when(age <= DAYS_PER_YEAR, adjusted)).over(agency)
+    pattern = F.col("pattern")
+    level = last_year_total(known) / last_year_total(pattern)
+    slope = F.regr_slope(known - F.col("mean") * pattern, -age).over(agency)
     # With less than two years to go by, a trend cannot be told from the seasons.
-    has_trend = F.max(age).over(agency) >= 2 * DAYS_PER_YEAR
-    growth = F.when(has_trend, F.regr_slope(adjusted, -age).over(agency) * DAYS_PER_YEAR)
-    forecast = F.greatest(level + growth.otherwise(0), F.lit(0.0)) * F.col("pattern")
+    growth = F.when(F.max(age).over(agency) >= 2 * DAYS_PER_YEAR, slope * DAYS_PER_YEAR)
+    forecast = F.greatest(level + growth.otherwise(0), F.lit(0.0)) * pattern
     return (
         days.withColumn("forecast_requests", forecast)
         .where(day >= start)

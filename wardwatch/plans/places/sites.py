@@ -43,7 +43,7 @@ def _sites_from_grid(points: DataFrame, k: int) -> list[Site]:
         .agg(F.array(F.avg("x"), F.avg("y")).alias("center"), F.count("*").alias("weight"))
         .select("center", "weight")
     )
-    if k == 1 or cells.isEmpty():
+    if min(k, cells.count()) < 2:
         return [(0.0, 0.0)]
     kmeans = KMeans(k=k, weightCol="weight", maxIter=100, tol=TOLERANCE_FEET / 2, seed=1)
     model = kmeans.fit(cells.withColumn("features", array_to_vector("center")))

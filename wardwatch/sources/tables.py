@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TableSpec
+from wardwatch.sources.snapshots import SnapshotTable
 
 ARCHIVE_SCHEMA = "file_id bigint, record_no bigint, record_text string"
 BYTES_PER_BATCH = 256 * 1024**3
@@ -16,6 +17,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A stored table. The data folder may also be a warehouse that the merges keep current."""
+    kept = SnapshotTable(spark, f"{data_dir}/{spec.name}")
+    if kept.snapshot().version:
+        return kept.read().select(*spec.columns)
     return spark.read.schema(spec.schema()).parquet(table_path(data_dir, spec.name))
 
 

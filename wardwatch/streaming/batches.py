@@ -32,9 +32,29 @@ def start(
     )
 
 
-def once(table: SnapshotTable, batch_id: int, write: Callable[[Transaction], None]) -> None:
-    """Commit ``write`` for a batch, unless a run that was stopped has already done so."""
+def once(table: SnapshotTable, batch_id: int, write: Callable[[Transaction], None]) -> bool:
+    """Commit ``write`` for a batch. Returns False if a run that was stopped has already done so."""
     with table.transaction() as change:
-        if change.progress.get("batch", -1) < batch_id:
+        due = change.progress.get("batch", -1) < batch_id
+        if due:
             write(change)
             change.progress["batch"] = batch_id
+    return due
+
+
+def keep_current(
+    table: SnapshotTable,
+    stream: DataFrame,
+    write: Callable[[Transaction, DataFrame], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a stream whose every batch is one commit to a table with the stream's columns."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not once(table, batch_id, lambda change: write(change, batch)):
+            # A stream's state only moves on when its batch is read, needed or not.
+            batch.write.format("noop").mode("append").save()
+
+    table.create_if_missing(stream.schema)
+    return start(stream, handle, table.path, every, output_mode)

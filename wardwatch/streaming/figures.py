@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from wardwatch.plans.reports.tallies import accident_tally
 from wardwatch.schemas import LOAD_ORDER, REQUESTS
 from wardwatch.sources.scratch import materialize
 from wardwatch.sources.snapshots import SnapshotTable, Transaction, publish
-from wardwatch.streaming.batches import once, start
+from wardwatch.streaming.batches import keep_current, once, start
 
 _CASE_SUMS = ("open_cases", "closed_cases", "total_days")
 
@@ -26,8 +28,8 @@ def accidents_per_season_type(
 ) -> StreamingQuery:
     """Publish the standard report by season and offense type anew after each batch."""
     report = standard.accidents_per_season_type(accident_tally(accidents))
-    SnapshotTable(accidents.sparkSession, output).create_if_missing(report.schema)
-    return start(report, lambda rows, _: publish(rows, output), output, every, "complete")
+    table = SnapshotTable(accidents.sparkSession, output)
+    return keep_current(table, report, Transaction.replace, every, "complete")
 
 
 def daily_volume(
@@ -42,17 +44,15 @@ def daily_volume(
         .agg(*volume.source_totals())
     )
     table = SnapshotTable(counts.sparkSession, output, F.year("calendar_date"))
-    table.create_if_missing(counts.schema)
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        with table.transaction() as change:
-            changed = materialize(changed)
-            years = table.partitions_of(changed)
-            # The counts only ever grow, so the higher of two is the newer.
-            latest = (F.max(source).alias(source) for source in volume.SOURCES)
-            change.replace(change.read(years).union(changed).groupBy(*key).agg(*latest), years)
+    def store(change: Transaction, batch: DataFrame) -> None:
+        changed = materialize(batch)
+        years = table.partitions_of(changed)
+        # The counts only ever grow, so the higher of two is the newer.
+        latest = (F.max(source).alias(source) for source in volume.SOURCES)
+        change.replace(change.read(years).union(changed).groupBy(*key).agg(*latest), years)
 
-    return start(counts, store, output, every, "update")
+    return keep_current(table, counts, store, every, "update")
 
 
 def response_per_neighborhood(
@@ -74,21 +74,23 @@ def response_per_neighborhood(
     figures.create_if_missing(_sum_cases(_contributions(updates, 1)).schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # The figures commit first. If the cases then fail to, the repeated batch redoes only them.
-        with cases.transaction() as change:
+        def merge_cases(change: Transaction) -> None:
             months = cases.partitions_of(batch)
             old = change.read(months)
             change.replace(latest_per_key(old.union(batch), REQUESTS.key, LOAD_ORDER), months)
-            shift = _contributions(change.read(months), 1).union(_contributions(old, -1))
-
-            def add_shift(report: Transaction) -> None:
-                report.replace(_sum_cases(report.read().select(*shift.columns).union(shift)))
+            # The figures commit first. If the cases then fail to, a restart redoes only the cases.
+            once(figures, batch_id, partial(_swap_cases, old, change.read(months)))
 
-            once(figures, batch_id, add_shift)
+        once(cases, batch_id, merge_cases)
 
     return start(updates, update, output, every)
 
 
+def _swap_cases(old: DataFrame, new: DataFrame, figures: Transaction) -> None:
+    shift = _contributions(new, 1).union(_contributions(old, -1))
+    figures.replace(_sum_cases(figures.read().select(*shift.columns).union(shift)))
+
+
 def _contributions(cases: DataFrame, sign: int) -> DataFrame:
     values = (is_open(), ~is_open(), F.coalesce(response_days(), F.lit(0)))
     signed = ((sign * value.cast("int")).alias(name) for name, value in zip(_CASE_SUMS, values))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwatch.plans.loading.jobs import landing, stored_table
+from wardwatch.plans.loading.inputs import landing, stored_table
 from wardwatch.schemas import ACCIDENTS, REQUESTS
 from wardwatch.sources.scratch import work_folder
 from wardwatch.sources.snapshots import read_published
@@ -31,10 +31,8 @@ def stream_request_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Upsert streamed requests, never an older version over a newer, and return the table."""
-    work_dir = work_folder(spark, work_dir)
     table = stored_table(spark, data_dir, REQUESTS, work_dir)
-    staged = stream_staged(spark, data_dir, REQUESTS)
-    merges.merge_staged_rows(table, staged, f"{work_dir}/keyless_requests").awaitTermination()
+    merges.merge_staged_rows(table, stream_staged(spark, data_dir, REQUESTS)).awaitTermination()
     return table.rows()
 
 

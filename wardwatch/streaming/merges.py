@@ -11,8 +11,8 @@ from wardwatch.plans.loading.validation import screen_files, split_unmatchable
 from wardwatch.schemas import LOAD_ORDER, TableSpec
 from wardwatch.sources.extracts import stream_lines, to_records
 from wardwatch.sources.scratch import scratch_scope
-from wardwatch.sources.snapshots import SnapshotTable
-from wardwatch.streaming.batches import once, start
+from wardwatch.sources.snapshots import SnapshotTable, Transaction
+from wardwatch.streaming.batches import keep_current, once, start
 
 
 def merge_arriving_files(
@@ -32,20 +32,17 @@ def merge_arriving_files(
 
 
 def merge_staged_rows(
-    table: StoredTable, staged: DataFrame, side_output: str, every: str | None = None
+    table: StoredTable, staged: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert a stream of staged rows. Those with a null in their key go to ``side_output``."""
-    set_aside = SnapshotTable(table.spark, side_output)
-    set_aside.create_if_missing(split_unmatchable(staged, table.spec)[1].schema)
+    """Upsert a stream of staged rows. Those with a null in their key go to ``<table>/keyless``."""
+    set_aside = SnapshotTable(table.spark, f"{table.path}/keyless")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed, keyless = split_unmatchable(batch, table.spec)
         once(set_aside, batch_id, lambda change: change.append(keyless))
-        # Upserting keyed rows a second time changes nothing, so this needs no guard.
-        with table.transaction() as change:
-            table.upsert(change, keyed, LOAD_ORDER)
+        once(table, batch_id, lambda change: table.upsert(change, keyed, LOAD_ORDER))
 
-    return start(staged, merge, side_output, every)
+    return start(staged, merge, f"{table.path}/row_stream", every)
 
 
 def drop_resent_rows(
@@ -57,10 +54,8 @@ def drop_resent_rows(
     of every row in the state store, and copies within a batch collapse before the shuffle.
     """
     versions = SnapshotTable(staged.sparkSession, output, month_label(spec.month_column))
-    versions.create_if_missing(spec.schema())
 
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        with versions.transaction() as change:
-            change.append(batch.distinct().subtract(change.read(versions.partitions_of(batch))))
+    def append_unseen(change: Transaction, batch: DataFrame) -> None:
+        change.append(batch.distinct().subtract(change.read(versions.partitions_of(batch))))
 
-    return start(staged.select(*spec.columns), append_unseen, output, every)
+    return keep_current(versions, staged.select(*spec.columns), append_unseen, every)
