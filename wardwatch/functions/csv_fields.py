@@ -1,16 +1,17 @@
 """The CSV dialect of the extracts, as SQL expressions over text columns.
 
-Each function takes the name of a column and returns SQL text. A table needs several of these for
-each of its columns, and text reaches the JVM in one call where a ``Column`` tree takes hundreds.
-Conversions return null for a value that they cannot read.
+Spark's own CSV parser does not fit a strict load: it repairs bad quoting instead of reporting it,
+reads ``1d`` and ``NaN`` as numbers, and gives some characters a meaning that they do not have here.
+
+Each function takes and returns SQL text. A table needs some of these for each of its columns, and
+text reaches the JVM in one call where a ``Column`` tree takes hundreds.
 """
 
 from __future__ import annotations
 
-from wardwatch.schemas import DOUBLE, INT, TIMESTAMP, Field
-
-# One field and its comma: wholly quoted with inner quotes doubled, or bare.
-FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+# A field is wholly quoted, with inner quotes doubled, or bare.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+RECORD = rf"^{FIELD}(?:,{FIELD})*+\z"
 
 INTEGER = r"^ *[+-]?\d+ *\z"
 DECIMAL_NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d+)? *\z"
@@ -25,38 +26,43 @@ MONTH_FIRST_TIMESTAMP = (
 )
 
 
-def split_fields(record: str) -> str:
-    """The record's fields, quotes and all, up to the first one that is badly quoted."""
-    return f"regexp_extract_all({record} || ',', r'{FIELD}', 1)"
+def well_quoted(record: str) -> str:
+    return f"({record} RLIKE r'{RECORD}')"
 
 
-def covers_record(fields: str, record: str) -> str:
-    """Whether :func:`split_fields` reached the end of the record, so its quoting is right."""
-    return f"(size({fields}) > 0 AND array_join({fields}, ',') = {record})"
+def split_fields(record: str) -> str:
+    """The record's fields, quotes and all, or null if it is badly quoted."""
+    special = " OR ".join(f"contains({record}, '{mark}')" for mark in ('"', r"\r", r"\n"))
+    return rf"""CASE
+        WHEN NOT ({special}) THEN split({record}, ',')
+        WHEN {well_quoted(record)} THEN regexp_extract_all({record} || ',', r'({FIELD}),', 1) END"""
 
 
-def unquoted(field: str, quoted_empty_is_null: bool) -> str:
-    """A field's text. A bare empty field is null; ``""`` is null or empty text, as asked."""
+def unquoted(field: str) -> str:
+    """A field's text, or null for a bare empty field."""
     return f"""CASE
-        WHEN {field} = '' OR ({field} = '""' AND {quoted_empty_is_null}) THEN NULL
         WHEN startswith({field}, '"')
             THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field} END"""
-
-
-def converted(text: str, field: Field) -> str:
-    """The text as a value of the field's type, or null if it is unreadable or too wide."""
-    if field.type == INT:
-        return f"if({text} RLIKE r'{INTEGER}', try_cast({text} AS int), NULL)"
-    if field.type == DOUBLE:
-        number = f"try_cast({text} AS double)"
-        finite = f"abs({number}) < double('Infinity')"
-        return f"if({text} RLIKE r'{DECIMAL_NUMBER}' AND {finite}, {number}, NULL)"
-    if field.type == TIMESTAMP:
-        return f"""CASE
-            WHEN {text} RLIKE r'{ISO_TIMESTAMP}' THEN try_cast({text} AS timestamp_ntz)
-            WHEN {text} RLIKE r'{MONTH_FIRST_TIMESTAMP}' THEN {_month_first(text)} END"""
-    return f"if(length({text}) <= {field.width}, {text}, NULL)"
+        WHEN {field} <> '' THEN {field} END"""
+
+
+def to_int(text: str) -> str:
+    """The text as a 32-bit integer, or null."""
+    return f"if({text} RLIKE r'{INTEGER}', try_cast({text} AS int), NULL)"
+
+
+def to_double(text: str) -> str:
+    """The text as a finite double, or null."""
+    number = f"try_cast({text} AS double)"
+    finite = f"abs({number}) < double('Infinity')"
+    return f"if({text} RLIKE r'{DECIMAL_NUMBER}' AND {finite}, {number}, NULL)"
+
+
+def to_timestamp(text: str) -> str:
+    """The text as a zone-less timestamp, or null."""
+    return f"""CASE
+        WHEN {text} RLIKE r'{ISO_TIMESTAMP}' THEN try_cast({text} AS timestamp_ntz)
+        WHEN {text} RLIKE r'{MONTH_FIRST_TIMESTAMP}' THEN {_month_first(text)} END"""
 
 
 def _month_first(text: str) -> str:

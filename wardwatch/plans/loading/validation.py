@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from wardwatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-REASON_BY_TYPE = {INT: "number", DOUBLE: "number", TIMESTAMP: "timestamp", TEXT: "too_long"}
+READERS = {INT: csv_fields.to_int, DOUBLE: csv_fields.to_double, TIMESTAMP: csv_fields.to_timestamp}
 LONGEST_IN_LIST = 1_000
 
 
@@ -51,24 +51,7 @@ def judge_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     ``too_long`` or ``missing_id``. Only bad records keep their text. No record raises an error.
     """
     fields = records.withColumn("fields", F.expr(csv_fields.split_fields("record_text")))
-    kept = [*FILE_ORDER, "record_text"]
-    texts = fields.selectExpr(
-        *kept,
-        f"""CASE WHEN NOT {csv_fields.covers_record("fields", "record_text")} THEN 'quoting'
-            WHEN size(fields) <> {len(spec.fields)} THEN 'field_count' END AS malformed""",
-        *(
-            csv_fields.unquoted(f"get(fields, {position})", name in spec.quoted_empty_is_null)
-            + f" AS text_{name}"
-            for position, name in enumerate(spec.columns)
-        ),
-    )
-    values = texts.selectExpr(
-        "*",
-        *(
-            f"{csv_fields.converted(f'text_{field.name}', field)} AS {field.name}"
-            for field in spec.fields
-        ),
-    )
+    values = fields.selectExpr("*", *_values(spec))
     return values.withColumn("fault", F.expr(_first_fault(spec))).selectExpr(
         *FILE_ORDER,
         "fault.reason",
@@ -148,15 +131,37 @@ def drop_deliveries(rows: DataFrame, column: str, numbers: Collection[int]) -> D
     return lookup_join(rows, listed, [column], "left_anti")
 
 
+def _values(spec: TableSpec) -> Iterator[str]:
+    """Each column read from its place in ``fields``. It is null where that is unreadable."""
+    for position, field in enumerate(spec.fields):
+        text = csv_fields.unquoted(f"get(fields, {position})")
+        if field.type != TEXT:
+            # The lambda unquotes a field only once. It also keeps Spark from fusing all columns
+            # into one method too long for the JVM to compile, which would double the time.
+            yield f"transform(array({text}), t -> {READERS[field.type]('t')})[0] AS {field.name}"
+        elif field.name in spec.quoted_empty_is_null:
+            yield f"nullif({text}, '') AS {field.name}"
+        else:
+            yield f"{text} AS {field.name}"
+
+
 def _first_fault(spec: TableSpec) -> str:
-    def fault(reason: str, column: str) -> str:
-        return f"named_struct('reason', {reason}, 'column_name', {column})"
-
-    cases = [f"WHEN malformed IS NOT NULL THEN {fault('malformed', 'NULL')}"]
-    for field in spec.fields:
-        name, reason = field.name, REASON_BY_TYPE[field.type]
-        unreadable = f"text_{name} IS NOT NULL AND {name} IS NULL"
-        cases.append(f"WHEN {unreadable} THEN {fault(repr(reason), repr(name))}")
+    checks = [
+        ("fields IS NULL", "quoting", None),
+        (f"size(fields) <> {len(spec.fields)}", "field_count", None),
+    ]
+    for position, field in enumerate(spec.fields):
+        name = field.name
+        if field.type == TEXT:
+            checks.append((f"length({name}) > {field.width}", "too_long", name))
+        else:
+            nulls = """'', '""'""" if name in spec.quoted_empty_is_null else "''"
+            reason = "timestamp" if field.type == TIMESTAMP else "number"
+            checks.append((f"{name} IS NULL AND fields[{position}] NOT IN ({nulls})", reason, name))
         if name in spec.required:
-            cases.append(f"WHEN {name} IS NULL THEN {fault(repr('missing_id'), repr(name))}")
+            checks.append((f"{name} IS NULL", "missing_id", name))
+    cases = (
+        f"WHEN {fails} THEN struct('{reason}' AS reason, {repr(name) if name else 'NULL'} AS column_name)"
+        for fails, reason, name in checks
+    )
     return f"CASE {' '.join(cases)} END"

@@ -17,13 +17,14 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardwatch.functions.csv_fields import covers_record, split_fields
+from wardwatch.functions.csv_fields import well_quoted
 from wardwatch.schemas import TableSpec
 from wardwatch.sources.folders import Folder
 
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # What is left of an extract's name without its extensions and other characters is its number.
-NOT_THE_NUMBER = r"\..*|[^0-9]"
+# A hyphen is a sign only in a name like ``file_id=-1``.
+NOT_THE_NUMBER = r"\..*|(?<!=)-|[^0-9-]"
 RECORDS_PER_PART = 1_000_000
 
 
@@ -84,16 +85,15 @@ def unpack_archive(archive: DataFrame, spec: TableSpec, landing: str) -> None:
     """
     text = F.col("record_text")
     is_header = F.col("record_no") == 0
-    parts = archive.withColumn("part", F.floor(F.col("record_no") / RECORDS_PER_PART))
+    parts = archive.withColumn("part", F.expr(f"greatest(record_no, 0) div {RECORDS_PER_PART}"))
 
     archived_header = F.max(F.when(is_header, F.translate(text, "\r\n", "  ")))
     headers = parts.groupBy("file_id", "part").agg(
         F.coalesce(archived_header, F.lit(",".join(spec.columns))).alias("record_text")
     )
-    well_quoted = F.expr(covers_record(split_fields("record_text"), "record_text"))
     as_one_field = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     records = parts.where(~is_header).withColumn(
-        "record_text", F.when(well_quoted, text).otherwise(as_one_field)
+        "record_text", F.when(F.expr(well_quoted("record_text")), text).otherwise(as_one_field)
     )
     (
         records.unionByName(headers, allowMissingColumns=True)
