@@ -18,6 +18,10 @@ from wardwatch.sources.scratch import materialize
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows, and
 # is joined like any other.
 MOST_HOT_KEYS = 100_000
+# Bounds the copies of a lookup row. The hottest keys get larger slices instead of more.
+MOST_SLICES = 10_000
+# Key sizes are estimated from about this many rows per slice.
+ROWS_SEEN_PER_SLICE = 50
 
 
 def lookup_join(
@@ -47,13 +51,13 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, which must have no nested columns, are small enough to broadcast."""
-    row_bytes = F.lit(8 * (len(rows.columns) + 1))
+    row_bytes = [f"{8 * (len(rows.columns) + 1)}L"]
     for field in rows.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot measure the nested column {field.name}")
         if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.expr(f"coalesce(octet_length(`{field.name}`), 0)")
-    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
+            row_bytes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+    (total,) = rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()
     return total <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
@@ -61,15 +65,8 @@ def _salt(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row in one slice of its key, and each partner in all of them."""
-    per_slice = ROWS_PER_SLICE.of(rows.sparkSession)
     fingerprint = F.xxhash64(*on)
-    hot_keys = materialize(
-        rows.groupBy(fingerprint.alias("_key"))
-        .agg(F.ceil(F.count("*") / per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(MOST_HOT_KEYS)
-    )
+    hot_keys = materialize(_hot_keys(rows.select(fingerprint.alias("_key"))))
 
     def with_slices(side: DataFrame) -> DataFrame:
         return side.withColumn("_key", fingerprint).join(F.broadcast(hot_keys), "_key", "left")
@@ -84,3 +81,18 @@ def _salt(
             *partners.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(salt)
         ),
     )
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The keys that need several ``_slices``. A poor estimate costs balance, never a row."""
+    per_slice = ROWS_PER_SLICE.of(keys.sparkSession)
+    seen_per_slice = min(ROWS_SEEN_PER_SLICE, per_slice)
+    slices = F.least(F.ceil(F.count("*") / seen_per_slice), F.lit(MOST_SLICES))
+    return (
+        keys.sample(fraction=seen_per_slice / per_slice, seed=0)
+        .groupBy("_key")
+        .agg(slices.alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"))
+        .limit(MOST_HOT_KEYS)
+    )

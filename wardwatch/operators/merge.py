@@ -26,25 +26,36 @@ def upsert(
     The last incoming row of each key replaces every stored row with that key, so stored repeats
     stay repeated, or is inserted once. Incoming rows with a null in the key are all appended.
     """
-    winners = winning_rows(incoming, key, order)
-    added = unmatched(winners, stored, key).unionByName(incoming.where(~all_filled(key)))
-    updated = overwrite_matches(stored, winners, key, order)
-    return updated.unionByName(added, allowMissingColumns=True)
+    return upsert_versions(stored, materialize(last_versions(incoming, key, order)), key, order)
+
+
+def last_versions(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The incoming rows that no later one supersedes."""
+    keyed = all_filled(key)
+    return latest_per_key(incoming.where(keyed), key, order).union(incoming.where(~keyed))
+
+
+def upsert_versions(
+    stored: DataFrame, versions: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """:func:`upsert` for a table that already holds only :func:`last_versions`."""
+    updated = overwrite_matches(stored, versions.where(all_filled(key)), key, order)
+    return updated.unionByName(_unmatched(versions, stored, key), allowMissingColumns=True)
 
 
 def upsert_changes(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """What :func:`upsert` takes out of unstamped rows (``sign`` -1) and puts in (``sign`` 1)."""
-    winners = winning_rows(incoming, key, order)
+    versions = materialize(last_versions(incoming, key, order))
     new_values = [name if name in key else new(name).alias(name) for name in stored.columns]
     swap = F.array(
         F.struct(*stored.columns, F.lit(-1).alias("sign")),
         F.struct(*new_values, F.lit(1).alias("sign")),
     )
-    replaced = with_winner(stored, winners, key, "inner").select(F.inline(swap))
-    added = unmatched(winners, stored, key).unionByName(incoming.where(~all_filled(key)))
-    return replaced.unionByName(added.select(*stored.columns, F.lit(1).alias("sign")))
+    matched = with_winner(stored, versions.where(all_filled(key)), key, "inner")
+    added = _unmatched(versions, stored, key).select(*stored.columns, F.lit(1).alias("sign"))
+    return matched.select(F.inline(swap)).unionByName(added)
 
 
 def winning_rows(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -79,6 +90,8 @@ def new(name: str) -> Column:
     return F.col(f"new_{name}")
 
 
-def unmatched(winners: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The winners whose key is not stored yet."""
-    return winners.join(stored.select(*key).distinct(), list(key), "left_anti")
+def _unmatched(versions: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows with a null in their key go around the join, so both its sides hold each key once."""
+    keyed = all_filled(key)
+    unknown = versions.where(keyed).join(stored.select(*key).distinct(), list(key), "left_anti")
+    return unknown.unionByName(versions.where(~keyed))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardwatch.operators.merge import last_versions, upsert_versions
 from wardwatch.plans.loading.table import Ledger, StoredTable
 from wardwatch.plans.loading.validation import screen_loads
 from wardwatch.schemas import LOAD_ORDER
 from wardwatch.sources.scratch import materialize, scratch_scope
+from wardwatch.sources.snapshots import Transaction
 
 LOG_SCHEMA = (
     "load_id bigint, staged_rows bigint, updated_rows bigint, inserted_rows bigint, "
@@ -26,11 +28,16 @@ def apply_backlog(table: StoredTable, staged: DataFrame, most_loads: int | None
     due = sorted(loads.accepted - table.ledger(LOAD_ORDER).applied)[:most_loads]
     if not due:
         return
+    rows = loads.without(loads.accepted - set(due)).rows
+    summaries = rows.groupBy("load_id").agg(
+        F.count("*").alias("staged_rows"), F.collect_set(table.partition).alias("months")
+    )
     with scratch_scope(table.spark):
         # Sorted into a folder per load once, the backlog is not scanned again for every load.
-        by_load = materialize(loads.without(loads.accepted - set(due)).rows, "load_id")
-        for load_id in due:
-            _apply_load(table, load_id, by_load.where(F.col("load_id") == load_id))
+        versions = last_versions(rows, ["load_id", *table.spec.key], ["row_id"])
+        versions = materialize(versions, partition_by="load_id")
+        for load in sorted(summaries.collect()):
+            _apply_load(table, load, versions.where(F.col("load_id") == load.load_id))
 
 
 def load_log(table: StoredTable) -> DataFrame:
@@ -38,29 +45,36 @@ def load_log(table: StoredTable) -> DataFrame:
     return table.spark.createDataFrame(table.snapshot().progress.get("load_log", []), LOG_SCHEMA)
 
 
-def _apply_load(table: StoredTable, load_id: int, rows: DataFrame) -> None:
+def _apply_load(table: StoredTable, load: Row, versions: DataFrame) -> None:
     with table.transaction() as change:
         ledger = Ledger(change.progress, LOAD_ORDER)
-        if load_id in ledger.applied:
+        if load.load_id in ledger.applied:
             return
-        before = change.read()
-        table.upsert(change, rows, LOAD_ORDER)
-        ledger.record([load_id])
-        entry = _log_entry(load_id, rows, before, change.read())
-        change.progress.setdefault("load_log", []).append(entry)
+        rows_before, before = _table_rows(change), change.read(load.months)
+        change.replace(upsert_versions(before, versions, table.spec.key, LOAD_ORDER), load.months)
+        written, inserted = _count_changes(load.load_id, before, change.read(load.months))
+        ledger.record([load.load_id])
+        change.progress.setdefault("load_log", []).append(
+            {
+                "load_id": load.load_id,
+                "staged_rows": load.staged_rows,
+                "updated_rows": written - inserted,
+                "inserted_rows": inserted,
+                "table_rows": rows_before + inserted,
+                "version": change.snapshot.version + 1,
+            }
+        )
 
 
-def _log_entry(load_id: int, staged: DataFrame, before: DataFrame, after: DataFrame) -> dict:
-    """Counted from the written files: the rows that carry the load's stamp are its work."""
-    totals = after.agg(
-        F.count("*").alias("table_rows"), F.count_if(F.col("load_id") == load_id).alias("stamped")
-    )
-    inserted = F.col("table_rows") - before.agg(F.count("*")).scalar()
-    entry = totals.select(
-        F.lit(load_id).alias("load_id"),
-        staged.agg(F.count("*")).scalar().alias("staged_rows"),
-        (F.col("stamped") - inserted).alias("updated_rows"),
-        inserted.alias("inserted_rows"),
-        "table_rows",
-    )
-    return entry.first().asDict()
+def _table_rows(change: Transaction) -> int:
+    """The table's size. The log has it, unless another job has written since the last load."""
+    log = change.progress.get("load_log")
+    if log and log[-1]["version"] == change.snapshot.version:
+        return log[-1]["table_rows"]
+    return change.read().count()
+
+
+def _count_changes(load_id: int, before: DataFrame, after: DataFrame) -> Row:
+    """From the written files: the rows that carry the load's stamp, and the growth in rows."""
+    signed = after.selectExpr("load_id", "1 AS sign").union(before.selectExpr("NULL", "-1"))
+    return signed.agg(F.count_if(F.col("load_id") == load_id), F.sum("sign")).first()

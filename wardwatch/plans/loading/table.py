@@ -67,9 +67,8 @@ class StoredTable(SnapshotTable):
             self.upsert(change, pending.rows, pending.order)
             ledger.record(pending.accepted, pending.refused)
 
-    def upsert(self, change: Transaction, incoming: DataFrame, order: Sequence[str]) -> set[str]:
-        """Upsert rows as part of a transaction, and return the months that they touched."""
+    def upsert(self, change: Transaction, incoming: DataFrame, order: Sequence[str]) -> None:
+        """Upsert rows as part of a transaction."""
         months = self.partitions_of(incoming)
         if months:
             change.replace(upsert(change.read(months), incoming, self.spec.key, order), months)
-        return months

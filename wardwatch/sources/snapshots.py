@@ -86,7 +86,7 @@ class SnapshotTable:
     def read(
         self, partitions: Collection[str] | None = None, snapshot: Snapshot | None = None
     ) -> DataFrame:
-        """All rows, or those in the files that can hold the given partitions."""
+        """All rows, or those of the given partitions."""
         snapshot = snapshot or self.snapshot()
         if snapshot.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
@@ -96,7 +96,10 @@ class SnapshotTable:
             if _covers(partitions, partition)
             for folder in folders
         ]
-        return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
+        rows = self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
+        if partitions is not None and MIXED in snapshot.folders:
+            return rows.where(self.partition.isin(sorted(partitions)))
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall in."""
@@ -106,8 +109,10 @@ class SnapshotTable:
         """Give each partition a single folder, rewriting only those that have none or several."""
         with self.transaction() as change:
             folders = change.snapshot.folders
-            untidy = {name for name in folders if name == MIXED or len(folders[name]) > 1}
-            if untidy:
+            untidy = {name for name in folders if len(folders[name]) > 1}
+            if MIXED in folders:
+                change.replace(change.read())
+            elif untidy:
                 change.replace(change.read(untidy), untidy)
 
     @contextmanager
@@ -140,6 +145,11 @@ class Transaction:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Put the rows in the place of those that ``read(partitions)`` returns."""
+        if partitions is not None and MIXED in self.snapshot.folders:
+            # Mixed files go as a whole, so their other rows move to their own partitions now.
+            mixed = Snapshot(0, self.snapshot.schema, {MIXED: self.snapshot.folders[MIXED]})
+            elsewhere = ~self.table.partition.isin(sorted(partitions))
+            rows = rows.unionByName(self.table.read(snapshot=mixed).where(elsewhere))
         self.snapshot.folders = {
             partition: folders
             for partition, folders in self.snapshot.folders.items()
