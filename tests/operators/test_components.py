@@ -2,13 +2,17 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.graphs import components
+from tests.support.session import configured
 from wardwatch.operators.components import with_component
+from wardwatch.settings import EDGES_PER_TASK
 
 
-def test_long_chain_star_loops_and_lone_vertices(spark):
+@pytest.mark.parametrize("edges_per_task", [25, 1000])
+def test_long_chain_star_loops_and_lone_vertices(spark, edges_per_task):
     draw = random.Random(3)
     chain = draw.sample(range(400), 400)
     edges = list(zip(chain, chain[1:]))
@@ -16,9 +20,10 @@ def test_long_chain_star_loops_and_lone_vertices(spark):
     edges += [(draw.randrange(500, 700), draw.randrange(500, 700)) for _ in range(120)]
     edges += [(460, 460), (461, 462), (462, 461)]
 
-    labeled = with_component(
-        spark.range(700).toDF("vertex"), spark.createDataFrame(edges, "a bigint, b bigint")
-    )
+    with configured(spark, {EDGES_PER_TASK.key: edges_per_task}):
+        labeled = with_component(
+            spark.range(700).toDF("vertex"), spark.createDataFrame(edges, "a bigint, b bigint")
+        )
     groups = labeled.groupBy("component").agg(F.collect_list("vertex")).collect()
 
     assert {frozenset(members) for _, members in groups} == components(range(700), edges)

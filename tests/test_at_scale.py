@@ -24,6 +24,7 @@ SALTED_OR_SPLIT = [
     (quality.duplicate_request_keys, quality_sql.DUPLICATE_REQUEST_KEYS),
     (places.requests_after_accidents, places_sql.REQUESTS_AFTER_ACCIDENTS),
     (places.accidents_near_open_requests, places_sql.ACCIDENTS_NEAR_OPEN_REQUESTS),
+    (places.accident_corridors, places_sql.ACCIDENT_CORRIDORS),
     (places.duplicate_request_groups, places_sql.DUPLICATE_REQUEST_GROUPS),
     (streaming.stream_accident_request_pairs, places_sql.ACCIDENT_REQUEST_PAIRS),
 ]

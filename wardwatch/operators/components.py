@@ -2,39 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardwatch.operators.joins import lookup_join
+from wardwatch.settings import EDGES_PER_TASK
 from wardwatch.sources.scratch import materialize
 
 
 def with_component(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component``, the id of one member of its component, to rows keyed by ``vertex``.
 
-    ``edges`` has the vertex columns ``a`` and ``b``, in either direction. In each step every
-    vertex merges into the one with the lowest hash among itself and its neighbors. That shrinks
-    the graph by a constant factor, so even a long chain needs only logarithmically many steps, and
-    no step gathers a component in one task. Meant for graphs of small degree, such as map cells.
+    ``edges`` has the vertex columns ``a`` and ``b``, in either direction. Each step cuts the edges
+    into pieces of bounded size, and every vertex merges into the one with the lowest hash that any
+    piece connects it to. That shrinks the graph by a constant factor at least, so even a long chain
+    needs few steps. It needs fewer still if linked vertices have similar ids, as map cells do.
     """
-    steps = []
+    steps: list[DataFrame] = []
     edges = materialize(_distinct_edges(edges))
-    while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(steps))
+    while pieces := math.ceil(edges.count() / EDGES_PER_TASK.of(edges.sparkSession)):
+        leaders = materialize(_leaders(edges.repartitionByRange(pieces, "a", "b"), seed=len(steps)))
         steps.append(leaders)
-        for end in ("a", "b"):
-            renamed = leaders.withColumnRenamed("vertex", end)
-            edges = edges.join(renamed, end).withColumn(end, F.col("leader")).drop("leader")
-        edges = materialize(_distinct_edges(edges))
+        if pieces == 1:
+            break
+        edges = materialize(_distinct_edges(_merged(_merged(edges, "a", leaders), "b", leaders)))
 
+    if not steps:
+        return vertices.withColumn("component", F.col("vertex"))
     # Follow the merges from the last step back, so that each join is as small as its step.
-    resolved = None
-    for step in reversed([vertices.withColumn("leader", F.col("vertex")), *steps]):
-        if resolved is not None:
-            later = resolved.select(F.col("vertex").alias("leader"), F.col("leader").alias("final"))
-            step = step.join(later, "leader", "left")
-            step = step.withColumn("leader", F.coalesce("final", "leader")).drop("final")
-        resolved = step
-    return resolved.withColumnRenamed("leader", "component")
+    final = steps.pop()
+    for step in reversed(steps):
+        final = materialize(_merged(step, "leader", final))
+    labeled = vertices.join(final, "vertex", "left")
+    return labeled.withColumn("component", F.coalesce("leader", "vertex")).drop("leader")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -42,11 +47,37 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("vertex"))
+def _merged(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Put each vertex's leader, if it has one, in its place in ``column``."""
+    lookup = leaders.select(F.col("vertex").alias(column), F.col("leader").alias("_leader"))
+    joined = lookup_join(rows, lookup, [column], "left")
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def _leaders(pieces: DataFrame, seed: int) -> DataFrame:
+    """Each ``vertex`` with the ``leader`` that drew the lowest lot among those it is found with."""
+
+    # Being nested, this travels with the task, so executors need not have the package installed.
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (batches := list(batches)):
+            return
+        edges = pd.concat(batches)
+        lots = pd.concat([edges.set_index(end)[f"lot_{end}"] for end in "ab"])
+        lots = lots[~lots.index.duplicated()].sort_values()
+        a, b = (lots.index.get_indexer(edges[end]) for end in "ab")
+        root = np.arange(len(lots))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pd.DataFrame(
+            {"vertex": lots.index, "leader": lots.index[root], "lot": lots.to_numpy()[root]}
+        )
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("vertex"), F.least(lot("a"), lot("b")).alias("lot")
+    id_type = pieces.schema["a"].dataType.simpleString()
+    return (
+        pieces.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInPandas(contract, f"vertex {id_type}, leader {id_type}, lot bigint")
+        .groupBy("vertex")
+        .agg(F.min_by("leader", "lot").alias("leader"))
     )
-    return ends.groupBy("vertex").agg(F.min("lot")["vertex"].alias("leader"))

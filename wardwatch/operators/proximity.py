@@ -48,7 +48,7 @@ def count_nearby(
     def take_whole_boxes(met: DataFrame) -> tuple[DataFrame, DataFrame]:
         return met.where("inside"), met.where("NOT inside")
 
-    found = _search(probes, events, radius_m, period, take_whole_boxes)
+    found = _search(materialize(probes), events, radius_m, period, take_whole_boxes)
     return found.groupBy(*probes.columns).agg(
         F.sum("weight").alias("nearby"), F.min("at").alias("first_at")
     )

@@ -24,3 +24,6 @@ ROWS_PER_SLICE = Setting("spark.wardwatch.rowsPerSlice", 50_000)
 
 # A map cell with more distinct points than this is subdivided before points are compared.
 POINTS_PER_CELL = Setting("spark.wardwatch.pointsPerCell", 256)
+
+# The edges that one task gets when linked map cells are joined into groups.
+EDGES_PER_TASK = Setting("spark.wardwatch.edgesPerTask", 250_000)
