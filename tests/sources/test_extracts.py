@@ -2,22 +2,33 @@
 
 import gzip
 import random
+from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.support.rows import csv_field
-from tests.support.session import configured
+from tests.support.session import configured, plan_of
 from wardwatch.schemas import ACCIDENTS, REQUESTS
-from wardwatch.sources.extracts import list_extracts, read_lines, to_records, unpack_archive
+from wardwatch.settings import WHOLE_FILE_BYTES
+from wardwatch.sources import records as cutting
+from wardwatch.sources.extracts import list_extracts, read_lines, read_records, unpack_archive
 from wardwatch.sources.tables import read_archive
 
 
 def records(spark, folder, spec=REQUESTS) -> list[tuple]:
-    return sorted(map(tuple, to_records(read_lines(spark, [str(folder)]), spec).collect()))
+    return sorted(map(tuple, read_records(spark, [str(folder)], spec).collect()))
 
 
 def small_splits(spark, size: int):
-    return configured(spark, {"spark.sql.files.maxPartitionBytes": size})
+    return configured(spark, {"spark.sql.files.maxPartitionBytes": size, WHOLE_FILE_BYTES.key: 0})
+
+
+@pytest.fixture(params=[WHOLE_FILE_BYTES.default, 0], ids=["whole", "in splits"])
+def either_way(spark, request):
+    with configured(spark, {WHOLE_FILE_BYTES.key: request.param}):
+        yield
 
 
 @pytest.mark.parametrize("split_bytes", [37, 500, 1 << 20])
@@ -25,7 +36,8 @@ def test_records_survive_any_split_of_their_file(spark, tmp_path, split_bytes):
     draw = random.Random(split_bytes)
 
     def field() -> str:
-        return csv_field("".join(draw.choices(['"', ",", "\n", "\r\n", "é", "ab"], k=draw.randrange(6))))
+        pieces = draw.choices(['"', ",", "\n", "\r\n", "é", "ab"], k=draw.randrange(6))
+        return csv_field("".join(pieces))
 
     texts = [",".join(field() for _ in range(3)) for _ in range(80)]
     texts += ["", csv_field("line\n" * 60), "last"]
@@ -39,6 +51,33 @@ def test_records_survive_any_split_of_their_file(spark, tmp_path, split_bytes):
         expected.append((7, line, text))
         line += text.count("\n") + 1
     assert found == expected
+    assert records(spark, tmp_path) == expected
+
+
+def test_small_files_are_cut_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "1.csv").write_text('header\n"a\nb",c\n')
+    assert "Exchange" not in plan_of(read_records(spark, [str(tmp_path)], REQUESTS))
+
+
+def test_empty_files_blank_lines_and_pattern_characters_in_names(spark, tmp_path, either_way):
+    texts = {"1.csv": "", "2.csv": "h", "3.csv": "h\n", "{a,b} [4]%.csv": "h\n\na\n\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    paths = list(list_extracts(spark, str(tmp_path)).values())
+    found = read_records(spark, paths, REQUESTS).collect()
+    assert sorted(found) == [(4, 1, ""), (4, 2, "a"), (4, 3, "")]
+
+
+def test_a_split_that_the_first_scan_did_not_see_is_an_error(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("header\n" + "a,b\n" * 100)
+    split_starts = cutting._split_starts
+
+    def without_later_splits(lines):
+        return split_starts(lines.where(F.col("offset") == 0))
+
+    with small_splits(spark, 200), mock.patch.object(cutting, "_split_starts", without_later_splits):
+        with pytest.raises(SparkRuntimeException, match="splits changed"):
+            records(spark, tmp_path)
 
 
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):
@@ -56,7 +95,7 @@ def test_a_stray_quote_gathers_a_bounded_record_and_loses_no_line(spark, tmp_pat
     assert texts[0].count("\n") <= 512 and texts[-1400:] == lines[-1400:]
 
 
-def test_windows_line_ends_compression_and_parts(spark, tmp_path):
+def test_windows_line_ends_compression_and_parts(spark, tmp_path, either_way):
     (tmp_path / "week 2025-01.csv").write_bytes(b'h\r\n"a\r\nb",c\r\nd\r\n')
     (tmp_path / "9.csv.gz").write_bytes(gzip.compress(b"h\nzipped\n"))
     (tmp_path / "export-10").mkdir()
@@ -73,7 +112,7 @@ def test_windows_line_ends_compression_and_parts(spark, tmp_path):
     assert sorted(list_extracts(spark, str(tmp_path))) == [9, 10, 202501]
 
 
-@pytest.mark.parametrize("names", [["requests.csv"], ["a-1.csv", "b-01.csv"]])
+@pytest.mark.parametrize("names", [["requests.csv"], ["a-1.csv", "b-01.csv"], ["part-1.csv"]])
 def test_extracts_need_numbers_of_their_own(spark, tmp_path, names):
     for name in names:
         (tmp_path / name).write_text("header\n")
@@ -81,7 +120,7 @@ def test_extracts_need_numbers_of_their_own(spark, tmp_path, names):
         list_extracts(spark, str(tmp_path))
 
 
-def test_an_archive_makes_the_round_trip_through_files(spark, samples, tmp_path):
+def test_an_archive_makes_the_round_trip_through_files(spark, samples, tmp_path, either_way):
     archive = read_archive(spark, str(samples / "sf0.01"), REQUESTS)
     unpack_archive(archive, REQUESTS, str(tmp_path / "landing"))
     expected = [

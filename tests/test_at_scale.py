@@ -17,6 +17,7 @@ from wardwatch.plans.reports import sql as reports_sql
 from wardwatch.streaming import jobs as streaming
 
 SALTED_OR_SPLIT = [
+    (loading.load_request_files, loading_sql.LOADED_REQUEST_FILES),
     (loading.upsert_service_requests, loading_sql.UPSERTED_SERVICE_REQUESTS),
     (loading.merge_audit_by_load, loading_sql.ACCIDENT_MERGE_AUDIT),
     (loading.request_change_feed, loading_sql.REQUEST_CHANGE_FEED),

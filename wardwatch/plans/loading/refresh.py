@@ -12,7 +12,7 @@ from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import Deliveries, screen_files
 from wardwatch.plans.reports.delivery import deliver_reports, print_reports
 from wardwatch.schemas import FILE_ORDER, TABLES, TableSpec
-from wardwatch.sources.extracts import list_extracts, read_lines, to_records
+from wardwatch.sources.extracts import list_extracts, read_records
 from wardwatch.sources.scratch import scratch_scope
 from wardwatch.sources.tables import table_path
 
@@ -24,7 +24,7 @@ Merge = Callable[[StoredTable, Deliveries], None]
 
 def load_extracts(spark: SparkSession, paths: list[str], spec: TableSpec) -> Deliveries:
     """Read CSV extracts into typed rows, refusing each faulty extract whole."""
-    return screen_files(to_records(read_lines(spark, paths), spec), spec)
+    return screen_files(read_records(spark, paths, spec), spec)
 
 
 def refresh(table: StoredTable, landing: str, merge: Merge = StoredTable.apply) -> DataFrame:

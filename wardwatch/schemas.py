@@ -64,6 +64,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def most_line_breaks(self) -> int:
+        """No valid CSV record holds more line breaks than its text columns hold characters."""
+        return sum(field.width or 0 for field in self.fields)
+
     def schema(self, *id_columns: str) -> StructType:
         """The declared schema, preceded by the given bigint columns."""
         ids = [StructField(name, LongType()) for name in id_columns]

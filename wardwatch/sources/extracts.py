@@ -1,31 +1,32 @@
-"""CSV extracts in a landing folder, cut into records.
+"""CSV extracts in a landing folder.
 
 An extract is a file, or a folder of ``part*`` files. The digits in its name are its ``file_id``,
 so ``requests-2025-01-03.csv`` is extract 20250103, and a higher number is a later delivery. The
 first line of every file is a header.
 
 Quoted fields may hold line breaks, which makes Spark's CSV reader hand each file to a single task.
-Here files are read as plain lines, in splits, and only the records that run over several lines are
-put together again. A line with an odd number of quotes opens or closes such a record, so counting
-those lines tells for every line whether it starts inside quotes.
+Here only small files are read whole. Large ones are read as plain lines, in splits, and the records
+that run over several lines are put together again.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.csv_fields import well_quoted
 from wardwatch.schemas import TableSpec
-from wardwatch.sources.folders import Folder
+from wardwatch.settings import WHOLE_FILE_BYTES
+from wardwatch.sources.folders import Folder, literal_path
+from wardwatch.sources.records import NOT_THE_NUMBER, file_id, records_of_files, records_of_lines
 
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# What is left of an extract's name without its extensions and other characters is its number.
-# A hyphen is a sign only in a name like ``file_id=-1``.
-NOT_THE_NUMBER = r"\..*|(?<!=)-|[^0-9-]"
-RECORDS_PER_PART = 1_000_000
+# Other files may be compressed, and then their size says little about their text.
+PLAIN_EXTENSIONS = (".csv", ".txt")
+RECORDS_PER_PART = 100_000
 
 
 def list_extracts(spark: SparkSession, landing: str) -> dict[int, str]:
@@ -36,15 +37,25 @@ def list_extracts(spark: SparkSession, landing: str) -> dict[int, str]:
     extracts: dict[int, str] = {}
     for name in folder.names():
         digits = re.sub(NOT_THE_NUMBER, "", name)
-        if not digits or int(digits) in extracts:
+        if not digits or int(digits) in extracts or name.startswith(("part-", "part=")):
             raise ValueError(f"{landing}/{name} needs a delivery number of its own in its name")
         extracts[int(digits)] = f"{landing}/{name}"
     return extracts
 
 
+def read_records(spark: SparkSession, paths: list[str], spec: TableSpec) -> DataFrame:
+    """``file_id``, ``record_no`` and ``record_text`` of all records in or below the paths."""
+    files = _read_files(spark, paths)
+    small, large = _small_and_large(files)
+    if not large:
+        return records_of_files(files)
+    records = records_of_lines(read_lines(spark, large), spec.most_line_breaks)
+    return records.union(records_of_files(_read_files(spark, small))) if small else records
+
+
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of the given extracts, as input for :func:`to_records`."""
-    return _with_origin(spark.read.options(**LINE_OPTIONS).text(paths))
+    """The lines of the given extracts, each with the split that it was read in."""
+    return _with_split(spark.read.options(**LINE_OPTIONS).text([*map(literal_path, paths)]))
 
 
 def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -53,28 +64,7 @@ def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
     A batch takes everything that has arrived, so that an extract is never judged in pieces.
     """
     reader = spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d")
-    return _with_origin(reader.text(landing))
-
-
-def to_records(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """``file_id``, ``record_no`` and ``record_text`` of every record except the headers.
-
-    ``record_no`` is the line of the extract on which the record starts, counted from 0. A quote
-    that stays open for more lines than any valid record can have is given up on: the lines after
-    that come out as records of their own, so one stray quote cannot gather a file in one row.
-    """
-    most_line_breaks = sum(field.width or 0 for field in spec.fields)
-    placed = _place_lines(lines, most_line_breaks)
-    alone = ~F.col("continues") & ~F.col("opens")
-    single = placed.where(alone).select("file_id", "record_no", "line", "crlf")
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
-    stitched = (
-        placed.where(~alone)
-        .groupBy("file_id", "record_no", "crlf")
-        .agg(F.array_join(in_order, "\n").alias("line"))
-    )
-    text = F.when(F.col("crlf"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
-    return single.unionByName(stitched).select("file_id", "record_no", text.alias("record_text"))
+    return _with_split(reader.text(landing))
 
 
 def unpack_archive(archive: DataFrame, spec: TableSpec, landing: str) -> None:
@@ -95,9 +85,11 @@ def unpack_archive(archive: DataFrame, spec: TableSpec, landing: str) -> None:
     records = parts.where(~is_header).withColumn(
         "record_text", F.when(F.expr(well_quoted("record_text")), text).otherwise(as_one_field)
     )
+    # Opening a file takes time however short it is, so the tasks must not be merged by size.
+    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         records.unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "part")
+        .repartition(tasks, "file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("record_no"))
         .select("file_id", "part", "record_text")
         .write.partitionBy("file_id", "part")
@@ -105,83 +97,32 @@ def unpack_archive(archive: DataFrame, spec: TableSpec, landing: str) -> None:
     )
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.select(
+def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return reader.load([*map(literal_path, paths)]).select(
+        F.col("path").alias("location"),
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("value").alias("line"),
+        "length",
+        F.col("content").cast("string").alias("text"),
     )
 
 
-def _place_lines(lines: DataFrame, most_line_breaks: int) -> DataFrame:
-    """Tell for each line after the header which record it belongs to."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    lines = lines.withColumns(
-        {
-            "split": F.xxhash64("path", "offset"),
-            # A split is always read from start to end, so a retried task numbers it alike.
-            "position": F.monotonically_increasing_id(),
-            "odd": quotes % 2,
-        }
-    )
-    earlier = (
-        Window.partitionBy("split").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    numbered = lines.select("split", "position", "odd", "line").join(_split_starts(lines), "split")
-    numbered = numbered.withColumn(
-        "line_no", F.col("lines_before") + F.count("*").over(earlier)
-    ).where(F.col("line_no") != F.col("header_line"))
-
-    odd_before = F.col("odd_before") + F.coalesce(F.sum("odd").over(earlier), F.lit(0))
-    last_odd = F.max(F.when(F.col("odd") == 1, F.col("line_no"))).over(earlier)
-    quoted = numbered.withColumns(
-        {"in_quotes": odd_before % 2 == 1, "opened_on": F.coalesce(last_odd, "last_odd_before")}
-    )
-    continues = F.col("in_quotes") & (F.col("line_no") - F.col("opened_on") <= most_line_breaks)
-    return quoted.select(
-        "file_id",
-        F.when(continues, F.col("opened_on")).otherwise(F.col("line_no")).alias("record_no"),
-        "line_no",
-        "line",
-        "crlf",
-        continues.alias("continues"),
-        (~F.col("in_quotes") & (F.col("odd") == 1)).alias("opens"),
-    )
+def _small_and_large(files: DataFrame) -> tuple[list[str], list[str]]:
+    """The files that are a whole extract and fit in a row, and the others. None is opened."""
+    most_bytes = WHOLE_FILE_BYTES.of(files.sparkSession)
+    listing = files.select("location", "length", file_id(F.col("path"))).collect()
+    parts = Counter(number for _, _, number in listing)
+    small, large = [], []
+    for location, length, number in listing:
+        fits = parts[number] == 1 and length <= most_bytes and location.endswith(PLAIN_EXTENSIONS)
+        (small if fits else large).append(location)
+    return small, large
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """One row per split, with what a task has to know about the text before it."""
-    splits = lines.groupBy("split", "path", "offset").agg(
-        F.count("*").alias("lines"),
-        F.sum("odd").alias("odd_lines"),
-        (F.max(F.when(F.col("odd") == 1, F.col("position"))) - F.min("position")).alias("last_odd"),
-        F.min_by("odd", "position").alias("first_is_odd"),
-        F.min_by(F.col("line").endswith("\r"), "position").alias("first_has_cr"),
-    )
-    extract = Window.partitionBy("file_id").orderBy(F.length("path"), "path", "offset")
-    splits = splits.withColumn("file_id", _file_id(F.col("path"))).withColumn(
-        "lines_before", F.sum("lines").over(extract) - F.col("lines")
-    )
-    file = Window.partitionBy("file_id", "path").orderBy("offset")
-    odd_so_far = F.sum("odd_lines").over(file) - F.col("odd_lines")
-    last_odd_line = F.max(F.col("lines_before") + F.col("last_odd"))
-    return splits.select(
-        "split",
-        "file_id",
-        "lines_before",
-        F.first("lines_before").over(file).alias("header_line"),
-        F.first("first_has_cr").over(file).alias("crlf"),
-        # Quotes in the header do not count.
-        F.when(F.col("offset") == 0, 0)
-        .otherwise(odd_so_far - F.first("first_is_odd").over(file))
-        .alias("odd_before"),
-        last_odd_line.over(file.rowsBetween(Window.unboundedPreceding, -1)).alias("last_odd_before"),
+def _with_split(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("_metadata.file_block_length").alias("length"),
+        F.col("value").alias("line"),
     )
-
-
-def _file_id(path: Column) -> Column:
-    extract = F.regexp_replace(path, r"(/part[-=][^/]*)+$", "")
-    name = F.url_decode(F.substring_index(extract, "/", -1))
-    number = F.regexp_replace(name, NOT_THE_NUMBER, "").try_cast("bigint")
-    complaint = F.concat(extract, F.lit(" needs a delivery number in its name"))
-    return F.coalesce(number, F.raise_error(complaint))

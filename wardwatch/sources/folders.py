@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,11 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def literal_path(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder, which need not exist yet, on a Hadoop-compatible file system."""
 

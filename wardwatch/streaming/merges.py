@@ -9,7 +9,8 @@ from wardwatch.functions.dates import month_label
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import screen_files, split_unmatchable
 from wardwatch.schemas import LOAD_ORDER, TableSpec
-from wardwatch.sources.extracts import stream_lines, to_records
+from wardwatch.sources.extracts import stream_lines
+from wardwatch.sources.records import records_of_lines
 from wardwatch.sources.scratch import scratch_scope
 from wardwatch.sources.snapshots import SnapshotTable, Transaction
 from wardwatch.streaming.batches import keep_current, once, start
@@ -25,8 +26,9 @@ def merge_arriving_files(
     """
 
     def merge(lines: DataFrame, _batch_id: int) -> None:
+        records = records_of_lines(lines, table.spec.most_line_breaks)
         with scratch_scope(table.spark):
-            table.apply(screen_files(to_records(lines, table.spec), table.spec))
+            table.apply(screen_files(records, table.spec))
 
     return start(stream_lines(table.spark, landing), merge, f"{table.path}/file_stream", every)
 
