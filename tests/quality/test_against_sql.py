@@ -11,6 +11,7 @@ RESTATED = [
     (jobs.duplicate_request_keys, sql.DUPLICATE_REQUEST_KEYS),
     (jobs.column_profile, sql.COLUMN_PROFILE),
     (jobs.date_consistency_checks, sql.DATE_CONSISTENCY_CHECKS),
+    (jobs.position_checks, sql.POSITION_CHECKS),
 ]
 
 

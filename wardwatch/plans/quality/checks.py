@@ -1,14 +1,17 @@
-"""Profiles of columns, keys and dates."""
+"""Profiles of columns, keys, dates and positions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.dates import month_label, month_start
+from wardwatch.functions.geo import usable_position
 from wardwatch.functions.logic import all_filled
 from wardwatch.operators.joins import lookup_join
-from wardwatch.operators.stacking import stack
+from wardwatch.operators.stacking import stack, union_all
 from wardwatch.schemas import ACCIDENTS, REQUESTS, TEXT, TableSpec
 from wardwatch.sources.scratch import materialize
 
@@ -34,39 +37,25 @@ def duplicate_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def column_profile(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Per column, its nulls and exact distinct values, and for text its empties and longest value.
 
-    The table is scanned once. Each row becomes one cell per column, and equal cells are counted
-    before the shuffle. A cell has one slot per type, so that no value is turned into text.
+    Columns of one type are profiled together, so each is read once and none is turned into text.
     """
-    slots = sorted({field.type.simpleString() for field in spec.fields})
-
-    def cell(name: str, own_slot: str, value: str) -> str:
-        values = (
-            f"cast({value if slot == own_slot else 'NULL'} AS {slot}) AS as_{slot}"
-            for slot in slots
-        )
-        return f"struct('{name}' AS column_name, {', '.join(values)})"
-
-    def cells(table: DataFrame, blank: bool) -> DataFrame:
-        each = (
-            cell(field.name, field.type.simpleString(), "NULL" if blank else field.name)
-            for field in spec.fields
-        )
-        return table.selectExpr(f"inline(array({', '.join(each)}))", f"{int(not blank)} AS rows")
+    by_type = defaultdict(list)
+    for field in spec.fields:
+        by_type[field.type].append(field.name)
+    # The bare names keep the columns of an empty table in the profile.
+    names = rows.sparkSession.range(1).select(F.explode(F.lit(spec.columns)).alias("column_name"))
+    values = union_all([names, *(_value_counts(rows, columns) for columns in by_type.values())])
 
-    # One blank cell of no weight per column keeps the columns of an empty table in the profile.
-    all_cells = cells(rows, blank=False).union(cells(rows.sparkSession.range(1), blank=True))
-    slot_columns = [f"as_{slot}" for slot in slots]
-    values = all_cells.groupBy("column_name", *slot_columns).agg(F.sum("rows").alias("rows"))
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slot_columns))
-    is_text = F.col("column_name").isin([f.name for f in spec.fields if f.type == TEXT])
-    empties = F.sum(F.when(F.col("as_string") == "", F.col("rows")).otherwise(0))
+    is_text = F.col("column_name").isin(by_type[TEXT])
     return values.groupBy("column_name").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(is_null, F.col("rows"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.when(is_text, empties).alias("empty_count"),
-        F.max(F.length("as_string")).alias("max_length"),
+        rows_where(F.lit(True)).alias("row_count"),
+        rows_where(F.col("is_null")).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
+        F.when(is_text, rows_where(F.col("length") == 0)).alias("empty_count"),
+        F.max("length").alias("max_length"),
     )
 
 
@@ -75,10 +64,9 @@ def date_consistency(requests: DataFrame, accidents: DataFrame) -> DataFrame:
 
     The report day is the date under which the day reports count a row.
     """
-    moments = {
-        REQUESTS.source: requests.select("case_created_dttm", "case_closed_dttm", "case_created_date"),
-        ACCIDENTS.source: accidents.select("first_occurrence_date", "reported_date", "reported_date"),
-    }
+    requests = requests.select("case_created_dttm", "case_closed_dttm", "case_created_date")
+    accidents = accidents.select("first_occurrence_date", "reported_date", "reported_date")
+    moments = {REQUESTS.source: requests, ACCIDENTS.source: accidents}
     named = {source: rows.toDF("start", "end", "report_day") for source, rows in moments.items()}
     return (
         stack(named, "source")
@@ -91,3 +79,53 @@ def date_consistency(requests: DataFrame, accidents: DataFrame) -> DataFrame:
         )
         .withColumn("start_month", month_label("start_month"))
     )
+
+
+def position_checks(requests: DataFrame, accidents: DataFrame) -> DataFrame:
+    """Per source, the rows by what their position is worth to the map analyses.
+
+    These skip rows that are ``missing``, ``half_missing``, ``zero`` or ``out_of_range``, but take
+    ``swapped`` and ``far_away`` ones at face value. The others are ``in_city``: in or next to the
+    one-degree cell that holds the most rows of both tables.
+    """
+    positions = {
+        REQUESTS.source: requests.select("longitude", "latitude").toDF("lon", "lat"),
+        ACCIDENTS.source: accidents.select("geo_lon", "geo_lat").toDF("lon", "lat"),
+    }
+    lon, lat, usable = F.col("lon"), F.col("lat"), usable_position("lon", "lat")
+    flaw = (
+        F.when(lon.isNull() & lat.isNull(), "missing")
+        .when(lon.isNull() | lat.isNull(), "half_missing")
+        .when((lon == 0) & (lat == 0), "zero")
+        .when(~usable, "out_of_range")
+    )
+    degrees = (F.when(usable, F.floor(name)).alias(name) for name in ("lon", "lat"))
+    cells = stack(positions, "source").groupBy("source", flaw.alias("flaw"), *degrees).count()
+
+    # One task finds the city: the globe has only some 65,000 one-degree cells.
+    cell_rows = F.sum("count").over(Window.partitionBy("lon", "lat"))
+    busiest_first = Window.orderBy(lon.isNull(), F.desc("cell_rows"), "lon", "lat")
+    city = F.first(F.struct(lon, lat)).over(busiest_first)
+
+    def in_city(east: Column, north: Column) -> Column:
+        return (F.abs(east - F.col("city.lon")) <= 1) & (F.abs(north - F.col("city.lat")) <= 1)
+
+    place = F.when(in_city(lon, lat), "in_city").when(in_city(lat, lon), "swapped")
+    return (
+        cells.withColumn("cell_rows", cell_rows)
+        .withColumn("city", city)
+        .groupBy("source", F.coalesce("flaw", place, F.lit("far_away")).alias("verdict"))
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
+def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per column and distinct value, for columns of one type."""
+    counts = rows.select(F.posexplode(F.array(*columns))).groupBy("pos", "col").count()
+    is_text = rows.schema[columns[0]].dataType == TEXT
+    return counts.select(
+        F.get(F.lit(columns), "pos").alias("column_name"),
+        F.col("col").isNull().alias("is_null"),
+        (F.length("col") if is_text else F.lit(None)).alias("length"),
+        "count",
+    )

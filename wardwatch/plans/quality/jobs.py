@@ -37,3 +37,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the rows whose dates bend the season and response-time reports."""
     return checks.date_consistency(read_requests(spark, data_dir), read_accidents(spark, data_dir))
+
+
+def position_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose missing, placeholder or swapped positions bend the map analyses."""
+    return checks.position_checks(read_requests(spark, data_dir), read_accidents(spark, data_dir))

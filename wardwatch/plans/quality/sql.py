@@ -1,5 +1,6 @@
 """The data checks restated as DuckDB SQL over views named like the tables."""
 
+from wardwatch.functions.sql import usable
 from wardwatch.plans.reports.sql import BOTH_SOURCES
 from wardwatch.schemas import TABLES, TEXT, Field
 
@@ -66,3 +67,20 @@ DATE_CONSISTENCY_CHECKS = """
           UNION ALL SELECT 'accidents', first_occurrence_date, reported_date, reported_date
           FROM traffic_accidents)
     GROUP BY ALL"""
+
+POSITION_CHECKS = f"""
+    WITH positions AS (
+        SELECT 'requests' AS source, longitude AS lon, latitude AS lat FROM service_requests
+        UNION ALL SELECT 'accidents', geo_lon, geo_lat FROM traffic_accidents),
+    city AS (
+        SELECT floor(lon) AS x, floor(lat) AS y FROM positions WHERE {usable("lon", "lat")}
+        GROUP BY ALL ORDER BY count(*) DESC, x, y LIMIT 1)
+    SELECT source, CASE WHEN coalesce(lon, lat) IS NULL THEN 'missing'
+                        WHEN lon + lat IS NULL THEN 'half_missing'
+                        WHEN lon = 0 AND lat = 0 THEN 'zero'
+                        WHEN abs(lon) > 180 OR abs(lat) > 90 THEN 'out_of_range'
+                        WHEN abs(floor(lon) - x) <= 1 AND abs(floor(lat) - y) <= 1 THEN 'in_city'
+                        WHEN abs(floor(lat) - x) <= 1 AND abs(floor(lon) - y) <= 1 THEN 'swapped'
+                        ELSE 'far_away' END AS verdict,
+           count(*) AS row_count
+    FROM positions LEFT JOIN city ON true GROUP BY ALL"""

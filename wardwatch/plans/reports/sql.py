@@ -201,6 +201,28 @@ REPEAT_REQUEST_RATE = f"""
            count(*) FILTER (again) / count(*) AS repeat_rate
     FROM judged GROUP BY topic"""
 
+CLOSURE_CURVE_BY_AGENCY = """
+    WITH cases AS (
+        SELECT agency, case_closed_dttm IS NOT NULL AS closed,
+               (coalesce(case_closed_dttm, max(case_created_dttm) OVER ())::DATE
+                - case_created_dttm::DATE)::INT AS days
+        FROM service_requests),
+    steps AS (
+        SELECT s.agency, s.days, count(*) AS waiting_requests,
+               count(*) FILTER (closed AND c.days = s.days) AS closed_requests
+        FROM (SELECT DISTINCT agency, days FROM cases WHERE closed AND days >= 0) s
+        JOIN cases c ON c.agency IS NOT DISTINCT FROM s.agency AND c.days >= s.days GROUP BY ALL)
+    SELECT *, product(1 - closed_requests / waiting_requests)
+                  OVER (PARTITION BY agency ORDER BY days) AS still_open_share
+    FROM steps"""
+
+ADJUSTED_RESPONSE_PER_NEIGHBORHOOD = f"""
+    SELECT {neighborhood_key("neighborhood")} AS neighborhood_key, count(*) AS closed_requests,
+           avg(days) AS average_response_time, avg(usual) AS expected_response_time,
+           avg(days - usual) AS excess_days
+    FROM (SELECT *, avg(days) OVER (PARTITION BY topic) AS usual FROM {_CLOSED})
+    WHERE neighborhood IS NOT NULL GROUP BY ALL"""
+
 DAILY_VOLUME_TREND = f"""
     SELECT *, sum(accidents) OVER week / 7 AS accidents_7d, sum(requests) OVER week / 7 AS requests_7d
     FROM (SELECT calendar_date, {SOURCE_COUNTS} FROM {BOTH_SOURCES}
