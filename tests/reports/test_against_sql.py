@@ -32,6 +32,8 @@ RESTATED = [
     (jobs.open_case_aging, sql.OPEN_CASE_AGING),
     (jobs.agency_month_service_levels, sql.AGENCY_MONTH_SERVICE_LEVELS),
     (jobs.repeat_request_rate, sql.REPEAT_REQUEST_RATE),
+    (jobs.closure_curve_by_agency, sql.CLOSURE_CURVE_BY_AGENCY),
+    (jobs.adjusted_response_per_neighborhood, sql.ADJUSTED_RESPONSE_PER_NEIGHBORHOOD),
     (jobs.daily_volume_trend, sql.DAILY_VOLUME_TREND),
     (jobs.volume_spike_days, sql.VOLUME_SPIKE_DAYS),
     (jobs.daily_volume_correlation, sql.DAILY_VOLUME_CORRELATION),

@@ -56,6 +56,20 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, table):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_the_table_is_whole_without_its_unused_folders(spark, table):
+    with table.transaction() as change:
+        change.replace(spark.range(10, 11), {"1"})
+    with pytest.raises(KeyboardInterrupt), table.transaction() as change:
+        change.replace(spark.range(100))
+        raise KeyboardInterrupt
+
+    unused = table.unused_folders()
+    assert len(unused) == 2
+    on_disk = Path(table.path).rglob("*.parquet")
+    left = {file for file in on_disk if not any(map(file.is_relative_to, unused))}
+    assert ids(spark.read.parquet(*map(str, left))) == ids(table.read()) == [0, 2, 3, 5, 10]
+
+
 def test_compacting_merges_appended_folders_and_keeps_the_rows(spark, table):
     with table.transaction() as change:
         change.append(spark.range(7, 8))
@@ -132,7 +146,8 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
 
     outer = files(materialize(spark.range(3)))
     with scratch_scope(spark):
-        inner = files(materialize(spark.range(3)))
+        (from_thread,) = side_by_side(spark, materialize, [spark.range(3)])
+        inner = files(materialize(spark.range(3))) + files(from_thread)
         assert all(file.is_relative_to(shared_folder(spark)) and file.exists() for file in inner)
     assert all(file.exists() for file in outer) and not any(file.exists() for file in inner)
 

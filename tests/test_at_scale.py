@@ -61,3 +61,8 @@ def test_reports_scan_once_read_few_columns_and_aggregate_early(spark, awkward_d
 def test_open_cases_are_filtered_in_the_scan(spark, awkward_dir):
     plan = plan_of(reports.avg_response_per_neighborhood(spark, awkward_dir))
     assert re.search(r"PushedFilters: .*IsNotNull\(case_closed_dttm\)", plan)
+
+
+def test_dry_runs_skip_the_months_that_no_staged_row_falls_in(spark, awkward_dir):
+    plan = plan_of(loading.request_change_feed(spark, awkward_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(case_created_dttm", plan)

@@ -42,22 +42,41 @@ def test_refresh_twice_then_run_a_job_on_the_warehouse(spark, tmp_path, monkeypa
     busiest = read_published(spark, f"{warehouse}/reports/top_day_by_neighborhood")
     assert busiest.collect() == [(1, "07-04", 1, "07-04", "Elm Park")]
 
+    capsys.readouterr()
+    main(["status", "--warehouse", warehouse])
+    status = capsys.readouterr().out
+    assert "service_requests: version 3\n  files merged: 2, refused: []" in status
+    assert status.count("unused:") == 1
+
     output = f"{tmp_path}/output"
     main(["run", "avg_response_per_neighborhood", "--data-dir", warehouse, "--output", output])
     assert read_published(spark, output).collect() == [(3.0, "Elm Park")]
 
 
-def test_reports_on_a_database(spark, awkward_dir, tmp_path):
+@pytest.fixture(scope="module")
+def database(spark, awkward_dir):
     database = Database.embedded(spark)
     for spec in TABLES:
         write_table(read_stored(spark, awkward_dir, spec), database, spec.name)
+    return database
+
 
+def test_reports_on_a_database(spark, awkward_dir, database, tmp_path):
     main(["report", "--warehouse", str(tmp_path), "--jdbc-url", database.url, "--slices", "3"])
 
     written = {r.name: read_published(spark, f"{tmp_path}/reports/{r.name}") for r in REPORTS}
     assert_matches_sql(as_one_table(written), ALL_REPORTS, awkward_dir)
 
 
+def test_a_database_is_imported_only_once(spark, awkward_dir, database, tmp_path, capsys):
+    for _run in range(2):
+        main(["import", "--warehouse", str(tmp_path), "--jdbc-url", database.url])
+    assert capsys.readouterr().out.count("Not imported") == len(TABLES)
+    for spec in TABLES:
+        imported = read_stored(spark, str(tmp_path), spec)
+        assert_matches_sql(imported, f"FROM {spec.name}", awkward_dir)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

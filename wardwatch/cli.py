@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wardwatch.plans.loading import guarded
 from wardwatch.plans.loading import jobs as loading
 from wardwatch.plans.loading.refresh import refresh_and_report
-from wardwatch.plans.loading.table import StoredTable
+from wardwatch.plans.loading.table import Ledger, StoredTable
 from wardwatch.plans.models import jobs as models
 from wardwatch.plans.places import jobs as places
 from wardwatch.plans.quality import jobs as quality
 from wardwatch.plans.reports import delivery
 from wardwatch.plans.reports import jobs as reports
-from wardwatch.schemas import ACCIDENTS, REQUESTS, TABLES, TableSpec
+from wardwatch.schemas import ACCIDENTS, FILE_ORDER, LOAD_ORDER, REQUESTS, TABLES, TableSpec
 from wardwatch.sources.database import DEFAULT_SLICES, Database, read_table
-from wardwatch.sources.snapshots import publish, read_published
+from wardwatch.sources.scratch import scratch_scope
+from wardwatch.sources.snapshots import SnapshotTable, publish, read_published
 from wardwatch.streaming import jobs as streaming
 from wardwatch.streaming.merges import merge_arriving_files
 
@@ -77,14 +78,39 @@ def _report(options: argparse.Namespace) -> None:
     delivery.print_reports(delivery.deliver_reports(*map(read, TABLES), folder))
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Start a new warehouse from the two tables of a database."""
+    spark, database = _session(), Database.from_environment(options.jdbc_url)
+    for spec in TABLES:
+        rows = read_table(spark, database, spec.name, spec.month_column, options.slices)
+        try:
+            StoredTable(spark, spec, options.warehouse).fill(rows)
+        except FileExistsError as error:
+            print(f"Not imported: {error}")
+
+
+def _status(options: argparse.Namespace) -> None:
+    """Show what each table has merged and refused, and which folders it no longer uses."""
+    for spec in TABLES:
+        table = SnapshotTable(_session(), f"{options.warehouse}/{spec.name}")
+        snapshot = table.snapshot()
+        print(f"{spec.name}: version {snapshot.version}")
+        for kind, order in (("files", FILE_ORDER), ("loads", LOAD_ORDER)):
+            ledger = Ledger(snapshot.progress, order)
+            print(f"  {kind} merged: {len(ledger.applied)}, refused: {sorted(ledger.refused)}")
+        for folder in table.unused_folders():
+            print(f"  unused: {folder}")
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job on a data folder or warehouse, and print the start of its result."""
-    job = named_jobs()[options.job]
+    spark, job = _session(), named_jobs()[options.job]
     writes = "work_dir" in inspect.signature(job).parameters
-    rows = job(_session(), options.data_dir, **({"work_dir": options.work_dir} if writes else {}))
-    if options.output:
-        rows = publish(rows, options.output)
-    delivery.print_table(_summary(job), rows, options.rows)
+    with scratch_scope(spark):
+        rows = job(spark, options.data_dir, **({"work_dir": options.work_dir} if writes else {}))
+        if options.output:
+            rows = publish(rows, options.output)
+        delivery.print_table(_summary(job), rows, options.rows)
 
 
 def _jobs(_options: argparse.Namespace) -> None:
@@ -102,12 +128,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    refresh, watch = command("refresh", _refresh), command("watch", _watch)
-    report, run = command("report", _report), command("run", _run)
-    command("jobs", _jobs)
-
-    for subparser in (refresh, watch, report):
+    def warehouse_command(name: str, action: Callable) -> argparse.ArgumentParser:
+        subparser = command(name, action)
         _location(subparser, "warehouse", "folder of the stored tables and reports", required=True)
+        return subparser
+
+    refresh, watch = warehouse_command("refresh", _refresh), warehouse_command("watch", _watch)
     for subparser in (refresh, watch):
         _location(subparser, "request-extracts", "landing folder of request CSVs", required=True)
         _location(subparser, "accident-extracts", "landing folder of accident CSVs", required=True)
@@ -116,13 +142,20 @@ def _parser() -> argparse.ArgumentParser:
         "--guarded", action="store_true", help="insert an extract only if none of its rows matches"
     )
     watch.add_argument("--every", default="1 minute", help="how often to look for new extracts")
-    _location(report, "jdbc-url", "database to read the tables from")
-    report.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="parallel reads")
+
+    for name, action in (("report", _report), ("import", _import)):
+        subparser = warehouse_command(name, action)
+        _location(subparser, "jdbc-url", "database that holds the tables", action is _import)
+        subparser.add_argument("--slices", type=int, default=DEFAULT_SLICES, help="parallel reads")
+    warehouse_command("status", _status)
+
+    run = command("run", _run)
     run.add_argument("job", choices=named_jobs(), metavar="job")
     _location(run, "data-dir", "folder of the input tables", required=True)
     _location(run, "work-dir", "folder in which the job keeps its tables and progress")
     _location(run, "output", "folder to write the whole result to")
     run.add_argument("--rows", type=int, default=delivery.PREVIEW_ROWS, help="rows to print")
+    command("jobs", _jobs)
     return parser
 
 
@@ -131,8 +164,9 @@ def _location(
 ) -> None:
     variable = "WARDWATCH_" + name.upper().replace("-", "_")
     default = os.environ.get(variable)
+    missing = required and not default
     parser.add_argument(
-        f"--{name}", default=default, required=required and not default, help=f"{meaning} [{variable}]"
+        f"--{name}", default=default, required=missing, help=f"{meaning} [{variable}]"
     )
 
 

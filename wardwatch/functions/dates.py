@@ -6,17 +6,22 @@ None of them passes through a time zone, so results are the same in every sessio
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardwatch.functions.logic import any_of
+
 # First and last day of each season as month * 100 + day, both included. The rest is winter.
 SEASONS = {
     "spring": (320, 620),
     "summer": (621, 921),
     "fall": (922, 1220),
 }
+MOST_MONTH_RANGES = 8
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -41,7 +46,28 @@ def month_start(timestamp: Column | str) -> Column:
 
 def month_label(timestamp: Column | str) -> Column:
     """The month as ``yyyy-MM``."""
-    return F.substring_index(F.to_date(timestamp).cast("string"), "-", 2)
+    day = F.to_date(timestamp).cast("string")
+    return F.left(day, F.length(day) - len("-dd"))
+
+
+def around_months(timestamp: str, labels: Collection[str | None]) -> Column:
+    """A condition that holds in all the :func:`month_label` months, and perhaps between them.
+
+    It consists of a few ranges of the bare column, so Parquet can skip row groups by it.
+    """
+    dated = (label.rsplit("-", 1) for label in labels if label)
+    months = sorted(int(year) * 12 + int(month) - 1 for year, month in dated)
+    gaps = [(last, first) for last, first in pairwise(months) if first - last > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MOST_MONTH_RANGES - 1])
+    firsts = months[:1] + [first for _, first in widest]
+    lasts = [last for last, _ in widest] + months[-1:]
+
+    def start_of(month: int) -> Column:
+        return F.expr(f"cast(make_date({month // 12}, {month % 12 + 1}, 1) AS timestamp_ntz)")
+
+    moment = F.col(timestamp)
+    ranges = [(moment >= start_of(a)) & (moment < start_of(z + 1)) for a, z in zip(firsts, lasts)]
+    return any_of([*ranges, moment.isNull()] if None in labels else ranges)
 
 
 def season_of(timestamp: Column | str) -> Column:

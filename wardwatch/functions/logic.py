@@ -14,6 +14,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def all_filled(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null."""
     return all_of(F.col(name).isNotNull() for name in columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,9 @@ def side_by_side(
     Waits for all of them, then returns their results in order or raises the first error.
     """
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        # Each wrapping takes its own copy of the caller's job group and scheduler pool.
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        # Each run takes its own copy of the caller's scratch scope, job group and scheduler pool.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -24,6 +24,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """For each key, the row with the highest values of ``order``. Aggregates before shuffling."""
     others = [name for name in rows.columns if name not in key]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
+    # This aggregate sorts, and a leading number settles comparisons sooner than a common text.
+    types = dict(rows.dtypes)
+    key = sorted(key, key=lambda name: types[name] == "string")
     return rows.groupBy(*key).agg(latest).select(*key, "latest.*").select(*rows.columns)
 
 

@@ -65,11 +65,12 @@ def decide(
     """
     key, delivery = list(spec.key), F.col(order[0])
     stored_keys = stored.select(*key).distinct().withColumn("stored", F.lit(True))
+    first_delivery = F.min(delivery).over(Window.partitionBy(*key))
     keys = materialize(
         incoming.groupBy(delivery, *key)
         .agg(F.every(all_filled(spec.required)).alias("complete"))
         .join(stored_keys, key, "left")
-        .withColumn("sent_before", delivery > F.min(delivery).over(Window.partitionBy(*key)))
+        .withColumn("sent_before", all_filled(key) & (delivery > first_delivery))
     )
     summaries = keys.groupBy(delivery).agg(
         F.some("stored"), F.some("sent_before"), F.every("complete")

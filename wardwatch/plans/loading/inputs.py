@@ -1,15 +1,15 @@
-"""Setting up a stored table and a landing folder from the tables in a data folder."""
+"""The inputs of the loading jobs, from the tables in a data folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from wardwatch.plans.loading.table import StoredTable
+from wardwatch.plans.loading.table import StoredTable, within_reach
 from wardwatch.schemas import TableSpec
 from wardwatch.sources.extracts import unpack_archive
 from wardwatch.sources.folders import unique_name
 from wardwatch.sources.scratch import work_folder
-from wardwatch.sources.tables import read_archive, table_path
+from wardwatch.sources.tables import read_archive, read_staged, read_stored, table_path
 
 
 def stored_table(
@@ -19,6 +19,14 @@ def stored_table(
     return StoredTable(spark, spec, work_folder(spark, work_dir), table_path(data_dir, spec.name))
 
 
+def merge_inputs(
+    spark: SparkSession, data_dir: str, spec: TableSpec
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that a staged row can match, and the staged rows."""
+    staged = read_staged(spark, data_dir, spec)
+    return within_reach(read_stored(spark, data_dir, spec), staged, spec), staged
+
+
 def landing(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str) -> str:
     """A new landing folder that holds the data folder's archived extracts as CSV files."""
     folder = f"{work_dir}/extracts/{spec.source}-{unique_name()}"

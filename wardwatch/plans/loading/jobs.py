@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators.parallel import side_by_side
 from wardwatch.operators.stacking import stack
 from wardwatch.plans.loading import backlog, changes, guarded, refresh, validation
-from wardwatch.plans.loading.inputs import landing, stored_table
+from wardwatch.plans.loading.inputs import landing, merge_inputs, stored_table
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.reports.delivery import as_one_table
 from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TABLES, TableSpec
@@ -142,7 +142,7 @@ def guarded_merge_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load, the rows that the guarded merge drops although an upsert would keep them."""
 
     def losses(spec: TableSpec) -> DataFrame:
-        return guarded.dropped_rows(*_stored_and_staged(spark, data_dir, spec), spec, LOAD_ORDER)
+        return guarded.dropped_rows(*merge_inputs(spark, data_dir, spec), spec, LOAD_ORDER)
 
     return _for_both_sources(spark, losses)
 
@@ -174,12 +174,12 @@ def rewrite_touched_months(
 
 def merge_audit_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the accident merge: what each load would add, change or leave as it is."""
-    return changes.audit_by_load(*_stored_and_staged(spark, data_dir, ACCIDENTS), ACCIDENTS)
+    return changes.audit_by_load(*merge_inputs(spark, data_dir, ACCIDENTS), ACCIDENTS)
 
 
 def request_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases that the staged requests insert or change, for users downstream."""
-    return changes.change_feed(*_stored_and_staged(spark, data_dir, REQUESTS), REQUESTS)
+    return changes.change_feed(*merge_inputs(spark, data_dir, REQUESTS), REQUESTS)
 
 
 def request_status_history(
@@ -230,12 +230,6 @@ def _guarded_merge(table: StoredTable, data_dir: str) -> DataFrame:
     return table.rows()
 
 
-def _stored_and_staged(
-    spark: SparkSession, data_dir: str, spec: TableSpec
-) -> tuple[DataFrame, DataFrame]:
-    return read_stored(spark, data_dir, spec), read_staged(spark, data_dir, spec)
-
-
 def _for_both_sources(spark: SparkSession, job: Callable[[TableSpec], DataFrame]) -> DataFrame:
     results = side_by_side(spark, job, TABLES)
     return stack({spec.source: rows for spec, rows in zip(TABLES, results)}, "source")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardwatch.functions.dates import month_label
+from wardwatch.functions.dates import around_months, month_label
 from wardwatch.operators.merge import upsert
 from wardwatch.plans.loading.validation import Deliveries
 from wardwatch.schemas import FILE_ORDER, LOAD_ORDER, TableSpec
-from wardwatch.sources.snapshots import SnapshotTable, Transaction
+from wardwatch.sources.snapshots import NULL_PARTITION, SnapshotTable, Transaction
 
 
 class Ledger:
@@ -56,9 +56,21 @@ class StoredTable(SnapshotTable):
         """The declared columns of the current version. Later commits do not affect the result."""
         return self.read().select(*self.spec.columns)
 
+    def falls_in(self, partitions: Collection[str]) -> Column:
+        months = [None if label == NULL_PARTITION else label for label in partitions]
+        return around_months(self.spec.month_column, months) & super().falls_in(partitions)
+
     def ledger(self, order: Sequence[str]) -> Ledger:
         return Ledger(self.snapshot().progress, order)
 
+    def fill(self, rows: DataFrame) -> None:
+        """Take over the rows of a table that was kept elsewhere. This one must still be empty."""
+        with self.transaction() as change:
+            if change.snapshot.folders:
+                raise FileExistsError(f"{self.path} already holds rows")
+            declared = rows.to(self.spec.schema())
+            change.replace(change.read().unionByName(declared, allowMissingColumns=True))
+
     def apply(self, deliveries: Deliveries) -> None:
         """Upsert the accepted deliveries in one commit, skipping those merged before."""
         with self.transaction() as change:
@@ -72,3 +84,9 @@ class StoredTable(SnapshotTable):
         months = self.partitions_of(incoming)
         if months:
             change.replace(upsert(change.read(months), incoming, self.spec.key, order), months)
+
+
+def within_reach(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows without most of those whose month no incoming row falls in."""
+    months = incoming.select(month_label(spec.month_column)).distinct().collect()
+    return stored.where(around_months(spec.month_column, [month for (month,) in months if month]))

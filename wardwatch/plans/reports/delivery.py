@@ -106,10 +106,8 @@ def deliver_reports(requests: DataFrame, accidents: DataFrame, folder: str) -> d
     """
     spark = requests.sparkSession
     with scratch_scope(spark):
-        tallies = {
-            "requests": materialize(condense(request_tally(requests))),
-            "accidents": materialize(condense(accident_tally(accidents))),
-        }
+        condensed = [condense(request_tally(requests)), condense(accident_tally(accidents))]
+        tallies = dict(zip(("requests", "accidents"), side_by_side(spark, materialize, condensed)))
 
         def write(report: Report) -> DataFrame:
             rows = report.build(*(tallies[name] for name in report.tallies))

@@ -19,9 +19,10 @@ def response_report(requests: DataFrame) -> DataFrame:
 
 
 def after_upsert(report: DataFrame, stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The report on ``stored``, brought to the state after ``staged`` is upserted.
+    """The report on a table, brought to the state after ``staged`` is upserted.
 
-    Replaced rows are subtracted and their replacements and the new rows added.
+    Replaced rows are subtracted and their replacements and the new rows added. So ``stored`` need
+    only hold those of the table's rows that a staged row can match.
     """
     changes = upsert_changes(
         stored.select(*_NEEDED), staged.select(*_NEEDED, *LOAD_ORDER), REQUESTS.key, LOAD_ORDER

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardwatch.plans.loading.inputs import merge_inputs
 from wardwatch.plans.reports import (
     accidents,
     delivery,
@@ -13,11 +14,12 @@ from wardwatch.plans.reports import (
     standard,
     tallies,
     volume,
+    waiting,
 )
 from wardwatch.schemas import REQUESTS
-from wardwatch.sources.scratch import scratch_scope, work_folder
+from wardwatch.sources.scratch import materialize, scratch_scope, work_folder
 from wardwatch.sources.snapshots import publish
-from wardwatch.sources.tables import read_accidents, read_requests, read_staged
+from wardwatch.sources.tables import read_accidents, read_requests
 
 
 def accidents_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def neighborhood_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return the first lines of the accidents by offense type and season."""
     report = accidents_per_season_type(spark, data_dir)
-    lines = delivery.preview(report, ["offense_type_id", "season"])
+    lines = materialize(delivery.preview(report, ["offense_type_id", "season"])).orderBy("line")
     delivery.print_table("Accidents by offense type and season", lines)
     return lines
 
@@ -102,8 +104,8 @@ def incremental_response_report(
 ) -> DataFrame:
     """Write the response-time report, then update it from the rows that an upsert changes."""
     path = f"{work_folder(spark, work_dir)}/response_report"
-    stored, staged = read_requests(spark, data_dir), read_staged(spark, data_dir, REQUESTS)
-    report = publish(incremental.response_report(stored), path)
+    report = publish(incremental.response_report(read_requests(spark, data_dir)), path)
+    stored, staged = merge_inputs(spark, data_dir, REQUESTS)
     with scratch_scope(spark):
         return publish(incremental.after_upsert(report, stored, staged), path)
 
@@ -163,6 +165,16 @@ def repeat_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.repeat_request_rate(read_requests(spark, data_dir))
 
 
+def closure_curve_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each agency's requests still open after each wait, open cases included."""
+    return waiting.closure_curve_by_agency(read_requests(spark, data_dir))
+
+
+def adjusted_response_per_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer each neighborhood waits than its mix of topics explains."""
+    return waiting.adjusted_response_per_neighborhood(read_requests(spark, data_dir))
+
+
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citywide accidents and requests per day, with seven-day averages."""
     return volume.daily_volume_trend(*_both_tables(spark, data_dir))

@@ -98,13 +98,32 @@ class SnapshotTable:
         ]
         rows = self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*paths)
         if partitions is not None and MIXED in snapshot.folders:
-            return rows.where(self.partition.isin(sorted(partitions)))
+            return rows.where(self.falls_in(partitions))
         return rows
 
+    def falls_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of the partitions."""
+        return self.partition.isin(sorted(partitions))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall in."""
         return {label for (label,) in rows.select(self.partition).distinct().collect()}
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that the current version does not use. Nothing here ever removes them.
+
+        They belong to older versions, to runs that failed, or to a write that is under way.
+        """
+        used = {folder for folders in self.snapshot().folders.values() for folder in folders}
+        unused = []
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            folder = f"data/{write}"
+            if folder not in used:
+                names = Folder(self.spark, f"{self.path}/{folder}").names()
+                parts = {f"{folder}/{name}" for name in names}
+                unused += sorted(parts - used) if parts & used else [folder]
+        return [f"{self.path}/{folder}" for folder in unused]
+
     def compact(self) -> None:
         """Give each partition a single folder, rewriting only those that have none or several."""
         with self.transaction() as change:
