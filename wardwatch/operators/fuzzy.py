@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.operators.ranking import top_per_group
+from wardwatch.operators.parallel import over_all_tasks
+
+WILDCARD = " "
 
 
 def closest_match(
@@ -15,30 +17,39 @@ def closest_match(
 ) -> DataFrame:
     """For each ``text``, the nearest ``candidate`` that agrees with it in the columns ``within``.
 
-    Ties go to the smallest candidate, and a text with none up to ``max_edits`` away gives no row.
-    Two strings within k edits become equal when at most k characters are deleted from each, so
-    the sides are joined on those shortened forms and only near misses are ever compared.
+    Neither side may hold spaces. Ties go to the smallest candidate, and a text with none up to
+    ``max_edits`` away gives no row.
+
+    Two strings are within k edits exactly if they fit one pattern with k wildcards, each of which
+    stands for one character or none. A pattern need only keep its smallest candidate, so no pairs
+    are formed, however many strings look alike.
     """
-    text_forms = _shortened_forms(texts.select(*within, "text"), "text", max_edits)
-    candidate_forms = _shortened_forms(
-        candidates.select(*within, "candidate"), "candidate", max_edits
+    smallest = (
+        _patterns(candidates.select(*within, "candidate"), "candidate", max_edits)
+        .groupBy(*within, "pattern")
+        .agg(F.min("candidate").alias("candidate"))
     )
-    pairs = (
-        text_forms.join(candidate_forms, [*within, "form"])
-        .drop("form")
-        .distinct()
-        .withColumn("edit_distance", F.levenshtein("text", "candidate"))
-        .where(F.col("edit_distance") <= max_edits)
+    edits = F.length("pattern") - F.length(F.replace("pattern", F.lit(WILDCARD)))
+    return (
+        _patterns(texts.select(*within, "text"), "text", max_edits)
+        .join(smallest, [*within, "pattern"])
+        .groupBy(*within, "text")
+        .agg(F.min(F.struct(edits.alias("edit_distance"), "candidate")).alias("nearest"))
+        .select(*within, "text", "nearest.candidate", "nearest.edit_distance")
     )
-    nearest_first = [F.asc("edit_distance"), F.asc("candidate")]
-    return top_per_group(pairs, [*within, "text"], nearest_first).drop("rank")
-
-
-def _shortened_forms(rows: DataFrame, column: str, deletions: int) -> DataFrame:
-    # The position after the end deletes nothing, which keeps the forms with fewer deletions.
-    positions = F.sequence(F.lit(1), F.length("form") + 1)
-    shorter = F.transform(positions, lambda position: F.overlay("form", F.lit(""), position, 1))
-    forms = rows.withColumn("form", F.col(column))
-    for _ in range(deletions):
-        forms = forms.withColumn("form", F.explode(shorter))
-    return forms.distinct()
+
+
+def _patterns(rows: DataFrame, column: str, most_wildcards: int) -> DataFrame:
+    """Each string with every ``pattern`` that it fits. Wildcards are placed from left to right."""
+    pattern, wildcard = F.col("pattern"), F.lit(WILDCARD)
+    end = F.length(pattern) + 1
+    places = F.sequence(end - F.length(F.substring_index(pattern, WILDCARD, -1)), end)
+    inserted = F.transform(places, lambda place: F.overlay(pattern, wildcard, place, 0))
+    replaced = F.transform(places, lambda place: F.overlay(pattern, wildcard, place, 1))
+    one_more = F.array_union(F.array_prepend(inserted, pattern), replaced)
+
+    # Few strings make many patterns, so they are spread out before they multiply.
+    patterns = over_all_tasks(rows, column).withColumn("pattern", F.col(column))
+    for _ in range(most_wildcards):
+        patterns = patterns.withColumn("pattern", F.explode(one_more))
+    return patterns

@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side."""
+"""Keeping the cluster busy with work that looks too small for it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -28,3 +28,9 @@ def side_by_side(
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def over_all_tasks(rows: DataFrame, *columns: str) -> DataFrame:
+    """Repartition by the columns, without letting Spark merge partitions that hold few bytes."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *columns)

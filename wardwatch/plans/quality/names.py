@@ -45,10 +45,8 @@ def suggest_matches(requests: DataFrame, accidents: DataFrame, max_edits: int =
         .agg(F.sum("row_count").alias("row_count"))
     )
     lonely = keys.where(F.col("other_spellings") == 0).withColumnRenamed("neighborhood_key", "text")
-    other_source = F.when(F.col("source") == REQUESTS.source, ACCIDENTS.source).otherwise(
-        REQUESTS.source
-    )
-    offered = keys.select(other_source.alias("source"), F.col("neighborhood_key").alias("candidate"))
+    other = F.when(F.col("source") == REQUESTS.source, ACCIDENTS.source).otherwise(REQUESTS.source)
+    offered = keys.select(other.alias("source"), F.col("neighborhood_key").alias("candidate"))
     matches = closest_match(lonely, offered, max_edits, within=["source"])
     return lonely.join(matches, ["source", "text"], "left").select(
         "source",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.csv_fields import well_quoted
+from wardwatch.operators.parallel import over_all_tasks
 from wardwatch.schemas import TableSpec
 from wardwatch.settings import WHOLE_FILE_BYTES
 from wardwatch.sources.folders import Folder, literal_path
@@ -85,11 +86,9 @@ def unpack_archive(archive: DataFrame, spec: TableSpec, landing: str) -> None:
     records = parts.where(~is_header).withColumn(
         "record_text", F.when(F.expr(well_quoted("record_text")), text).otherwise(as_one_field)
     )
-    # Opening a file takes time however short it is, so the tasks must not be merged by size.
-    tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Creating a file takes time however short it is.
     (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartition(tasks, "file_id", "part")
+        over_all_tasks(records.unionByName(headers, allowMissingColumns=True), "file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("record_no"))
         .select("file_id", "part", "record_text")
         .write.partitionBy("file_id", "part")
