@@ -2,7 +2,6 @@
 
 import gzip
 import random
-from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -68,16 +67,16 @@ def test_empty_files_blank_lines_and_pattern_characters_in_names(spark, tmp_path
     assert sorted(found) == [(4, 1, ""), (4, 2, "a"), (4, 3, "")]
 
 
-def test_a_split_that_the_first_scan_did_not_see_is_an_error(spark, tmp_path):
+def test_a_split_that_the_first_scan_did_not_see_is_an_error(spark, tmp_path, monkeypatch):
     (tmp_path / "1.csv").write_text("header\n" + "a,b\n" * 100)
     split_starts = cutting._split_starts
 
     def without_later_splits(lines):
         return split_starts(lines.where(F.col("offset") == 0))
 
-    with small_splits(spark, 200), mock.patch.object(cutting, "_split_starts", without_later_splits):
-        with pytest.raises(SparkRuntimeException, match="splits changed"):
-            records(spark, tmp_path)
+    monkeypatch.setattr(cutting, "_split_starts", without_later_splits)
+    with small_splits(spark, 200), pytest.raises(SparkRuntimeException, match="splits changed"):
+        records(spark, tmp_path)
 
 
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):

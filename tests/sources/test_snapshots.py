@@ -80,6 +80,17 @@ def test_compacting_merges_appended_folders_and_keeps_the_rows(spark, table):
     assert ids(table.read()) == [0, 1, 2, 3, 4, 5, 7]
 
 
+@pytest.mark.parametrize("partitioned", [True, False])
+def test_endless_appends_keep_the_folders_few(spark, tmp_path, monkeypatch, partitioned):
+    monkeypatch.setattr("wardwatch.sources.snapshots.MOST_FOLDERS", 2)
+    table = SnapshotTable(spark, str(tmp_path), F.lit("only") if partitioned else None)
+    for number in range(4):
+        with table.transaction() as change:
+            change.append(spark.range(number, number + 1))
+        assert all(len(folders) <= 2 for folders in table.snapshot().folders.values())
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
 def test_creating_never_empties_a_table(spark, table):
     table.create_if_missing(spark.range(0).schema)
     assert ids(table.read()) == list(range(6))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, job_name
-from tests.support.rows import at, read_rows, write_extract, write_file
+from tests.support.rows import at, read_rows, write_extract, write_file, write_tables
 from wardwatch.plans.loading import sql as loading_sql
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.places import sql as places_sql
@@ -83,6 +83,19 @@ def test_late_rows_stops_and_repeated_batches(spark, awkward_dir, tmp_path, job,
         assert_matches_sql(set_aside, keyless, awkward_dir)
 
 
+def test_the_file_stream_takes_earlier_files_late_and_survives_stops(spark, awkward_dir, tmp_path):
+    job, query = FILE_STREAM
+    feed, work_dir = tmp_path / "feed", str(tmp_path / "work")
+    stored, archive = (read_rows(awkward_dir, name) for name in (ACCIDENTS.name, "accident_csv"))
+    later_files = [record for record in archive if record["file_id"] > 3]
+    job(spark, write_tables(feed, traffic_accidents=stored, accident_csv=later_files), work_dir)
+
+    write_tables(feed, traffic_accidents=stored, accident_csv=archive)
+    result = run_with_a_stop_after_every_commit(job, spark, str(feed), work_dir)
+
+    assert_matches_sql(result, query, awkward_dir)
+
+
 def test_a_watched_folder_takes_files_in_any_order_and_each_only_once(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

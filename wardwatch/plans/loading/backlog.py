@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -12,10 +13,7 @@ from wardwatch.schemas import LOAD_ORDER
 from wardwatch.sources.scratch import materialize, scratch_scope
 from wardwatch.sources.snapshots import Transaction
 
-LOG_SCHEMA = (
-    "load_id bigint, staged_rows bigint, updated_rows bigint, inserted_rows bigint, "
-    "table_rows bigint"
-)
+LOG_COLUMNS = ("load_id", "staged_rows", "updated_rows", "inserted_rows", "table_rows")
 
 
 def apply_backlog(table: StoredTable, staged: DataFrame, most_loads: int | None = None) -> None:
@@ -42,7 +40,9 @@ def apply_backlog(table: StoredTable, staged: DataFrame, most_loads: int | None
 
 def load_log(table: StoredTable) -> DataFrame:
     """For each finished load, the rows that it held, updated and inserted, and the table's size."""
-    return table.spark.createDataFrame(table.snapshot().progress.get("load_log", []), LOG_SCHEMA)
+    log = table.snapshot().progress.get("load_log", [])
+    schema = pa.schema(dict.fromkeys(LOG_COLUMNS, pa.int64()))
+    return table.spark.createDataFrame(pa.Table.from_pylist(log, schema))
 
 
 def _apply_load(table: StoredTable, load: Row, versions: DataFrame) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.plans.loading.table import StoredTable, within_reach
-from wardwatch.schemas import TableSpec
+from wardwatch.plans.loading.validation import drop_deliveries
+from wardwatch.schemas import FILE_ORDER, TableSpec
 from wardwatch.sources.extracts import unpack_archive
 from wardwatch.sources.folders import unique_name
 from wardwatch.sources.scratch import work_folder
@@ -29,6 +30,17 @@ def merge_inputs(
 
 def landing(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str) -> str:
     """A new landing folder that holds the data folder's archived extracts as CSV files."""
+    return _unpacked(read_archive(spark, data_dir, spec), spec, work_dir)
+
+
+def pending_landing(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str) -> str:
+    """Like :func:`landing`, without the extracts that the work folder's table has merged."""
+    merged = stored_table(spark, data_dir, spec, work_dir).ledger(FILE_ORDER).applied
+    pending = drop_deliveries(read_archive(spark, data_dir, spec), "file_id", merged)
+    return _unpacked(pending, spec, work_dir)
+
+
+def _unpacked(archive: DataFrame, spec: TableSpec, work_dir: str) -> str:
     folder = f"{work_dir}/extracts/{spec.source}-{unique_name()}"
-    unpack_archive(read_archive(spark, data_dir, spec), spec, folder)
+    unpack_archive(archive, spec, folder)
     return folder

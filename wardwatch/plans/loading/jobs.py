@@ -7,6 +7,7 @@ under ``spark.checkpoint.dir``; given the same ``work_dir`` again, a merge goes
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators.parallel import side_by_side
 from wardwatch.operators.stacking import stack
 from wardwatch.plans.loading import backlog, changes, guarded, refresh, validation
-from wardwatch.plans.loading.inputs import landing, merge_inputs, stored_table
+from wardwatch.plans.loading.inputs import landing, merge_inputs, pending_landing, stored_table
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.reports.delivery import as_one_table
 from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TABLES, TableSpec
@@ -29,9 +30,9 @@ def refresh_and_report(
 ) -> DataFrame:
     """Refresh both tables from their extracts, then write, print and return the ten reports."""
     work_dir = work_folder(spark, work_dir)
-    landings = side_by_side(spark, lambda spec: landing(spark, data_dir, spec, work_dir), TABLES)
-    reports = refresh.refresh_and_report(spark, dict(zip(TABLES, landings)), work_dir, data_dir)
-    return as_one_table(reports)
+    unpack = partial(pending_landing, spark, data_dir, work_dir=work_dir)
+    landings = dict(zip(TABLES, side_by_side(spark, unpack, TABLES)))
+    return as_one_table(refresh.refresh_and_report(spark, landings, work_dir, data_dir))
 
 
 def refresh_service_requests(
@@ -208,7 +209,7 @@ def _refresh(
 ) -> DataFrame:
     work_dir = work_folder(spark, work_dir)
     table = stored_table(spark, data_dir, spec, work_dir)
-    return refresh.refresh(table, landing(spark, data_dir, spec, work_dir))
+    return refresh.refresh(table, pending_landing(spark, data_dir, spec, work_dir))
 
 
 def _load_files(

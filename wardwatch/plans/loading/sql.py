@@ -153,7 +153,8 @@ UNMATCHABLE_ROWS = " UNION ALL ".join(
 
 REQUEST_LOAD_LOG = f"""
     WITH stored AS (
-        SELECT case_summary, case_created_dttm, count(*) AS copies FROM service_requests GROUP BY ALL),
+        SELECT case_summary, case_created_dttm, count(*) AS copies
+        FROM service_requests GROUP BY ALL),
     keys AS (
         SELECT load_id, {filled(REQUESTS.key)} AS keyed, count(*) AS n,
                coalesce(any_value(copies), (load_id > min(load_id) OVER (
@@ -186,14 +187,16 @@ _ACCIDENT_VALUES = f"struct_pack({', '.join(ACCIDENTS.columns)})"
 ACCIDENT_MERGE_AUDIT = f"""
     WITH versions AS (
         SELECT row_id, {_ACCIDENT_KEY}, {_ACCIDENT_VALUES} AS version,
-               lag({_ACCIDENT_VALUES}) OVER (PARTITION BY {_ACCIDENT_KEY} ORDER BY load_id) AS earlier
+               lag({_ACCIDENT_VALUES})
+                   OVER (PARTITION BY {_ACCIDENT_KEY} ORDER BY load_id) AS earlier
         FROM {latest("staged_accidents", [*ACCIDENTS.key, "load_id"], ["row_id"])}),
     judged AS (
         SELECT row_id, CASE WHEN count(coalesce(earlier, kept)) = 0 THEN 'new'
                             WHEN bool_or(version IS DISTINCT FROM coalesce(earlier, kept))
                             THEN 'changed' ELSE 'unchanged' END AS verdict
         FROM versions
-        LEFT JOIN (SELECT *, {_ACCIDENT_VALUES} AS kept FROM traffic_accidents) USING ({_ACCIDENT_KEY})
+        LEFT JOIN (SELECT *, {_ACCIDENT_VALUES} AS kept FROM traffic_accidents)
+            USING ({_ACCIDENT_KEY})
         GROUP BY row_id)
     SELECT load_id, count(*) AS staged_rows,
            count(*) FILTER (NOT {filled(ACCIDENTS.key)}) AS keyless_rows,

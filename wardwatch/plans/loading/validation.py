@@ -160,8 +160,10 @@ def _first_fault(spec: TableSpec) -> str:
             checks.append((f"{name} IS NULL AND fields[{position}] NOT IN ({nulls})", reason, name))
         if name in spec.required:
             checks.append((f"{name} IS NULL", "missing_id", name))
-    cases = (
-        f"WHEN {fails} THEN struct('{reason}' AS reason, {repr(name) if name else 'NULL'} AS column_name)"
-        for fails, reason, name in checks
-    )
+    cases = (f"WHEN {fails} THEN {_fault(reason, name)}" for fails, reason, name in checks)
     return f"CASE {' '.join(cases)} END"
+
+
+def _fault(reason: str, column: str | None) -> str:
+    name = f"'{column}'" if column else "NULL"
+    return f"struct('{reason}' AS reason, {name} AS column_name)"

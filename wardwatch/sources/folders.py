@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(path).getFileSystem(settings)
 
@@ -37,7 +39,12 @@ class Folder:
 
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
-        names = (entry.getPath().getName() for entry in self._entries())
+        if not self.exists():
+            return []
+        # Fetched one by one, the entries of a long listing would take minutes to leave the JVM.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._entries())
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def modification_times(self) -> dict[str, float]:
@@ -75,8 +82,8 @@ class Folder:
         finally:
             self._fs.delete(self._child(name), True)
 
-    def _entries(self) -> list:
-        return list(self._fs.listStatus(self._hadoop_path(self.path))) if self.exists() else []
+    def _entries(self):
+        return self._fs.listStatus(self._hadoop_path(self.path))
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

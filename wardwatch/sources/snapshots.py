@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardwatch.sources.folders import Folder, unique_name
+from wardwatch.sources.folders import Folder, literal_path, unique_name
 from wardwatch.sources.locks import writer_lock
 from wardwatch.sources.scratch import scratch_scope
 
@@ -31,6 +31,8 @@ NULL_PARTITION = "none"
 # Stands for files that are not split by partition, and so may hold rows of any.
 MIXED = "*"
 WAIT_SECONDS = 600.0
+# A stream appends a folder per batch. A partition that gets more than this is rewritten as one.
+MOST_FOLDERS = 64
 
 
 @dataclass
@@ -91,7 +93,7 @@ class SnapshotTable:
         if snapshot.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
         paths = [
-            folder if ":" in folder else f"{self.path}/{folder}"
+            literal_path(folder if ":" in folder else f"{self.path}/{folder}")
             for partition, folders in snapshot.folders.items()
             if _covers(partitions, partition)
             for folder in folders
@@ -127,12 +129,9 @@ class SnapshotTable:
     def compact(self) -> None:
         """Give each partition a single folder, rewriting only those that have none or several."""
         with self.transaction() as change:
-            folders = change.snapshot.folders
-            untidy = {name for name in folders if len(folders[name]) > 1}
-            if MIXED in folders:
+            if self.partition is not None and MIXED in change.snapshot.folders:
                 change.replace(change.read())
-            elif untidy:
-                change.replace(change.read(untidy), untidy)
+            change.compact(most_folders=1)
 
     @contextmanager
     def transaction(self, wait_seconds: float = WAIT_SECONDS) -> Iterator[Transaction]:
@@ -174,9 +173,22 @@ class Transaction:
             for partition, folders in self.snapshot.folders.items()
             if not _covers(partitions, partition)
         }
-        self.append(rows)
+        self._add(rows)
 
     def append(self, rows: DataFrame) -> None:
+        """Add the rows to those that the table holds."""
+        self._add(rows)
+        self.compact(MOST_FOLDERS)
+
+    def compact(self, most_folders: int) -> None:
+        """Rewrite as one folder each partition that has more than ``most_folders``."""
+        folders = self.snapshot.folders
+        untidy = {partition for partition in folders if len(folders[partition]) > most_folders}
+        if untidy:
+            partitions = None if MIXED in untidy else untidy
+            self.replace(self.read(partitions), partitions)
+
+    def _add(self, rows: DataFrame) -> None:
         self.snapshot.schema = rows.schema.jsonValue()
         for partition, folder in self._write(rows).items():
             self.snapshot.folders.setdefault(partition, []).append(folder)

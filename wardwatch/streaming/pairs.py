@@ -41,7 +41,7 @@ def accident_request_pairs(
         REQUESTS.source: nearby.located_requests(requests, *REQUEST_DETAILS),
     }
     seen = SnapshotTable(spark, f"{output}/seen", month_label("at"))
-    pairs = SnapshotTable(spark, output)
+    pairs = SnapshotTable(spark, output, F.year("first_occurrence_date"))
     declared = {field.name: field for field in [*ACCIDENTS.schema(), *REQUESTS.schema()]}
     pairs.create_if_missing(StructType([declared[name] for name in PAIR_COLUMNS]))
 
