@@ -68,7 +68,7 @@ def test_a_refresh_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     assert [name.split("/")[-2] for name in after - before] == ["part=2025-03"]
 
 
-def test_a_backlog_stopped_inside_every_load_ends_like_an_unbroken_run(spark, awkward_dir, tmp_path):
+def test_a_backlog_stopped_in_every_load_ends_like_an_unbroken_run(spark, awkward_dir, tmp_path):
     staged_rows = read_rows(awkward_dir, "staged_requests")
     data_dir = write_tables(
         tmp_path,
@@ -94,7 +94,7 @@ def test_a_backlog_stopped_inside_every_load_ends_like_an_unbroken_run(spark, aw
     assert_matches_sql(reopened().rows(), sql.UPSERTED_SERVICE_REQUESTS, data_dir)
 
 
-def test_repeating_the_first_load_neither_empties_nor_doubles_the_table(spark, awkward_dir, tmp_path):
+def test_a_repeated_first_load_neither_empties_nor_doubles_the_table(spark, awkward_dir, tmp_path):
     for _run in range(2):
         table = jobs.first_load_traffic_accidents(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(table, sql.FIRST_LOAD_TRAFFIC_ACCIDENTS, awkward_dir)

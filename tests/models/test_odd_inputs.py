@@ -86,7 +86,8 @@ def test_a_lone_typo_is_outvoted_and_far_positions_still_get_a_key(spark, tmp_pa
 
 def test_forecast_learns_the_week_and_ignores_the_forecast_year(spark, tmp_path):
     days = [jobs.CUTOFF - timedelta(days=age) for age in range(1, 800)]
-    rows = [{"agency": "Streets", "case_created_date": day} for day in days if day.weekday() < 5] * 4
+    workdays = [day for day in days if day.weekday() < 5]
+    rows = [{"agency": "Streets", "case_created_date": day} for day in workdays] * 4
     rows += [{"agency": "Gone", "case_created_date": at("2019-01-01")}]
     rows += [{"agency": name, "case_created_date": AFTER} for name in ("Streets", "New")] * 500
 

@@ -38,7 +38,8 @@ def test_requests_follow_up_to_100_meters_and_24_hours_inclusive(spark):
 
 def test_a_request_is_open_from_its_creation_until_just_before_its_closing(spark):
     hit = [request(29.99, NOON), request(0, NOON - DAY, NOON + TICK)]
-    missed = [request(30.01, NOON), request(0, NOON - DAY, NOON), request(0, NOON + DAY, NOON - DAY)]
+    never_open = request(0, NOON + DAY, NOON - DAY)
+    missed = [request(30.01, NOON), request(0, NOON - DAY, NOON), never_open]
     requests = frame(spark, "service_requests", hit + missed)
     accidents = one_accident(spark).union(one_accident(spark))
     assert nearby.accidents_near_open_requests(requests, accidents).collect() == [("Hole", 5, 2, 4)]

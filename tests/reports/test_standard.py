@@ -49,7 +49,8 @@ def test_the_two_season_reports_on_requests_follow_different_columns(spark):
     )
     assert standard.avg_response_per_neighborhood(tally).collect() == [(1.5, "Oak")]
     assert standard.avg_response_per_season(tally).collect() == [(1.5, "spring")]
-    assert standard.avg_response_per_season_neighborhood(tally).collect() == [(1.5, "winter", "Oak")]
+    by_both = standard.avg_response_per_season_neighborhood(tally)
+    assert by_both.collect() == [(1.5, "winter", "Oak")]
 
 
 def test_ranks_stop_at_the_shorter_list_and_put_the_null_day_last(spark):

@@ -68,11 +68,11 @@ def pair_nearby(
     return pairs.drop(*_EVENT_AXES.values())
 
 
-def clique_of(radius_m: float, period: timedelta, kind: str) -> Column:
+def clique_of(radius_m: float, period: timedelta, kind: str, moment: str = "at") -> Column:
     """Names a cell so small that all events of one ``kind`` in it are close to each other."""
     side = chord_length(radius_m) / math.sqrt(len(AXES)) * 0.999
     place = [F.floor(F.col(axis) / side) for axis in AXES]
-    return F.concat_ws(",", *place, time_slot(F.col("at"), period), kind)
+    return F.concat_ws(",", *place, time_slot(F.col(moment), period), kind)
 
 
 def link_cliques(events: DataFrame, radius_m: float, period: timedelta, kind: str) -> DataFrame:
@@ -82,14 +82,10 @@ def link_cliques(events: DataFrame, radius_m: float, period: timedelta, kind: st
     """
     events = events.select(*AXES, "at", kind, clique_of(radius_m, period, kind).alias("label"))
     # Of two close events the earlier finds the later, so probes only look ahead.
-    probes = events.select(
-        *AXES,
-        kind,
-        F.col("at").alias("since"),
-        (F.col("at") + period).alias("until"),
-        F.col("label").alias("own_label"),
-    )
-    ends = {"a": F.least("own_label", "label"), "b": F.greatest("own_label", "label")}
+    at = F.col("at")
+    probes = events.select(*AXES, kind, at.alias("since"), (at + period).alias("until"))
+    own_label = clique_of(radius_m, period, kind, "since")
+    ends = {"a": F.least(own_label, "label"), "b": F.greatest(own_label, "label")}
 
     def stop_at_first_link(met: DataFrame) -> tuple[DataFrame, DataFrame]:
         met = met.withColumns(ends).where(F.col("a") != F.col("b"))
@@ -210,7 +206,8 @@ def _subcell(labels: Sequence[str], most_points: int) -> Column:
 def _compare(visits: DataFrame, points: DataFrame, reach: float) -> DataFrame:
     """Test each probe against the few points in the cell that it visits."""
     gaps = [F.col(axis) - F.col(name) for axis, name in _EVENT_AXES.items()]
-    return lookup_join(visits, points, ["cell"]).where(_in_period("at", "at") & _within(gaps, reach))
+    reached = _in_period("at", "at") & _within(gaps, reach)
+    return lookup_join(visits, points, ["cell"]).where(reached)
 
 
 def _meet(visits: DataFrame, boxes: DataFrame, reach: float) -> DataFrame:

@@ -29,19 +29,17 @@ def cumulative_counts(
         return counts.withColumns({"through": through, "total": F.sum("rows").over(whole)})
 
     # Wrapped in a struct, null groups match each other in the join.
-    counts = counts.withColumns(
-        {"group": F.struct(*group), "band": F.floor(F.col("value") / band_width)}
-    )
-    whole = Window.partitionBy("group")
-    bands = counts.groupBy("group", "band").agg(F.sum("rows").alias("rows"))
+    number = F.floor(F.col("value") / band_width).alias("number")
+    counts = counts.withColumn("band", F.struct(*group, number))
+    whole = Window.partitionBy(*(F.col("band")[name] for name in group))
+    bands = counts.groupBy("band").agg(F.sum("rows").alias("rows"))
     bands = bands.select(
-        "group",
         "band",
-        (F.sum("rows").over(whole.orderBy("band")) - F.col("rows")).alias("below"),
+        (F.sum("rows").over(whole.orderBy("band.number")) - F.col("rows")).alias("below"),
         F.sum("rows").over(whole).alias("total"),
     )
-    in_band = F.sum("rows").over(Window.partitionBy("group", "band").orderBy("value"))
-    return counts.join(bands, ["group", "band"]).select(
+    in_band = F.sum("rows").over(Window.partitionBy("band").orderBy("value"))
+    return counts.join(bands, "band").select(
         *group, "value", "rows", (F.col("below") + in_band).alias("through"), "total"
     )
 

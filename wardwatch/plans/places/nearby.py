@@ -34,7 +34,7 @@ def requests_after_accidents(
     radius_m: float = FOLLOW_UP_RADIUS_M,
     period: timedelta = FOLLOW_UP_PERIOD,
 ) -> DataFrame:
-    """Each located accident with the number of requests that follow it, and the first one's time."""
+    """Each located accident with how many requests follow it, and the first one's time."""
     rows = _looking_ahead(located_accidents(accidents, "incident_id", "offense_type_id"), period)
     probe = [*AXES, "since", "until"]
     counts = count_nearby(

@@ -25,7 +25,8 @@ REQUESTS_AFTER_ACCIDENTS = f"""
 
 ACCIDENT_REQUEST_PAIRS = f"""
     WITH {_LOCATED}
-    SELECT incident_id, offense_type_id, first_occurrence_date, case_summary, case_created_dttm, topic
+    SELECT incident_id, offense_type_id, first_occurrence_date,
+           case_summary, case_created_dttm, topic
     FROM a JOIN r ON {_FOLLOWS}"""
 
 ACCIDENTS_NEAR_OPEN_REQUESTS = f"""

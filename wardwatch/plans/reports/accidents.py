@@ -98,6 +98,7 @@ def top_accident_addresses(accidents: DataFrame, k: int = 10) -> DataFrame:
             F.max("first_occurrence_date").alias("last_occurred"),
         )
     )
-    return top_per_group(counts, ["district_id"], [F.desc("incidents"), F.asc("address")], k).select(
+    order = [F.desc("incidents"), F.asc("address")]
+    return top_per_group(counts, ["district_id"], order, k).select(
         "district_id", "rank", "address", "incidents", "last_occurred"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.dates import season_of, seconds_between
@@ -62,10 +62,11 @@ def frequent_case_summaries(requests: DataFrame, one_in: int = 200) -> DataFrame
     """
     summaries = requests.select("case_summary").where(F.col("case_summary").isNotNull())
     (candidates,) = summaries.freqItems(["case_summary"], support=0.5 / one_in).first()
+    summary = F.col("case_summary")
+    # All other texts fall in the null group, so the few groups add up to the total.
     return (
-        summaries.where(F.col("case_summary").isin(candidates))
-        .groupBy("case_summary")
+        summaries.groupBy(F.when(summary.isin(candidates), summary).alias("case_summary"))
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", summaries.agg(F.count("*")).scalar())
-        .where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
+        .where(summary.isNotNull() & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
     )

@@ -136,7 +136,8 @@ REPORTING_DELAY_BY_TYPE = """
 
 TOP_ACCIDENT_ADDRESSES = f"""
     SELECT district_id,
-           row_number() OVER (PARTITION BY district_id ORDER BY incidents DESC, address)::INT AS rank,
+           row_number() OVER (
+               PARTITION BY district_id ORDER BY incidents DESC, address)::INT AS rank,
            address, incidents, last_occurred
     FROM (SELECT district_id, {address("incident_address")} AS address,
                  count(DISTINCT incident_id) AS incidents,
@@ -224,14 +225,16 @@ ADJUSTED_RESPONSE_PER_NEIGHBORHOOD = f"""
     WHERE neighborhood IS NOT NULL GROUP BY ALL"""
 
 DAILY_VOLUME_TREND = f"""
-    SELECT *, sum(accidents) OVER week / 7 AS accidents_7d, sum(requests) OVER week / 7 AS requests_7d
+    SELECT *, sum(accidents) OVER week / 7 AS accidents_7d,
+           sum(requests) OVER week / 7 AS requests_7d
     FROM (SELECT calendar_date, {SOURCE_COUNTS} FROM {BOTH_SOURCES}
           WHERE calendar_date IS NOT NULL GROUP BY ALL)
     WINDOW week AS (ORDER BY calendar_date RANGE INTERVAL 6 DAY PRECEDING)"""
 
 VOLUME_SPIKE_DAYS = f"""
     SELECT *, (sum(row_count) OVER (PARTITION BY source, neighborhood_key ORDER BY calendar_date
-                                    RANGE INTERVAL 28 DAY PRECEDING) - row_count)::BIGINT AS prior_rows
+                                    RANGE INTERVAL 28 DAY PRECEDING) - row_count)::BIGINT
+              AS prior_rows
     FROM (SELECT source, neighborhood_key, calendar_date, count(*) AS row_count FROM {BOTH_SOURCES}
           WHERE name IS NOT NULL AND calendar_date IS NOT NULL GROUP BY ALL)
     QUALIFY row_count >= 5 AND 28 * row_count >= 3 * prior_rows"""
