@@ -26,7 +26,10 @@ from wardwatch.operators.stacking import union_all
 from wardwatch.settings import POINTS_PER_CELL
 from wardwatch.sources.scratch import materialize
 
+# Wider cells mean fewer visits per probe, and more events to test in each. Cells that are also cut
+# in time hold far fewer events, so they can afford to be wider.
 CELL_SIDE_IN_RADII = 4
+TIMED_CELL_SIDE_IN_RADII = 8
 MOST_TIME_SLICES = 16
 _EVENT_AXES = {axis: f"event_{axis}" for axis in AXES}
 _EVENT_POINT = (*_EVENT_AXES.values(), "at")
@@ -138,8 +141,9 @@ def _search(
     return union_all(part.select(*columns) for part in found)
 
 
-def _grid_index(coordinate: Column, reach: float) -> Column:
-    return F.floor(coordinate / (CELL_SIDE_IN_RADII * reach))
+def _grid_index(coordinate: Column, reach: float, period: timedelta | None) -> Column:
+    side = reach * (TIMED_CELL_SIDE_IN_RADII if period else CELL_SIDE_IN_RADII)
+    return F.floor(coordinate / side)
 
 
 def _distinct_points(
@@ -150,7 +154,7 @@ def _distinct_points(
     labels: Sequence[str],
 ) -> DataFrame:
     """Equal events as one point with a ``weight``, in its grid ``cell``."""
-    indexes = [_grid_index(F.col(name), reach) for name in _EVENT_AXES.values()]
+    indexes = [_grid_index(F.col(name), reach, period) for name in _EVENT_AXES.values()]
     if period:
         indexes.append(time_slot(F.col("at"), 2 * period))
     return (
@@ -168,7 +172,7 @@ def _visits(
     """Each probe once for every grid ``cell`` that it may reach into."""
     margin = reach * 1.001
     ranges = [
-        (_grid_index(F.col(axis) - margin, reach), _grid_index(F.col(axis) + margin, reach))
+        tuple(_grid_index(F.col(axis) + step, reach, period) for step in (-margin, margin))
         for axis in AXES
     ]
     if period:
