@@ -8,6 +8,7 @@ pair and no special cases at the poles or the date line.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +33,8 @@ def point_in_space(longitude: str, latitude: str) -> list[Column]:
 def chord_length(great_circle_m: float) -> float:
     """The straight line between two points that lie this far apart along the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(great_circle_m / (2 * EARTH_RADIUS_M))
+
+
+def within(gaps: Iterable[Column], chord_m: float) -> Column:
+    """Whether gaps along the three axes make a straight line of at most this length."""
+    return sum(gap * gap for gap in gaps) <= chord_m * chord_m

@@ -12,16 +12,16 @@ third of all rows costs a few more steps instead of all pairs of its rows.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.dates import seconds_between, time_slot
-from wardwatch.functions.geo import AXES, chord_length
+from wardwatch.functions.geo import AXES, chord_length, within
 from wardwatch.operators.joins import lookup_join, spread_join
+from wardwatch.operators.parallel import over_all_tasks
 from wardwatch.operators.stacking import union_all
 from wardwatch.settings import POINTS_PER_CELL
 from wardwatch.sources.scratch import materialize
@@ -34,10 +34,6 @@ MOST_TIME_SLICES = 16
 _EVENT_AXES = {axis: f"event_{axis}" for axis in AXES}
 _EVENT_POINT = (*_EVENT_AXES.values(), "at")
 
-# Takes the pairs of a probe and a box that it reaches. Returns those that count as found and
-# those that have to be searched further.
-Triage = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-
 
 def count_nearby(
     probes: DataFrame, events: DataFrame, radius_m: float, period: timedelta | None = None
@@ -47,11 +43,7 @@ def count_nearby(
     Probes must be distinct. If none lasts much longer than some ``period``, give it: the grid is
     then cut in time as well.
     """
-
-    def take_whole_boxes(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return met.where("inside"), met.where("NOT inside")
-
-    found = _search(materialize(probes), events, radius_m, period, take_whole_boxes)
+    found = _search(materialize(probes), events, radius_m, period, whole_boxes=True)
     return found.groupBy(*probes.columns).agg(
         F.sum("weight").alias("nearby"), F.min("at").alias("first_at")
     )
@@ -61,42 +53,19 @@ def pair_nearby(
     probes: DataFrame, events: DataFrame, radius_m: float, period: timedelta | None = None
 ) -> DataFrame:
     """One row for each probe and each event that it reaches, with the columns of both."""
-
-    def open_every_box(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return met.where(F.lit(False)), met
-
-    found = _search(probes, events, radius_m, period, open_every_box)
+    found = _search(probes, events, radius_m, period, whole_boxes=False)
     reached = materialize(found.select(*probes.columns, *_EVENT_POINT))
     pairs = spread_join(reached, events.withColumnsRenamed(_EVENT_AXES), _EVENT_POINT)
     return pairs.drop(*_EVENT_AXES.values())
 
 
-def clique_of(radius_m: float, period: timedelta, kind: str, moment: str = "at") -> Column:
-    """Names a cell so small that all events of one ``kind`` in it are close to each other."""
-    side = chord_length(radius_m) / math.sqrt(len(AXES)) * 0.999
-    place = [F.floor(F.col(axis) / side) for axis in AXES]
-    return F.concat_ws(",", *place, time_slot(F.col(moment), period), kind)
-
-
-def link_cliques(events: DataFrame, radius_m: float, period: timedelta, kind: str) -> DataFrame:
-    """Edges ``a``, ``b`` between the :func:`clique_of` cells that hold two close events.
-
-    One close pair is enough for an edge, so the search between two cells stops at the first.
-    """
-    events = events.select(*AXES, "at", kind, clique_of(radius_m, period, kind).alias("label"))
-    # Of two close events the earlier finds the later, so probes only look ahead.
-    at = F.col("at")
-    probes = events.select(*AXES, kind, at.alias("since"), (at + period).alias("until"))
-    own_label = clique_of(radius_m, period, kind, "since")
-    ends = {"a": F.least(own_label, "label"), "b": F.greatest(own_label, "label")}
-
-    def stop_at_first_link(met: DataFrame) -> tuple[DataFrame, DataFrame]:
-        met = met.withColumns(ends).where(F.col("a") != F.col("b"))
-        linked = materialize(met.where("inside").dropDuplicates(list(ends)))
-        return linked, lookup_join(met, linked.select(*ends), list(ends), "left_anti")
-
-    found = _search(probes, events, radius_m, period, stop_at_first_link, [kind], ["label"])
-    return found.withColumns(ends).select(*ends)
+def in_every_cell(rows: DataFrame, ranges: Sequence[tuple[Column, Column]]) -> DataFrame:
+    """Each row once for every ``cell``, a hash of grid indexes, within its ranges of them."""
+    indexes = [f"index_{number}" for number in range(len(ranges))]
+    copies = rows
+    for index, (first, last) in zip(indexes, ranges):
+        copies = copies.withColumn(index, F.explode(F.sequence(first, last)))
+    return copies.select(*rows.columns, F.xxhash64(*indexes).alias("cell"))
 
 
 def _search(
@@ -104,41 +73,41 @@ def _search(
     events: DataFrame,
     radius_m: float,
     period: timedelta | None,
-    triage: Triage,
-    same: Sequence[str] = (),
-    labels: Sequence[str] = (),
+    whole_boxes: bool,
 ) -> DataFrame:
-    """Each probe beside the events that it reaches and that equal it in the columns ``same``.
+    """Each probe beside the events that it reaches.
 
-    A row stands for ``weight`` events with equal ``labels``, the earliest of them at ``at``.
+    A row stands for ``weight`` events, the earliest of them at ``at``. They are equal events or,
+    with ``whole_boxes``, may be all those of a box.
     """
     reach = chord_length(radius_m)
     most_points = POINTS_PER_CELL.of(probes.sparkSession)
-    probe_columns = probes.columns
-    point_columns = ["cell", *_EVENT_POINT, *labels, "weight"]
+    point_columns = ["cell", *_EVENT_POINT, "weight"]
+    taken_whole = F.col("inside") & F.lit(whole_boxes)
+    box_as_point = {name: F.col(f"min_{name}") for name in _EVENT_POINT}
 
-    visits = _visits(probes, reach, period, same)
-    points = materialize(_distinct_points(events, reach, period, same, labels))
+    visits = _visits(probes, reach, period)
+    points = materialize(_distinct_points(events, reach, period))
     boxes = _boxes(points, ["cell"])
     found = []
     while not (crowded := boxes.where(F.col("points") > most_points)).isEmpty():
-        crowded = materialize(crowded.drop("parent", "weight", *labels))
+        crowded = materialize(crowded.drop("parent", "weight"))
         sparse = lookup_join(points, crowded.select("cell"), ["cell"], "left_anti")
         found.append(_compare(visits, sparse.select(*point_columns), reach))
 
         split = lookup_join(points, crowded, ["cell"]).withColumns(
-            {"parent": F.col("cell"), "cell": _subcell(labels, most_points)}
+            {"parent": F.col("cell"), "cell": _subcell(most_points)}
         )
         points = materialize(split.select("parent", *point_columns))
-        boxes = materialize(_boxes(points, ["parent", "cell", *labels]))
-        waiting = materialize(lookup_join(visits, crowded.select("cell"), ["cell"], "left_semi"))
-        whole, further = triage(_meet(waiting, boxes, reach))
-        found.append(whole.withColumns({name: F.col(f"min_{name}") for name in _EVENT_POINT}))
-        visits = further.select(*probe_columns, "cell")
+        boxes = materialize(_boxes(points, ["parent", "cell"]))
+        waiting = lookup_join(visits, crowded.select("cell"), ["cell"], "left_semi")
+        # The probes at a busy spot tend to come from the same few files, and each is much work.
+        met = _meet(materialize(over_all_tasks(waiting, *probes.columns)), boxes, reach)
+        found.append(met.where(taken_whole).withColumns(box_as_point))
+        visits = met.where(~taken_whole).select(*probes.columns, "cell")
     found.append(_compare(visits, points.select(*point_columns), reach))
 
-    columns = [*probe_columns, *_EVENT_POINT, *labels, "weight"]
-    return union_all(part.select(*columns) for part in found)
+    return union_all(part.select(*probes.columns, *_EVENT_POINT, "weight") for part in found)
 
 
 def _grid_index(coordinate: Column, reach: float, period: timedelta | None) -> Column:
@@ -146,29 +115,20 @@ def _grid_index(coordinate: Column, reach: float, period: timedelta | None) -> C
     return F.floor(coordinate / side)
 
 
-def _distinct_points(
-    events: DataFrame,
-    reach: float,
-    period: timedelta | None,
-    same: Sequence[str],
-    labels: Sequence[str],
-) -> DataFrame:
+def _distinct_points(events: DataFrame, reach: float, period: timedelta | None) -> DataFrame:
     """Equal events as one point with a ``weight``, in its grid ``cell``."""
     indexes = [_grid_index(F.col(name), reach, period) for name in _EVENT_AXES.values()]
     if period:
         indexes.append(time_slot(F.col("at"), 2 * period))
     return (
         events.withColumnsRenamed(_EVENT_AXES)
-        .groupBy(*_EVENT_POINT, *same, *labels)
+        .groupBy(*_EVENT_POINT)
         .agg(F.count("*").alias("weight"))
-        .withColumn("cell", F.xxhash64(*same, *indexes))
-        .drop(*same)
+        .withColumn("cell", F.xxhash64(*indexes))
     )
 
 
-def _visits(
-    probes: DataFrame, reach: float, period: timedelta | None, same: Sequence[str]
-) -> DataFrame:
+def _visits(probes: DataFrame, reach: float, period: timedelta | None) -> DataFrame:
     """Each probe once for every grid ``cell`` that it may reach into."""
     margin = reach * 1.001
     ranges = [
@@ -177,11 +137,7 @@ def _visits(
     ]
     if period:
         ranges.append(tuple(time_slot(F.col(end), 2 * period) for end in ("since", "until")))
-    indexes = [f"index_{number}" for number in range(len(ranges))]
-    visits = probes
-    for index, (first, last) in zip(indexes, ranges):
-        visits = visits.withColumn(index, F.explode(F.sequence(first, last)))
-    return visits.select(*probes.columns, F.xxhash64(*same, *indexes).alias("cell"))
+    return in_every_cell(probes, ranges)
 
 
 def _boxes(points: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -193,7 +149,7 @@ def _boxes(points: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _subcell(labels: Sequence[str], most_points: int) -> Column:
+def _subcell(most_points: int) -> Column:
     """Halve a point's box along each axis and slice it in time. Its extremes always part."""
     halves = [
         F.col(name) - F.col(f"min_{name}") > F.col(f"max_{name}") - F.col(name)
@@ -204,13 +160,13 @@ def _subcell(labels: Sequence[str], most_points: int) -> Column:
     )
     slices = F.least(F.ceil(F.col("points") / most_points), F.lit(MOST_TIME_SLICES))
     time_slice = F.least(F.floor(F.try_divide(elapsed, whole) * slices), slices - 1)
-    return F.xxhash64("cell", *halves, time_slice, *labels)
+    return F.xxhash64("cell", *halves, time_slice)
 
 
 def _compare(visits: DataFrame, points: DataFrame, reach: float) -> DataFrame:
     """Test each probe against the few points in the cell that it visits."""
     gaps = [F.col(axis) - F.col(name) for axis, name in _EVENT_AXES.items()]
-    reached = _in_period("at", "at") & _within(gaps, reach)
+    reached = _in_period("at", "at") & within(gaps, reach)
     return lookup_join(visits, points, ["cell"]).where(reached)
 
 
@@ -224,15 +180,11 @@ def _meet(visits: DataFrame, boxes: DataFrame, reach: float) -> DataFrame:
     farthest = [F.least(low, high) for low, high in sides]
     return (
         lookup_join(visits.withColumnRenamed("cell", "parent"), boxes, ["parent"])
-        .where(_in_period("max_at", "min_at") & _within(nearest, reach))
-        .withColumn("inside", _in_period("min_at", "max_at") & _within(farthest, reach))
+        .where(_in_period("max_at", "min_at") & within(nearest, reach))
+        .withColumn("inside", _in_period("min_at", "max_at") & within(farthest, reach))
     )
 
 
-def _within(gaps: Sequence[Column], reach: float) -> Column:
-    return sum(gap * gap for gap in gaps) <= reach * reach
-
-
 def _in_period(not_before_start: str, not_after_end: str) -> Column:
     ends_in_time = F.col("until").isNull() | (F.col(not_after_end) <= F.col("until"))
     return (F.col(not_before_start) >= F.col("since")) & ends_in_time

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.geo import usable_position
+from wardwatch.operators.chains import Closeness, chained_cliques
 from wardwatch.operators.components import with_component
-from wardwatch.operators.proximity import clique_of, link_cliques
 from wardwatch.plans.places.nearby import located_requests
 from wardwatch.sources.scratch import materialize
 
@@ -59,15 +59,11 @@ def accident_corridors(accidents: DataFrame) -> DataFrame:
 def duplicate_request_groups(
     requests: DataFrame, radius_m: float = DUPLICATE_RADIUS_M, period: timedelta = DUPLICATE_PERIOD
 ) -> DataFrame:
-    """Groups of two or more requests of one topic, chained by being close in place and time.
-
-    Requests are first summed up in cells so small that all requests in one belong together. Only
-    the cells are then linked, so a crowd of requests at one spot is a single vertex.
-    """
+    """Groups of two or more requests of one topic, chained by being close in place and time."""
     located = located_requests(
         requests.where(F.col("topic").isNotNull()), "topic", "longitude", "latitude"
     )
-    cells = located.groupBy(clique_of(radius_m, period, "topic").alias("vertex"), "topic").agg(
+    summaries = (
         F.count("*").alias("requests"),
         F.min("at").alias("first"),
         F.max("at").alias("last"),
@@ -75,7 +71,7 @@ def duplicate_request_groups(
         F.min("latitude").alias("latitude"),
     )
     return (
-        with_component(cells, link_cliques(located, radius_m, period, "topic"))
+        chained_cliques(located, Closeness(radius_m, period), "topic", summaries)
         .groupBy("component", "topic")
         .agg(
             F.sum("requests").alias("requests"),
