@@ -70,6 +70,7 @@ def as_if_huge(spark):
         settings.WHOLE_FILE_BYTES.key: 0,
         settings.ROWS_PER_SLICE.key: 5,
         settings.POINTS_PER_CELL.key: 6,
+        settings.POINTS_PER_TILE.key: 12,
         settings.EDGES_PER_TASK.key: 20,
     }
     with configured(spark, limits):

@@ -37,15 +37,15 @@ def lookup_join(
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    rows, lookup = _salt(rows, lookup, on, "_slice")
+    rows, lookup = salted(rows, lookup, on, "_slice")
     return rows.join(lookup, [*on, "_slice"], how).drop("_slice")
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both."""
-    left, right = _salt(left, right, on, "_left_slice")
+    left, right = salted(left, right, on, "_left_slice")
     on = [*on, "_left_slice"]
-    right, left = _salt(right, left, on, "_right_slice")
+    right, left = salted(right, left, on, "_right_slice")
     return left.join(right, [*on, "_right_slice"]).drop("_left_slice", "_right_slice")
 
 
@@ -61,7 +61,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return total <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
-def _salt(
+def salted(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row in one slice of its key, and each partner in all of them."""

@@ -12,7 +12,7 @@ third of all rows costs a few more steps instead of all pairs of its rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,8 @@ from wardwatch.functions.geo import AXES, chord_length, within
 from wardwatch.operators.joins import lookup_join, spread_join
 from wardwatch.operators.parallel import over_all_tasks
 from wardwatch.operators.stacking import union_all
-from wardwatch.settings import POINTS_PER_CELL
+from wardwatch.operators.tiles import count_in_tiles
+from wardwatch.settings import POINTS_PER_CELL, POINTS_PER_TILE
 from wardwatch.sources.scratch import materialize
 
 # Wider cells mean fewer visits per probe, and more events to test in each. Cells that are also cut
@@ -43,7 +44,18 @@ def count_nearby(
     Probes must be distinct. If none lasts much longer than some ``period``, give it: the grid is
     then cut in time as well.
     """
-    found = _search(materialize(probes), events, radius_m, period, whole_boxes=True)
+    spark, reach = probes.sparkSession, chord_length(radius_m)
+    visits = _visits(materialize(probes), reach, period)
+    points = materialize(_distinct_points(events, reach, period))
+    sizes = points.groupBy("cell").count()
+    busy = materialize(sizes.where(F.col("count") > POINTS_PER_CELL.of(spark)))
+
+    found = _compare(visits, _outside(points, busy), reach)
+    if not busy.isEmpty():
+        visits, points = (materialize(_inside(rows, busy)) for rows in (visits, points))
+        most_points = POINTS_PER_TILE.of(spark)
+        counted = _search(visits, points, reach, most_points, count_in_tiles, whole_boxes=True)
+        found = union_all([found, counted])
     return found.groupBy(*probes.columns).agg(
         F.sum("weight").alias("nearby"), F.min("at").alias("first_at")
     )
@@ -53,7 +65,10 @@ def pair_nearby(
     probes: DataFrame, events: DataFrame, radius_m: float, period: timedelta | None = None
 ) -> DataFrame:
     """One row for each probe and each event that it reaches, with the columns of both."""
-    found = _search(probes, events, radius_m, period, whole_boxes=False)
+    reach, most_points = chord_length(radius_m), POINTS_PER_CELL.of(probes.sparkSession)
+    visits = _visits(probes, reach, period)
+    points = materialize(_distinct_points(events, reach, period))
+    found = _search(visits, points, reach, most_points, _compare, whole_boxes=False)
     reached = materialize(found.select(*probes.columns, *_EVENT_POINT))
     pairs = spread_join(reached, events.withColumnsRenamed(_EVENT_AXES), _EVENT_POINT)
     return pairs.drop(*_EVENT_AXES.values())
@@ -69,45 +84,44 @@ def in_every_cell(rows: DataFrame, ranges: Sequence[tuple[Column, Column]]) -> D
 
 
 def _search(
-    probes: DataFrame,
-    events: DataFrame,
-    radius_m: float,
-    period: timedelta | None,
+    visits: DataFrame,
+    points: DataFrame,
+    reach: float,
+    most_points: int,
+    compare: Callable[[DataFrame, DataFrame, float], DataFrame],
     whole_boxes: bool,
 ) -> DataFrame:
-    """Each probe beside the events that it reaches.
+    """Each visit beside the events that it reaches, from ``compare`` in cells of ``most_points``.
 
-    A row stands for ``weight`` events, the earliest of them at ``at``. They are equal events or,
-    with ``whole_boxes``, may be all those of a box.
+    A row stands for ``weight`` events, the earliest of them at ``at``. With ``whole_boxes``, it
+    may stand for all those of a box.
     """
-    reach = chord_length(radius_m)
-    most_points = POINTS_PER_CELL.of(probes.sparkSession)
-    point_columns = ["cell", *_EVENT_POINT, "weight"]
     taken_whole = F.col("inside") & F.lit(whole_boxes)
-    box_as_point = {name: F.col(f"min_{name}") for name in _EVENT_POINT}
-
-    visits = _visits(probes, reach, period)
-    points = materialize(_distinct_points(events, reach, period))
     boxes = _boxes(points, ["cell"])
     found = []
     while not (crowded := boxes.where(F.col("points") > most_points)).isEmpty():
         crowded = materialize(crowded.drop("parent", "weight"))
-        sparse = lookup_join(points, crowded.select("cell"), ["cell"], "left_anti")
-        found.append(_compare(visits, sparse.select(*point_columns), reach))
+        found.append(compare(visits, _outside(points, crowded), reach))
 
         split = lookup_join(points, crowded, ["cell"]).withColumns(
             {"parent": F.col("cell"), "cell": _subcell(most_points)}
         )
-        points = materialize(split.select("parent", *point_columns))
-        boxes = materialize(_boxes(points, ["parent", "cell"]))
-        waiting = lookup_join(visits, crowded.select("cell"), ["cell"], "left_semi")
+        split = materialize(split.select("parent", *points.columns))
+        points, boxes = split.drop("parent"), materialize(_boxes(split, ["parent", "cell"]))
         # The probes at a busy spot tend to come from the same few files, and each is much work.
-        met = _meet(materialize(over_all_tasks(waiting, *probes.columns)), boxes, reach)
-        found.append(met.where(taken_whole).withColumns(box_as_point))
-        visits = met.where(~taken_whole).select(*probes.columns, "cell")
-    found.append(_compare(visits, points.select(*point_columns), reach))
+        waiting = materialize(over_all_tasks(_inside(visits, crowded), *visits.columns))
+        met = _meet(waiting, boxes, reach)
+        found.append(met.where(taken_whole).selectExpr(*visits.columns, "weight", "min_at AS at"))
+        visits = met.where(~taken_whole).select(*visits.columns)
+    return union_all([*found, compare(visits, points, reach)])
+
+
+def _inside(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    return lookup_join(rows, cells.select("cell"), ["cell"], "left_semi")
+
 
-    return union_all(part.select(*probes.columns, *_EVENT_POINT, "weight") for part in found)
+def _outside(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    return lookup_join(rows, cells.select("cell"), ["cell"], "left_anti")
 
 
 def _grid_index(coordinate: Column, reach: float, period: timedelta | None) -> Column:

@@ -25,8 +25,11 @@ WHOLE_FILE_BYTES = Setting("spark.wardwatch.wholeFileBytes", 8 * 1024**2)
 # A join key with more rows than this is cut into slices of about this many.
 ROWS_PER_SLICE = Setting("spark.wardwatch.rowsPerSlice", 50_000)
 
-# A map cell with more distinct points than this is subdivided before points are compared.
+# Up to this many distinct points, a map cell is searched by a plain join.
 POINTS_PER_CELL = Setting("spark.wardwatch.pointsPerCell", 256)
 
+# Up to this many, a busier cell is searched as one array. Beyond it, the cell is subdivided.
+POINTS_PER_TILE = Setting("spark.wardwatch.pointsPerTile", 8192)
+
 # The edges that one task gets when linked map cells are joined into groups.
 EDGES_PER_TASK = Setting("spark.wardwatch.edgesPerTask", 250_000)
