@@ -76,3 +76,5 @@ def test_themes_are_whole_phrases_that_no_topic_names(spark, small):
     assert themes["trash still out"].main_topic_share > 0.8
     assert themes["near the school"].main_topic_share < 0.3
     assert not themes.keys() & {"bin not emptied", "trash still", "the school", "out near the"}
+    assert not themes.keys() & {"in the", "on the", "in the lane", "to collect", "in the alley ref"}
+    assert (themes["trash still out"].kind, themes["near the school"].kind) == ("problem", "remark")

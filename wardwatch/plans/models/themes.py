@@ -8,26 +8,31 @@ from pyspark.sql import functions as F
 from wardwatch.functions.text import phrases, words
 from wardwatch.sources.scratch import materialize
 
-MOST_WORDS = 8
-LEAST_REQUESTS = 5
-# Wherever a set phrase is cut in two, it accounts for this share of the rarer half's uses.
+# No phrase runs across punctuation, a dash, or a labeled number such as "ref 4711" or "no. 12".
+CLAUSE_BREAK = r'(?<!\p{L})\p{L}++\.? #?\d+|[.,;:!?()"\n]| - '
+MOST_WORDS = 12
+LEAST_MENTIONS = 5
+# Wherever a set phrase is cut in two, it accounts for this share of the rarer half's mentions.
 LEAST_COHESION = 0.25
-# A phrase is a mere fragment if a longer set phrase accounts for this share of its uses.
+# A phrase is a mere fragment if the set phrases that extend it account for this share of them.
 FRAGMENT_SHARE = 0.8
+# A theme names a problem if this share of its mentions is filed under one topic.
+PROBLEM_SHARE = 0.5
 
 
 def summary_themes(requests: DataFrame, one_in: int = 2000) -> DataFrame:
-    """The set phrases that one in ``one_in`` requests uses, with the topic most often filed under.
+    """The set phrases that at least one in ``one_in`` clauses holds, each with its usual topic.
 
-    A ``main_topic_share`` near 1 marks a kind of problem that could be a topic of its own within
-    ``main_topic``. A low one marks a concern that cuts across topics, such as "near the school".
+    A theme of ``kind`` ``problem``, such as "trash still out", could be a topic of its own within
+    ``main_topic``. A ``remark``, such as "near the school", is a concern that cuts across topics.
     """
-    texts = materialize(
-        requests.where(F.col("case_summary").isNotNull())
-        .groupBy(words("case_summary").alias("words"), "topic")
-        .agg(F.count("*").alias("requests"))
+    clauses = materialize(
+        requests.select("topic", F.explode(F.split("case_summary", CLAUSE_BREAK)).alias("clause"))
+        .groupBy(words("clause").alias("words"), "topic")
+        .agg(F.count("*").alias("mentions"))
+        .where(F.size("words") > 0)
     )
-    frequent = materialize(_frequent_phrases(texts, one_in))
+    frequent = materialize(_frequent_phrases(clauses, one_in))
     cuts = _cuts(frequent)
     set_phrases = (
         cuts.groupBy("theme", "cut")
@@ -36,35 +41,43 @@ def summary_themes(requests: DataFrame, one_in: int = 2000) -> DataFrame:
         .agg(F.min("share").alias("cohesion"))
         .where(F.col("cohesion") >= LEAST_COHESION)
     )
-    fragments = cuts.join(set_phrases, "theme").where(F.col("share") >= FRAGMENT_SHARE)
+    # Extensions of one length on one side exclude each other, so their shares add up.
+    fragments = (
+        cuts.join(set_phrases, "theme")
+        .groupBy("half", "side", "length")
+        .agg(F.sum("share").alias("share"))
+        .where(F.col("share") >= FRAGMENT_SHARE)
+    )
     topic_phrases = (
-        texts.select("topic")
+        clauses.select("topic")
         .distinct()
         .withColumn("words", words("topic"))
         .select(F.explode(phrases("words", MOST_WORDS)))
     )
     covered = fragments.select(F.col("half").alias("theme")).union(topic_phrases)
+    kind = F.when(F.col("main_topic_share") >= PROBLEM_SHARE, "problem").otherwise("remark")
     return (
         frequent.join(set_phrases, "theme", "left_semi")
         .join(covered, "theme", "left_anti")
-        .orderBy(F.desc("requests"), "theme")
+        .select(kind.alias("kind"), *frequent.columns)
+        .orderBy("kind", F.desc("mentions"), "theme")
     )
 
 
-def _frequent_phrases(texts: DataFrame, one_in: int) -> DataFrame:
+def _frequent_phrases(clauses: DataFrame, one_in: int) -> DataFrame:
     by_topic = (
-        texts.select(F.explode(phrases("words", MOST_WORDS)).alias("theme"), "topic", "requests")
+        clauses.select(F.explode(phrases("words", MOST_WORDS)).alias("theme"), "topic", "mentions")
         .groupBy("theme", "topic")
-        .agg(F.sum("requests").alias("uses"))
+        .agg(F.sum("mentions").alias("uses"))
     )
     themes = by_topic.groupBy("theme").agg(
-        F.sum("uses").alias("requests"),
+        F.sum("uses").alias("mentions"),
         F.count("topic").alias("topics"),
         F.min_by("topic", F.struct(-F.col("uses"), "topic")).alias("main_topic"),
         (F.max("uses") / F.sum("uses")).alias("main_topic_share"),
     )
-    total = texts.agg(F.sum("requests")).scalar()
-    return themes.where(F.col("requests") >= F.greatest(total / one_in, F.lit(LEAST_REQUESTS)))
+    total = clauses.agg(F.sum("mentions")).scalar()
+    return themes.where(F.col("mentions") >= F.greatest(total / one_in, F.lit(LEAST_MENTIONS)))
 
 
 def _cuts(frequent: DataFrame) -> DataFrame:
@@ -73,11 +86,12 @@ def _cuts(frequent: DataFrame) -> DataFrame:
     def half(count: Column) -> Column:
         return F.call_function("substring_index", F.col("theme"), F.lit(" "), count)
 
-    length = F.size(F.split("theme", " "))
+    length, cut = F.col("length"), F.col("cut")
     halves = (
-        frequent.where(length > 1)
-        .select("theme", "requests", F.explode(F.sequence(F.lit(1), length - 1)).alias("cut"))
-        .withColumn("half", F.explode(F.array(half(F.col("cut")), half(F.col("cut") - length))))
+        frequent.select("theme", "mentions", F.size(F.split("theme", " ")).alias("length"))
+        .where(length > 1)
+        .withColumn("cut", F.explode(F.sequence(F.lit(1), length - 1)))
+        .select("*", F.posexplode(F.array(half(cut), half(cut - length))).alias("side", "half"))
     )
-    uses = frequent.select(F.col("theme").alias("half"), F.col("requests").alias("uses"))
-    return halves.join(uses, "half").withColumn("share", F.col("requests") / F.col("uses"))
+    uses = frequent.select(F.col("theme").alias("half"), F.col("mentions").alias("uses"))
+    return halves.join(uses, "half").withColumn("share", F.col("mentions") / F.col("uses"))
