@@ -7,15 +7,19 @@ iterative jobs, and can be read back column by column.
 from __future__ import annotations
 
 import re
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
+from tempfile import TemporaryDirectory
+from typing import Concatenate, ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.sources.folders import Folder, unique_name
 
+Options = ParamSpec("Options")
+
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,8 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardwatch-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> TemporaryDirectory:
+    """The stand-in for a shared folder on a single machine. It is removed when Python exits."""
+    return TemporaryDirectory(prefix="wardwatch-", ignore_cleanup_errors=True)
 
 
 def work_folder(spark: SparkSession, work_dir: str | None) -> str:
@@ -41,10 +50,7 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
-    path = f"{_open_scope.get() or shared_folder(spark)}/table-{unique_name()}"
-    rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_table_path(rows.sparkSession), partition_by)
 
 
 @contextmanager
@@ -61,3 +67,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _open_scope.reset(token)
+
+
+def leaves_only_its_result(
+    work: Callable[Concatenate[DataFrame, Options], DataFrame],
+) -> Callable[Concatenate[DataFrame, Options], DataFrame]:
+    """Make a function of rows return one scratch table, and remove all others that it makes."""
+
+    @wraps(work)
+    def tidy_work(rows: DataFrame, /, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
+        path = _new_table_path(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _written(work(rows, *args, **kwargs), path)
+
+    return tidy_work
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{_open_scope.get() or shared_folder(spark)}/table-{unique_name()}"
+
+
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
