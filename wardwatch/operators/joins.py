@@ -8,10 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
-
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+    VariantType,
+)
+
+from wardwatch.functions.names import column, unused_name
 from wardwatch.settings import BROADCAST_BYTES, ROWS_PER_SLICE
 from wardwatch.sources.scratch import materialize
 
@@ -37,8 +47,9 @@ def lookup_join(
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    rows, lookup = salted(rows, lookup, on, "_slice")
-    return rows.join(lookup, [*on, "_slice"], how).drop("_slice")
+    salt = unused_name("slice", rows, lookup)
+    rows, lookup = salted(rows, lookup, on, salt)
+    return rows.join(lookup, [*on, salt], how).drop(salt)
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -50,37 +61,47 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, which must have no nested columns, are small enough to broadcast."""
-    row_bytes = [f"{8 * (len(rows.columns) + 1)}L"]
-    for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-    (total,) = rows.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()
-    return total <= BROADCAST_BYTES.of(rows.sparkSession)
+    """Whether the rows are small enough to broadcast. Their arrays may hold only numbers."""
+    sizes = [_value_bytes(column(field.name), field.dataType) for field in rows.schema]
+    (total,) = rows.select(F.sum(sum(sizes, F.lit(8).cast("bigint")))).first()
+    return (total or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 16)
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0)).cast("bigint")
+    if isinstance(kind, AtomicType):
+        return 8
+    raise TypeError(f"Cannot measure a nested column of type {kind.simpleString()}")
 
 
 def salted(
     rows: DataFrame, partners: DataFrame, on: Sequence[str], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row in one slice of its key, and each partner in all of them."""
+    key, count = (unused_name(stem, rows, partners) for stem in ("key", "slices"))
     fingerprint = F.xxhash64(*on)
-    hot_keys = materialize(_hot_keys(rows.select(fingerprint.alias("_key"))))
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", fingerprint).join(F.broadcast(hot_keys), "_key", "left")
-
-    slices = F.coalesce("_slices", F.lit(1))
+    hot_keys = materialize(_hot_keys(rows.select(fingerprint.alias("_key")))).toDF(key, count)
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        counted = side.withColumn(key, fingerprint).join(F.broadcast(hot_keys), key, "left")
+        return counted.withColumn(salt, value).drop(key, count)
+
+    slices = F.coalesce(count, F.lit(1))
+    plain_values = [
+        column(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
     # The partition number spreads exact copies too. Unlike a random number, it is the same when
     # a lost task is run again.
-    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
-    return (
-        with_slices(rows).select(*rows.columns, own_slice.alias(salt)),
-        with_slices(partners).select(
-            *partners.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(salt)
-        ),
-    )
+    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *plain_values), slices)
+    all_slices = F.explode(F.sequence(F.lit(0), slices - 1))
+    return with_salt(rows, own_slice), with_salt(partners, all_slices)
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame:
