@@ -32,6 +32,10 @@ MOST_HOT_KEYS = 100_000
 MOST_SLICES = 10_000
 # Key sizes are estimated from about this many rows per slice.
 ROWS_SEEN_PER_SLICE = 50
+# Rows whose files are this many times larger than a broadcast may be are not even measured.
+HOPELESS_FILE_RATIO = 32
+
+ONE_SIDED = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup_join(
@@ -39,14 +43,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a lookup that has few rows for each key.
 
-    A lookup of measured small size is broadcast. Otherwise the rows of each hot key are spread
-    over several tasks, and each of those gets a copy of the key's lookup rows.
+    A lookup of measured small size is broadcast, and any other goes through :func:`salted_join`.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat unmatched lookup rows")
-    if fits_broadcast(lookup):
+    if how in ONE_SIDED and fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Spread the rows of each hot key over several tasks, each with the key's lookup rows."""
+    if how not in ONE_SIDED:
+        raise ValueError(f"A {how} join would repeat unmatched lookup rows")
     salt = unused_name("slice", rows, lookup)
     rows, lookup = salted(rows, lookup, on, salt)
     return rows.join(lookup, [*on, salt], how).drop(salt)
@@ -62,9 +72,20 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough to broadcast. Their arrays may hold only numbers."""
+    limit = BROADCAST_BYTES.of(rows.sparkSession)
+    if _file_bytes(rows) > HOPELESS_FILE_RATIO * limit:
+        return False
     sizes = [_value_bytes(column(field.name), field.dataType) for field in rows.schema]
     (total,) = rows.select(F.sum(sum(sizes, F.lit(8).cast("bigint")))).first()
-    return (total or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
+    return (total or 0) <= limit
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from, as Spark has already listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    files = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return sum(source.relation().sizeInBytes() for source in files)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
