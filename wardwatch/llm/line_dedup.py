@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.expressions import WHITE_SPACE, let, word_count
 from wardwatch.llm.identity import DOCUMENT_KEY, key_columns, with_decision
-from wardwatch.operators.joins import lookup_join
+from wardwatch.operators.joins import salted_join
 from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
 
@@ -67,7 +67,7 @@ def repeated_lines(docs: DataFrame, shortest: RunLength = RunLength()) -> DataFr
     """The key of each document that repeats an earlier run, and the numbers of those ``lines``."""
     positions = materialize(fingerprint_positions(docs, shortest))
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    matches = lookup_join(positions, materialize(shared), ["fingerprint"], "left_semi")
+    matches = salted_join(positions, materialize(shared), ["fingerprint"], "left_semi")
     extended = F.inline(_extensions(shortest))
     runs = materialize(matches.select(*DOCUMENT_KEY, "fingerprint", extended))
 
@@ -78,7 +78,7 @@ def repeated_lines(docs: DataFrame, shortest: RunLength = RunLength()) -> DataFr
         .where(F.col("count") > 1)
         .drop("count")
     )
-    later = lookup_join(runs, materialize(originals), content).where(place > F.col("original"))
+    later = salted_join(runs, materialize(originals), content).where(place > F.col("original"))
     lines = later.withColumn("line", F.explode(F.sequence("first_line", "last_line")))
     return lines.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
