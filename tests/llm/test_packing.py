@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from wardwatch.llm import jobs
 from wardwatch.llm.packing import assemble_sequences, bin_patterns, fullest_bin, pack
-from wardwatch.llm.pieces import token_pieces
+from wardwatch.llm.pieces import packed_ids, token_pieces
 
 PIECE_SCHEMA = "doc_id bigint, piece int, length bigint"
 
@@ -32,7 +32,7 @@ def assert_gapless(placed, capacity: int) -> int:
 
 
 @pytest.fixture(scope="module")
-def packed_ids():
+def ids_of():
     tokenizer = Tokenizer.from_file(jobs.tokenizer_path(jobs.PACKING_TOKENIZER))
 
     def of_text(text: str | None) -> bytes:
@@ -66,7 +66,24 @@ def test_the_plan_for_billions_of_pieces_is_small_and_tight():
     assert sum(bins for _, bins in plan) < 1.002 * sum(n * k for n, k in counts.items()) / 2048
 
 
-def test_pieces_are_those_of_the_tokenizer(spark, any_size, packed_ids):
+def test_words_encoded_together_get_the_ids_that_they_get_alone(ids_of):
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path(jobs.PACKING_TOKENIZER))
+    pre_tokens = [f" a{chr(point)}b" for point in range(0x3400)] + [" ", " 42", "Word", "\nWord"]
+    for first in range(0, len(pre_tokens), 50):
+        some = pre_tokens[first : first + 50]
+        assert packed_ids(tokenizer, some) == [ids_of(each)[:-4] for each in some]
+
+
+def test_a_full_memory_and_small_slices_change_no_id(spark, monkeypatch, ids_of):
+    monkeypatch.setattr("wardwatch.llm.pieces.MOST_REMEMBERED", 50)
+    monkeypatch.setattr("wardwatch.llm.pretokens.SLICE_BYTES", 200)
+    texts = [f"{prose(n, 40)} {'long' * n}" for n in range(100)]
+    path = jobs.tokenizer_path(jobs.PACKING_TOKENIZER)
+    pieces = token_pieces(documents(spark, enumerate(texts), partitions=1), path, 2048, 0)
+    assert [piece.ids for piece in pieces.collect()] == list(map(ids_of, texts))
+
+
+def test_pieces_are_those_of_the_tokenizer(spark, any_size, ids_of):
     draw = random.Random(6)
     texts = [prose(n, draw.randint(1, 700)) for n in range(150)]
     texts += ["a " * size for size in (2046, 2047, 2048, 4095)]
@@ -75,7 +92,7 @@ def test_pieces_are_those_of_the_tokenizer(spark, any_size, packed_ids):
 
     expected = [
         (doc_id, at // 8192, at // 4, len(piece) // 4, zlib.crc32(piece))
-        for doc_id, ids in ((doc_id, packed_ids(text)) for doc_id, text in rows)
+        for doc_id, ids in ((doc_id, ids_of(text)) for doc_id, text in rows)
         for at in range(0, len(ids), 8192)
         for piece in [ids[at : at + 8192]]
     ]
@@ -83,7 +100,7 @@ def test_pieces_are_those_of_the_tokenizer(spark, any_size, packed_ids):
     assert assert_gapless(placed, 2048) <= math.ceil(sum(row[3] for row in expected) / 2048) + 1
 
 
-def test_sequences_give_back_every_document(spark, packed_ids):
+def test_sequences_give_back_every_document(spark, ids_of):
     texts = [prose(n, 3 * n) for n in range(40)]
     path = jobs.tokenizer_path(jobs.PACKING_TOKENIZER)
     packed = pack(token_pieces(documents(spark, enumerate(texts)), path, 64, 0), 64)
@@ -93,7 +110,7 @@ def test_sequences_give_back_every_document(spark, packed_ids):
         sequence = sequences[piece.sequence_id]
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
         restored[piece.doc_id] += sequence.ids[4 * piece.offset : 4 * (piece.offset + piece.length)]
-    assert restored == dict(enumerate(map(packed_ids, texts)))
+    assert restored == dict(enumerate(map(ids_of, texts)))
 
 
 def test_copies_of_a_piece_go_to_different_sequences(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,12 @@ from wardwatch.llm.pretokens import encode_each, load_tokenizer, splitter_for, t
 
 ID_TYPE = np.dtype("<u4")
 
-# Each Python worker remembers the ids of this many pre-tokens of at most this many characters.
-MOST_REMEMBERED = 1_000_000
-LONGEST_REMEMBERED = 24
+# Each Python worker remembers the ids of this many pre-tokens of at most this many bytes.
+MOST_REMEMBERED = 1_500_000
+LONGEST_REMEMBERED = 32
+# A lookup hashes the whole memory, so several slices of text share one.
+_SLICES_PER_LOOKUP = 16
+_PRE_TOKENS_PER_CALL = 400
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -30,17 +34,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     """
     tokenizer = load_tokenizer(tokenizer_path)
     splitter = splitter_for(tokenizer)
+    end = np.array(end_id, ID_TYPE).tobytes()
+    memory = {"pre_token": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
     # A worker unpacks a broadcast once, so its copy of the memory serves all its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, memory))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            cut = splitter.split(batch["text"])
-            encoded = _encoded(cut.distinct.to_pylist(), *shared.value).take(cut.codes)
-            texts = pa.ListArray.from_arrays(cut.offsets.astype(np.int32), encoded)
-            end = np.array(end_id, ID_TYPE).tobytes()
-            ids = pc.binary_join_element_wise(pc.binary_join(texts, b""), end, b"")
-            yield _cut(batch["doc_id"], ids, max_length)
+        slices = text_slices(batches)
+        while group := list(islice(slices, _SLICES_PER_LOOKUP)):
+            cuts = [splitter.split(batch["text"]) for batch in group]
+            encoded = _recalled(pa.concat_arrays([cut.distinct for cut in cuts]), *shared.value)
+            for batch, cut in zip(group, cuts):
+                parts = pa.LargeListArray.from_arrays(cut.offsets, encoded.take(cut.codes))
+                ids = pc.binary_join_element_wise(pc.binary_join(parts, b""), end, b"")
+                yield _cut(batch["doc_id"], ids, max_length)
+                encoded = encoded[len(cut.distinct) :]
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -48,15 +56,34 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     )
 
 
-def _encoded(pre_tokens: list[str], tokenizer: Tokenizer, memory: dict[str, bytes]) -> pa.Array:
-    found = list(map(memory.get, pre_tokens))
-    places = [place for place, ids in enumerate(found) if ids is None]
-    unknown = [pre_tokens[place] for place in places]
-    for place, pre_token, encoding in zip(places, unknown, encode_each(tokenizer, unknown)):
-        found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-        if len(memory) < MOST_REMEMBERED and len(pre_token) <= LONGEST_REMEMBERED:
-            memory[pre_token] = found[place]
-    return pa.array(found, pa.binary())
+def _recalled(pre_tokens: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> pa.Array:
+    """The ids of each pre-token. Those that the memory lacks are encoded, and added to it."""
+    numbered = pa.concat_arrays([memory["pre_token"], pre_tokens]).dictionary_encode()
+    known, fresh = len(memory["ids"]), []
+    for first in range(known, len(numbered.dictionary), _PRE_TOKENS_PER_CALL):
+        some = numbered.dictionary.slice(first, _PRE_TOKENS_PER_CALL).to_pylist()
+        fresh.append(pa.array(packed_ids(tokenizer, some), pa.binary()))
+    ids = pa.concat_arrays([memory["ids"], *fresh])
+
+    short = pc.less_equal(pc.binary_length(numbered.dictionary), LONGEST_REMEMBERED)
+    remembered = pc.indices_nonzero(short)[:MOST_REMEMBERED]
+    memory.update(pre_token=numbered.dictionary.take(remembered), ids=ids.take(remembered))
+    return ids.take(numbered.indices[known:])
+
+
+def packed_ids(tokenizer: Tokenizer, pre_tokens: list[str]) -> list[bytes]:
+    """The ids of each pre-token. Plain words are encoded as one text, which halves their cost."""
+    words = [each for each in pre_tokens if each[0] == " " and each[1:].isalpha()]
+    together = tokenizer.encode("".join(words), add_special_tokens=False)
+    ends = (np.bincount(np.array(together.word_ids, int)).cumsum() * ID_TYPE.itemsize).tolist()
+    found = {}
+    if len(ends) == len(words):
+        ids = np.array(together.ids, ID_TYPE).tobytes()
+        found.update(zip(words, [ids[start:end] for start, end in pairwise([0, *ends])]))
+    others = [each for each in pre_tokens if each not in found]
+    for each, encoding in zip(others, encode_each(tokenizer, others)):
+        found[each] = np.array(encoding.ids, ID_TYPE).tobytes()
+    return [found[each] for each in pre_tokens]
 
 
 def _cut(doc_ids: pa.Array, documents: pa.Array, max_length: int) -> pa.RecordBatch:
