@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.names import column, unused_name
+from wardwatch.llm.batches import materialize_in_small_batches
 from wardwatch.operators.joins import lookup_join
 from wardwatch.operators.running import with_position
-from wardwatch.sources.scratch import leaves_only_its_result, materialize
+from wardwatch.sources.scratch import leaves_only_its_result
 
 _SLOT_FIELDS = ("first_rank", "end_rank", "first_sequence", "bins", "offset")
 
@@ -78,7 +79,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     of ``doc_id`` and ``piece``, so reruns agree. Other columns stay, unless they have the name of
     an added one. No rows give no rows, and a length that is not from 1 to ``capacity`` is an error.
     """
-    table = materialize(pieces.drop("sequence_id", "offset"))
+    table = materialize_in_small_batches(pieces.drop("sequence_id", "offset"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(table.groupBy(fitting).count().collect())
     if None in counts:

@@ -11,16 +11,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from wardwatch.llm.batches import release_freed_memory
 from wardwatch.llm.pretokens import encode_each, load_tokenizer, splitter_for, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
 # Each Python worker remembers the ids of this many pre-tokens of at most this many bytes.
-MOST_REMEMBERED = 1_500_000
+MOST_REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 32
-# A lookup hashes the whole memory, so several slices of text share one.
-_SLICES_PER_LOOKUP = 16
+# A lookup goes through the whole memory, so several slices of text share one.
+_SLICES_PER_LOOKUP = 10
 _PRE_TOKENS_PER_CALL = 400
+_MEMORY_SCHEMA = pa.schema({"pre_token": pa.string(), "ids": pa.binary()})
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -35,9 +37,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     tokenizer = load_tokenizer(tokenizer_path)
     splitter = splitter_for(tokenizer)
     end = np.array(end_id, ID_TYPE).tobytes()
-    memory = {"pre_token": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
     # A worker unpacks a broadcast once, so its copy of the memory serves all its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, memory))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches)
@@ -49,6 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
                 ids = pc.binary_join_element_wise(pc.binary_join(parts, b""), end, b"")
                 yield _cut(batch["doc_id"], ids, max_length)
                 encoded = encoded[len(cut.distinct) :]
+            release_freed_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -56,19 +58,27 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     )
 
 
-def _recalled(pre_tokens: pa.Array, tokenizer: Tokenizer, memory: dict[str, pa.Array]) -> pa.Array:
+def _recalled(
+    pre_tokens: pa.Array, tokenizer: Tokenizer, memory: list[pa.RecordBatch]
+) -> pa.Array:
     """The ids of each pre-token. Those that the memory lacks are encoded, and added to it."""
-    numbered = pa.concat_arrays([memory["pre_token"], pre_tokens]).dictionary_encode()
-    known, fresh = len(memory["ids"]), []
-    for first in range(known, len(numbered.dictionary), _PRE_TOKENS_PER_CALL):
-        some = numbered.dictionary.slice(first, _PRE_TOKENS_PER_CALL).to_pylist()
-        fresh.append(pa.array(packed_ids(tokenizer, some), pa.binary()))
-    ids = pa.concat_arrays([memory["ids"], *fresh])
-
-    short = pc.less_equal(pc.binary_length(numbered.dictionary), LONGEST_REMEMBERED)
-    remembered = pc.indices_nonzero(short)[:MOST_REMEMBERED]
-    memory.update(pre_token=numbered.dictionary.take(remembered), ids=ids.take(remembered))
-    return ids.take(numbered.indices[known:])
+    numbered = pre_tokens.dictionary_encode()
+    distinct, known = numbered.dictionary, pa.Table.from_batches(memory, _MEMORY_SCHEMA)
+    places = pc.index_in(known["pre_token"], distinct)
+    hits = places.drop_null().to_numpy()
+    misses = np.delete(np.arange(len(distinct)), hits)
+
+    unknown, encoded = distinct.take(misses), []
+    for first in range(0, len(unknown), _PRE_TOKENS_PER_CALL):
+        some = unknown.slice(first, _PRE_TOKENS_PER_CALL).to_pylist()
+        encoded.append(pa.array(packed_ids(tokenizer, some), pa.binary()))
+    fresh = pa.chunked_array(encoded, pa.binary()).combine_chunks()
+    if room := MOST_REMEMBERED - len(known):
+        short = pc.indices_nonzero(pc.less_equal(pc.binary_length(unknown), LONGEST_REMEMBERED))
+        memory.append(pa.record_batch([unknown, fresh], _MEMORY_SCHEMA).take(short[:room]))
+
+    ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, fresh])
+    return ids.take(np.argsort(np.concatenate([hits, misses]))[numbered.indices.to_numpy()])
 
 
 def packed_ids(tokenizer: Tokenizer, pre_tokens: list[str]) -> list[bytes]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 
 # Texts are handled in slices of about this size, which bounds a task's working arrays.
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 _PRE_TOKENS_PER_CALL = 10_000
 
 UNSURE, SPACE, LETTER, NUMBER, PUNCTUATION = range(5)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.names import unused_name
+from wardwatch.llm.batches import materialize_in_small_batches
 from wardwatch.llm.expressions import WHITE_SPACE
 from wardwatch.llm.identity import DOCUMENT_KEY, key_columns, with_decision
 from wardwatch.operators.joins import lookup_join
@@ -172,7 +173,7 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     again. Other columns are ignored, and no rows give no rows.
     """
     narrow = docs.select(*key_columns(), F.col(host).alias("host"), "text")
-    checked = materialize(with_rule_failures(narrow, rules).drop("text"))
+    checked = materialize_in_small_batches(with_rule_failures(narrow, rules).drop("text"))
     hosts = host_verdicts(checked, rules).select("host", *HOST_COLUMNS)
     judged = lookup_join(checked, hosts, ["host"], "left").fillna(False, "host_rejected")
     return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardwatch.functions.names import unused_name
+from wardwatch.llm.batches import materialize_in_small_batches
 from wardwatch.llm.identity import DOCUMENT_KEY, key_columns, text_hash, with_decision
 from wardwatch.llm.links import LINK_SCHEMA, duplicate_classes, summarize_links
 from wardwatch.llm.vantage import Split, build_tree, close_pairs, descend
@@ -72,7 +73,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     names no component. Other columns are ignored, and no rows give no rows.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("vertex")
-    members = materialize(docs.select(*key_columns(), fingerprint))
+    members = materialize_in_small_batches(docs.select(*key_columns(), fingerprint))
     # Null ids sort last, so that a document with an id stands for its class if there is one.
     rank = F.struct(F.isnull("doc_id").alias("nameless"), *DOCUMENT_KEY)
     distinct = materialize(
