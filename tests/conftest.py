@@ -67,7 +67,6 @@ def as_if_huge(spark):
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         settings.BROADCAST_BYTES.key: 0,
-        settings.WHOLE_FILE_BYTES.key: 0,
         settings.ROWS_PER_SLICE.key: 5,
         settings.POINTS_PER_CELL.key: 6,
         settings.POINTS_PER_TILE.key: 12,

@@ -23,6 +23,7 @@ RESTATED = [
     (jobs.request_change_feed, sql.REQUEST_CHANGE_FEED),
     (jobs.request_status_history, sql.REQUEST_STATUS_HISTORY),
     (jobs.read_database_table, sql.ACCIDENT_TABLE),
+    (jobs.reload_replaced_extracts, sql.RELOAD_RUNS),
 ]
 
 

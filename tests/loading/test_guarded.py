@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.rows import at, read_rows, write_tables
-from wardwatch.plans.loading import jobs
+from tests.support.rows import at, frame, read_rows, write_tables
+from wardwatch.plans.loading import guarded, jobs
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TABLES, TableSpec
 
@@ -73,3 +73,18 @@ def test_each_load_sees_what_the_earlier_ones_left(spark, tmp_path):
         written_by = merged.select("incident_id", "district_id").collect()
         assert_same_rows(written_by, [(1.0, 1), (2.0, 2), (2.0, 2), (3.0, 5), (4.0, 4)])
     assert StoredTable(spark, ACCIDENTS, work_dir).ledger(LOAD_ORDER).refused == {3}
+
+
+def test_deliveries_that_only_update_cost_no_job_each(spark):
+    def jobs_for(loads: int) -> int:
+        resent = {"row_id": 1, "case_summary": "lamp", "case_created_dttm": at("2025-01-01")}
+        staged = frame(spark, "staged_requests", [resent | {"load_id": n} for n in range(loads)])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"decide-{loads}")
+        try:
+            outcomes = guarded.decide(frame(spark, REQUESTS.name, []), staged, REQUESTS, LOAD_ORDER)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert (outcomes.inserting, outcomes.updating) == ({0}, set(range(1, loads)))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"decide-{loads}"))
+
+    assert jobs_for(40) <= jobs_for(4) + 3

@@ -9,9 +9,11 @@ from tests.support.rows import at, read_rows, write_extract, write_tables
 from wardwatch.plans.loading import jobs, sql
 from wardwatch.plans.loading.backlog import apply_backlog, load_log
 from wardwatch.plans.loading.inputs import stored_table
+from wardwatch.plans.loading.ledger import ExtractLedger
 from wardwatch.plans.loading.refresh import refresh
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.schemas import ACCIDENTS, FILE_ORDER, LOAD_ORDER, REQUESTS, TABLES
+from wardwatch.sources.extracts import Extract
 from wardwatch.sources.folders import Folder
 from wardwatch.sources.snapshots import read_published
 from wardwatch.sources.tables import read_staged
@@ -45,7 +47,7 @@ def test_refresh_applies_each_file_once_and_retries_refused_ones(spark, tmp_path
 
     assert_cases(refresh(table, str(landing)), [("lamp", "third"), (None, "keyless")])
     assert table.ledger(FILE_ORDER).refused == {2}
-    assert "refused file 2, with 1 bad record(s), the first on line 3" in caplog.text
+    assert "refused 2.csv, with 1 bad record(s), the first on line 3" in caplog.text
 
     write_extract(landing / "2.csv", REQUESTS, [case("hole", "second"), case("lamp", "second")])
     repaired = [("lamp", "third"), (None, "keyless"), ("hole", "second")]
@@ -57,6 +59,56 @@ def test_refresh_applies_each_file_once_and_retries_refused_ones(spark, tmp_path
     assert table.snapshot() == settled
 
 
+@pytest.mark.parametrize("name", ["311_service_requests.csv", "requests.csv"])
+def test_an_extract_that_is_overwritten_is_merged_again(spark, tmp_path, name):
+    extract, table = tmp_path / "landing" / name, StoredTable(spark, REQUESTS, str(tmp_path))
+    write_extract(extract, REQUESTS, [case("a", "Open"), case(None, "keyless")])
+    write_extract(extract.with_name("traffic_accidents.csv"), REQUESTS, [case("not", "meant")])
+    refresh(table, str(extract))
+
+    expected = [("a", "Closed"), ("b", "Open"), (None, "keyless"), (None, "keyless")]
+    for _same_content in range(2):
+        records = [case("a", "Closed"), case("b", "Open"), case(None, "keyless")]
+        write_extract(extract, REQUESTS, records)
+        assert_cases(refresh(table, str(extract)), expected)
+
+
+def test_a_taken_number_moves_an_extract_and_its_followers_up():
+    progress = {}
+    ledger = ExtractLedger(progress)
+    ledger.record([2, 3, 4, 9])
+    assert progress["file_id"]["applied"] == [[2, 4], 9]
+    extracts = [Extract(f"{stem}.csv", 0) for stem in ("1", "3", "10", "20", "plain")]
+    assert ledger.number(extracts[::-1]) == dict(zip(extracts, [1, 10, 11, 20, 21]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.upsert_traffic_accidents,
+        jobs.guarded_merge_traffic_accidents,
+        jobs.refresh_traffic_accidents,
+    ],
+)
+def test_the_table_is_written_even_if_nothing_is_accepted(spark, tmp_path, job):
+    data_dir = write_tables(
+        tmp_path / "data",
+        traffic_accidents=[{"incident_id": 1.0}, {"incident_id": 2.0, "reported_date": MARCH}],
+        staged_accidents=[{"load_id": 1, "row_id": 1}],
+    )
+    job(spark, data_dir, str(tmp_path))
+    (tmp_path / "data" / "traffic_accidents.parquet").unlink()
+    assert read_published(spark, f"{tmp_path}/traffic_accidents").count() == 2
+
+
+def test_an_undated_row_leaves_the_stored_undated_rows_alone(spark, tmp_path):
+    table, files = StoredTable(spark, REQUESTS, str(tmp_path)), []
+    for number in (1, 2):
+        write_extract(tmp_path / "landing" / f"{number}.csv", REQUESTS, [case("a", "x", None)])
+        files.append(set(refresh(table, str(tmp_path / "landing")).inputFiles()))
+    assert files[0] < files[1] and table.rows().count() == 2
+
+
 def test_a_refresh_rewrites_only_the_months_that_it_touches(spark, tmp_path):
     landing = tmp_path / "landing"
     table = StoredTable(spark, REQUESTS, str(tmp_path))

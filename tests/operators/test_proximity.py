@@ -9,7 +9,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.rows import at
 from tests.support.session import configured
-from wardwatch.operators.proximity import count_nearby
+from wardwatch.operators.proximity import count_nearby, in_cells
 from wardwatch.settings import POINTS_PER_TILE
 
 
@@ -42,3 +42,18 @@ def test_counts_and_first_moments_in_a_crowd(spark, points_per_tile):
             radius_m=30,
         )
     assert_same_rows(counted.collect(), expected)
+
+
+def test_a_short_probe_never_meets_the_events_of_other_years(spark):
+    spot, place = (1.0, 1.0, 1.0), "x double, y double, z double"
+    ends = [at("2021-06-03"), None]
+    probes = spark.createDataFrame(
+        [(*spot, at("2021-06-01"), end) for end in ends],
+        f"{place}, since timestamp_ntz, until timestamp_ntz",
+    )
+    moments = [(*spot, at(f"{year}-06-02")) for year in range(2019, 2025)]
+    events = spark.createDataFrame(moments, f"{place}, at timestamp_ntz")
+    visits, points = in_cells(probes, events, 30, period=None)
+    met = visits.join(points, "cell").collect()
+    assert [pair.at.year for pair in met if pair.until] == [2021]
+    assert sum(pair.until is None for pair in met) == 6

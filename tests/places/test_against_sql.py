@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql, job_name
+from tests.support.session import run_tidily
 from wardwatch.plans.places import jobs, sql
 
 RESTATED = [
@@ -10,9 +11,10 @@ RESTATED = [
     (jobs.accidents_near_open_requests, sql.ACCIDENTS_NEAR_OPEN_REQUESTS),
     (jobs.accident_corridors, sql.ACCIDENT_CORRIDORS),
     (jobs.duplicate_request_groups, sql.DUPLICATE_REQUEST_GROUPS),
+    (jobs.geocode_unplaced_requests, sql.GEOCODED_REQUESTS),
 ]
 
 
 @pytest.mark.parametrize(("job", "query"), RESTATED, ids=job_name)
 def test_job_matches_sql(spark, data_dir, job, query):
-    assert_matches_sql(job(spark, data_dir), query, data_dir)
+    assert_matches_sql(run_tidily(job, spark, data_dir), query, data_dir)

@@ -12,6 +12,7 @@ RESTATED = [
     (jobs.column_profile, sql.COLUMN_PROFILE),
     (jobs.date_consistency_checks, sql.DATE_CONSISTENCY_CHECKS),
     (jobs.position_checks, sql.POSITION_CHECKS),
+    (jobs.load_drift_by_column, sql.LOAD_DRIFT),
 ]
 
 

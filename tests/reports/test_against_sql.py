@@ -39,6 +39,8 @@ RESTATED = [
     (jobs.daily_volume_correlation, sql.DAILY_VOLUME_CORRELATION),
     (jobs.neighborhood_scorecard, sql.NEIGHBORHOOD_SCORECARD),
     (jobs.frequent_case_summaries, sql.FREQUENT_CASE_SUMMARIES),
+    (jobs.neighborhood_long_term_trends, sql.LONG_TERM_TRENDS),
+    (jobs.consolidate_accident_incidents, sql.CONSOLIDATED_INCIDENTS),
 ]
 
 

@@ -7,124 +7,138 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support.rows import csv_field
-from tests.support.session import configured, plan_of
-from wardwatch.schemas import ACCIDENTS, REQUESTS
-from wardwatch.settings import WHOLE_FILE_BYTES
-from wardwatch.sources import records as cutting
-from wardwatch.sources.extracts import list_extracts, read_lines, read_records, unpack_archive
+from tests.support.rows import csv_field, csv_record
+from tests.support.session import configured
+from wardwatch.plans.loading.validation import file_verdicts, judge_records
+from wardwatch.schemas import REQUESTS
+from wardwatch.sources import records as reading
+from wardwatch.sources.cutting import Split, all_records
+from wardwatch.sources.extracts import Extract, Landing, read_records, unpack_archive
 from wardwatch.sources.tables import read_archive
 
 
-def records(spark, folder, spec=REQUESTS) -> list[tuple]:
-    return sorted(map(tuple, read_records(spark, [str(folder)], spec).collect()))
+def record_table(spark, folder):
+    landing = Landing(spark, str(folder))
+    numbers = {extract.name: extract.number for extract in landing.extracts()}
+    return read_records(landing.lines(list(numbers)), numbers, REQUESTS)
 
 
-def small_splits(spark, size: int):
-    return configured(spark, {"spark.sql.files.maxPartitionBytes": size, WHOLE_FILE_BYTES.key: 0})
+def records(spark, folder) -> list[tuple]:
+    return sorted(map(tuple, record_table(spark, folder).collect()))
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES.default, 0], ids=["whole", "in splits"])
-def either_way(spark, request):
-    with configured(spark, {WHOLE_FILE_BYTES.key: request.param}):
-        yield
+def splits_of(spark, size: int):
+    return configured(spark, {"spark.sql.files.maxPartitionBytes": size})
 
 
-@pytest.mark.parametrize("split_bytes", [37, 500, 1 << 20])
-def test_records_survive_any_split_of_their_file(spark, tmp_path, split_bytes):
+def test_any_lines_give_the_same_records_however_they_are_split():
+    draw = random.Random(0)
+    for _ in range(20_000):
+        texts = [b"".join(draw.choices([b'"', b",", b"a"], k=draw.randrange(4))) for _ in range(12)]
+        lines, edges = list(enumerate(texts)), sorted(draw.sample(range(1, 12), draw.randrange(8)))
+        found, seam = [], []
+        for first, end in zip([0, *edges], [*edges, 12]):
+            split = Split(lines[first:end], 3, starts_a_record=first == 0)
+            found += split.records()
+            seam += split.head
+            if split.settled:
+                found, seam = [*found, *all_records(seam, 3)], split.tail
+        assert sorted([*found, *all_records(seam, 3)]) == list(all_records(lines, 3))
+
+
+@pytest.mark.parametrize(
+    "split_bytes, header",
+    [(37, '"a header that is longer than a split and has\ntwo lines",b'), (1 << 20, '"a\nb",c')]
+    + [(500, 'odd "header')],
+)
+def test_records_survive_any_split_of_their_file(spark, tmp_path, split_bytes, header):
     draw = random.Random(split_bytes)
 
     def field() -> str:
         pieces = draw.choices(['"', ",", "\n", "\r\n", "é", "ab"], k=draw.randrange(6))
         return csv_field("".join(pieces))
 
-    texts = [",".join(field() for _ in range(3)) for _ in range(80)]
-    texts += ["", csv_field("line\n" * 60), "last"]
-    (tmp_path / "requests-7.csv").write_bytes("\n".join(['odd "header', *texts]).encode())
-
-    with small_splits(spark, split_bytes):
-        found = records(spark, tmp_path)
+    texts = ['6" PIPE,a', *(",".join(field() for _ in range(3)) for _ in range(80))]
+    texts += ["", csv_field("line\n" * 60), 'a,"never closed', "plain", 'b,"c"', '"open', "last"]
+    (tmp_path / "requests-7.csv").write_bytes("\n".join([header, *texts]).encode())
 
-    expected, line = [], 1
+    expected, line = [], header.count("\n") + 1
     for text in texts:
         expected.append((7, line, text))
         line += text.count("\n") + 1
-    assert found == expected
-    assert records(spark, tmp_path) == expected
+    with splits_of(spark, split_bytes):
+        assert records(spark, tmp_path) == expected
+
+
+@pytest.mark.parametrize("split_bytes", [5000, 1 << 20])
+def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path, split_bytes):
+    good = csv_record(REQUESTS, case_summary="lamp")
+    texts = [csv_record(REQUESTS, case_summary='6" PIPE')]
+    texts += ["too,few" if number % 100 == 50 else good for number in range(1, 2000)]
+    (tmp_path / "1.csv").write_text("\n".join(["header", *texts]) + "\n")
+    with splits_of(spark, split_bytes):
+        verdict = file_verdicts(judge_records(record_table(spark, tmp_path), REQUESTS)).first()
+    assert (verdict.records, verdict.bad_records) == (2000, 21)
 
 
-def test_small_files_are_cut_without_a_shuffle(spark, tmp_path):
-    (tmp_path / "1.csv").write_text('header\n"a\nb",c\n')
-    assert "Exchange" not in plan_of(read_records(spark, [str(tmp_path)], REQUESTS))
+def test_an_unclosed_quote_holds_back_a_bounded_number_of_lines():
+    split = Split(enumerate([b'"never closed', *[b"line"] * 100]), 10, starts_a_record=True)
+    assert len(list(split.records())) == 101 and split.tail == []
 
 
-def test_empty_files_blank_lines_and_pattern_characters_in_names(spark, tmp_path, either_way):
-    texts = {"1.csv": "", "2.csv": "h", "3.csv": "h\n", "{a,b} [4]%.csv": "h\n\na\n\n"}
+def test_empty_files_blank_lines_and_pattern_characters_in_names(spark, tmp_path):
+    texts = {"1.csv": "", "2.csv": "h", "3.csv": "h\n", "{a,b}+ [4]%.csv": "h\n\na\n\n"}
     for name, text in texts.items():
         (tmp_path / name).write_text(text)
-    paths = list(list_extracts(spark, str(tmp_path)).values())
-    found = read_records(spark, paths, REQUESTS).collect()
-    assert sorted(found) == [(4, 1, ""), (4, 2, "a"), (4, 3, "")]
+    assert records(spark, tmp_path) == [(4, 1, ""), (4, 2, "a"), (4, 3, "")]
 
 
 def test_a_split_that_the_first_scan_did_not_see_is_an_error(spark, tmp_path, monkeypatch):
-    (tmp_path / "1.csv").write_text("header\n" + "a,b\n" * 100)
-    split_starts = cutting._split_starts
-
-    def without_later_splits(lines):
-        return split_starts(lines.where(F.col("offset") == 0))
-
-    monkeypatch.setattr(cutting, "_split_starts", without_later_splits)
-    with small_splits(spark, 200), pytest.raises(SparkRuntimeException, match="splits changed"):
+    (tmp_path / "1.csv").write_text("header\n" + 'a,"b"\n' * 100)
+    summaries = reading._summaries
+    monkeypatch.setattr(
+        reading, "_summaries", lambda *given: summaries(*given).where(F.col("offset") == 0)
+    )
+    with splits_of(spark, 200), pytest.raises(SparkRuntimeException, match="splits changed"):
         records(spark, tmp_path)
 
 
 def test_one_file_is_read_by_many_tasks(spark, tmp_path):
-    (tmp_path / "1.csv").write_text('header\n' + '"a\nb",c\n' * 200)
-    with small_splits(spark, 200):
-        assert read_lines(spark, [str(tmp_path)]).rdd.getNumPartitions() >= 8
-
-
-def test_a_stray_quote_gathers_a_bounded_record_and_loses_no_line(spark, tmp_path):
-    lines = ['"never closed', *(f"line {number}" for number in range(2000))]
-    (tmp_path / "1.csv").write_text("\n".join(["header", *lines]) + "\n")
-    with small_splits(spark, 3000):
-        texts = [text for _, _, text in records(spark, tmp_path, ACCIDENTS)]
-    assert "\n".join(texts) == "\n".join(lines)
-    assert texts[0].count("\n") <= 512 and texts[-1400:] == lines[-1400:]
+    (tmp_path / "1.csv").write_text("header\n" + '"a\nb",c\n' * 200)
+    with splits_of(spark, 200):
+        assert Landing(spark, str(tmp_path)).lines(["1.csv"]).rdd.getNumPartitions() >= 8
 
 
-def test_windows_line_ends_compression_and_parts(spark, tmp_path, either_way):
-    (tmp_path / "week 2025-01.csv").write_bytes(b'h\r\n"a\r\nb",c\r\nd\r\n')
+@pytest.mark.parametrize("split_bytes", [4, 1 << 20])
+def test_windows_line_ends_compression_and_parts(spark, tmp_path, split_bytes):
+    (tmp_path / "week 2025-01.csv").write_bytes(b'"long\nh"\r\n"a\r\nb",c\r\nd\r\n')
     (tmp_path / "9.csv.gz").write_bytes(gzip.compress(b"h\nzipped\n"))
     (tmp_path / "export-10").mkdir()
     for number in (2, 10):
         (tmp_path / "export-10" / f"part-{number}.csv").write_text(f"h\npart {number}\n")
 
-    assert records(spark, tmp_path) == [
-        (9, 1, "zipped"),
-        (10, 1, "part 2"),
-        (10, 3, "part 10"),
-        (202501, 1, '"a\r\nb",c'),
-        (202501, 3, "d"),
-    ]
-    assert sorted(list_extracts(spark, str(tmp_path))) == [9, 10, 202501]
+    with splits_of(spark, split_bytes):
+        assert records(spark, tmp_path) == [
+            (9, 1, "zipped"),
+            (10, 1, "part 2"),
+            (10, 3, "part 10"),
+            (202501, 2, '"a\r\nb",c'),
+            (202501, 4, "d"),
+        ]
 
 
-@pytest.mark.parametrize("names", [["requests.csv"], ["a-1.csv", "b-01.csv"], ["part-1.csv"]])
-def test_extracts_need_numbers_of_their_own(spark, tmp_path, names):
-    for name in names:
-        (tmp_path / name).write_text("header\n")
-    with pytest.raises(ValueError, match="delivery number"):
-        list_extracts(spark, str(tmp_path))
+def test_numbers_in_names():
+    numbers = {"r-2025-1-15.csv": 20250115, "r-2025-2-1.csv.gz": 20250201, "file_id=-3": -3}
+    numbers |= {"requests.mp3": None, "9" * 30: None}
+    assert {name: Extract(name, 0).number for name in numbers} == numbers
 
 
-def test_an_archive_makes_the_round_trip_through_files(spark, samples, tmp_path, either_way):
+def test_an_archive_gets_the_same_verdicts_after_a_trip_through_files(spark, samples, tmp_path):
     archive = read_archive(spark, str(samples / "sf0.01"), REQUESTS)
     unpack_archive(archive, REQUESTS, str(tmp_path / "landing"))
-    expected = [
-        (file_id, csv_field(text) if text.count('"') % 2 else text)
-        for file_id, record_no, text in sorted(archive.collect())
-        if record_no != 0
-    ]
-    assert [(file_id, text) for file_id, _, text in records(spark, tmp_path)] == expected
+    archived, read = (
+        judge_records(rows, REQUESTS).orderBy("file_id", "record_no")
+        for rows in (archive.where("record_no != 0"), record_table(spark, tmp_path / "landing"))
+    )
+    same = [name for name in archived.columns if not name.startswith("record_")]
+    assert read.select(same).collect() == archived.select(same).collect()

@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from tests.support.compare import assert_matches_sql, assert_same_rows, job_name
 from tests.support.rows import at, read_rows, write_extract, write_file, write_tables
 from wardwatch.plans.loading import sql as loading_sql
+from wardwatch.plans.loading.ledger import ExtractLedger
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.places import sql as places_sql
 from wardwatch.plans.reports import sql as reports_sql
-from wardwatch.schemas import ACCIDENTS, FILE_ORDER, REQUESTS, TABLES
+from wardwatch.schemas import ACCIDENTS, REQUESTS, TABLES
 from wardwatch.sources.folders import Folder
 from wardwatch.sources.snapshots import read_published
 from wardwatch.streaming import jobs, sql
@@ -94,6 +95,7 @@ def test_the_file_stream_takes_earlier_files_late_and_survives_stops(spark, awkw
     result = run_with_a_stop_after_every_commit(job, spark, str(feed), work_dir)
 
     assert_matches_sql(result, query, awkward_dir)
+    assert sorted(path.name for path in Path(work_dir).iterdir()) == ["landing", ACCIDENTS.name]
 
 
 def test_a_watched_folder_takes_files_in_any_order_and_each_only_once(spark, tmp_path):
@@ -118,8 +120,16 @@ def test_a_watched_folder_takes_files_in_any_order_and_each_only_once(spark, tmp
     arrives("1.csv", 1)
     arrives("resent-2.csv", 2)
     arrives("3.csv", 3, "a record made up to be bad")
+    arrives("notes.txt", 4, "a record made up to be bad")
     merge_arriving_files(table, str(landing)).awaitTermination()
 
     rows = table.rows().select("offense_type_id", "district_id").collect()
     assert_same_rows(rows, [("collision", 2), (None, 1), (None, 2)])
-    assert table.ledger(FILE_ORDER).refused == {3}
+    assert ExtractLedger(table.snapshot().progress).refused_names == ["3.csv", "notes.txt"]
+
+
+def test_a_warehouse_or_a_missing_table_cannot_be_streamed(spark, tmp_path):
+    StoredTable(spark, ACCIDENTS, str(tmp_path))
+    for job in (jobs.stream_accidents_per_season_type, jobs.stream_drop_resent_accidents):
+        with pytest.raises(FileNotFoundError, match="to stream"):
+            job(spark, str(tmp_path))

@@ -14,6 +14,7 @@ SPARK_TYPES = {
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
 }
 
 

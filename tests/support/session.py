@@ -2,6 +2,9 @@
 
 import io
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
+
+from wardwatch.sources.scratch import shared_folder
 
 
 @contextmanager
@@ -19,6 +22,17 @@ def configured(spark, settings: dict):
                 spark.conf.set(key, value)
 
 
+def run_tidily(job, spark, data_dir: str):
+    """The job's result, if the job leaves no scratch data but tables that the result reads."""
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = job(spark, data_dir)
+    left = {path.name for path in set(shared.iterdir()) - before if path.name[:4] != "job-"}
+    read = " ".join(result.inputFiles())
+    assert [name for name in left if name not in read] == [] and len(left) <= 2
+    return result
+
+
 def plan_of(rows) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")

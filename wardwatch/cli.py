@@ -16,14 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.plans.loading import guarded
 from wardwatch.plans.loading import jobs as loading
-from wardwatch.plans.loading.refresh import refresh_and_report
-from wardwatch.plans.loading.table import Ledger, StoredTable
+from wardwatch.plans.loading.ledger import ExtractLedger, Ledger
+from wardwatch.plans.loading.refresh import UPSERT, refresh_and_report
+from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.models import jobs as models
 from wardwatch.plans.places import jobs as places
 from wardwatch.plans.quality import jobs as quality
 from wardwatch.plans.reports import delivery
 from wardwatch.plans.reports import jobs as reports
-from wardwatch.schemas import ACCIDENTS, FILE_ORDER, LOAD_ORDER, REQUESTS, TABLES, TableSpec
+from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TABLES, TableSpec
 from wardwatch.sources.database import DEFAULT_SLICES, Database, read_table
 from wardwatch.sources.scratch import scratch_scope
 from wardwatch.sources.snapshots import SnapshotTable, publish, read_published
@@ -51,8 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Merge new CSV extracts into both tables, then write and print the ten reports."""
-    merge = guarded.apply_files if options.guarded else StoredTable.apply
+    """Merge new or replaced CSV extracts into both tables, then write and print the ten reports."""
+    merge = guarded.merge_files if options.guarded else UPSERT
     landings = _landings(options)
     refresh_and_report(_session(), landings, options.warehouse, options.initial_dir, merge)
 
@@ -95,9 +96,9 @@ def _status(options: argparse.Namespace) -> None:
         table = SnapshotTable(_session(), f"{options.warehouse}/{spec.name}")
         snapshot = table.snapshot()
         print(f"{spec.name}: version {snapshot.version}")
-        for kind, order in (("files", FILE_ORDER), ("loads", LOAD_ORDER)):
-            ledger = Ledger(snapshot.progress, order)
-            print(f"  {kind} merged: {len(ledger.applied)}, refused: {sorted(ledger.refused)}")
+        files, loads = ExtractLedger(snapshot.progress), Ledger(snapshot.progress, LOAD_ORDER)
+        print(f"  files merged: {len(files.applied)}, refused: {files.refused_names}")
+        print(f"  loads merged: {len(loads.applied)}, refused: {sorted(loads.refused)}")
         for folder in table.unused_folders():
             print(f"  unused: {folder}")
 

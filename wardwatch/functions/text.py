@@ -25,7 +25,7 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def phrases(word_column: str, most_words: int) -> Column:
+def phrases(word_column: str, most_words: Column | int) -> Column:
     """The distinct runs of one to ``most_words`` consecutive words, each joined by spaces."""
     count = F.size(word_column)
 

@@ -59,7 +59,7 @@ def salted_join(
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
     salt = unused_name("slice", rows, lookup)
     rows, lookup = salted(rows, lookup, on, salt)
-    return rows.join(lookup, [*on, salt], how).drop(salt)
+    return rows.join(lookup.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -27,11 +27,14 @@ from wardwatch.operators.tiles import count_in_tiles
 from wardwatch.settings import POINTS_PER_CELL, POINTS_PER_TILE
 from wardwatch.sources.scratch import materialize
 
-# Wider cells mean fewer visits per probe, and more events to test in each. Cells that are also cut
-# in time hold far fewer events, so they can afford to be wider.
+# Wider cells mean fewer visits per probe, and more events to test in each. Cells for one short
+# period hold far fewer events, so they can afford to be wider.
 CELL_SIDE_IN_RADII = 4
 TIMED_CELL_SIDE_IN_RADII = 8
 MOST_TIME_SLICES = 16
+# Each class of probes lasts up to this many times longer than the one before.
+SLOT_GROWTH = 4
+_SECONDS_PER_DAY, _FOREVER = 86_400, 2**62
 _EVENT_AXES = {axis: f"event_{axis}" for axis in AXES}
 _EVENT_POINT = (*_EVENT_AXES.values(), "at")
 
@@ -41,12 +44,11 @@ def count_nearby(
 ) -> DataFrame:
     """The probes that reach an event, with the number ``nearby`` and the earliest ``first_at``.
 
-    Probes must be distinct. If none lasts much longer than some ``period``, give it: the grid is
-    then cut in time as well.
+    Probes must be distinct. If all last about some ``period``, give it: one grid then serves
+    them all.
     """
     spark, reach = probes.sparkSession, chord_length(radius_m)
-    visits = _visits(materialize(probes), reach, period)
-    points = materialize(_distinct_points(events, reach, period))
+    visits, points = in_cells(materialize(probes), events, reach, period)
     sizes = points.groupBy("cell").count()
     busy = materialize(sizes.where(F.col("count") > POINTS_PER_CELL.of(spark)))
 
@@ -66,8 +68,7 @@ def pair_nearby(
 ) -> DataFrame:
     """One row for each probe and each event that it reaches, with the columns of both."""
     reach, most_points = chord_length(radius_m), POINTS_PER_CELL.of(probes.sparkSession)
-    visits = _visits(probes, reach, period)
-    points = materialize(_distinct_points(events, reach, period))
+    visits, points = in_cells(probes, events, reach, period)
     found = _search(visits, points, reach, most_points, _compare, whole_boxes=False)
     reached = materialize(found.select(*probes.columns, *_EVENT_POINT))
     pairs = spread_join(reached, events.withColumnsRenamed(_EVENT_AXES), _EVENT_POINT)
@@ -124,34 +125,52 @@ def _outside(rows: DataFrame, cells: DataFrame) -> DataFrame:
     return lookup_join(rows, cells.select("cell"), ["cell"], "left_anti")
 
 
-def _grid_index(coordinate: Column, reach: float, period: timedelta | None) -> Column:
+def in_cells(
+    probes: DataFrame, events: DataFrame, reach: float, period: timedelta | None
+) -> tuple[DataFrame, DataFrame]:
+    """The probes in each ``cell`` that they may reach, and the distinct events in theirs.
+
+    Cells are cut in time too. Without a common ``period``, probes are classed by how long they
+    last, and each class that occurs gets a grid with slots of its own length.
+    """
     side = reach * (TIMED_CELL_SIDE_IN_RADII if period else CELL_SIDE_IN_RADII)
-    return F.floor(coordinate / side)
+    probes = probes.where(F.col("until").isNull() | (F.col("since") <= F.col("until")))
+    if period:
+        slot_lengths = [2 * int(period.total_seconds())]
+        own_length = F.lit(slot_lengths[0]).cast("bigint")
+    else:
+        own_length = _fitting_slot_length()
+        slot_lengths = [length for (length,) in probes.select(own_length).distinct().collect()]
 
+    def slot(moment: Column, length: Column) -> Column:
+        seconds = time_slot(moment, timedelta(seconds=1))
+        return F.call_function("div", seconds, length)
 
-def _distinct_points(events: DataFrame, reach: float, period: timedelta | None) -> DataFrame:
-    """Equal events as one point with a ``weight``, in its grid ``cell``."""
-    indexes = [_grid_index(F.col(name), reach, period) for name in _EVENT_AXES.values()]
-    if period:
-        indexes.append(time_slot(F.col("at"), 2 * period))
-    return (
+    margin = reach * 1.001
+    ranges = [
+        tuple(F.floor((F.col(axis) + step) / side) for step in (-margin, margin)) for axis in AXES
+    ]
+    ends = (F.col("since"), F.coalesce("until", "since"))
+    ranges += [(own_length, own_length), tuple(slot(end, own_length) for end in ends)]
+
+    length = F.col("slot_length")
+    indexes = [F.floor(F.col(name) / side) for name in _EVENT_AXES.values()]
+    points = (
         events.withColumnsRenamed(_EVENT_AXES)
         .groupBy(*_EVENT_POINT)
         .agg(F.count("*").alias("weight"))
-        .withColumn("cell", F.xxhash64(*indexes))
+        .withColumn("slot_length", F.explode(F.lit(slot_lengths).cast("array<bigint>")))
+        .withColumn("cell", F.xxhash64(*indexes, length, slot(F.col("at"), length)))
     )
+    return in_every_cell(probes, ranges), materialize(points.drop("slot_length"))
 
 
-def _visits(probes: DataFrame, reach: float, period: timedelta | None) -> DataFrame:
-    """Each probe once for every grid ``cell`` that it may reach into."""
-    margin = reach * 1.001
-    ranges = [
-        tuple(_grid_index(F.col(axis) + step, reach, period) for step in (-margin, margin))
-        for axis in AXES
-    ]
-    if period:
-        ranges.append(tuple(time_slot(F.col(end), 2 * period) for end in ("since", "until")))
-    return in_every_cell(probes, ranges)
+def _fitting_slot_length() -> Column:
+    """Seconds: the shortest of 1, 4, 16, ... days that a probe does not outlast."""
+    days = seconds_between(F.col("since"), F.col("until")).cast("double") / _SECONDS_PER_DAY
+    steps = F.ceil(F.log(float(SLOT_GROWTH), F.greatest(days, F.lit(1.0))))
+    fitting = (_SECONDS_PER_DAY * F.pow(float(SLOT_GROWTH), steps)).cast("bigint")
+    return F.when(F.col("until").isNull(), _FOREVER).otherwise(fitting)
 
 
 def _boxes(points: DataFrame, group: Sequence[str]) -> DataFrame:

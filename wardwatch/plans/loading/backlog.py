@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardwatch.operators.merge import last_versions, upsert_versions
-from wardwatch.plans.loading.table import Ledger, StoredTable
+from wardwatch.plans.loading.ledger import Ledger
+from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import screen_loads
 from wardwatch.schemas import LOAD_ORDER
 from wardwatch.sources.scratch import materialize, scratch_scope
@@ -23,10 +24,11 @@ def apply_backlog(table: StoredTable, staged: DataFrame, most_loads: int | None
     a maintenance window; the next run goes on from the table's own ledger.
     """
     loads = screen_loads(staged, table.spec)
-    due = sorted(loads.accepted - table.ledger(LOAD_ORDER).applied)[:most_loads]
+    due = sorted(loads.accepted.keys() - table.ledger(LOAD_ORDER).applied)[:most_loads]
     if not due:
+        table.lay_out()
         return
-    rows = loads.without(loads.accepted - set(due)).rows
+    rows = loads.without(loads.accepted.keys() - set(due)).rows
     summaries = rows.groupBy("load_id").agg(
         F.count("*").alias("staged_rows"), F.collect_set(table.partition).alias("months")
     )

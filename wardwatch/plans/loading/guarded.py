@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from wardwatch.functions.logic import all_filled
 from wardwatch.operators.merge import overwrite_matches, winning_rows
-from wardwatch.plans.loading.table import Ledger, StoredTable
+from wardwatch.plans.loading.ledger import Ledger
+from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import Deliveries, drop_deliveries
 from wardwatch.schemas import LOAD_ORDER, TableSpec
 from wardwatch.sources.scratch import materialize
-from wardwatch.sources.snapshots import Transaction
+from wardwatch.sources.snapshots import MOST_FOLDERS, NULL_PARTITION, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +47,10 @@ def apply_loads(table: StoredTable, staged: DataFrame) -> None:
         _apply(table, change, pending, LOAD_ORDER)
 
 
-def apply_files(table: StoredTable, files: Deliveries) -> None:
-    """Merge the accepted files in one commit, skipping those merged before."""
-    with table.transaction() as change:
-        ledger = Ledger(change.progress, files.order)
-        _apply(table, change, files.without(ledger.applied).rows, files.order)
-        ledger.record(applied=(), refused=files.refused)
+def merge_files(table: StoredTable, change: Transaction, files: Deliveries) -> None:
+    """Merge accepted files as part of a transaction, and enter them in the ledger."""
+    _apply(table, change, files.rows, files.order)
+    Ledger(change.progress, files.order).record(files.accepted, files.refused)
 
 
 def decide(
@@ -75,18 +74,22 @@ def decide(
     summaries = keys.groupBy(delivery).agg(
         F.some("stored"), F.some("sent_before"), F.every("complete")
     )
-    outcomes = Outcomes()
+    outcomes, unchecked_inserts, matching_inserts = Outcomes(), [], set()
 
-    def matches_inserted(number: int) -> bool:
-        earlier = keys.where(delivery < number)
-        inserted = drop_deliveries(earlier, order[0], outcomes.updating | outcomes.refused)
-        return not keys.where(delivery == number).join(inserted, key, "left_semi").isEmpty()
+    def sharing_a_key_with(numbers: list[int]) -> set[int]:
+        shared = keys.join(keys.where(delivery.isin(numbers)), key, "left_semi")
+        return {number for (number,) in shared.select(delivery).distinct().collect()}
 
     for number, matches_stored, sent_before, complete in sorted(summaries.collect()):
-        if matches_stored or (sent_before and matches_inserted(number)):
+        # Only an insert can change the answer, which then holds for all later deliveries.
+        if sent_before and unchecked_inserts and not (matches_stored or number in matching_inserts):
+            matching_inserts |= sharing_a_key_with(unchecked_inserts)
+            unchecked_inserts = []
+        if matches_stored or number in matching_inserts:
             outcomes.updating.add(number)
         elif complete:
             outcomes.inserting.add(number)
+            unchecked_inserts.append(number)
         else:
             outcomes.refused.add(number)
     return outcomes
@@ -139,12 +142,14 @@ def dropped_rows(
 def _apply(
     table: StoredTable, change: Transaction, incoming: DataFrame, order: Sequence[str]
 ) -> None:
-    months = table.partitions_of(incoming)
+    months = table.partitions_of(incoming) - {NULL_PARTITION}
     stored = change.read(months)
     outcomes = decide(stored, incoming, table.spec, order)
     applied = outcomes.updating | outcomes.inserting
     if applied:
         change.replace(guarded_merge(stored, incoming, table.spec, order, outcomes), months)
+        change.compact(MOST_FOLDERS)
+    change.lay_out()
     Ledger(change.progress, order).record(applied, outcomes.refused)
     for number in sorted(outcomes.refused):
         log.warning("%s: refused load %d, which lacks a required value", table.spec.name, number)

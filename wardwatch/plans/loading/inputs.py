@@ -8,8 +8,8 @@ from wardwatch.plans.loading.table import StoredTable, within_reach
 from wardwatch.plans.loading.validation import drop_deliveries
 from wardwatch.schemas import FILE_ORDER, TableSpec
 from wardwatch.sources.extracts import unpack_archive
-from wardwatch.sources.folders import unique_name
-from wardwatch.sources.scratch import work_folder
+from wardwatch.sources.folders import Folder
+from wardwatch.sources.scratch import scratch_path, work_folder
 from wardwatch.sources.tables import read_archive, read_staged, read_stored, table_path
 
 
@@ -28,19 +28,29 @@ def merge_inputs(
     return within_reach(read_stored(spark, data_dir, spec), staged, spec), staged
 
 
-def landing(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str) -> str:
-    """A new landing folder that holds the data folder's archived extracts as CSV files."""
-    return _unpacked(read_archive(spark, data_dir, spec), spec, work_dir)
+def landing(archive: DataFrame, spec: TableSpec) -> str:
+    """A landing folder with the archived extracts as CSV files. It goes with the scratch scope."""
+    folder = scratch_path(archive.sparkSession, "extracts")
+    unpack_archive(archive, spec, folder)
+    return folder
 
 
 def pending_landing(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str) -> str:
     """Like :func:`landing`, without the extracts that the work folder's table has merged."""
     merged = stored_table(spark, data_dir, spec, work_dir).ledger(FILE_ORDER).applied
-    pending = drop_deliveries(read_archive(spark, data_dir, spec), "file_id", merged)
-    return _unpacked(pending, spec, work_dir)
-
-
-def _unpacked(archive: DataFrame, spec: TableSpec, work_dir: str) -> str:
-    folder = f"{work_dir}/extracts/{spec.source}-{unique_name()}"
-    unpack_archive(archive, spec, folder)
-    return folder
+    return landing(drop_deliveries(read_archive(spark, data_dir, spec), "file_id", merged), spec)
+
+
+def watched_landing(spark: SparkSession, data_dir: str, spec: TableSpec, work_dir: str) -> str:
+    """The work folder's one landing folder, after each archived extract that it lacked arrived."""
+    work, watched = Folder(spark, work_dir), f"landing/{spec.source}"
+    present = [name.partition("=") for name in Folder(spark, f"{work_dir}/{watched}").names()]
+    arrived = [int(number) for column, _, number in present if column == "file_id"]
+    missing = drop_deliveries(read_archive(spark, data_dir, spec), "file_id", arrived)
+    with work.temporary_entry() as draft:
+        unpack_archive(missing, spec, f"{work_dir}/{draft}")
+        if not work.has(watched):
+            work.move(draft, watched)
+        for name in Folder(spark, f"{work_dir}/{draft}").names():
+            work.move(f"{draft}/{name}", f"{watched}/{name}")
+    return f"{work_dir}/{watched}"

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators.parallel import side_by_side
 from wardwatch.operators.stacking import stack
-from wardwatch.plans.loading import backlog, changes, guarded, refresh, validation
+from wardwatch.plans.loading import backlog, changes, guarded, refresh, reload, validation
 from wardwatch.plans.loading.inputs import landing, merge_inputs, pending_landing, stored_table
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.reports.delivery import as_one_table
 from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TABLES, TableSpec
 from wardwatch.sources import database
+from wardwatch.sources.folders import Folder
 from wardwatch.sources.scratch import materialize, scratch_scope, work_folder
 from wardwatch.sources.snapshots import publish
 from wardwatch.sources.tables import read_archive, read_staged, read_stored
@@ -31,8 +32,9 @@ def refresh_and_report(
     """Refresh both tables from their extracts, then write, print and return the ten reports."""
     work_dir = work_folder(spark, work_dir)
     unpack = partial(pending_landing, spark, data_dir, work_dir=work_dir)
-    landings = dict(zip(TABLES, side_by_side(spark, unpack, TABLES)))
-    return as_one_table(refresh.refresh_and_report(spark, landings, work_dir, data_dir))
+    with scratch_scope(spark):
+        landings = dict(zip(TABLES, side_by_side(spark, unpack, TABLES)))
+        return as_one_table(refresh.refresh_and_report(spark, landings, work_dir, data_dir))
 
 
 def refresh_service_requests(
@@ -49,6 +51,21 @@ def refresh_traffic_accidents(
     return _refresh(spark, data_dir, ACCIDENTS, work_dir)
 
 
+def reload_replaced_extracts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Refresh both tables three times from extracts that are overwritten, and log each run."""
+    work = Folder(spark, work_folder(spark, work_dir))
+    with work.temporary_entry() as name:
+        drop_zone = Folder(spark, f"{work.path}/{name}")
+
+        def replay(spec: TableSpec) -> DataFrame:
+            table = stored_table(spark, data_dir, spec, work.path)
+            return reload.replay_overwrites(table, read_archive(spark, data_dir, spec), drop_zone)
+
+        return _for_both_sources(spark, replay)
+
+
 def load_request_files(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -209,7 +226,8 @@ def _refresh(
 ) -> DataFrame:
     work_dir = work_folder(spark, work_dir)
     table = stored_table(spark, data_dir, spec, work_dir)
-    return refresh.refresh(table, pending_landing(spark, data_dir, spec, work_dir))
+    with scratch_scope(spark):
+        return refresh.refresh(table, pending_landing(spark, data_dir, spec, work_dir))
 
 
 def _load_files(
@@ -217,7 +235,8 @@ def _load_files(
 ) -> DataFrame:
     work_dir = work_folder(spark, work_dir)
     with scratch_scope(spark):
-        accepted = refresh.load_extracts(spark, [landing(spark, data_dir, spec, work_dir)], spec)
+        extracts = landing(read_archive(spark, data_dir, spec), spec)
+        accepted = refresh.load_extracts(spark, extracts, spec)
         return publish(accepted.rows, f"{work_dir}/typed_{spec.source}").drop("record_no")
 
 

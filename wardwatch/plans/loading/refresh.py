@@ -4,51 +4,102 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardwatch.operators.parallel import side_by_side
+from wardwatch.plans.loading.ledger import ExtractLedger
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import Deliveries, screen_files
 from wardwatch.plans.reports.delivery import deliver_reports, print_reports
-from wardwatch.schemas import FILE_ORDER, TABLES, TableSpec
-from wardwatch.sources.extracts import list_extracts, read_records
-from wardwatch.sources.scratch import scratch_scope
+from wardwatch.schemas import TABLES, TableSpec
+from wardwatch.sources.extracts import Extract, Landing
+from wardwatch.sources.snapshots import Transaction
 from wardwatch.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-# How accepted files enter a table: by the upsert, or by ``guarded.apply_files``.
-Merge = Callable[[StoredTable, Deliveries], None]
+# How accepted files enter a table: by the upsert, or by ``guarded.merge_files``.
+Merge = Callable[[StoredTable, Transaction, Deliveries], None]
+UPSERT: Merge = StoredTable.upsert_deliveries
 
 
-def load_extracts(spark: SparkSession, paths: list[str], spec: TableSpec) -> Deliveries:
-    """Read CSV extracts into typed rows, refusing each faulty extract whole."""
-    return screen_files(read_records(spark, paths, spec), spec)
+class Outcome(NamedTuple):
+    """The names of the extracts that a run merged, and the records of all those that it read."""
 
+    merged: list[str]
+    records: int
 
-def refresh(table: StoredTable, landing: str, merge: Merge = StoredTable.apply) -> DataFrame:
-    """Merge the landing folder's new extracts into the table, and return the table.
 
-    Extracts that were merged before are not even read. Refused ones are tried again, so they can
-    be repaired in place.
+def load_extracts(spark: SparkSession, landing: str, spec: TableSpec) -> Deliveries:
+    """Read a landing folder into typed rows, refusing each faulty extract whole."""
+    folder = Landing(spark, landing)
+    numbers = {each.name: n for each, n in ExtractLedger({}).number(folder.extracts()).items()}
+    deliveries, _ = screen_files(folder.lines(list(numbers)), numbers, spec)
+    return deliveries
+
+
+def refresh(table: StoredTable, landing: str, merge: Merge = UPSERT) -> DataFrame:
+    """Merge the landing folder's new and replaced extracts into the table, and return the table.
+
+    In the place of a folder, ``landing`` may name one CSV file, or several by a pattern.
     """
-    applied = table.ledger(FILE_ORDER).applied
-    extracts = list_extracts(table.spark, landing)
-    new = [path for file_id, path in extracts.items() if file_id not in applied]
-    log.info("%s: %d of %d extracts are not merged yet", table.spec.name, len(new), len(extracts))
-    if new:
-        with scratch_scope(table.spark):
-            merge(table, load_extracts(table.spark, new, table.spec))
+    folder, _, name = landing.rpartition("/")
+    if ".csv" in name.lower():
+        merge_landing(table, folder or ".", merge, pattern=name)
+    else:
+        merge_landing(table, landing, merge)
     return table.rows()
 
 
+def merge_landing(
+    table: StoredTable, landing: str, merge: Merge = UPSERT, pattern: str = "*"
+) -> Outcome:
+    """:func:`merge_extracts` for the entries of a landing folder whose names fit the pattern."""
+    folder = Landing(table.spark, landing)
+    if not (extracts := folder.extracts(pattern)) and not set(pattern) & set("*?"):
+        raise FileNotFoundError(f"No extract at {landing}/{pattern}")
+    return merge_extracts(table, extracts, folder.lines, merge)
+
+
+def merge_extracts(
+    table: StoredTable,
+    extracts: list[Extract],
+    lines_of: Callable[[list[str]], DataFrame],
+    merge: Merge = UPSERT,
+) -> Outcome:
+    """Merge, in one commit, those of the extracts whose content the table has not merged yet.
+
+    An extract is not even read while the sizes and times of its files stay the same. One that was
+    written again is merged as a later delivery if its records differ, and its rows with a null in
+    the key are then appended again. Refused ones are tried again, so they can be repaired in place.
+    """
+    with table.transaction() as change:
+        ledger = ExtractLedger(change.progress)
+        numbers = ledger.number(ledger.unread(extracts))
+        log.info("%s: reading %d of %d extracts", table.spec.name, len(numbers), len(extracts))
+        if not numbers:
+            change.lay_out()
+            return Outcome([], 0)
+
+        by_name = {extract.name: number for extract, number in numbers.items()}
+        files, contents = screen_files(lines_of(list(by_name)), by_name, table.spec)
+        digests = {each: contents[n].digest for each, n in numbers.items() if n in files.accepted}
+        unchanged = {numbers[each] for each in digests if ledger.has_merged(each, digests[each])}
+        files = files.without(unchanged)
+        merge(table, change, files)
+        ledger.remember(digests, refused=numbers.keys() - digests.keys())
+    merged = [name for name, number in by_name.items() if number in files.accepted]
+    return Outcome(merged, sum(content.records for content in contents.values()))
+
+
 def refresh_and_report(
     spark: SparkSession,
     landings: dict[TableSpec, str],
     warehouse: str,
     initial_dir: str | None = None,
-    merge: Merge = StoredTable.apply,
+    merge: Merge = UPSERT,
 ) -> dict[str, DataFrame]:
     """Refresh both tables, then write the reports to ``<warehouse>/reports`` and print them.
 

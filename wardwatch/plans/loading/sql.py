@@ -229,3 +229,33 @@ REQUEST_STATUS_HISTORY = f"""
           QUALIFY row_number() OVER loads = 1
                OR case_status IS DISTINCT FROM lag(case_status) OVER loads
                OR agency IS DISTINCT FROM lag(agency) OVER loads)"""
+
+
+def _reloads(spec: TableSpec) -> str:
+    def run(number: int, merged: str, extract: str, before: str, after: str) -> str:
+        return f"""
+            SELECT '{spec.source}' AS source, {number} AS run_no, {merged} AS merged,
+                   (SELECT count(*) FROM {extract}) AS records,
+                   (SELECT count(*) FROM (FROM {before} EXCEPT ALL FROM {after})) AS changed_rows,
+                   (SELECT count(*) FROM {after}) - (SELECT count(*) FROM {before})
+                       AS inserted_rows,
+                   (SELECT count(*) FROM {after}) AS table_rows"""
+
+    differs = "(SELECT count(*) FROM good) > (SELECT count(*) FROM half)"
+    second = f"(FROM good WHERE {differs})"
+    return f"""(
+        WITH good AS MATERIALIZED (
+            SELECT file_id, record_no, {", ".join(spec.columns)}
+            FROM {_judged(spec)} WHERE fault IS NULL),
+        half AS MATERIALIZED (
+            FROM good WHERE file_id IN (
+                FROM (SELECT DISTINCT file_id FROM {spec.archive_name})
+                QUALIFY 2 * row_number() OVER (ORDER BY file_id) <= count(*) OVER ())),
+        once AS MATERIALIZED ({upsert(spec.name, "half", spec.columns, spec.key, FILE_ORDER)}),
+        twice AS MATERIALIZED ({upsert("once", second, spec.columns, spec.key, FILE_ORDER)})
+        {run(1, "true", "half", spec.name, "once")}
+        UNION ALL {run(2, differs, "good", "once", "twice")}
+        UNION ALL {run(3, "false", "good", "twice", "twice")})"""
+
+
+RELOAD_RUNS = " UNION ALL ".join(map(_reloads, TABLES))

@@ -8,33 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardwatch.functions.dates import around_months, month_label
 from wardwatch.operators.merge import upsert
+from wardwatch.plans.loading.ledger import Ledger
 from wardwatch.plans.loading.validation import Deliveries
 from wardwatch.schemas import FILE_ORDER, LOAD_ORDER, TableSpec
-from wardwatch.sources.snapshots import NULL_PARTITION, SnapshotTable, Transaction
-
-
-class Ledger:
-    """Which files or loads a table has merged, and which it has refused.
-
-    It lives in the table's commit, so it can never disagree with the rows.
-    """
-
-    def __init__(self, progress: dict, order: Sequence[str]):
-        self._progress = progress
-        self._series = order[0]
-
-    @property
-    def applied(self) -> set[int]:
-        return set(self._progress.get(self._series, {}).get("applied", ()))
-
-    @property
-    def refused(self) -> set[int]:
-        return set(self._progress.get(self._series, {}).get("refused", ()))
-
-    def record(self, applied: Collection[int], refused: Collection[int] = ()) -> None:
-        applied = self.applied.union(applied)
-        refused = self.refused.union(refused) - applied
-        self._progress[self._series] = {"applied": sorted(applied), "refused": sorted(refused)}
+from wardwatch.sources.snapshots import MOST_FOLDERS, NULL_PARTITION, SnapshotTable, Transaction
 
 
 class StoredTable(SnapshotTable):
@@ -74,16 +51,36 @@ class StoredTable(SnapshotTable):
     def apply(self, deliveries: Deliveries) -> None:
         """Upsert the accepted deliveries in one commit, skipping those merged before."""
         with self.transaction() as change:
-            ledger = Ledger(change.progress, deliveries.order)
-            pending = deliveries.without(ledger.applied)
-            self.upsert(change, pending.rows, pending.order)
-            ledger.record(pending.accepted, pending.refused)
-
-    def upsert(self, change: Transaction, incoming: DataFrame, order: Sequence[str]) -> None:
-        """Upsert rows as part of a transaction."""
-        months = self.partitions_of(incoming)
+            applied = Ledger(change.progress, deliveries.order).applied
+            self.upsert_deliveries(change, deliveries.without(applied))
+
+    def upsert_deliveries(self, change: Transaction, deliveries: Deliveries) -> None:
+        """Upsert deliveries as part of a transaction, and enter them in the ledger."""
+        self.upsert(change, deliveries.rows, deliveries.order, deliveries.months)
+        Ledger(change.progress, deliveries.order).record(deliveries.accepted, deliveries.refused)
+
+    def upsert(
+        self,
+        change: Transaction,
+        incoming: DataFrame,
+        order: Sequence[str],
+        months: set[str] | None = None,
+    ) -> None:
+        """Upsert rows, which fall in ``months``, as part of a transaction.
+
+        Undated rows match nothing, so they are added beside the stored ones, which stay in place.
+        """
+        months = self.partitions_of(incoming) if months is None else months
         if months:
-            change.replace(upsert(change.read(months), incoming, self.spec.key, order), months)
+            dated = months - {NULL_PARTITION}
+            change.replace(upsert(change.read(dated), incoming, self.spec.key, order), dated)
+            change.compact(MOST_FOLDERS)
+        change.lay_out()
+
+    def lay_out(self) -> None:
+        """Make the table independent of the data that it started from."""
+        with self.transaction() as change:
+            change.lay_out()
 
 
 def within_reach(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:

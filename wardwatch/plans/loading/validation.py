@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions import csv_fields
+from wardwatch.functions.dates import month_label
 from wardwatch.functions.logic import all_filled, names_where
 from wardwatch.operators.joins import lookup_join
 from wardwatch.schemas import DOUBLE, FILE_ORDER, INT, LOAD_ORDER, TEXT, TIMESTAMP, TableSpec
+from wardwatch.sources.extracts import read_records
 from wardwatch.sources.scratch import materialize
+from wardwatch.sources.snapshots import NULL_PARTITION
 
 log = logging.getLogger(__name__)
 
@@ -28,19 +32,32 @@ class Deliveries:
     Attributes:
         rows: the rows of the accepted deliveries.
         order: the column that numbers the deliveries, and the one that orders a delivery's rows.
-        accepted, refused: delivery numbers. These are as many as the entries of a file listing.
+        accepted: their numbers, each with the labels of the months that its rows fall in.
+        refused: the numbers of the others. Both are as many as the entries of a file listing.
     """
 
     rows: DataFrame
     order: tuple[str, str]
-    accepted: frozenset[int]
+    accepted: Mapping[int, Collection[str]]
     refused: frozenset[int]
 
+    @property
+    def months(self) -> set[str]:
+        return set().union(*self.accepted.values())
+
     def without(self, done: Collection[int]) -> Deliveries:
         """Leave out the deliveries that were merged before."""
-        skipped = self.accepted.intersection(done)
+        skipped = self.accepted.keys() & done
         rows = drop_deliveries(self.rows, self.order[0], skipped)
-        return replace(self, rows=rows, accepted=self.accepted - skipped)
+        pending = {number: self.accepted[number] for number in self.accepted.keys() - skipped}
+        return replace(self, rows=rows, accepted=pending)
+
+
+class FileContent(NamedTuple):
+    """How many records a file holds after its header, and a digest of them."""
+
+    records: int = 0
+    digest: int = 0
 
 
 def judge_records(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -53,7 +70,7 @@ def judge_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     fields = records.withColumn("fields", F.expr(csv_fields.split_fields("record_text")))
     values = fields.selectExpr("*", *_values(spec))
     return values.withColumn("fault", F.expr(_first_fault(spec))).selectExpr(
-        *FILE_ORDER,
+        *(name for name in records.columns if name != "record_text"),
         "fault.reason",
         "fault.column_name",
         "if(fault IS NULL, NULL, record_text) AS record_text",
@@ -70,7 +87,7 @@ def bad_records(judged: DataFrame) -> DataFrame:
     return bad.select(*FILE_ORDER, "reason", "column_name", "record_text")
 
 
-def file_verdicts(judged: DataFrame) -> DataFrame:
+def file_verdicts(judged: DataFrame, *more_figures: Column) -> DataFrame:
     """Per file, its records, its bad ones and the first of these. Headers are not counted."""
     is_record = F.col("record_no") != 0
     bad_record_no = F.when(is_record & F.col("reason").isNotNull(), F.col("record_no"))
@@ -81,34 +98,47 @@ def file_verdicts(judged: DataFrame) -> DataFrame:
             F.count_if(is_record).alias("records"),
             F.count("bad_record_no").alias("bad_records"),
             F.min("bad_record_no").alias("first_bad_record_no"),
+            *more_figures,
         )
         .withColumn("accepted", F.col("bad_records") == 0)
     )
 
 
-def screen_files(records: DataFrame, spec: TableSpec) -> Deliveries:
-    """The strict load: parse the records once, and refuse every file that has a bad one."""
+def screen_files(
+    lines: DataFrame, numbers: Mapping[str, int], spec: TableSpec
+) -> tuple[Deliveries, dict[int, FileContent]]:
+    """The strict load: parse the numbered extracts once, and refuse each that has a bad record."""
+    digest = F.xxhash64("record_no", "record_text")
+    records = read_records(lines, numbers, spec).withColumn("digest", digest)
     judged = materialize(judge_records(records, spec))
-    accepted, refused = set(), set()
-    for file in sorted(file_verdicts(judged).collect()):
-        (accepted if file.accepted else refused).add(file.file_id)
-        if not file.accepted:
+    verdicts = file_verdicts(judged, F.bit_xor("digest").alias("digest"), _months(spec)).collect()
+
+    names = {number: name for name, number in numbers.items()}
+    accepted, contents = dict.fromkeys(names, ()), dict.fromkeys(names, FileContent())
+    for file in sorted(verdicts):
+        contents[file.file_id] = FileContent(file.records, file.digest)
+        if file.accepted:
+            accepted[file.file_id] = file.months
+        else:
+            del accepted[file.file_id]
             log.warning(
-                "%s: refused file %d, with %d bad record(s), the first on line %d",
+                "%s: refused %s, with %d bad record(s), the first on line %d",
                 spec.name,
-                file.file_id,
+                names[file.file_id],
                 file.bad_records,
                 file.first_bad_record_no + 1,
             )
+    refused = frozenset(names.keys() - accepted.keys())
     rows = drop_deliveries(good_records(judged, spec), "file_id", refused)
-    return Deliveries(rows, FILE_ORDER, frozenset(accepted), frozenset(refused))
+    return Deliveries(rows, FILE_ORDER, accepted, refused), contents
 
 
 def screen_loads(staged: DataFrame, spec: TableSpec) -> Deliveries:
     """Refuse every staged load that leaves a required column null."""
-    loads = staged.groupBy("load_id").agg(F.every(all_filled(spec.required))).collect()
-    refused = frozenset(load_id for load_id, complete in loads if not complete)
-    accepted = frozenset(load_id for load_id, complete in loads if complete)
+    complete = F.every(all_filled(spec.required)).alias("complete")
+    loads = staged.groupBy("load_id").agg(complete, _months(spec)).collect()
+    refused = frozenset(load.load_id for load in loads if not load.complete)
+    accepted = {load.load_id: load.months for load in loads if load.complete}
     for load_id in sorted(refused):
         log.warning("%s: refused load %d, which lacks a required value", spec.name, load_id)
     return Deliveries(drop_deliveries(staged, "load_id", refused), LOAD_ORDER, accepted, refused)
@@ -131,6 +161,11 @@ def drop_deliveries(rows: DataFrame, column: str, numbers: Collection[int]) -> D
     return lookup_join(rows, listed, [column], "left_anti")
 
 
+def _months(spec: TableSpec) -> Column:
+    label = F.coalesce(month_label(spec.month_column), F.lit(NULL_PARTITION))
+    return F.collect_set(label).alias("months")
+
+
 def _values(spec: TableSpec) -> Iterator[str]:
     """Each column read from its place in ``fields``. It is null where that is unreadable."""
     for position, field in enumerate(spec.fields):

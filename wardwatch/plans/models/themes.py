@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.text import phrases, words
-from wardwatch.sources.scratch import materialize
+from wardwatch.operators.joins import lookup_join
+from wardwatch.operators.stacking import union_all
+from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
 # No phrase runs across punctuation, a dash, or a labeled number such as "ref 4711" or "no. 12".
 CLAUSE_BREAK = r'(?<!\p{L})\p{L}++\.? #?\d+|[.,;:!?()"\n]| - '
-MOST_WORDS = 12
 LEAST_MENTIONS = 5
 # Wherever a set phrase is cut in two, it accounts for this share of the rarer half's mentions.
 LEAST_COHESION = 0.25
@@ -18,6 +19,11 @@ LEAST_COHESION = 0.25
 FRAGMENT_SHARE = 0.8
 # A theme names a problem if this share of its mentions is filed under one topic.
 PROBLEM_SHARE = 0.5
+# English words that say nothing on their own.
+FUNCTION_WORDS = (
+    "a all an and are as at be but by for from has have i in is it my no not of on or our the this"
+    " to was we with"
+).split()
 
 
 def summary_themes(requests: DataFrame, one_in: int = 2000) -> DataFrame:
@@ -25,14 +31,21 @@ def summary_themes(requests: DataFrame, one_in: int = 2000) -> DataFrame:
 
     A theme of ``kind`` ``problem``, such as "trash still out", could be a topic of its own within
     ``main_topic``. A ``remark``, such as "near the school", is a concern that cuts across topics.
+    Themes have any number of words, from one.
     """
+    return _themes(requests, one_in).orderBy("kind", F.desc("mentions"), "theme")
+
+
+@leaves_only_its_result
+def _themes(requests: DataFrame, one_in: int) -> DataFrame:
     clauses = materialize(
         requests.select("topic", F.explode(F.split("case_summary", CLAUSE_BREAK)).alias("clause"))
         .groupBy(words("clause").alias("words"), "topic")
         .agg(F.count("*").alias("mentions"))
         .where(F.size("words") > 0)
     )
-    frequent = materialize(_frequent_phrases(clauses, one_in))
+    (total,) = clauses.agg(F.sum("mentions")).first()
+    frequent = frequent_phrases(clauses, max((total or 0) / one_in, LEAST_MENTIONS))
     cuts = _cuts(frequent)
     set_phrases = (
         cuts.groupBy("theme", "cut")
@@ -52,32 +65,74 @@ def summary_themes(requests: DataFrame, one_in: int = 2000) -> DataFrame:
         clauses.select("topic")
         .distinct()
         .withColumn("words", words("topic"))
-        .select(F.explode(phrases("words", MOST_WORDS)))
+        .select(F.explode(phrases("words", F.size("words"))))
     )
     covered = fragments.select(F.col("half").alias("theme")).union(topic_phrases)
     kind = F.when(F.col("main_topic_share") >= PROBLEM_SHARE, "problem").otherwise("remark")
+    telling_word = ~F.col("theme").contains(" ") & ~F.col("theme").isin(FUNCTION_WORDS)
+    whole = set_phrases.select("theme").union(frequent.select("theme").where(telling_word))
     return (
-        frequent.join(set_phrases, "theme", "left_semi")
+        frequent.join(whole, "theme", "left_semi")
         .join(covered, "theme", "left_anti")
         .select(kind.alias("kind"), *frequent.columns)
-        .orderBy("kind", F.desc("mentions"), "theme")
     )
 
 
-def _frequent_phrases(clauses: DataFrame, one_in: int) -> DataFrame:
-    by_topic = (
-        clauses.select(F.explode(phrases("words", MOST_WORDS)).alias("theme"), "topic", "mentions")
-        .groupBy("theme", "topic")
-        .agg(F.sum("mentions").alias("uses"))
+def frequent_phrases(clauses: DataFrame, least_mentions: float) -> DataFrame:
+    """The phrases of any length that enough clauses hold, grown from the frequent words.
+
+    Each step doubles the length. It counts a phrase only where it begins and ends with one that
+    the step before found frequent, and clauses without any drop out.
+    """
+    growing = clauses.withColumn("starts", F.sequence(F.lit(1), F.size("words")))
+    candidates, longest, found = F.array_distinct("words"), 1, []
+    while True:
+        counted = _counted(growing.withColumn("theme", F.explode(candidates)))
+        found.append(materialize(counted.where(F.col("mentions") >= least_mentions)))
+        growing = materialize(_frequent_starts(growing, found[-1], longest))
+        if growing.isEmpty():
+            return union_all(found)
+        candidates, longest = _extensions(longest), 2 * longest
+
+
+def _phrase(start: Column, length: Column | int) -> Column:
+    return F.array_join(F.slice("words", start, length), " ")
+
+
+def _frequent_starts(clauses: DataFrame, frequent: DataFrame, length: int) -> DataFrame:
+    """The clauses in which frequent phrases of this length have two or more ``starts``."""
+    places = (
+        clauses.withColumn("start", F.explode("starts"))
+        .where(F.col("start") + length - 1 <= F.size("words"))
+        .withColumn("theme", _phrase(F.col("start"), length))
+        .drop("starts")
     )
-    themes = by_topic.groupBy("theme").agg(
+    return (
+        lookup_join(places, frequent.select("theme"), ["theme"], "left_semi")
+        .groupBy("words", "topic", "mentions")
+        .agg(F.collect_list("start").alias("starts"))
+        .where(F.size("starts") > 1)
+    )
+
+
+def _extensions(length: int) -> Column:
+    """The phrases that two frequent ones of this length make where they touch or overlap."""
+
+    def starting_at(first: Column) -> Column:
+        seconds = F.filter("starts", lambda second: second.between(first + 1, first + length))
+        return F.transform(seconds, lambda second: _phrase(first, second - first + length))
+
+    return F.array_distinct(F.flatten(F.transform("starts", starting_at)))
+
+
+def _counted(uses: DataFrame) -> DataFrame:
+    by_topic = uses.groupBy("theme", "topic").agg(F.sum("mentions").alias("uses"))
+    return by_topic.groupBy("theme").agg(
         F.sum("uses").alias("mentions"),
         F.count("topic").alias("topics"),
         F.min_by("topic", F.struct(-F.col("uses"), "topic")).alias("main_topic"),
         (F.max("uses") / F.sum("uses")).alias("main_topic_share"),
     )
-    total = clauses.agg(F.sum("mentions")).scalar()
-    return themes.where(F.col("mentions") >= F.greatest(total / one_in, F.lit(LEAST_MENTIONS)))
 
 
 def _cuts(frequent: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwatch.plans.places import clusters, nearby, sites
+from wardwatch.plans.places import clusters, geocoding, nearby, sites
 from wardwatch.sources.tables import read_accidents, read_requests
 
 
@@ -30,6 +30,11 @@ def duplicate_request_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.duplicate_request_groups(read_requests(spark, data_dir))
 
 
+def geocode_unplaced_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A position for each request that lacks one, from its street address or intersection."""
+    return geocoding.geocode_unplaced(read_requests(spark, data_dir))
+
+
 def response_unit_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve standby sites that keep the squared distance to past accidents small."""
     return sites.response_unit_sites(read_accidents(spark, data_dir))

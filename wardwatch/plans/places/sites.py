@@ -52,24 +52,24 @@ def _sites_from_grid(points: DataFrame, k: int) -> list[Site]:
 
 def _settle(points: DataFrame, sites: list[Site], k: int) -> list[Site]:
     """Drop unused sites, move strayed ones to their points, and add sites until there are ``k``."""
-    point = F.struct("x", "y")
     for _ in range(MOST_PASSES):
+        assigned = _assign(points, sites)
         clusters = (
-            _assign(points, sites)
-            .groupBy("site_x", "site_y")
+            assigned.groupBy("site_no", "site_x", "site_y")
             .agg(
                 F.struct(F.avg("x"), F.avg("y")).alias("mean"),
                 ((F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))).alias("splittable"),
-                F.max(F.struct("squared_distance", point.alias("point"))).alias("farthest"),
             )
             .collect()
         )
         improved = {_better_site(cluster) for cluster in clusters}
         if improved == set(sites):
-            spare = [cluster.farthest for cluster in clusters if cluster.splittable]
-            if len(sites) == k or not spare:
+            splittable = [cluster.site_no for cluster in clusters if cluster.splittable]
+            if len(sites) == k or not splittable:
                 return sites
-            improved.add(tuple(max(spare).point))
+            spare = assigned.where(F.col("site_no").isin(splittable))
+            farthest = spare.orderBy(["squared_distance", "x", "y"], ascending=False).first()
+            improved.add((farthest.x, farthest.y))
         if not improved:
             return sites
         sites = sorted(improved)

@@ -1,6 +1,6 @@
 """The map analyses restated as brute-force DuckDB SQL over views named like the tables."""
 
-from wardwatch.functions.sql import meters, usable
+from wardwatch.functions.sql import address, meters, usable
 from wardwatch.operators.sql import components
 
 _ACCIDENTS = f"""(
@@ -66,3 +66,34 @@ DUPLICATE_REQUEST_GROUPS = f"""
            min(latitude) AS min_latitude
     FROM r JOIN {components("r", "linked")} USING (id)
     GROUP BY component, topic HAVING count(*) > 1"""
+
+GEOCODED_REQUESTS = f"""
+    WITH texts AS (
+        SELECT *, {address("incident_address_1")} AS line,
+               {address("incident_intersection_1")} AS one,
+               {address("incident_intersection_2")} AS other,
+               coalesce({usable("longitude", "latitude")}, false) AS located,
+               coalesce(regexp_full_match(line, '(?s)[0-9]{{1,9}} .+'), false) AS is_house
+        FROM service_requests),
+    placed AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS id,
+               CASE WHEN is_house THEN 'house' WHEN one || other NOTNULL THEN 'corner' END AS kind,
+               if(is_house, [line[instr(line, ' ') + 1:]], list_sort([one, other])) AS street,
+               if(is_house, try_cast(split_part(line, ' ', 1) AS INT), 0) AS number
+        FROM texts),
+    known AS (
+        SELECT kind, street, number, median(longitude) AS lon, median(latitude) AS lat
+        FROM placed WHERE located GROUP BY ALL),
+    flanked AS (
+        SELECT id, case_summary, case_created_dttm, incident_address_1, p.kind, p.number,
+               arg_max(k, k.number) FILTER (k.number <= p.number) AS low,
+               arg_min(k, k.number) FILTER (k.number >= p.number) AS high
+        FROM placed p LEFT JOIN known k ON k.kind = p.kind AND k.street = p.street
+        WHERE NOT located GROUP BY ALL)
+    SELECT case_summary, case_created_dttm, incident_address_1,
+           CASE WHEN way = 0 THEN kind WHEN way > 0 THEN 'between' ELSE 'none' END AS method,
+           low.lon + way * (high.lon - low.lon) AS filled_longitude,
+           low.lat + way * (high.lat - low.lat) AS filled_latitude
+    FROM (SELECT *, (number - low.number) / if(low.number = number, 1, high.number - low.number)
+                    AS way
+          FROM flanked)"""

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardwatch.operators.parallel import side_by_side
 from wardwatch.operators.stacking import stack
-from wardwatch.plans.quality import checks, names
-from wardwatch.schemas import REQUESTS, TABLES
-from wardwatch.sources.tables import read_accidents, read_requests, read_stored
+from wardwatch.plans.quality import checks, drift, names
+from wardwatch.schemas import REQUESTS, TABLES, TableSpec
+from wardwatch.sources.tables import read_accidents, read_requests, read_staged, read_stored
 
 
 def neighborhood_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +35,17 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(profiles, "table_name")
 
 
+def load_drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of each staged load lies from the stored one, to catch swapped ones."""
+
+    def drift_of(spec: TableSpec) -> DataFrame:
+        stored, staged = read_stored(spark, data_dir, spec), read_staged(spark, data_dir, spec)
+        return drift.column_drift(stored, staged, spec)
+
+    drifts = side_by_side(spark, drift_of, TABLES)
+    return stack({spec.source: rows for spec, rows in zip(TABLES, drifts)}, "source")
+
+
 def date_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the rows whose dates bend the season and response-time reports."""
     return checks.date_consistency(read_requests(spark, data_dir), read_accidents(spark, data_dir))

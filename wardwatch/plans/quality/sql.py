@@ -2,7 +2,7 @@
 
 from wardwatch.functions.sql import usable
 from wardwatch.plans.reports.sql import BOTH_SOURCES
-from wardwatch.schemas import TABLES, TEXT, Field
+from wardwatch.schemas import DOUBLE, TABLES, TEXT, TIMESTAMP, Field, TableSpec
 
 NEIGHBORHOOD_SPELLINGS = f"""
     WITH names AS (
@@ -84,3 +84,31 @@ POSITION_CHECKS = f"""
                         ELSE 'far_away' END AS verdict,
            count(*) AS row_count
     FROM positions LEFT JOIN city ON true GROUP BY ALL"""
+
+
+def _drift(spec: TableSpec, field: Field) -> str:
+    name = field.name
+    distance = "max(abs(gap))" if field.type in (DOUBLE, TIMESTAMP) else "sum(abs(step)) / 2"
+    return f"""(
+        WITH loads AS (
+            SELECT load_id, count(*) AS load_rows, count({name}) AS filled
+            FROM {spec.staged_name} GROUP BY load_id),
+        counts AS (
+            SELECT load_id, v, sum(staged) AS staged, sum(1 - staged) AS kept
+            FROM (SELECT load_id, {name} AS v, 1 AS staged FROM {spec.staged_name}
+                  UNION ALL SELECT load_id, {name}, 0 FROM {spec.name}, loads)
+            WHERE v IS NOT NULL GROUP BY load_id, v),
+        steps AS (
+            SELECT *, staged / nullif(sum(staged) OVER w, 0) - kept / nullif(sum(kept) OVER w, 0)
+                      AS step
+            FROM counts WINDOW w AS (PARTITION BY load_id)),
+        gaps AS (SELECT *, sum(step) OVER (PARTITION BY load_id ORDER BY v) AS gap FROM steps)
+        SELECT '{spec.source}' AS source, load_id, '{name}' AS column_name, load_rows,
+               load_rows - filled AS null_rows,
+               coalesce(sum(staged) FILTER (kept = 0), 0)::BIGINT AS unseen_rows,
+               (SELECT avg(({name} IS NULL)::INT) FROM {spec.name}) AS stored_null_share,
+               {distance} AS distance
+        FROM loads LEFT JOIN gaps USING (load_id) GROUP BY load_id, load_rows, filled)"""
+
+
+LOAD_DRIFT = " UNION ALL ".join(_drift(spec, field) for spec in TABLES for field in spec.fields)

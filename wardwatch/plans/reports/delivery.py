@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,7 @@ from wardwatch.sources.scratch import materialize, scratch_scope
 from wardwatch.sources.snapshots import publish
 
 PREVIEW_ROWS = 20
-MOST_PRINTED_ROWS = 10_000
-DAYS_TO_RANK = 367
-SEASON_COUNT = 4
+ROWS_PER_PAGE = 500
 
 
 @dataclass(frozen=True)
@@ -118,11 +117,21 @@ def deliver_reports(requests: DataFrame, accidents: DataFrame, folder: str) -> d
 
 
 def print_reports(reports: dict[str, DataFrame]) -> None:
-    """Print delivered reports, with room for every day and every neighborhood in every season."""
-    neighborhoods = reports["neighborhood_count"].first()["n"]
-    room = min(max(DAYS_TO_RANK, SEASON_COUNT * neighborhoods), MOST_PRINTED_ROWS)
+    """Print every row of the delivered reports."""
     for report in REPORTS:
-        print_table(report.title, reports[report.name].orderBy(*report.order), room)
+        print_in_pages(report.title, reports[report.name].orderBy(*report.order))
+
+
+def print_in_pages(title: str, rows: DataFrame) -> None:
+    """Print all rows under a title, in aligned pages. One partition is fetched at a time."""
+    print(title)
+    remaining = rows.toLocalIterator()
+    while page := list(islice(remaining, ROWS_PER_PAGE)):
+        cells = [["NULL" if value is None else str(value) for value in row] for row in page]
+        widths = [max(map(len, column)) for column in zip(rows.columns, *cells)]
+        for line in [rows.columns, ["-" * width for width in widths], *cells]:
+            print("|", " | ".join(map(str.ljust, line, widths)), "|")
+        print()
 
 
 def print_table(title: str, rows: DataFrame, most_rows: int = PREVIEW_ROWS) -> None:

@@ -9,10 +9,12 @@ from wardwatch.plans.reports import (
     accidents,
     delivery,
     estimates,
+    incidents,
     incremental,
     service,
     standard,
     tallies,
+    trends,
     volume,
     waiting,
 )
@@ -195,6 +197,19 @@ def neighborhood_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.neighborhood_scorecard(*_both_tables(spark, data_dir))
 
 
+def neighborhood_long_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where accidents and requests rise or fall over the years, beyond season and chance."""
+    return trends.long_term_trends(*_both_tables(spark, data_dir))
+
+
+def consolidate_accident_incidents(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write one record per accident, folding its offenses, repeats and versions together."""
+    folded = incidents.consolidate_incidents(read_accidents(spark, data_dir))
+    return publish(folded, f"{work_folder(spark, work_dir)}/accident_incidents")
+
+
 def approx_distinct_addresses(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,13 @@
 """The reports restated as DuckDB SQL over views named like the tables."""
 
-from wardwatch.functions.sql import RESPONSE_DAYS, address, month_day, neighborhood_key, season
+from wardwatch.functions.sql import (
+    RESPONSE_DAYS,
+    address,
+    month_day,
+    neighborhood_key,
+    season,
+    usable,
+)
 from wardwatch.operators.sql import upsert
 from wardwatch.schemas import LOAD_ORDER, REQUESTS
 
@@ -278,3 +285,47 @@ FREQUENT_CASE_SUMMARIES = """
     SELECT case_summary, count(*) AS estimated_rows, sum(count(*)) OVER ()::BIGINT AS total_rows
     FROM service_requests WHERE case_summary IS NOT NULL GROUP BY case_summary
     QUALIFY estimated_rows * 200 >= total_rows"""
+
+CONSOLIDATED_INCIDENTS = f"""
+    WITH chosen AS (
+        SELECT incident_id, incident_address, geo_lon, geo_lat, neighborhood_id
+        FROM traffic_accidents
+        QUALIFY row_number() OVER (
+            PARTITION BY incident_id
+            ORDER BY coalesce({usable("geo_lon", "geo_lat")}, false) DESC,
+                     reported_date DESC NULLS LAST, incident_address NULLS LAST,
+                     geo_lon NULLS LAST, geo_lat NULLS LAST, neighborhood_id NULLS LAST) = 1),
+    folded AS (
+        SELECT incident_id, count(*) AS row_count,
+               list_sort(list_distinct(list(offense_type_id))) AS offense_types,
+               min(first_occurrence_date) AS first_occurred, min(reported_date) AS first_reported,
+               max(bicycle_ind) AS cyclists, max(pedestrian_ind) AS pedestrians,
+               count(DISTINCT (incident_address, geo_lon, geo_lat, neighborhood_id)) AS places
+        FROM traffic_accidents GROUP BY incident_id)
+    SELECT * FROM folded JOIN chosen USING (incident_id)"""
+
+LONG_TERM_TRENDS = f"""
+    WITH counted AS (
+        SELECT source, neighborhood_key, year(moment) AS y, month(moment) AS m, count(*) AS n
+        FROM {BOTH_SOURCES} WHERE name IS NOT NULL AND moment IS NOT NULL GROUP BY ALL),
+    filled AS (
+        SELECT source, neighborhood_key, y, m, coalesce(n, 0) AS n
+        FROM (SELECT DISTINCT source, neighborhood_key FROM counted)
+        JOIN (SELECT DISTINCT source, y, m FROM counted) USING (source)
+        LEFT JOIN counted USING (source, neighborhood_key, y, m)),
+    ties AS (SELECT source, neighborhood_key, m, n, count(*) AS t FROM filled GROUP BY ALL),
+    seasons AS (
+        SELECT source, neighborhood_key, m, sum(n * t) AS n,
+               (sum(t) * (sum(t) - 1) * (2 * sum(t) + 5) - sum(t * (t - 1) * (2 * t + 5))) / 18 AS v
+        FROM ties GROUP BY ALL),
+    series AS (
+        SELECT source, neighborhood_key, sum(n)::BIGINT AS row_count, sum(v) AS variance
+        FROM seasons GROUP BY ALL),
+    slopes AS (
+        SELECT source, neighborhood_key, (b.n - a.n) / (b.y - a.y) AS slope
+        FROM filled a JOIN filled b USING (source, neighborhood_key, m) WHERE b.y > a.y)
+    SELECT source, neighborhood_key, row_count, count(slope) AS pairs,
+           count(*) FILTER (slope > 0) AS rises, count(*) FILTER (slope < 0) AS falls,
+           median(slope) AS yearly_change,
+           sum(sign(slope)) / sqrt(nullif(max(variance), 0)) AS z_score
+    FROM series LEFT JOIN slopes USING (source, neighborhood_key) GROUP BY ALL"""

@@ -19,9 +19,6 @@ class Setting:
 # The measured, uncompressed size up to which the smaller side of a join is broadcast.
 BROADCAST_BYTES = Setting("spark.wardwatch.broadcastBytes", 32 * 1024**2)
 
-# A CSV file up to this size is read whole by one task. A larger one is read in splits.
-WHOLE_FILE_BYTES = Setting("spark.wardwatch.wholeFileBytes", 8 * 1024**2)
-
 # A join key with more rows than this is cut into slices of about this many.
 ROWS_PER_SLICE = Setting("spark.wardwatch.rowsPerSlice", 50_000)
 

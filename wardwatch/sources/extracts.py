@@ -1,127 +1,141 @@
 """CSV extracts in a landing folder.
 
-An extract is a file, or a folder of ``part*`` files. The digits in its name are its ``file_id``,
-so ``requests-2025-01-03.csv`` is extract 20250103, and a higher number is a later delivery. The
-first line of every file is a header.
+An extract is an entry of the landing folder: a file, or a folder of files. The digits in its name,
+if any, number the delivery, so ``requests-2025-1-3.csv`` is number 20250103, and a higher number is
+a later one. The first record of every file is a header.
 
 Quoted fields may hold line breaks, which makes Spark's CSV reader hand each file to a single task.
-Here only small files are read whole. Large ones are read as plain lines, in splits, and the records
-that run over several lines are put together again.
+Here files are read as plain lines, in splits, and records of several lines are put together again.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.functions.csv_fields import well_quoted
 from wardwatch.operators.parallel import over_all_tasks
 from wardwatch.schemas import TableSpec
-from wardwatch.settings import WHOLE_FILE_BYTES
 from wardwatch.sources.folders import Folder, literal_path
-from wardwatch.sources.records import NOT_THE_NUMBER, file_id, records_of_files, records_of_lines
+from wardwatch.sources.records import records_of_lines
 
 LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# Other files may be compressed, and then their size says little about their text.
-PLAIN_EXTENSIONS = (".csv", ".txt")
 RECORDS_PER_PART = 100_000
-
-
-def list_extracts(spark: SparkSession, landing: str) -> dict[int, str]:
-    """The path of each extract in the landing folder, by ``file_id``."""
-    folder = Folder(spark, landing)
-    if not folder.exists():
-        raise FileNotFoundError(f"No landing folder at {landing}")
-    extracts: dict[int, str] = {}
-    for name in folder.names():
-        digits = re.sub(NOT_THE_NUMBER, "", name)
-        if not digits or int(digits) in extracts or name.startswith(("part-", "part=")):
-            raise ValueError(f"{landing}/{name} needs a delivery number of its own in its name")
-        extracts[int(digits)] = f"{landing}/{name}"
-    return extracts
-
-
-def read_records(spark: SparkSession, paths: list[str], spec: TableSpec) -> DataFrame:
-    """``file_id``, ``record_no`` and ``record_text`` of all records in or below the paths."""
-    files = _read_files(spark, paths)
-    small, large = _small_and_large(files)
-    if not large:
-        return records_of_files(files)
-    records = records_of_lines(read_lines(spark, large), spec.most_line_breaks)
-    return records.union(records_of_files(_read_files(spark, small))) if small else records
-
-
-def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines of the given extracts, each with the split that it was read in."""
-    return _with_split(spark.read.options(**LINE_OPTIONS).text([*map(literal_path, paths)]))
-
-
-def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of extracts as they arrive. Move an extract in only when it is complete.
-
-    A batch takes everything that has arrived, so that an extract is never judged in pieces.
-    """
-    reader = spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d")
-    return _with_split(reader.text(landing))
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+
+
+@dataclass(frozen=True)
+class Extract:
+    """An entry of a landing folder. ``signature`` changes whenever a file of it is written."""
+
+    name: str
+    signature: int
+
+    @property
+    def number(self) -> int | None:
+        """The digits before the extensions. Runs after the first count as two digits at least."""
+        stem = self.name.partition(".")[0]
+        first, *later = re.findall("[0-9]+", stem) or [""]
+        digits = first + "".join(run.zfill(2) for run in later)
+        if not digits or int(digits) >= 2**63:
+            return None
+        return -int(digits) if f"=-{first}" in stem else int(digits)
+
+
+class Landing:
+    """A folder in which extracts arrive."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._folder = folder = Folder(spark, path)
+        if not folder.exists():
+            raise FileNotFoundError(f"No landing folder at {path}")
+        self._depth = re.sub(_SCHEME_AND_HOST, "", folder.uri()).rstrip("/").count("/") + 1
+
+    def extracts(self, pattern: str = "*") -> list[Extract]:
+        """The extracts that are there now and whose names fit the pattern. No file is opened."""
+        names = [name for name in self._folder.names() if fnmatchcase(name, pattern)]
+        if not names:
+            return []
+        paths = [literal_path(self.path)] if pattern == "*" else self._paths(names)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return extracts_of(reader.load(paths).select(*self._file_columns()))
+
+    def lines(self, names: list[str]) -> DataFrame:
+        """The lines of the named extracts, each with the file and split that it was read in."""
+        return self._with_split(self.spark.read.options(**LINE_OPTIONS).text(self._paths(names)))
+
+    def stream_lines(self) -> DataFrame:
+        """The lines of extracts as they arrive. Move an extract in only when it is complete.
+
+        A batch takes everything that has arrived, so that an extract is never judged in pieces.
+        """
+        reader = self.spark.readStream.options(**LINE_OPTIONS, maxFileAge="36500d")
+        return self._with_split(reader.text(self.path))
+
+    def _paths(self, names: list[str]) -> list[str]:
+        return [literal_path(f"{self.path}/{name}") for name in names]
+
+    def _file_columns(self) -> list[Column]:
+        path = F.col("_metadata.file_path")
+        entry = F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")[self._depth]
+        written = F.xxhash64(*(f"_metadata.file_{part}" for part in ("size", "modification_time")))
+        name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+        return [name.alias("extract"), path.alias("path"), written.alias("written")]
+
+    def _with_split(self, text: DataFrame) -> DataFrame:
+        return text.select(
+            *self._file_columns(),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.col("_metadata.file_block_length").alias("length"),
+            F.col("value").alias("line"),
+        )
+
+
+def extracts_of(files: DataFrame) -> list[Extract]:
+    """The extracts that the files or lines of a :class:`Landing` belong to."""
+    signatures = files.groupBy("extract").agg(F.xxhash64(F.sort_array(F.collect_set("written"))))
+    return [Extract(*row) for row in sorted(signatures.collect())]
+
+
+def read_records(lines: DataFrame, numbers: Mapping[str, int], spec: TableSpec) -> DataFrame:
+    """``file_id``, ``record_no`` and ``record_text`` of the extracts that ``numbers`` names."""
+    schema = pa.schema({"extract": pa.string(), "file_id": pa.int64()})
+    numbered = pa.table([list(numbers), list(numbers.values())], schema=schema)
+    table = lines.sparkSession.createDataFrame(numbered)
+    return records_of_lines(lines, table, spec.most_line_breaks)
 
 
 def unpack_archive(archive: DataFrame, spec: TableSpec, landing: str) -> None:
     """Write archived records back out as CSV extracts, into a landing folder that is still new.
 
-    Long extracts are written in parts, side by side. A badly quoted record has no recognizable
-    end in a file, so it is written as one quoted field: it stays bad and harms no other record.
+    Long extracts are written in parts, side by side. Records are written as they are, unless no
+    file could tell where they end: a badly quoted one that holds a line break or leaves a field
+    open is written as one line with one stray quote, so that it stays one badly quoted record.
     """
-    text = F.col("record_text")
-    is_header = F.col("record_no") == 0
-    parts = archive.withColumn("part", F.expr(f"greatest(record_no, 0) div {RECORDS_PER_PART}"))
-
-    archived_header = F.max(F.when(is_header, F.translate(text, "\r\n", "  ")))
-    headers = parts.groupBy("file_id", "part").agg(
-        F.coalesce(archived_header, F.lit(",".join(spec.columns))).alias("record_text")
-    )
-    as_one_field = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    records = parts.where(~is_header).withColumn(
-        "record_text", F.when(F.expr(well_quoted("record_text")), text).otherwise(as_one_field)
+    text, is_header = F.col("record_text"), F.col("record_no") == 0
+    as_one_line = F.concat(F.translate(text, '"\r\n', "'  "), F.lit(' "'))
+    endless = ~F.expr(well_quoted("record_text")) & text.rlike(r'[\r\n]|(?:^|,)"(?:[^"]++|"")*+\z')
+    parts = archive.withColumns(
+        {
+            "part": F.expr(f"greatest(record_no, 0) div {RECORDS_PER_PART}"),
+            "record_text": F.when(endless, as_one_line).otherwise(text),
+        }
     )
+    header = F.coalesce(F.max(F.when(is_header, text)), F.lit(",".join(spec.columns)))
+    headers = parts.groupBy("file_id", "part").agg(header.alias("record_text"))
+    records = parts.where(~is_header).unionByName(headers, allowMissingColumns=True)
     # Creating a file takes time however short it is.
     (
-        over_all_tasks(records.unionByName(headers, allowMissingColumns=True), "file_id", "part")
+        over_all_tasks(records, "file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("record_no"))
         .select("file_id", "part", "record_text")
         .write.partitionBy("file_id", "part")
         .text(landing, lineSep="\n")
     )
-
-
-def _read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load([*map(literal_path, paths)]).select(
-        F.col("path").alias("location"),
-        F.col("_metadata.file_path").alias("path"),
-        "length",
-        F.col("content").cast("string").alias("text"),
-    )
-
-
-def _small_and_large(files: DataFrame) -> tuple[list[str], list[str]]:
-    """The files that are a whole extract and fit in a row, and the others. None is opened."""
-    most_bytes = WHOLE_FILE_BYTES.of(files.sparkSession)
-    listing = files.select("location", "length", file_id(F.col("path"))).collect()
-    parts = Counter(number for _, _, number in listing)
-    small, large = [], []
-    for location, length, number in listing:
-        fits = parts[number] == 1 and length <= most_bytes and location.endswith(PLAIN_EXTENSIONS)
-        (small if fits else large).append(location)
-    return small, large
-
-
-def _with_split(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.col("_metadata.file_block_length").alias("length"),
-        F.col("value").alias("line"),
-    )

@@ -37,6 +37,16 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry below this folder to a place below it that is still free."""
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
         if not self.exists():
@@ -69,9 +79,7 @@ class Folder:
         """Make a new file appear whole or not at all. An existing one is never replaced."""
         with self.temporary_entry() as draft:
             self.write_text(draft, text)
-            target = self._child(name)
-            if self._fs.exists(target) or not self._fs.rename(self._child(draft), target):
-                raise FileExistsError(f"{self.path}/{name}")
+            self.move(draft, name)
 
     @contextmanager
     def temporary_entry(self) -> Iterator[str]:

@@ -1,141 +1,160 @@
-"""Cutting the text of extracts into records, without judging them yet.
+"""The records of CSV files of any size, from lines that were read in splits.
 
-A line break ends a record unless it stands inside quotes. Both functions here return ``file_id``,
-``record_no`` and ``record_text`` for every record except the headers. ``record_no`` is the line of
-the extract on which the record starts, counted from 0. A file whose header ends in a carriage
-return is taken to end every record in one.
+A first pass notes for each split its number of lines and its few loose ones. The second cuts the
+records where they are read. Only the loose lines are shuffled, and the result is the same however
+the files are split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-# What is left of an extract's name without its extensions and other characters is its number.
-# A hyphen is a sign only in a name like ``file_id=-1``.
-NOT_THE_NUMBER = r"\..*|(?<!=)-|[^0-9-]"
-# A line feed and the record after it. A quote that never closes runs to the end of the text.
-NEXT_RECORD = r'\n(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)'
-
-
-def file_id(path: Column) -> Column:
-    """The number of the extract that the file at ``path`` is, or is a part of."""
-    extract = F.regexp_replace(path, r"(/part[-=][^/]*)+$", "")
-    name = F.url_decode(F.substring_index(extract, "/", -1))
-    number = F.regexp_replace(name, NOT_THE_NUMBER, "").try_cast("bigint")
-    complaint = F.concat(extract, F.lit(" needs a delivery number in its name"))
-    return F.coalesce(number, F.raise_error(complaint))
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-def records_of_files(files: DataFrame) -> DataFrame:
-    """The records of small extracts, each one row of ``path`` and ``text``. Nothing is shuffled."""
-
-    def one_slot_per_line(record: Column) -> Column:
-        return F.array_prepend(F.array_repeat(F.lit(None), _occurrences("\n", record)), record)
+from wardwatch.operators.joins import lookup_join
+from wardwatch.sources.cutting import Split, all_records
+from wardwatch.sources.scratch import materialize
 
-    records = F.regexp_extract_all("text", F.lit(NEXT_RECORD))
-    slots = F.posexplode(F.flatten(F.transform(records, one_slot_per_line)))
-    return _finish(
-        files.withColumn("file_id", file_id(F.col("path")))
-        .withColumn("crlf", F.substring_index("text", "\n", 1).endswith("\r"))
-        .select("file_id", "crlf", slots.alias("slot", "record"))
-        .where(F.col("record").isNotNull())
-        .withColumn("record_no", F.col("slot").cast("bigint") + 1)
-    )
+ROWS_PER_BATCH = 10_000
 
 
-def records_of_lines(lines: DataFrame, most_line_breaks: int) -> DataFrame:
-    """The records of extracts of any size, from lines that were read in splits.
+def records_of_lines(lines: DataFrame, numbers: DataFrame, most_line_breaks: int) -> DataFrame:
+    """``file_id``, ``record_no`` and ``record_text`` of every record except the headers.
 
-    Each ``line`` comes with the ``path``, ``offset`` and ``length`` of its split. A line with an
-    odd number of quotes opens or closes a record of several lines, so counting those lines tells
-    for every line whether it starts inside quotes.
-
-    A quote that stays open for more than ``most_line_breaks`` is given up on: the lines after that
-    come out as records of their own, so one stray quote cannot gather a file in one row.
+    Each ``line`` comes with its ``extract`` and the ``path``, ``offset`` and ``length`` of its
+    split. ``numbers`` gives each wanted ``extract`` its ``file_id``. ``record_no`` is the line of
+    the extract on which the record starts, counted from 0. A file whose header ends in a carriage
+    return is taken to end every record in one.
     """
-    placed = _place_lines(lines, most_line_breaks)
-    alone = ~F.col("continues") & ~F.col("opens")
-    record = ["file_id", "record_no", "crlf"]
-    single = placed.where(alone).select(*record, F.col("line").alias("record"))
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
-    stitched = placed.where(~alone).groupBy(*record).agg(F.array_join(in_order, "\n"))
-    return _finish(single.union(stitched))
-
-
-def _finish(records: DataFrame) -> DataFrame:
-    text = F.when(F.col("crlf"), F.regexp_replace("record", r"\r\z", "")).otherwise(F.col("record"))
-    return records.select("file_id", "record_no", text.alias("record_text"))
 
+    def inner_records(about: dict, rows: Iterator[tuple]) -> Iterator[tuple]:
+        split = Split(enumerate(map(itemgetter(0), rows)), most_line_breaks, about["offset"] == 0)
+        return ((about["split"], number, text) for number, text in split.records())
 
-def _occurrences(mark: str, text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+    def crossing_records(about: dict, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for number, text in all_records(rows, most_line_breaks):
+            yield about["file_id"], about["header_line"], about["crlf"], number, text
 
-
-def _place_lines(lines: DataFrame, most_line_breaks: int) -> DataFrame:
-    """Tell for each line after the header which record it belongs to."""
     lines = lines.withColumns(
-        {
-            "split": F.xxhash64("path", "offset", "length"),
-            # A split is always read from start to end, so a retried task numbers it alike.
-            "position": F.monotonically_increasing_id(),
-            "odd": _occurrences('"', F.col("line")) % 2,
-        }
+        {"split": F.xxhash64("path", "offset", "length"), "line": F.col("line").cast("binary")}
     )
-    in_split = Window.partitionBy("split").orderBy("position")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    summaries = materialize(_summaries(lines, most_line_breaks))
+    splits = materialize(_in_context(summaries.join(numbers, "extract", "left")))
+    file = ["file_id", "header_line", "crlf"]
+
     # The text is scanned twice. Should the scans ever split it differently, no line may go missing.
     start = F.coalesce("lines_before", F.raise_error("An extract's splits changed while reading"))
-    numbered = (
-        lines.select("split", "position", "odd", "line")
-        .join(_split_starts(lines), "split", "left")
-        .withColumn("line_no", start + F.count("*").over(earlier))
-        .where(~F.col("line_no").eqNullSafe(F.col("header_line")))
+    cut = _per_run(
+        lines.select("split", "offset", "line"),
+        ["line"],
+        inner_records,
+        "split bigint, line_no bigint, record binary",
     )
-
-    odd_before = F.col("odd_before") + F.coalesce(F.sum("odd").over(earlier), F.lit(0))
-    last_odd = F.max(F.when(F.col("odd") == 1, F.col("line_no"))).over(earlier)
-    quoted = numbered.withColumns(
-        {"in_quotes": odd_before % 2 == 1, "opened_on": F.coalesce(last_odd, "last_odd_before")}
+    inner = lookup_join(cut, splits.select("split", "lines_before", *file), ["split"], "left")
+    crossing = _per_run(
+        _loose_lines(splits, file).repartition("seam").sortWithinPartitions("seam", "line_no"),
+        ["line_no", "line"],
+        crossing_records,
+        "file_id bigint, header_line bigint, crlf boolean, record_no bigint, record binary",
     )
-    continues = F.col("in_quotes") & (F.col("line_no") - F.col("opened_on") <= most_line_breaks)
-    return quoted.select(
-        "file_id",
-        F.when(continues, F.col("opened_on")).otherwise(F.col("line_no")).alias("record_no"),
-        "line_no",
-        "line",
-        "crlf",
-        continues.alias("continues"),
-        (~F.col("in_quotes") & (F.col("odd") == 1)).alias("opens"),
+    record = F.col("record").cast("string")
+    text = F.when(F.col("crlf"), F.regexp_replace(record, r"\r\z", "")).otherwise(record)
+    # One condition, so that the check on the splits is not skipped for rows without a number.
+    file_id = F.when(F.col("record_no") != F.col("header_line"), F.col("file_id"))
+    return (
+        inner.select(*file, (start + F.col("line_no")).alias("record_no"), "record")
+        .union(crossing)
+        .where(file_id.isNotNull())
+        .select("file_id", "record_no", text.alias("record_text"))
     )
 
 
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """One row per split, with what a task has to know about the text before it."""
-    odd_position = F.when(F.col("odd") == 1, F.col("position"))
-    splits = lines.groupBy("split", "path", "offset").agg(
-        F.count("*").alias("lines"),
-        F.sum("odd").alias("odd_lines"),
-        (F.max(odd_position) - F.min("position")).alias("last_odd"),
-        F.min_by("odd", "position").alias("first_is_odd"),
-        F.min_by(F.col("line").endswith("\r"), "position").alias("first_has_cr"),
+def _summaries(lines: DataFrame, most_line_breaks: int) -> DataFrame:
+    """One row per split, with its number of ``lines`` and its loose ``head`` and ``tail``."""
+
+    def summarize(about: dict, rows: Iterator[tuple]) -> Iterator[tuple]:
+        split = Split(enumerate(map(itemgetter(0), rows)), most_line_breaks, about["offset"] == 0)
+        first_end = next((text for _, text in split.head if text.count(b'"') % 2), None)
+        count = len(split.head)
+        for number, text in split.records():
+            first_end = text if first_end is None else first_end
+            count = number + text.count(b"\n") + 1
+        ends_in_cr = None if first_end is None else first_end.endswith(b"\r")
+        count += len(split.tail)
+        yield *about.values(), count, split.settled, ends_in_cr, split.head, split.tail
+
+    loose = "array<struct<line_no: bigint, line: binary>>"
+    return _per_run(
+        lines.select("split", "extract", "path", "offset", "line"),
+        ["line"],
+        summarize,
+        "split bigint, extract string, path string, offset bigint, lines bigint, settled boolean, "
+        f"ends_in_cr boolean, head {loose}, tail {loose}",
     )
-    extract = Window.partitionBy("file_id").orderBy(F.length("path"), "path", "offset")
-    splits = splits.withColumn("file_id", file_id(F.col("path"))).withColumn(
+
+
+def _in_context(splits: DataFrame) -> DataFrame:
+    """Add to each split what has to be known about the text before it."""
+    extract = Window.partitionBy("extract").orderBy(F.length("path"), "path", "offset")
+    file = Window.partitionBy("extract", "path").orderBy("offset")
+    whole_file = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return splits.withColumn(
         "lines_before", F.sum("lines").over(extract) - F.col("lines")
+    ).withColumns(
+        {
+            "header_line": F.first("lines_before").over(file),
+            "crlf": F.first("ends_in_cr", ignorenulls=True).over(whole_file),
+            "settled_so_far": F.count_if("settled").over(file),
+        }
     )
-    file = Window.partitionBy("file_id", "path").orderBy("offset")
-    earlier = file.rowsBetween(Window.unboundedPreceding, -1)
-    odd_so_far = F.sum("odd_lines").over(file) - F.col("odd_lines")
-    return splits.select(
-        "split",
-        "file_id",
-        "lines_before",
-        F.first("lines_before").over(file).alias("header_line"),
-        F.first("first_has_cr").over(file).alias("crlf"),
-        # Quotes in the header do not count.
-        F.when(F.col("offset") == 0, 0)
-        .otherwise(odd_so_far - F.first("first_is_odd").over(file))
-        .alias("odd_before"),
-        F.max(F.col("lines_before") + F.col("last_odd")).over(earlier).alias("last_odd_before"),
+
+
+def _loose_lines(splits: DataFrame, columns: list[str]) -> DataFrame:
+    """A ``seam`` is the tail of a settled split and the heads up to the next settled one."""
+    after_tail = F.col("settled_so_far")
+    seams = {"head": after_tail - F.col("settled").cast("int"), "tail": after_tail}
+    heads, tails = (
+        splits.select(F.xxhash64("path", n).alias("seam"), *columns, "lines_before", F.inline(end))
+        for end, n in seams.items()
     )
+    in_extract = F.col("lines_before") + F.col("line_no")
+    return heads.union(tails).withColumn("line_no", in_extract).drop("lines_before")
+
+
+def _per_run(
+    rows: DataFrame,
+    varying: list[str],
+    work: Callable[[dict, Iterator[tuple]], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Stream each run of rows that agree in their first column through ``work``.
+
+    It gets the run's other columns once, and the ``varying`` ones row by row.
+    """
+    fixed = [name for name in rows.columns if name not in varying]
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[0]).run_ends.to_pylist()
+            for first, end in zip([0, *ends], ends):
+                yield {name: batch[name][first].as_py() for name in fixed}, batch[first:end]
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for about, run in groupby(pieces(batches), key=itemgetter(0)):
+            parts = (zip(*(piece[name].to_pylist() for name in varying)) for _, piece in run)
+            yield from work(about, chain.from_iterable(parts))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        produced = results(batches)
+        while some := list(islice(produced, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(in_batches, schema)

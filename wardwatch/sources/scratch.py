@@ -50,7 +50,7 @@ def work_folder(spark: SparkSession, work_dir: str | None) -> str:
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table."""
-    return _written(rows, _new_table_path(rows.sparkSession), partition_by)
+    return _written(rows, scratch_path(rows.sparkSession, "table"), partition_by)
 
 
 @contextmanager
@@ -76,15 +76,16 @@ def leaves_only_its_result(
 
     @wraps(work)
     def tidy_work(rows: DataFrame, /, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
-        path = _new_table_path(rows.sparkSession)
+        path = scratch_path(rows.sparkSession, "table")
         with scratch_scope(rows.sparkSession):
             return _written(work(rows, *args, **kwargs), path)
 
     return tidy_work
 
 
-def _new_table_path(spark: SparkSession) -> str:
-    return f"{_open_scope.get() or shared_folder(spark)}/table-{unique_name()}"
+def scratch_path(spark: SparkSession, kind: str) -> str:
+    """A new path that goes with the open scope, if there is one."""
+    return f"{_open_scope.get() or shared_folder(spark)}/{kind}-{unique_name()}"
 
 
 def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -129,8 +129,7 @@ class SnapshotTable:
     def compact(self) -> None:
         """Give each partition a single folder, rewriting only those that have none or several."""
         with self.transaction() as change:
-            if self.partition is not None and MIXED in change.snapshot.folders:
-                change.replace(change.read())
+            change.lay_out()
             change.compact(most_folders=1)
 
     @contextmanager
@@ -180,6 +179,11 @@ class Transaction:
         self._add(rows)
         self.compact(MOST_FOLDERS)
 
+    def lay_out(self) -> None:
+        """Copy the rows that the table started from into its own partitions, if that is due."""
+        if self.table.partition is not None and MIXED in self.snapshot.folders:
+            self.replace(self.read())
+
     def compact(self, most_folders: int) -> None:
         """Rewrite as one folder each partition that has more than ``most_folders``."""
         folders = self.snapshot.folders

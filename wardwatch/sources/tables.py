@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardwatch.schemas import ACCIDENTS, LOAD_ORDER, REQUESTS, TableSpec
+from wardwatch.sources.folders import Folder
 from wardwatch.sources.snapshots import SnapshotTable
 
 ARCHIVE_SCHEMA = "file_id bigint, record_no bigint, record_text string"
@@ -54,6 +55,11 @@ def stream_staged(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFr
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    if not Folder(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(
+            f"There is no {table_path(data_dir, name)} to stream. Streams read files that are only "
+            "ever added; a warehouse, whose merges rewrite files, cannot serve them."
+        )
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardwatch.plans.loading.inputs import pending_landing, stored_table
+from wardwatch.plans.loading.inputs import stored_table, watched_landing
 from wardwatch.schemas import ACCIDENTS, REQUESTS
 from wardwatch.sources.scratch import work_folder
 from wardwatch.sources.snapshots import read_published
@@ -22,8 +22,9 @@ def stream_accident_files(
     """Validate and upsert the accident extracts as they appear in a landing folder."""
     work_dir = work_folder(spark, work_dir)
     table = stored_table(spark, data_dir, ACCIDENTS, work_dir)
-    folder = pending_landing(spark, data_dir, ACCIDENTS, work_dir)
+    folder = watched_landing(spark, data_dir, ACCIDENTS, work_dir)
     merges.merge_arriving_files(table, folder).awaitTermination()
+    table.lay_out()
     return table.rows()
 
 
@@ -33,6 +34,7 @@ def stream_request_upsert(
     """Upsert streamed requests, never an older version over a newer, and return the table."""
     table = stored_table(spark, data_dir, REQUESTS, work_dir)
     merges.merge_staged_rows(table, stream_staged(spark, data_dir, REQUESTS)).awaitTermination()
+    table.lay_out()
     return table.rows()
 
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardwatch.functions.dates import month_label
+from wardwatch.plans.loading.refresh import merge_extracts
 from wardwatch.plans.loading.table import StoredTable
-from wardwatch.plans.loading.validation import screen_files, split_unmatchable
+from wardwatch.plans.loading.validation import split_unmatchable
 from wardwatch.schemas import LOAD_ORDER, TableSpec
-from wardwatch.sources.extracts import stream_lines
-from wardwatch.sources.records import records_of_lines
-from wardwatch.sources.scratch import scratch_scope
+from wardwatch.sources.extracts import Landing, extracts_of
 from wardwatch.sources.snapshots import SnapshotTable, Transaction
 from wardwatch.streaming.batches import keep_current, once, start
 
@@ -22,15 +21,15 @@ def merge_arriving_files(
     """Validate each CSV extract that appears in ``landing`` and upsert the accepted ones.
 
     The table's ledger makes a repeated batch harmless, and its stamps keep an extract that
-    arrives late from overwriting the rows of a later one.
+    arrives late from overwriting the rows of a later one. Spark streams each path once, so an
+    extract that is overwritten under its name takes a ``refresh``.
     """
 
     def merge(lines: DataFrame, _batch_id: int) -> None:
-        records = records_of_lines(lines, table.spec.most_line_breaks)
-        with scratch_scope(table.spark):
-            table.apply(screen_files(records, table.spec))
+        merge_extracts(table, extracts_of(lines), lambda _names: lines)
 
-    return start(stream_lines(table.spark, landing), merge, f"{table.path}/file_stream", every)
+    lines = Landing(table.spark, landing).stream_lines()
+    return start(lines, merge, f"{table.path}/file_stream", every)
 
 
 def merge_staged_rows(
