@@ -4,7 +4,8 @@ from wardwatch.plans.reports.delivery import print_in_pages
 
 
 def test_every_row_is_printed_in_order_under_a_heading_for_each_page(spark, capsys):
-    print_in_pages("Title", spark.range(600).selectExpr("id", "NULL AS name").orderBy("id"))
+    rows = spark.range(600).selectExpr("id", "NULL AS name").orderBy("id")
+    print_in_pages("Title", rows.toLocalIterator())
     lines = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()]
     assert [line for line in lines if "NULL" in line] == [f"|{n}|NULL|" for n in range(600)]
     assert (lines[0], lines.count("|id|name|")) == ("Title", 2)

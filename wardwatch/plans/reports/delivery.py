@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wardwatch.operators.parallel import side_by_side
@@ -117,19 +117,25 @@ def deliver_reports(requests: DataFrame, accidents: DataFrame, folder: str) -> d
 
 
 def print_reports(reports: dict[str, DataFrame]) -> None:
-    """Print every row of the delivered reports."""
-    for report in REPORTS:
-        print_in_pages(report.title, reports[report.name].orderBy(*report.order))
+    """Print every row of the delivered reports, fetching one partition at a time."""
 
+    def sorted_rows(report: Report) -> Iterator[Row]:
+        return reports[report.name].orderBy(*report.order).toLocalIterator()
 
-def print_in_pages(title: str, rows: DataFrame) -> None:
-    """Print all rows under a title, in aligned pages. One partition is fetched at a time."""
+    # Asking for an iterator already runs the sort's shuffle, so the ten sorts overlap.
+    spark = reports[REPORTS[0].name].sparkSession
+    for report, rows in zip(REPORTS, side_by_side(spark, sorted_rows, REPORTS)):
+        print_in_pages(report.title, rows)
+
+
+def print_in_pages(title: str, rows: Iterator[Row]) -> None:
+    """Print all rows under a title, in aligned pages."""
     print(title)
-    remaining = rows.toLocalIterator()
-    while page := list(islice(remaining, ROWS_PER_PAGE)):
+    while page := list(islice(rows, ROWS_PER_PAGE)):
+        columns = list(page[0].asDict())
         cells = [["NULL" if value is None else str(value) for value in row] for row in page]
-        widths = [max(map(len, column)) for column in zip(rows.columns, *cells)]
-        for line in [rows.columns, ["-" * width for width in widths], *cells]:
+        widths = [max(map(len, column)) for column in zip(columns, *cells)]
+        for line in [columns, ["-" * width for width in widths], *cells]:
             print("|", " | ".join(map(str.ljust, line, widths)), "|")
         print()
 
