@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,3 +33,15 @@ def release_freed_memory() -> None:
     """Hand back to the system what the worker's allocators would otherwise hold on to."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
+
+
+@contextmanager
+def system_allocator() -> Iterator[None]:
+    """Let Arrow allocate where NumPy does, so that each can reuse what the other has freed."""
+    before = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(before)
+        release_freed_memory()

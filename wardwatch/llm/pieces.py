@@ -11,8 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wardwatch.llm.batches import release_freed_memory
-from wardwatch.llm.pretokens import encode_each, load_tokenizer, splitter_for, text_slices
+from wardwatch.llm.batches import release_freed_memory, system_allocator
+from wardwatch.llm.pretokens import (
+    PreTokens,
+    encode_each,
+    load_tokenizer,
+    splitter_for,
+    text_slices,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -20,7 +26,7 @@ ID_TYPE = np.dtype("<u4")
 MOST_REMEMBERED = 1_000_000
 LONGEST_REMEMBERED = 32
 # A lookup goes through the whole memory, so several slices of text share one.
-_SLICES_PER_LOOKUP = 10
+_SLICES_PER_LOOKUP = 5
 _PRE_TOKENS_PER_CALL = 400
 _MEMORY_SCHEMA = pa.schema({"pre_token": pa.string(), "ids": pa.binary()})
 
@@ -40,17 +46,24 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     # A worker unpacks a broadcast once, so its copy of the memory serves all its tasks.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
 
+    def split(batch: pa.RecordBatch) -> tuple[pa.Array, PreTokens]:
+        # The ids are copied, since a view of them would keep the texts of the whole batch alive.
+        return pa.concat_arrays([batch["doc_id"]]), splitter.split(batch["text"])
+
+    def pieces_of(group: list[tuple[pa.Array, PreTokens]]) -> Iterator[pa.RecordBatch]:
+        encoded = _recalled(pa.concat_arrays([cut.distinct for _, cut in group]), *shared.value)
+        for doc_ids, cut in group:
+            parts = pa.LargeListArray.from_arrays(cut.offsets, encoded.take(cut.codes))
+            ids = pc.binary_join_element_wise(pc.binary_join(parts, b""), end, b"")
+            yield _cut(doc_ids, ids, max_length)
+            encoded = encoded[len(cut.distinct) :]
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches)
-        while group := list(islice(slices, _SLICES_PER_LOOKUP)):
-            cuts = [splitter.split(batch["text"]) for batch in group]
-            encoded = _recalled(pa.concat_arrays([cut.distinct for cut in cuts]), *shared.value)
-            for batch, cut in zip(group, cuts):
-                parts = pa.LargeListArray.from_arrays(cut.offsets, encoded.take(cut.codes))
-                ids = pc.binary_join_element_wise(pc.binary_join(parts, b""), end, b"")
-                yield _cut(batch["doc_id"], ids, max_length)
-                encoded = encoded[len(cut.distinct) :]
-            release_freed_memory()
+        with system_allocator():
+            slices = map(split, text_slices(batches))
+            while group := list(islice(slices, _SLICES_PER_LOOKUP)):
+                release_freed_memory()
+                yield from pieces_of(group)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
