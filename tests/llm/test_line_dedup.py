@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows
+from tests.support.session import plan_of
 from wardwatch.llm.line_dedup import RunLength, delete_repeated_lines, fingerprint_positions
 
 
@@ -68,6 +69,14 @@ def test_only_about_two_lines_in_a_window_and_one_are_fingerprints(spark):
     assert fingerprint_positions(docs, RunLength(9, 999)).count() == pytest.approx(600, rel=0.15)
 
 
+def test_a_text_of_very_many_lines_is_hashed_once(spark):
+    text = "the same line\n" * 100_000
+    positions = fingerprint_positions(documents(spark, [(1, text)]), RunLength())
+    _, per_position = plan_of(positions).split(") Generate")
+    assert "xxhash64(text" not in per_position
+    assert cleaned_texts(spark, [text]) == ["the same line\n"]
+
+
 def test_odd_rows_come_back_unchanged(spark):
     docs = with_clashing_columns(documents(spark, odd_rows(long_words=200_000)))
     cleaned = delete_repeated_lines(docs, name="gone")

@@ -99,7 +99,9 @@ def fingerprint_positions(docs: DataFrame, shortest: RunLength) -> DataFrame:
         minima = F.transform(lines, lambda _, first: _window_minimum(lines, first, shortest))
         return F.transform(F.array_distinct(F.filter(minima, lambda at: at.isNotNull())), position)
 
-    return docs.select(*key_columns(), F.inline(let(_hashed_lines(F.col("text")), selected)))
+    # In a step of its own, or the whole text would be hashed again for each of its positions.
+    keyed = docs.select(*key_columns(), "text")
+    return keyed.select(*DOCUMENT_KEY, F.inline(let(_hashed_lines(F.col("text")), selected)))
 
 
 def _hashed_lines(text: Column) -> Column:
