@@ -58,3 +58,9 @@ def odd_rows(long_words: int = 60_000) -> list[tuple]:
 def with_clashing_columns(rows):
     extras = {name: F.lit("mine") for name in CLASHING_NAMES}
     return rows.withColumns(extras | {"odd.name": F.create_map(F.lit(1), F.lit(2))})
+
+
+def linked_pairs(tiles) -> list[list[int]]:
+    """Every link of some tiles, as often as it occurs, in order."""
+    ends = ((tile, *tile.linked.nonzero()) for tile in tiles)
+    return sorted(sorted(pair) for t, i, j in ends for pair in zip(t.held[i], t.probes[j]))

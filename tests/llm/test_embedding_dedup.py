@@ -5,12 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import linked_pairs, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from tests.support.graphs import components
 from wardwatch.llm import grid_order
-from wardwatch.llm.embedding_dedup import close_blocks, embedding_duplicates
-from wardwatch.llm.grid_order import IntervalJoin
+from wardwatch.llm.embedding_dedup import close_blocks, embedding_duplicates, shards_of_blocks
+from wardwatch.llm.grid_order import Interval, IntervalJoin
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -71,6 +71,14 @@ def test_distant_blocks_are_never_paired(spark):
     assert_same_rows(close_blocks(boxes, 100, 1, 0.95).collect(), expected)
 
 
+def test_each_pair_of_blocks_meets_once_and_costs_little_more_than_one_copy(spark):
+    pairs = [(a, b) for a in range(200) for b in range(a, 200)]
+    sent = shards_of_blocks(spark.createDataFrame(pairs, "a bigint, b bigint"), 200).collect()
+    held = {row.shard: row.block for row in sent if not row.visitor}
+    assert sorted((held[r.shard], r.block) for r in sent if r.visitor or r.first) == pairs
+    assert len(sent) < 1.1 * len(pairs)
+
+
 @pytest.mark.parametrize("min_cosine", [0.95, 0.999])
 def test_the_interval_join_skips_most_pairs_and_loses_none(monkeypatch, min_cosine):
     units = np.random.default_rng(2).normal(size=(3000, 3))
@@ -81,9 +89,8 @@ def test_the_interval_join_skips_most_pairs_and_loses_none(monkeypatch, min_cosi
     monkeypatch.setattr(
         IntervalJoin,
         "_compare",
-        lambda join, a, b: compared.append(len(a) * len(b)) or compare(join, a, b),
+        lambda join, a, b, *of: compared.append(len(a) * len(b)) or compare(join, a, b, *of),
     )
-    chunks = IntervalJoin(units, units, min_cosine).within(np.arange(3000))
-    found = sorted(sorted(pair) for chunk in chunks for pair in zip(*chunk))
+    found = linked_pairs(IntervalJoin(min_cosine).within(Interval(np.arange(3000), units, units)))
     assert found == np.argwhere(np.triu(units @ units.T >= min_cosine, 1)).tolist()
     assert sum(compared) < 0.15 * 3000**2 / 2

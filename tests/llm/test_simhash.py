@@ -7,12 +7,19 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    documents,
+    linked_pairs,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.graphs import components
 from wardwatch.llm import jobs
 from wardwatch.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
-from wardwatch.llm.vantage import build_tree, close_pairs, descend
+from wardwatch.llm.vantage import build_tree, close_tiles, descend
 
 
 def by_definition(text: str | None) -> int:
@@ -42,9 +49,8 @@ def all_pairs(points: np.ndarray, reach: int) -> list[list[int]]:
 @pytest.mark.parametrize("reach", [0, 1, 2, 5])
 def test_the_tree_finds_every_pair_once(reach):
     points = clustered_fingerprints(1000)
-    chunks = close_pairs(build_tree(points, 16), points, points, reach, at_home=True)
-    found = sorted(sorted(pair) for chunk in chunks for pair in zip(*chunk))
-    assert found == all_pairs(points, reach)
+    tiles = close_tiles(build_tree(points, 16), points, points, reach, at_home=True)
+    assert linked_pairs(tiles) == all_pairs(points, reach)
 
 
 def test_the_tree_rules_out_most_pairs():

@@ -2,9 +2,9 @@
 
 Distinct vectors are sorted by their cells in a grid on the leading principal axes, and the sequence
 is cut into blocks of equal size. Intervals of blocks are joined recursively, skipping those whose
-boxes are provably too far apart. Each remaining pair of blocks is one unit of work, in which the
-recursion goes on. The result is exact; how much is skipped depends on how much of the variance the
-leading axes hold.
+boxes are provably too far apart. A task holds one block and streams the blocks that remain close to
+it past it, and there the recursion goes on. The result is exact; how much is skipped depends on how
+much of the variance the leading axes hold.
 """
 
 from __future__ import annotations
@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.grid_order import Axes, IntervalJoin, epsilon, unit_vectors
-from wardwatch.llm.links import LINK_SCHEMA, Pairs, duplicate_classes, summarize_links
+from wardwatch.llm.grid_order import Axes, Interval, IntervalJoin, epsilon, unit_vectors
+from wardwatch.llm.links import Tile, duplicate_classes, search_shards
 from wardwatch.operators.joins import lookup_join
 from wardwatch.operators.parallel import over_all_tasks
 from wardwatch.operators.running import with_position
 from wardwatch.settings import Setting
 from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
-# The most vector components in a block. A task holds two blocks.
-VALUES_PER_BLOCK = Setting("spark.wardwatch.llm.valuesPerBlock", 4 * 1024**2)
+# The most vector components in a block. A task holds one block.
+VALUES_PER_BLOCK = Setting("spark.wardwatch.llm.valuesPerBlock", 8 * 1024**2)
+# The most blocks that visit one copy of a block. More are shared among several copies.
+MOST_VISITING_BLOCKS = 16
 # The axes are fitted to this many leading components, which bounds the covariance matrix.
 # Cosines always use all components.
 WIDEST_COVARIANCE = 512
@@ -59,12 +61,15 @@ def embedding_duplicates(
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     axes = _principal_axes(distinct, min(width or 1, WIDEST_COVARIANCE), grid_axes)
     block_rows = _block_rows(vectors, count, width or 1)
+    blocks = math.ceil(count / block_rows)
     ordered = _in_grid_order(distinct, axes, epsilon(min_cosine))
     ordered = ordered.withColumn("block", F.expr(f"vertex div {block_rows}"))
 
     boxes = materialize(_boxes(ordered, "block", "place", "place", axes.basis.shape[1]))
-    pairs = close_blocks(boxes, math.ceil(count / block_rows), axes.basis.shape[1], min_cosine)
-    links = _links(ordered, pairs, axes, min_cosine)
+    pairs = close_blocks(boxes, blocks, axes.basis.shape[1], min_cosine)
+    items = ordered.select("block", "vertex", "copies", "vector")
+    dealt = lookup_join(items, materialize(shards_of_blocks(pairs, blocks)), ["block"])
+    links = search_shards(dealt.drop("block"), lambda held: _HeldBlock(held, axes, min_cosine))
     classes = duplicate_classes(ordered.select("vertex", "copies", "first_id", *_DIGEST), links)
 
     members = rows.withColumns(_digest()).drop("vector")
@@ -108,11 +113,13 @@ def _principal_axes(vectors: DataFrame, width: int, count: int) -> Axes:
 
 
 def _block_rows(vectors: DataFrame, count: int, width: int) -> int:
-    """As many as fit in a block, but so few that every task can get a pair of blocks."""
-    spark = vectors.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for_all_tasks = math.ceil(count / math.isqrt(2 * tasks))
-    return max(min(VALUES_PER_BLOCK.of(spark) // width, for_all_tasks), 1)
+    """As many as fit in a block, but so few that there are enough pairs of blocks for all cores."""
+    for_all_cores = math.ceil(count / math.isqrt(2 * _wanted_shards(vectors)))
+    return max(min(VALUES_PER_BLOCK.of(vectors.sparkSession) // width, for_all_cores), 1)
+
+
+def _wanted_shards(rows: DataFrame) -> int:
+    return 2 * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def _in_grid_order(vectors: DataFrame, axes: Axes, cell_width: float) -> DataFrame:
@@ -169,22 +176,35 @@ def close_blocks(boxes: DataFrame, blocks: int, axis_count: int, min_cosine: flo
     return pairs
 
 
-def _links(ordered: DataFrame, pairs: DataFrame, axes: Axes, min_cosine: float) -> DataFrame:
-    def join_blocks(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        a, b = (block.as_py() for block in key)
-        table = table.sort_by("vertex")
-        in_a = table["block"].to_numpy() == a
+def shards_of_blocks(pairs: DataFrame, blocks: int) -> DataFrame:
+    """Each ``shard`` that a ``block`` goes to, to be held or as a ``visitor``.
+
+    Every pair of blocks meets in one shard. A block is joined with itself in its ``first`` one.
+    """
+    visitors = min(max(pairs.count() // _wanted_shards(pairs), 1), MOST_VISITING_BLOCKS)
+    turn = F.expr(f"(b - a) div {visitors}")
+    shard = [(F.col("a") * blocks + turn).alias("shard"), (turn == 0).alias("first")]
+    sent = pairs.withColumn("block", F.explode(F.array("a", "b")))
+    return sent.select("block", *shard, (F.col("block") != F.col("a")).alias("visitor")).distinct()
+
+
+class _HeldBlock:
+    """The block that a task holds, as one interval for each length of vector."""
+
+    def __init__(self, held: pa.RecordBatch, axes: Axes, min_cosine: float):
+        self.axes, self.join, self.first = axes, IntervalJoin(min_cosine), held["first"][0].as_py()
+        self.intervals = dict(self._by_length(held))
 
-        def linked_rows() -> Iterator[Pairs]:
-            for rows, units in unit_vectors(table["vector"].combine_chunks()):
-                join = IntervalJoin(units, axes.project(units), min_cosine)
-                first, second = np.flatnonzero(in_a[rows]), np.flatnonzero(~in_a[rows])
-                for left, right in join.within(first) if a == b else join.between(first, second):
-                    yield rows[left], rows[right]
+    def own_tiles(self) -> Iterator[Tile]:
+        if self.first:
+            for interval in self.intervals.values():
+                yield from self.join.within(interval)
 
-        vertices, copies = table["vertex"].to_numpy(), table["copies"].to_numpy()
-        return pa.table(summarize_links(vertices, copies, linked_rows()))
+    def tiles_with(self, visitors: pa.RecordBatch) -> Iterator[Tile]:
+        for length, interval in self._by_length(visitors):
+            if length in self.intervals:
+                yield from self.join.between(self.intervals[length], interval)
 
-    needs = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
-    sent = lookup_join(ordered.select("block", "vertex", "copies", "vector"), needs, ["block"])
-    return over_all_tasks(sent, "a", "b").groupBy("a", "b").applyInArrow(join_blocks, LINK_SCHEMA)
+    def _by_length(self, items: pa.RecordBatch) -> Iterator[tuple[int, Interval]]:
+        for rows, units in unit_vectors(items["vector"]):
+            yield units.shape[1], Interval(rows, units, self.axes.project(units))

@@ -10,16 +10,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 
-from wardwatch.llm.links import Pairs
+from wardwatch.llm.links import Tile
 
 # Two intervals of up to this many vectors are compared by one matrix product.
 LEAF_ROWS = 512
 # Widens every bound, so that rounding never hides a link.
 ROUNDING_MARGIN = 1e-6
+# The same for squared distances that are computed in single precision.
+SIEVE_MARGIN = 1e-3
 
 
 def epsilon(min_cosine: float) -> float:
@@ -33,9 +36,14 @@ def unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray
         rows = np.flatnonzero(lengths == length)
         values = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
         # A power of two scales exactly, and keeps the squares from overflowing or vanishing.
-        _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
-        values = np.ldexp(values, -exponents)
-        yield rows, values / np.linalg.norm(values, axis=1, keepdims=True)
+        _, exponents = np.frexp(np.maximum(values.max(axis=1), -values.min(axis=1)))
+        np.ldexp(values, -exponents[:, None], out=values)
+        values /= np.sqrt(_squared_norms(values))[:, None]
+        yield rows, values
+
+
+def _squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)
 
 
 @dataclass(frozen=True)
@@ -59,43 +67,66 @@ class Axes:
         return units[:, :width] @ self.basis[:width] - self.origin
 
 
-@dataclass(frozen=True)
-class IntervalJoin:
-    """Joins intervals of ``units``, which are in grid order and lie at ``places``, recursively."""
+@dataclass
+class Interval:
+    """Consecutive ``units`` of the grid order, their ``rows`` and their ``places`` on the axes."""
 
+    rows: np.ndarray
     units: np.ndarray
     places: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.low, self.high = self.places.min(axis=0), self.places.max(axis=0)
+        self.halves: list[Interval] = []
+        if len(self.rows) > LEAF_ROWS:
+            parts = (np.array_split(each, 2) for each in (self.rows, self.units, self.places))
+            self.halves = list(map(Interval, *parts))
+        else:
+            # A row of ``as_left`` times one of ``as_right`` is their squared distance on the axes.
+            squares, ones = _squared_norms(self.places), np.ones(len(self.rows))
+            self.as_left = np.column_stack([self.places, squares, ones]).astype(np.float32)
+            self.as_right = np.column_stack([-2 * self.places, ones, squares]).astype(np.float32)
+
+    def near_box(self, other: Interval, reach: float) -> np.ndarray:
+        """The indexes of the vectors that are within reach of the box around another interval."""
+        gaps = self.places - np.minimum(np.maximum(self.places, other.low), other.high)
+        return np.flatnonzero(_squared_norms(gaps) <= reach**2)
+
+
+@dataclass(frozen=True)
+class IntervalJoin:
+    """Joins intervals recursively, skipping those whose boxes are more than epsilon apart."""
+
     min_cosine: float
 
-    def within(self, rows: np.ndarray) -> Iterator[Pairs]:
-        if len(rows) <= LEAF_ROWS:
-            left, right = self._compare(rows, rows)
-            yield left[left < right], right[left < right]
-            return
-        first, second = np.array_split(rows, 2)
-        yield from self.within(first)
-        yield from self.within(second)
-        yield from self.between(first, second)
-
-    def between(self, left: np.ndarray, right: np.ndarray) -> Iterator[Pairs]:
-        left = self._near_box(left, right)
-        shorter, longer = sorted((left, self._near_box(right, left)), key=len)
-        if not len(shorter):
-            return
-        if len(longer) <= LEAF_ROWS:
-            yield self._compare(shorter, longer)
+    def within(self, interval: Interval) -> Iterator[Tile]:
+        if interval.halves:
+            for half in interval.halves:
+                yield from self.within(half)
+            yield from self.between(*interval.halves)
+        else:
+            every = np.arange(len(interval.rows))
+            for held, probes, linked in self._compare(every, every, interval, interval):
+                yield Tile(held, probes, linked & (held[:, None] < probes))
+
+    def between(self, held: Interval, probes: Interval) -> Iterator[Tile]:
+        reach = epsilon(self.min_cosine)
+        gaps = np.maximum(np.maximum(held.low - probes.high, probes.low - held.high), 0)
+        if gaps @ gaps > reach**2:
             return
-        for half in np.array_split(longer, 2):
-            yield from self.between(shorter, half)
-
-    def _near_box(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The rows that are within epsilon of the box around the others."""
-        if not len(others):
-            return rows[:0]
-        box, places = self.places[others], self.places[rows]
-        gaps = places - np.clip(places, box.min(axis=0), box.max(axis=0))
-        return rows[np.linalg.norm(gaps, axis=1) <= epsilon(self.min_cosine)]
-
-    def _compare(self, left: np.ndarray, right: np.ndarray) -> Pairs:
-        hits = np.flatnonzero(self.units[left] @ self.units[right].T >= self.min_cosine)
-        return left[hits // len(right)], right[hits % len(right)]
+        if held.halves or probes.halves:
+            for parts in product(held.halves or [held], probes.halves or [probes]):
+                yield from self.between(*parts)
+        elif len(left := held.near_box(probes, reach)):
+            yield from self._compare(left, probes.near_box(held, reach), held, probes)
+
+    def _compare(
+        self, left: np.ndarray, right: np.ndarray, held: Interval, probes: Interval
+    ) -> Iterator[Tile]:
+        """Cosines are computed only for vectors that have a neighbour on the leading axes."""
+        squares = held.as_left[left] @ probes.as_right[right].T
+        near = squares <= epsilon(self.min_cosine) ** 2 + SIEVE_MARGIN
+        if near.any():
+            left, right = left[near.any(axis=1)], right[near.any(axis=0)]
+            linked = held.units[left] @ probes.units[right].T >= self.min_cosine
+            yield Tile(held.rows[left], probes.rows[right], linked)

@@ -1,13 +1,16 @@
 """From links between distinct items to classes of duplicates.
 
-Exact copies are folded into one item before any search. A task that finds links reports one row
-per linked item, never one per pair: the item, how many rows it found as partners, and a leader that
-stands for all the items that the task connected it with.
+Exact copies are folded into one item before any search. A task holds one shard of items and streams
+visitors past it. It reports a row per linked item, never one per pair: the item, how many rows it
+found as partners, and a leader that stands for all the items that the task connected it with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -16,26 +19,99 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators.components import with_component
 from wardwatch.operators.joins import lookup_join
+from wardwatch.operators.parallel import over_all_tasks
 from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
 LINK_SCHEMA = "vertex bigint, leader bigint, partners bigint"
 
-Pairs = tuple[np.ndarray, np.ndarray]
-
-
-def summarize_links(
-    vertices: np.ndarray, copies: np.ndarray, pairs: Iterable[Pairs]
-) -> pa.RecordBatch:
-    """Rows of :data:`LINK_SCHEMA` for chunks of index pairs, in which no pair comes twice."""
-    parent = np.arange(len(vertices))
-    partners = np.zeros(len(vertices), np.int64)
-    for left, right in pairs:
-        np.add.at(partners, left, copies[right])
-        np.add.at(partners, right, copies[left])
-        _unite(parent, left, right)
-    linked = np.flatnonzero(partners)
-    columns = [vertices[linked], vertices[_roots(parent, linked)], partners[linked]]
-    return pa.record_batch(columns, names=["vertex", "leader", "partners"])
+
+class Tile(NamedTuple):
+    """``linked[i, j]`` tells whether the shard's row ``held[i]`` links with row ``probes[j]``."""
+
+    held: np.ndarray
+    probes: np.ndarray
+    linked: np.ndarray
+
+
+class Shard(Protocol):
+    """The items that a task holds, ready to be searched. No link is in two tiles."""
+
+    def own_tiles(self) -> Iterable[Tile]: ...
+
+    def tiles_with(self, visitors: pa.RecordBatch) -> Iterable[Tile]: ...
+
+
+def search_shards(dealt: DataFrame, open_shard: Callable[[pa.RecordBatch], Shard]) -> DataFrame:
+    """Rows of :data:`LINK_SCHEMA` for items with ``shard``, ``visitor``, ``vertex`` and ``copies``.
+
+    Only the items that are no visitors have to fit in memory, one shard at a time.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, of_shard in groupby(_runs(batches), key=itemgetter(0)):
+            for visitors, runs in groupby(of_shard, key=itemgetter(1)):
+                if not visitors:
+                    held = pa.concat_batches([run for *_, run in runs])
+                    shard, tally = open_shard(held), LinkTally(held)
+                    yield tally.add(held, shard.own_tiles())
+                else:
+                    yield from (tally.add(run, shard.tiles_with(run)) for *_, run in runs)
+            yield tally.of_held()
+
+    in_order = over_all_tasks(dealt, "shard").sortWithinPartitions("shard", "visitor", "vertex")
+    return in_order.mapInArrow(search, LINK_SCHEMA)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """The sorted rows in slices that each have one value of ``shard`` and of ``visitor``."""
+    for batch in batches:
+        keys = 2 * batch["shard"].to_numpy() + batch["visitor"].to_numpy(zero_copy_only=False)
+        for key, first, count in zip(*np.unique(keys, return_index=True, return_counts=True)):
+            yield *divmod(key, 2), batch.slice(first, count)
+
+
+class LinkTally:
+    """The partners and connections that the held items have gained so far."""
+
+    def __init__(self, held: pa.RecordBatch):
+        self._vertices, self._copies = held["vertex"].to_numpy(), held["copies"].to_numpy()
+        self._parent = np.arange(len(held))
+        self._partners = np.zeros(len(held), np.int64)
+
+    def add(self, probes: pa.RecordBatch, tiles: Iterable[Tile]) -> pa.RecordBatch:
+        """Take in the tiles of some probes, and return the rows of those that are linked."""
+        copies = probes["copies"].to_numpy()
+        partners, hosts = np.zeros((2, len(probes)), np.int64)
+        for held, rows, linked in (_trimmed(tile) for tile in tiles if tile.linked.any()):
+            # A probe's first partner is its host, which stands in for it in all its connections.
+            hosts[rows] = np.where(partners[rows], hosts[rows], held[linked.argmax(axis=0)])
+            partners[rows] += np.einsum("ij,i->j", linked, self._copies[held])
+            self._partners[held] += np.einsum("ij,j->i", linked, copies[rows])
+            _connect(self._parent, held, hosts[rows], linked)
+        return self._rows(probes["vertex"].to_numpy(), hosts, partners)
+
+    def of_held(self) -> pa.RecordBatch:
+        """The rows of the held items that are linked."""
+        return self._rows(self._vertices, self._parent, self._partners)
+
+    def _rows(self, items: np.ndarray, hosts: np.ndarray, partners: np.ndarray) -> pa.RecordBatch:
+        linked = np.flatnonzero(partners)
+        leaders = self._vertices[_roots(self._parent, hosts[linked])]
+        columns = [items[linked], leaders, partners[linked]]
+        return pa.record_batch(columns, names=["vertex", "leader", "partners"])
+
+
+def _trimmed(tile: Tile) -> Tile:
+    rows, columns = tile.linked.any(axis=1), tile.linked.any(axis=0)
+    return Tile(tile.held[rows], tile.probes[columns], tile.linked[rows].compress(columns, axis=1))
+
+
+def _connect(parent: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+    """Each pass follows one open link of every node, so a crowd's pairs are never listed."""
+    while (apart := linked & (_roots(parent, left)[:, None] != _roots(parent, right))).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        _unite(parent, left[rows], right[apart.argmax(axis=1)[rows]])
+        _unite(parent, left[apart.argmax(axis=0)[columns]], right[columns])
 
 
 def _unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

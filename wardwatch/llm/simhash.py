@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, repeat
-from operator import itemgetter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +20,9 @@ from xxhash import xxh64_intdigest
 from wardwatch.functions.names import unused_name
 from wardwatch.llm.batches import materialize_in_small_batches
 from wardwatch.llm.identity import DOCUMENT_KEY, key_columns, text_hash, with_decision
-from wardwatch.llm.links import LINK_SCHEMA, duplicate_classes, summarize_links
-from wardwatch.llm.vantage import Split, build_tree, close_pairs, descend
+from wardwatch.llm.links import Tile, duplicate_classes, search_shards
+from wardwatch.llm.vantage import Split, build_tree, close_tiles, descend
 from wardwatch.operators.joins import lookup_join
-from wardwatch.operators.parallel import over_all_tasks
 from wardwatch.settings import Setting
 from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
@@ -130,19 +128,10 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
             dealt = batch.take(np.concatenate(rows)).append_column("shard", pa.array(shards))
             yield dealt.append_column("visitor", pa.array(~np.concatenate(home)))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, visitors), runs in groupby(_runs(batches), key=itemgetter(0)):
-            if not visitors:
-                shard = _Shard(pa.concat_batches([run for _, run in runs]), max_distance)
-                yield shard.own_links()
-            else:
-                yield from (shard.links_with(run) for _, run in runs)
-
     dealt = distinct.select("vertex", "copies").mapInArrow(
         deal, "vertex bigint, copies bigint, shard bigint, visitor boolean"
     )
-    in_order = over_all_tasks(dealt, "shard").sortWithinPartitions("shard", "visitor")
-    return in_order.mapInArrow(search, LINK_SCHEMA)
+    return search_shards(dealt, lambda home: _Shard(home, max_distance))
 
 
 def _shard_tree(distinct: DataFrame) -> Split | np.ndarray:
@@ -158,29 +147,15 @@ def _bits(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return rows["vertex"].to_numpy().view(np.uint64)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
-    """The sorted rows in slices that each have one value of ``shard`` and of ``visitor``."""
-    for batch in batches:
-        keys = 2 * batch["shard"].to_numpy() + batch["visitor"].to_numpy(zero_copy_only=False)
-        for key, first, count in zip(*np.unique(keys, return_index=True, return_counts=True)):
-            yield divmod(key, 2), batch.slice(first, count)
-
-
 class _Shard:
     """The fingerprints that are at home in one shard, with a tree over them."""
 
     def __init__(self, home: pa.RecordBatch, reach: int):
-        self.points, self.copies, self.reach = _bits(home), home["copies"].to_numpy(), reach
+        self.points, self.reach = _bits(home), reach
         self.tree = build_tree(self.points, LEAF_SIZE)
 
-    def own_links(self) -> pa.RecordBatch:
-        pairs = close_pairs(self.tree, self.points, self.points, self.reach, at_home=True)
-        return summarize_links(self.points.view(np.int64), self.copies, pairs)
-
-    def links_with(self, visitors: pa.RecordBatch) -> pa.RecordBatch:
-        pairs = close_pairs(self.tree, self.points, _bits(visitors), self.reach, at_home=False)
-        return summarize_links(
-            np.concatenate([self.points, _bits(visitors)]).view(np.int64),
-            np.concatenate([self.copies, visitors["copies"].to_numpy()]),
-            ((point, len(self.points) + visitor) for point, visitor in pairs),
-        )
+    def own_tiles(self) -> Iterator[Tile]:
+        return close_tiles(self.tree, self.points, self.points, self.reach, at_home=True)
+
+    def tiles_with(self, visitors: pa.RecordBatch) -> Iterator[Tile]:
+        return close_tiles(self.tree, self.points, _bits(visitors), self.reach, at_home=False)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from wardwatch.llm.links import Pairs
+from wardwatch.llm.links import Tile
 
 # So many fingerprints are compared with a leaf at a time.
 _PROBES_PER_STEP = 4096
@@ -64,17 +64,16 @@ def descend(
         pending.append((node.outer, rows[outward], home[outward]))
 
 
-def close_pairs(
+def close_tiles(
     tree: Split | np.ndarray, points: np.ndarray, probes: np.ndarray, reach: int, at_home: bool
-) -> Iterator[Pairs]:
-    """The rows of ``points`` and of ``probes`` that differ in at most ``reach`` bits.
+) -> Iterator[Tile]:
+    """Link the rows of ``points`` and of ``probes`` that differ in at most ``reach`` bits.
 
-    With ``at_home`` the probes are the points themselves, and each pair is reported once.
+    With ``at_home`` the probes are the points themselves, and each pair is linked once.
     """
     for leaf, rows, home in descend(tree, probes, reach, at_home):
         for first in range(0, len(rows), _PROBES_PER_STEP):
-            some = probes[rows[first : first + _PROBES_PER_STEP], None]
-            hits = np.flatnonzero(np.bitwise_count(some ^ points[leaf]) <= reach)
-            point, probe = leaf[hits % len(leaf)], first + hits // len(leaf)
-            once = ~home[probe] | (point < rows[probe])
-            yield point[once], rows[probe][once]
+            step = slice(first, first + _PROBES_PER_STEP)
+            close = np.bitwise_count(points[leaf, None] ^ probes[rows[step]]) <= reach
+            if close.any():
+                yield Tile(leaf, rows[step], close & (~home[step] | (leaf[:, None] < rows[step])))
