@@ -68,6 +68,7 @@ def as_if_huge(spark):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         settings.BROADCAST_BYTES.key: 0,
         settings.ROWS_PER_SLICE.key: 5,
+        settings.ROWS_PER_FILE.key: 40,
         settings.POINTS_PER_CELL.key: 6,
         settings.POINTS_PER_TILE.key: 12,
         settings.EDGES_PER_TASK.key: 20,

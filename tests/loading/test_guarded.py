@@ -44,6 +44,11 @@ def test_merge_matches_the_replay(spark, data_dir, spec):
     assert_same_rows(JOBS[spec](spark, data_dir).collect(), replay(data_dir, spec)[0])
 
 
+@pytest.mark.parametrize("spec", TABLES, ids=lambda spec: spec.source)
+def test_merge_matches_the_replay_when_nothing_fits(spark, awkward_dir, as_if_huge, spec):
+    assert_same_rows(JOBS[spec](spark, awkward_dir).collect(), replay(awkward_dir, spec)[0])
+
+
 def test_losses_match_the_replay(spark, data_dir):
     expected = [loss for spec in TABLES for loss in replay(data_dir, spec)[1]]
     assert_same_rows(jobs.guarded_merge_losses(spark, data_dir).collect(), expected)

@@ -1,9 +1,14 @@
 """The upsert on small cases whose results are written out."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from wardwatch.operators.merge import upsert, upsert_changes
+from tests.support.session import configured, plan_of
+from wardwatch.operators.merge import upsert, upsert_changes, upsert_for_writing
+from wardwatch.settings import ROWS_PER_FILE
 
 KEY, ORDER = ["key"], ["sent"]
 STORED = [(1, "a"), (2, "b"), (2, "other b"), (None, "n")]
@@ -43,6 +48,29 @@ def test_a_late_older_row_does_not_overwrite_a_newer_one(spark):
     assert_same_rows(values(merged), [(1, "newer"), (2, "B"), (3, "newer")])
 
 
+def test_a_large_upsert_leaves_stored_rows_gathered_after_one_shuffle(spark, as_if_huge):
+    hot, others = [(0, f"hot {n}") for n in range(300)], [(n, "old") for n in range(1, 600)]
+    sent = incoming(spark, [(n, "new", n) for n in range(0, 900, 2)] + [(None, "m", 1)])
+    before = stored(spark, [*hot, *others, (None, "n")])
+    label = F.expr("coalesce(string(key % 3), 'none')")
+    with configured(spark, {ROWS_PER_FILE.key: 50}):
+        added, updated = upsert_for_writing(before, sent, KEY, ORDER, label)
+
+    assert_same_rows(added.union(updated).collect(), upsert(before, sent, KEY, ORDER).collect())
+    assert len(re.findall(r"\) Exchange", plan_of(updated))) == 1
+    tasks = updated.select(F.spark_partition_id().alias("task"), label.alias("label"))
+    sizes = tasks.groupBy("task").agg(F.count("*"), F.count_distinct("label")).collect()
+    assert all(rows < 150 and labels == 1 for _, rows, labels in sizes)
+
+
+def test_a_large_upsert_matches_doubles_as_a_join_does(spark, as_if_huge):
+    nan = float("nan")
+    before = spark.createDataFrame([(-0.0, "a"), (nan, "b")], "key double, value string")
+    sent = spark.createDataFrame([(0.0, "A", 1), (nan, "B", 2)], ["key", "value", "sent"])
+    added, updated = upsert_for_writing(before, sent, KEY, ORDER, F.lit("all"))
+    assert added.isEmpty() and sorted(row.value for row in updated.collect()) == ["A", "B"]
+
+
 def test_changes_hold_only_replaced_and_added_rows(spark):
     sent = incoming(spark, [(2, "B", 1), (3, "c", 2), (None, "m", 3)])
     assert_same_rows(

@@ -19,6 +19,9 @@ from wardwatch.streaming import jobs as streaming
 SALTED_OR_SPLIT = [
     (loading.load_request_files, loading_sql.LOADED_REQUEST_FILES),
     (loading.upsert_service_requests, loading_sql.UPSERTED_SERVICE_REQUESTS),
+    (loading.upsert_traffic_accidents, loading_sql.UPSERTED_TRAFFIC_ACCIDENTS),
+    (loading.first_load_traffic_accidents, loading_sql.FIRST_LOAD_TRAFFIC_ACCIDENTS),
+    (loading.resume_request_loads, loading_sql.REQUEST_LOAD_LOG),
     (loading.merge_audit_by_load, loading_sql.ACCIDENT_MERGE_AUDIT),
     (loading.request_change_feed, loading_sql.REQUEST_CHANGE_FEED),
     (reports.incremental_response_report, reports_sql.RESPONSE_REPORT_AFTER_UPSERT),

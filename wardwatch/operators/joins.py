@@ -1,14 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Both joins look at their inputs before they return, so pass inputs that are cheap to read again:
+The joins look at their inputs before they return, so pass inputs that are cheap to read again:
 a scan, or a table from :func:`wardwatch.sources.scratch.materialize`.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -21,8 +23,9 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from wardwatch.functions.logic import all_filled
 from wardwatch.functions.names import column, unused_name
-from wardwatch.settings import BROADCAST_BYTES, ROWS_PER_SLICE
+from wardwatch.settings import BROADCAST_BYTES, ROWS_PER_FILE, ROWS_PER_SLICE
 from wardwatch.sources.scratch import materialize
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows, and
@@ -62,6 +65,39 @@ def salted_join(
     return rows.join(lookup.hint("merge"), [*on, salt], how).drop(salt)
 
 
+def gathering_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], label: Column
+) -> DataFrame:
+    """A salted left join after which each task holds a file's worth of rows of one ``label``.
+
+    So the shuffle of the join also serves a write by label. The lookup has at most one row for a
+    key. ``label`` is a text that follows from the key, is never null and has few values.
+    """
+    per_task = ROWS_PER_FILE.of(rows.sparkSession)
+    counts = dict(sorted(rows.groupBy(label).count().collect()))
+    edges = list(accumulate((math.ceil(n / per_task) for n in counts.values()), initial=0))
+    number = F.array_position(F.lit(list(counts)).cast("array<string>"), label).cast("int")
+    first_task, end_task = F.get(F.lit(edges), number - 1), F.get(F.lit(edges), number)
+
+    salt, task, offer, match = (
+        unused_name(stem, rows, lookup) for stem in ("slice", "task", "offer", "match")
+    )
+    values = F.struct(*(column(name) for name in lookup.columns if name not in on))
+    offers = lookup.where(all_filled(on) & (number > 0)).select(*on, values.alias(offer))
+    sliced, offers = salted(rows, offers, on, salt)
+    own_task = first_task + F.pmod(F.xxhash64(*on, salt), end_task - first_task)
+    # A join would shuffle by its keys again. A window accepts the rows where they are.
+    offer_first = Window.partitionBy(task, *on, salt).orderBy(F.isnull(offer))
+    return (
+        sliced.unionByName(offers, allowMissingColumns=True)
+        .withColumn(task, own_task.cast("int"))
+        .repartitionById(max(edges[-1], 1), task)
+        .withColumn(match, F.first(offer).over(offer_first))
+        .where(F.isnull(offer))
+        .select(*map(column, rows.columns), f"{match}.*")
+    )
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join in which a key may be hot on either side, or on both."""
     left, right = salted(left, right, on, "_left_slice")

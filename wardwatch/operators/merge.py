@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.functions.logic import all_filled
-from wardwatch.operators.joins import lookup_join
+from wardwatch.operators.joins import fits_broadcast, gathering_join, lookup_join
 from wardwatch.operators.ranking import latest_per_key
 from wardwatch.sources.scratch import materialize
 
@@ -26,7 +26,9 @@ def upsert(
     The last incoming row of each key replaces every stored row with that key, so stored repeats
     stay repeated, or is inserted once. Incoming rows with a null in the key are all appended.
     """
-    return upsert_versions(stored, materialize(last_versions(incoming, key, order)), key, order)
+    versions = materialize(last_versions(incoming, key, order))
+    updated = overwrite_matches(stored, versions.where(all_filled(key)), key, order)
+    return updated.unionByName(_unmatched(versions, stored, key), allowMissingColumns=True)
 
 
 def last_versions(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -35,12 +37,13 @@ def last_versions(incoming: DataFrame, key: Sequence[str], order: Sequence[str])
     return latest_per_key(incoming.where(keyed), key, order).union(incoming.where(~keyed))
 
 
-def upsert_versions(
-    stored: DataFrame, versions: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """:func:`upsert` for a table that already holds only :func:`last_versions`."""
-    updated = overwrite_matches(stored, versions.where(all_filled(key)), key, order)
-    return updated.unionByName(_unmatched(versions, stored, key), allowMissingColumns=True)
+def upsert_for_writing(
+    stored: DataFrame, versions: DataFrame, key: Sequence[str], order: Sequence[str], label: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`upsert` of :func:`last_versions`, in the parts of :func:`overwrite_for_writing`."""
+    winners, added = versions.where(all_filled(key)), _unmatched(versions, stored, key)
+    scattered, gathered = overwrite_for_writing(stored, winners, key, order, label)
+    return scattered.unionByName(added, allowMissingColumns=True), gathered
 
 
 def upsert_changes(
@@ -67,29 +70,51 @@ def overwrite_matches(
     stored: DataFrame, winners: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Give each stored row its winner's values. Columns that the winners lack stay as they are."""
-    no_stamp = {name: F.lit(None).cast("bigint") for name in order if name not in stored.columns}
-    stored = stored.withColumns(no_stamp)
-    # Nulls sort first within a struct, so an unstamped row is older than any winner.
-    is_newer = new(order[0]).isNotNull() & (F.struct(*map(new, order)) >= F.struct(*order))
-    replaced = set(winners.columns) - set(key)
-    values = [
-        f"if(is_newer, new_{name}, {name}) AS {name}" if name in replaced else name
-        for name in stored.columns
-    ]
-    joined = with_winner(stored, winners, key, "left")
-    return joined.withColumn("is_newer", is_newer).selectExpr(*values)
+    return _overwritten(stored, with_winner(stored, winners, key, "left"), order)
+
+
+def overwrite_for_writing(
+    stored: DataFrame, winners: DataFrame, key: Sequence[str], order: Sequence[str], label: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """:func:`overwrite_matches` in two parts: rows that lie anywhere, and any gathered ones.
+
+    Stored rows that have to be shuffled to meet their winners come out gathered by ``label``, so a
+    write by that label need not shuffle them again.
+    """
+    winners = _as_new(winners, key)
+    if fits_broadcast(winners):
+        joined = stored.join(F.broadcast(winners), list(key), "left")
+        return _overwritten(stored, joined, order), None
+    gathered = _overwritten(stored, gathering_join(stored, winners, key, label), order)
+    return gathered.limit(0), gathered
 
 
 def with_winner(stored: DataFrame, winners: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Each stored row beside the winner of its key, whose columns :func:`new` refers to."""
-    names = [name if name in key else f"new_{name}" for name in winners.columns]
-    return lookup_join(stored, winners.toDF(*names), key, how)
+    return lookup_join(stored, _as_new(winners, key), key, how)
 
 
 def new(name: str) -> Column:
     return F.col(f"new_{name}")
 
 
+def _as_new(winners: DataFrame, key: Sequence[str]) -> DataFrame:
+    return winners.toDF(*(name if name in key else f"new_{name}" for name in winners.columns))
+
+
+def _overwritten(stored: DataFrame, joined: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The stored columns and stamps of rows that are ``joined`` with their winners."""
+    no_stamp = {name: F.lit(None).cast("bigint") for name in order if name not in stored.columns}
+    # Nulls sort first within a struct, so an unstamped row is older than any winner.
+    is_newer = new(order[0]).isNotNull() & (F.struct(*map(new, order)) >= F.struct(*order))
+    offered = set(joined.columns)
+    values = [
+        f"if(is_newer, new_{name}, {name}) AS {name}" if f"new_{name}" in offered else name
+        for name in [*stored.columns, *no_stamp]
+    ]
+    return joined.withColumns(no_stamp).withColumn("is_newer", is_newer).selectExpr(*values)
+
+
 def _unmatched(versions: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows with a null in their key go around the join, so both its sides hold each key once."""
     keyed = all_filled(key)

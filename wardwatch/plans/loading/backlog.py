@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardwatch.operators.merge import last_versions, upsert_versions
+from wardwatch.operators.merge import last_versions
 from wardwatch.plans.loading.ledger import Ledger
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import screen_loads
@@ -53,7 +53,7 @@ def _apply_load(table: StoredTable, load: Row, versions: DataFrame) -> None:
         if load.load_id in ledger.applied:
             return
         rows_before, before = _table_rows(change), change.read(load.months)
-        change.replace(upsert_versions(before, versions, table.spec.key, LOAD_ORDER), load.months)
+        table.rewrite(change, load.months, versions, LOAD_ORDER)
         written, inserted = _count_changes(load.load_id, before, change.read(load.months))
         ledger.record([load.load_id])
         change.progress.setdefault("load_log", []).append(

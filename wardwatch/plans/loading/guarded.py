@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch.functions.logic import all_filled
-from wardwatch.operators.merge import overwrite_matches, winning_rows
+from wardwatch.operators.merge import overwrite_for_writing, winning_rows
 from wardwatch.plans.loading.ledger import Ledger
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import Deliveries, drop_deliveries
@@ -98,16 +98,20 @@ def decide(
 def guarded_merge(
     stored: DataFrame,
     incoming: DataFrame,
-    spec: TableSpec,
+    table: StoredTable,
     order: Sequence[str],
     outcomes: Outcomes,
-) -> DataFrame:
-    """The table after all deliveries. Stamps keep an update from reaching rows inserted later."""
-    copied = incoming.drop(*NOT_COPIED)
+) -> tuple[DataFrame, DataFrame | None]:
+    """The table after all deliveries: rows that lie anywhere, and any that are gathered by month.
+
+    Stamps keep an update from reaching rows inserted later.
+    """
+    copied, key = incoming.drop(*NOT_COPIED), table.spec.key
     inserts = drop_deliveries(copied, order[0], outcomes.updating | outcomes.refused)
     updates = drop_deliveries(copied, order[0], outcomes.inserting | outcomes.refused)
     all_rows = stored.unionByName(inserts, allowMissingColumns=True)
-    return overwrite_matches(all_rows, winning_rows(updates, spec.key, order), spec.key, order)
+    winners = winning_rows(updates, key, order)
+    return overwrite_for_writing(all_rows, winners, key, order, table.partition)
 
 
 def dropped_rows(
@@ -147,7 +151,8 @@ def _apply(
     outcomes = decide(stored, incoming, table.spec, order)
     applied = outcomes.updating | outcomes.inserting
     if applied:
-        change.replace(guarded_merge(stored, incoming, table.spec, order, outcomes), months)
+        rows, gathered = guarded_merge(stored, incoming, table, order, outcomes)
+        change.replace(rows, months, gathered)
         change.compact(MOST_FOLDERS)
     change.lay_out()
     Ledger(change.progress, order).record(applied, outcomes.refused)

@@ -7,10 +7,11 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardwatch.functions.dates import around_months, month_label
-from wardwatch.operators.merge import upsert
+from wardwatch.operators.merge import last_versions, upsert_for_writing
 from wardwatch.plans.loading.ledger import Ledger
 from wardwatch.plans.loading.validation import Deliveries
 from wardwatch.schemas import FILE_ORDER, LOAD_ORDER, TableSpec
+from wardwatch.sources.scratch import materialize
 from wardwatch.sources.snapshots import MOST_FOLDERS, NULL_PARTITION, SnapshotTable, Transaction
 
 
@@ -72,11 +73,23 @@ class StoredTable(SnapshotTable):
         """
         months = self.partitions_of(incoming) if months is None else months
         if months:
-            dated = months - {NULL_PARTITION}
-            change.replace(upsert(change.read(dated), incoming, self.spec.key, order), dated)
+            versions = materialize(last_versions(incoming, self.spec.key, order))
+            self.rewrite(change, months - {NULL_PARTITION}, versions, order)
             change.compact(MOST_FOLDERS)
         change.lay_out()
 
+    def rewrite(
+        self,
+        change: Transaction,
+        months: Collection[str],
+        versions: DataFrame,
+        order: Sequence[str],
+    ) -> None:
+        """Write the months anew with the last versions upserted, shuffling stored rows once."""
+        stored, key = change.read(months), self.spec.key
+        rows, gathered = upsert_for_writing(stored, versions, key, order, self.partition)
+        change.replace(rows, months, gathered)
+
     def lay_out(self) -> None:
         """Make the table independent of the data that it started from."""
         with self.transaction() as change:

@@ -22,6 +22,9 @@ BROADCAST_BYTES = Setting("spark.wardwatch.broadcastBytes", 32 * 1024**2)
 # A join key with more rows than this is cut into slices of about this many.
 ROWS_PER_SLICE = Setting("spark.wardwatch.rowsPerSlice", 50_000)
 
+# The stored rows that one task of a large merge updates and writes.
+ROWS_PER_FILE = Setting("spark.wardwatch.rowsPerFile", 500_000)
+
 # Up to this many distinct points, a map cell is searched by a plain join.
 POINTS_PER_CELL = Setting("spark.wardwatch.pointsPerCell", 256)
 

@@ -160,8 +160,16 @@ class Transaction:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         return self.table.read(partitions, self.snapshot)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Put the rows in the place of those that ``read(partitions)`` returns."""
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        gathered: DataFrame | None = None,
+    ) -> None:
+        """Put the rows in the place of those that ``read(partitions)`` returns.
+
+        ``gathered`` are more rows, which already lie in tasks by partition and are not shuffled.
+        """
         if partitions is not None and MIXED in self.snapshot.folders:
             # Mixed files go as a whole, so their other rows move to their own partitions now.
             mixed = Snapshot(0, self.snapshot.schema, {MIXED: self.snapshot.folders[MIXED]})
@@ -172,7 +180,7 @@ class Transaction:
             for partition, folders in self.snapshot.folders.items()
             if not _covers(partitions, partition)
         }
-        self._add(rows)
+        self._add(rows, gathered)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows to those that the table holds."""
@@ -192,19 +200,21 @@ class Transaction:
             partitions = None if MIXED in untidy else untidy
             self.replace(self.read(partitions), partitions)
 
-    def _add(self, rows: DataFrame) -> None:
+    def _add(self, rows: DataFrame, gathered: DataFrame | None = None) -> None:
         self.snapshot.schema = rows.schema.jsonValue()
-        for partition, folder in self._write(rows).items():
+        for partition, folder in self._write(rows, gathered).items():
             self.snapshot.folders.setdefault(partition, []).append(folder)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gathered: DataFrame | None) -> dict[str, str]:
         folder = f"data/{unique_name()}"
         path = f"{self.table.path}/{folder}"
         if self.table.partition is None:
-            rows.write.parquet(path)
+            (rows if gathered is None else rows.unionByName(gathered)).write.parquet(path)
             return {MIXED: folder}
         # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
         labeled = rows.withColumn(PARTITION, self.table.partition).hint("rebalance", PARTITION)
+        if gathered is not None:
+            labeled = labeled.unionByName(gathered.withColumn(PARTITION, self.table.partition))
         labeled.write.partitionBy(PARTITION).parquet(path)
         written = Folder(self.table.spark, path).names()
         return {name.removeprefix(f"{PARTITION}="): f"{folder}/{name}" for name in written}
