@@ -26,7 +26,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, correct ``n_chars``, and drop the texts that this empties."""
+    """Delete repeated lines and passages, correct ``n_chars``, and drop the emptied texts."""
     deleted = unused_name("deleted_lines", docs)
     untouched = F.size(deleted) == 0
     return (

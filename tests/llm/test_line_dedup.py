@@ -27,6 +27,19 @@ def by_every_run(texts: list[str], shortest: RunLength) -> list[str]:
     return cleaned
 
 
+def by_every_window(texts: list[str], window: int) -> list[list[str]]:
+    seen, kept = set(), []
+    for words in map(words_of, texts):
+        deleted = set()
+        for first in range(len(words) - window + 1):
+            passage = tuple(words[first : first + window])
+            if passage in seen:
+                deleted.update(range(first, first + window))
+            seen.add(passage)
+        kept.append([word for number, word in enumerate(words) if number not in deleted])
+    return kept
+
+
 def cleaned_texts(spark, texts, shortest=RunLength()) -> list[str]:
     cleaned = delete_repeated_lines(documents(spark, enumerate(texts)), shortest)
     return [row.text for row in cleaned.orderBy("doc_id").collect()]
@@ -64,6 +77,38 @@ def test_hand_worked_cases(spark):
     assert cleaned_texts(spark, texts) == list(expected)
 
 
+def test_a_passage_goes_wherever_it_begins_and_ends(spark):
+    passage, wrapped = prose("passage", 51, per_line=51), prose("passage", 51, per_line=20)
+    fifty, too_short = (" ".join(words_of(passage)[skipped:]) for skipped in (1, 2))
+    cases = [
+        (f"first {passage} seen", f"first {passage} seen", []),
+        (f"title\n  😀  x {passage} y\r\nend", "title\n  😀  x y\r\nend", [1]),
+        (f"intro {wrapped} outro", "intro\noutro", [0, 1, 2]),
+        ("a\n\n" + wrapped.replace("\n", "\n\n") + "\n\nb", "a\n\n\nb", [2, 3, 4, 5, 6]),
+        (f"c {fifty}\n\n{fifty} d", "c\n\nd", [0, 2]),
+        (f"e {too_short} f", f"e {too_short} f", []),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    cleaned = delete_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [(row.text, row.deleted_lines) for row in cleaned] == [case[1:] for case in cases]
+
+
+@pytest.mark.parametrize("window", [7, 50])
+def test_every_repeated_passage_goes_and_nothing_else(spark, as_if_huge_corpus, window):
+    draw = random.Random(11)
+    sources = [words_of(prose(n, 400)) for n in range(12)]
+    sources += [["ha"] * 90, ["to", "and", "fro"] * 40, draw.choices("ab", k=400)]
+    texts = []
+    for _ in range(80):
+        words = []
+        for source in draw.choices(sources, k=draw.randint(0, 4)):
+            words += source[draw.randrange(len(source)) :][: draw.randint(1, 3 * window)]
+        texts.append("".join(word + draw.choice([" "] * 9 + ["\n", "\t "]) for word in words))
+    texts.append("tick tock " * 26)
+    kept = list(map(words_of, cleaned_texts(spark, texts, RunLength(window, window))))
+    assert kept == by_every_window(texts, window) != list(map(words_of, texts))
+
+
 def test_only_about_two_lines_in_a_window_and_one_are_fingerprints(spark):
     docs = documents(spark, [(1, prose(1, 9000, per_line=3))])
     assert fingerprint_positions(docs, RunLength(9, 999)).count() == pytest.approx(600, rel=0.15)

@@ -31,11 +31,19 @@ def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_passage_cut_from_inside_a_line_corrects_the_length(spark):
+    passage = prose("passage", 51, per_line=51)
+    docs = documents(spark, [(1, passage), (2, f"before {passage} after")])
+    cut = STAGES["line_dedup"](spark, docs, "").where("doc_id = 2").first()
+    assert (cut.text, cut.n_chars) == ("before after", 12)
+
+
 def test_each_stage_removes_its_planted_case(spark, tmp_path):
     passage = prose("passage", 60, per_line=60)
     clean = {n: prose(n, 120) for n in range(60)} | {60: f"{prose(60, 120)}\n{passage}"}
     planted = {70: "too short", 71: clean[1], 72: clean[2].replace("\n", " ")}
     planted[73] = f"{passage}\n{prose(73, 120)}"
+    planted[74] = clean[3].title()
     rows = [(n, text, "abc"[n % 3]) for n, text in (clean | planted).items()]
     docs = documents(spark, rows)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
@@ -45,8 +53,8 @@ def test_each_stage_removes_its_planted_case(spark, tmp_path):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         after[name] = docs.collect()
     ids = {name: Counter(row.doc_id for row in kept) for name, kept in after.items()}
-    assert ids["quality_rules"].keys() == clean.keys() | {71, 72, 73}
-    assert ids["line_dedup"].keys() == clean.keys() | {72, 73}
+    assert ids["quality_rules"].keys() == clean.keys() | {71, 72, 73, 74}
+    assert ids["line_dedup"].keys() == clean.keys() | {73, 74}
     texts = {row.doc_id: row.text for row in after["simhash_near_dedup"]}
     assert texts == clean | {73: prose(73, 120)}
     assert all(row.n_chars == len(row.text) for row in after["source_mixing"])

@@ -19,6 +19,18 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text. Splitting at one plain character needs no regular expression."""
+    for space in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def items_between(items: Column, start: Column, end: Column) -> Column:
+    """``items[start:end]``, which is not empty. In a lambda, ``slice`` copies the whole array."""
+    return F.transform(F.sequence(start, end - 1), lambda at: items[at])
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often lambdas in the body use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -107,7 +107,10 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 
 def line_deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the runs of 3 lines, or of 50 words, that occur earlier in the corpus."""
+    """Each text without the runs of 3 lines, or of 50 words, that occur earlier in the corpus.
+
+    ``n_deleted_lines`` counts the lines that went wholly or in part.
+    """
     cleaned = delete_repeated_lines(read_table(spark, data_dir).select("doc_id", "text"))
     n_deleted_lines = F.size("deleted_lines").cast("bigint").alias("n_deleted_lines")
     return cleaned.select("doc_id", "text", n_deleted_lines)

@@ -5,6 +5,8 @@ window is a fingerprint, so two equal runs are sure to share one. Positions are
 fingerprints, and only those that repeat are extended to the lines before and after them. Grouping
 the equal extensions finds each one's first occurrence without pairing up the occurrences, and
 overlapping extensions add up to the whole of a long run.
+
+Runs of words that begin or end inside a line are found by :mod:`wardwatch.llm.passages`.
 """
 
 from __future__ import annotations
@@ -14,11 +16,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.expressions import WHITE_SPACE, let, word_count
+from wardwatch.llm.expressions import (
+    WHITE_SPACE,
+    WORD,
+    items_between,
+    let,
+    running_sums,
+    split_words,
+)
 from wardwatch.llm.identity import DOCUMENT_KEY, key_columns, with_decision
+from wardwatch.llm.passages import repeated_passages, with_repeated
 from wardwatch.operators.joins import salted_join
 from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
+_KEPT, _OPENS, _CONTINUES = range(3)
+
 
 @dataclass(frozen=True)
 class RunLength:
@@ -39,27 +51,90 @@ class RunLength:
 def delete_repeated_lines(
     docs: DataFrame, shortest: RunLength = RunLength(), name: str = "deleted_lines"
 ) -> DataFrame:
-    """Delete from ``text`` every line that lies in a long enough run that also occurs earlier.
+    """Delete from ``text`` every long enough run, of lines or of words, that also occurs earlier.
 
-    Earlier means a smaller ``doc_id`` or an earlier line of the same text; null ids come first, and
-    the hash of the text orders equal ids. Lines are compared without their outer white space. Blank
-    lines neither count nor break a run, and go only if they lie inside one. The column ``name`` is
-    added: the numbers, from 0, of the lines that went.
+    Earlier means a smaller ``doc_id`` or an earlier place in the same text; null ids come first,
+    and the hash of the text orders equal ids. Lines are compared without their outer white space,
+    and words whatever white space or line breaks part them. Blank lines neither count nor break a
+    run, and go only if they lie inside one. A line in which a run of words begins or ends keeps its
+    other words. The column ``name`` is added: the numbers, from 0, of the lines that went, wholly
+    or in part.
 
     Every row is returned. A null text stays null, and a wholly repeated one becomes empty. Rows
     that agree in id and text are one document. Other columns stay as they are.
     """
-    marked = with_decision(docs, repeated_lines(docs, shortest), "lines", name)
-    deleted = F.col(name)
+    marked = with_decision(docs, _repeats(docs, shortest), "repeats", name)
+    own = F.col(name)
+    rewritten = let(F.split("text", "\n"), lambda lines: _without_repeats(lines, own))
+    # As a generator, or every later filter on the result would rewrite the text again.
+    cleaned = marked.withColumn(name, F.explode(F.array(F.when(own.isNotNull(), rewritten))))
+    return cleaned.withColumns(
+        {"text": F.coalesce(own["text"], "text"), name: F.coalesce(own["deleted"], F.array())}
+    )
 
-    def without_deleted(lines: Column) -> Column:
-        remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), deleted)
-        return F.array_join(F.transform(remaining, lambda number: lines[number]), "\n")
 
-    rewritten = F.when(deleted.isNotNull(), let(F.split("text", "\n"), without_deleted))
-    return marked.withColumns(
-        {"text": F.coalesce(rewritten, "text"), name: F.coalesce(deleted, F.array())}
-    )
+@leaves_only_its_result
+def _repeats(docs: DataFrame, shortest: RunLength) -> DataFrame:
+    """The key of each document with ``repeats``: whole ``lines``, and ``bounds`` of passages."""
+    passages = repeated_passages(docs, shortest.words)
+    found = repeated_lines(docs, shortest).unionByName(passages, allowMissingColumns=True)
+    parts = (F.flatten(F.collect_list(part)).alias(part) for part in ("lines", "bounds"))
+    return found.groupBy(*DOCUMENT_KEY).agg(F.struct(*parts).alias("repeats"))
+
+
+def _without_repeats(lines: Column, repeats: Column) -> Column:
+    """The ``text`` that is left of the lines, and the numbers of those ``deleted`` or shortened."""
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+
+    def remains(ends: Column) -> Column:
+        def remainder(number: Column, marks: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            line, own = lines[number], items_between(marks, start, ends[number])
+            blank = F.when(~F.get(marks, start).eqNullSafe(_CONTINUES), line)
+            worded = let(own, lambda own: _kept_words(line, own))
+            text = F.when(ends[number] == start, blank).otherwise(worded)
+            return F.struct(number.alias("number"), text.alias("text"))
+
+        others = F.array_except(numbers, repeats["lines"])
+        return let(
+            _word_marks(repeats["bounds"], F.element_at(ends, -1)),
+            lambda marks: F.transform(others, lambda number: remainder(number, marks)),
+        )
+
+    def described(left: Column) -> Column:
+        whole = F.filter(left, lambda line: line["text"] == lines[line["number"]])
+        return F.struct(
+            F.array_join(left["text"], "\n").alias("text"),
+            F.array_except(numbers, whole["number"]).alias("deleted"),
+        )
+
+    return let(let(running_sums(F.transform(lines, _size_in_words)), remains), described)
+
+
+def _size_in_words(line: Column) -> Column:
+    return F.size(split_words(line))
+
+
+def _word_marks(bounds: Column, words: Column) -> Column:
+    """For each of so many words, whether it is kept, opens a passage or continues one."""
+
+    def up_to(end: Column, at: Column) -> Column:
+        count = end - F.coalesce(F.get(bounds, at - 1), F.lit(0))
+        passage = F.concat(F.lit([_OPENS]), F.array_repeat(F.lit(_CONTINUES), count - 1))
+        return F.when(at % 2 == 1, passage).otherwise(F.array_repeat(F.lit(_KEPT), count))
+
+    return F.flatten(F.transform(F.array_append(bounds, words), up_to))
+
+
+def _kept_words(line: Column, marks: Column) -> Column:
+    """The line's kept words, between the outer white space that it had; null if there are none."""
+    space = F.lit(WHITE_SPACE)
+    words = F.regexp_extract_all(line, F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
+    kept = F.array_join(F.filter(words, lambda _, at: marks[at] == _KEPT), "")
+    before = F.left(line, F.length(line) - F.length(F.ltrim(line, space)))
+    after = F.right(line, F.length(line) - F.length(F.rtrim(line, space)))
+    shortened = F.concat(before, F.rtrim(kept, space), after)
+    return F.when(F.array_max(marks) == _KEPT, line).when(F.array_min(marks) == _KEPT, shortened)
 
 
 @leaves_only_its_result
@@ -71,14 +146,7 @@ def repeated_lines(docs: DataFrame, shortest: RunLength = RunLength()) -> DataFr
     extended = F.inline(_extensions(shortest))
     runs = materialize(matches.select(*DOCUMENT_KEY, "fingerprint", extended))
 
-    content, place = ["fingerprint", "digest"], F.struct(*DOCUMENT_KEY, "first_line")
-    originals = (
-        runs.groupBy(*content)
-        .agg(F.min(place).alias("original"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .drop("count")
-    )
-    later = salted_join(runs, materialize(originals), content).where(place > F.col("original"))
+    later = with_repeated(runs, ["fingerprint", "digest"], "first_line").where("repeated")
     lines = later.withColumn("line", F.explode(F.sequence("first_line", "last_line")))
     return lines.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
@@ -111,7 +179,7 @@ def _hashed_lines(text: Column) -> Column:
         trimmed,
         lambda line, number: F.struct(
             number.alias("number"),
-            word_count(line).cast("int").alias("words"),
+            _size_in_words(line).alias("words"),
             F.xxhash64(line).alias("hash"),
             F.xxhash64(F.lit("check"), line).alias("check"),
         ),
