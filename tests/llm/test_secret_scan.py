@@ -7,6 +7,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -92,6 +93,23 @@ def test_nearly_all_random_keys_are_found(spark):
     assert sum(map(bool, findings(spark, keys))) >= 0.99 * len(keys)
 
 
+def test_short_keys_and_keys_of_one_case_are_found(spark):
+    draw = random.Random(11)
+    letters = [string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters, "abcdef"]
+    shapes = [(each + string.digits, length) for each in letters for length in (16, 19, 20, 24)]
+    keys = ["".join(draw.choices(alphabet, k=length)) for alphabet, length in shapes * 500]
+    found = Counter(shape for shape, spans in zip(shapes * 500, findings(spark, keys)) if spans)
+    for alphabet, length in shapes:
+        least = 0.97 if len(alphabet) == 36 else 0.9
+        assert found[alphabet, length] >= least * 500, (alphabet, length)
+
+
+def test_a_short_key_is_one_finding_and_short_words_are_none(spark):
+    keys = [RANDOM_KEY[:length] for length in (16, 19, 20)]
+    assert findings(spark, keys) == [[("entropy_base64", key)] for key in keys]
+    assert not any(findings(spark, ["incomprehensibly", "QuickBrownFoxJumps", "a1" * 8]))
+
+
 def test_the_allow_list_suppresses_only_findings_by_entropy(spark):
     harmless = [
         "3f2c8e1a-9b47-4d05-a6e3-7c1f0b8d2954",

@@ -31,7 +31,10 @@ _UNITS_PER_BIT = 10**9
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` is a secret if some ``window`` of it has ``min_bits`` per character."""
+    """A run of ``alphabet`` is a secret if some ``window`` of it has ``min_bits`` per character.
+
+    Classes of one kind share their alphabet, and a run that several of them find is one finding.
+    """
 
     kind: str
     alphabet: str
@@ -39,11 +42,24 @@ class CharacterClass:
     min_bits: float
 
 
-# Each threshold lies some way below the mean entropy of a random window: 3.4, 3.8 and 4.0 bits.
+_BASE32 = string.ascii_uppercase + "234567"
+_BASE64 = string.ascii_letters + string.digits + "+/_-"
+_LOWER36 = string.ascii_lowercase + string.digits
+_UPPER36 = string.ascii_uppercase + string.digits
+
+# Each threshold lies some way below the mean entropy of a random window. By kind, that is 3.4, 3.8,
+# 4.0, 3.8 and 3.8 bits for 20 characters, and 3.2, 3.6, 3.8, 3.6 and 3.6 bits for 16.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
-    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 20, 3.5),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
+    CharacterClass("entropy_hex", string.hexdigits, 16, 2.7),
+    CharacterClass("entropy_base32", _BASE32, 20, 3.5),
+    CharacterClass("entropy_base32", _BASE32, 16, 3.1),
+    CharacterClass("entropy_base64", _BASE64, 20, 3.8),
+    CharacterClass("entropy_base64", _BASE64, 16, 3.45),
+    CharacterClass("entropy_lower36", _LOWER36, 20, 3.4),
+    CharacterClass("entropy_lower36", _LOWER36, 16, 3.15),
+    CharacterClass("entropy_upper36", _UPPER36, 20, 3.4),
+    CharacterClass("entropy_upper36", _UPPER36, 16, 3.15),
 )
 
 ALLOW_LIST = (
@@ -86,14 +102,18 @@ def with_secrets(
     found += [_random_runs(text, each, allow_list) for each in classes]
     kinds = F.lit([*PATTERN_KINDS, *(each.kind for each in classes)])
 
-    def ranked(spans: Column, rank: Column) -> Column:
+    def ranked(spans: Column, number: Column) -> Column:
+        rank = F.array_position(kinds, kinds[number]).cast("int") - 1
         return F.transform(spans, lambda at: _struct(start=at["start"], rank=rank, end=at["end"]))
 
+    def once_each(spans: Column) -> Column:
+        return F.filter(spans, lambda span, at: ~span.eqNullSafe(F.get(spans, at - 1)))
+
     def named(span: Column) -> Column:
         return _struct(kind=kinds[span["rank"]], start=span["start"], end=span["end"])
 
     in_order = F.sort_array(F.flatten(F.transform(F.array(*found), ranked)))
-    return docs.withColumn("secrets", F.transform(in_order, named))
+    return docs.withColumn("secrets", F.transform(let(in_order, once_each), named))
 
 
 def peak_entropy(run: Column, characters: CharacterClass) -> Column:
