@@ -1,6 +1,7 @@
 """Winnowed line deduplication against trying every run of lines."""
 
 import random
+import re
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns,
 from tests.support.compare import assert_same_rows
 from tests.support.session import plan_of
 from wardwatch.llm.line_dedup import RunLength, delete_repeated_lines, fingerprint_positions
+from wardwatch.llm.passages import winnowed_stretches
 
 
 def by_every_run(texts: list[str], shortest: RunLength) -> list[str]:
@@ -134,3 +136,21 @@ def test_null_and_equal_ids_still_leave_one_copy(spark):
     rows = [(1, text), (None, text), (2, "a\nb\nc\nx"), (2, "a\nb\nc\ny")]
     cleaned = delete_repeated_lines(documents(spark, rows)).selectExpr("doc_id", "length(text)")
     assert_same_rows(cleaned.collect(), [(None, len(text)), (1, 0), (2, 7), (2, 1)])
+
+
+def test_words_are_winnowed_by_compiled_code_after_one_lambda(spark, capsys):
+    stretches = winnowed_stretches(documents(spark, [(1, prose(1, 9000))]), 50)
+    assert plan_of(stretches).count("lambdafunction") == 1
+    stretches.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM never compiles a longer method.
+    assert 0 < max(map(int, sizes)) < 8000
+    covered = [at for row in stretches.collect() for at in range(row.first, row.last + 1)]
+    assert sorted(covered) == list(range(9000 - 49))
+
+
+def test_a_very_common_text_stays_in_every_row_of_its_first_document(spark, as_if_huge_corpus):
+    text = f"{prose('common', 70, per_line=70)}\na\nb\nc"
+    docs = documents(spark, [(number, text) for number in range(20)] * 2)
+    cleaned = delete_repeated_lines(docs).select("doc_id", "text").collect()
+    assert_same_rows(cleaned, [(number, "" if number else text) for number in range(20)] * 2)

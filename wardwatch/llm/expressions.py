@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_RARE_SPACES = "\t\v\f\r"
 _SUMS_PER_CHUNK = 128
 
 
@@ -21,9 +24,12 @@ def word_count(text: Column) -> Column:
 
 def split_words(text: Column) -> Column:
     """The words of a text. Splitting at one plain character needs no regular expression."""
-    for space in WHITE_SPACE.replace(" ", ""):
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    spaced = text
+    for space in _RARE_SPACES:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    # Looking for a character is much cheaper than replacing it, even where it does not occur.
+    spaced = F.when(reduce(or_, map(text.contains, _RARE_SPACES)), spaced).otherwise(text)
+    return F.array_remove(F.split(F.replace(spaced, F.lit("\n"), F.lit(" ")), " "), "")
 
 
 def items_between(items: Column, start: Column, end: Column) -> Column:

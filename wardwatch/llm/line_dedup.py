@@ -6,7 +6,7 @@ fingerprints, and only those that repeat are extended to the lines before and af
 the equal extensions finds each one's first occurrence without pairing up the occurrences, and
 overlapping extensions add up to the whole of a long run.
 
-Runs of words that begin or end inside a line are found by :mod:`wardwatch.llm.passages`.
+Runs that count by their words, whole lines or not, are found by :mod:`wardwatch.llm.passages`.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from wardwatch.llm.expressions import (
     split_words,
 )
 from wardwatch.llm.identity import DOCUMENT_KEY, key_columns, with_decision
-from wardwatch.llm.passages import repeated_passages, with_repeated
+from wardwatch.llm.passages import later_copies, repeated_passages
 from wardwatch.operators.joins import salted_join
 from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
@@ -39,13 +39,15 @@ class RunLength:
     lines: int = 3
     words: int = 50
 
-    def met_by(self, lines: Column, words: Column) -> Column:
-        return (lines >= self.lines) | (words >= self.words)
+    @property
+    def window(self) -> int:
+        """This many lines always count, since each of them holds a word."""
+        return min(self.lines, self.words)
 
     @property
     def longest_extension(self) -> int:
         """Extensions of this many lines count, and overlap to cover any longer run."""
-        return max(self.lines, 2)
+        return max(self.window, 2)
 
 
 def delete_repeated_lines(
@@ -139,33 +141,42 @@ def _kept_words(line: Column, marks: Column) -> Column:
 
 @leaves_only_its_result
 def repeated_lines(docs: DataFrame, shortest: RunLength = RunLength()) -> DataFrame:
-    """The key of each document that repeats an earlier run, and the numbers of those ``lines``."""
+    """The key of each document that repeats enough lines in a row, and those ``lines``."""
     positions = materialize(fingerprint_positions(docs, shortest))
     shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     matches = salted_join(positions, materialize(shared), ["fingerprint"], "left_semi")
     extended = F.inline(_extensions(shortest))
     runs = materialize(matches.select(*DOCUMENT_KEY, "fingerprint", extended))
 
-    later = with_repeated(runs, ["fingerprint", "digest"], "first_line").where("repeated")
+    later = later_copies(runs, "first_line", runs)
     lines = later.withColumn("line", F.explode(F.sequence("first_line", "last_line")))
     return lines.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def fingerprint_positions(docs: DataFrame, shortest: RunLength) -> DataFrame:
-    """Each selected line's ``fingerprint``, the lines ``around`` it and its ``own`` index there."""
+    """Each selected line's ``fingerprint``, and its ``own`` index among the lines around it.
+
+    Those lines are given by their ``numbers`` and ``checks``.
+    """
 
     def selected(lines: Column) -> Column:
         def position(index: Column) -> Column:
-            before = F.least(index, F.lit(shortest.longest_extension - 1))
-            around = F.slice(lines, index - before + 1, before + shortest.longest_extension)
-            return F.struct(
-                lines[index]["hash"].alias("fingerprint"),
-                before.alias("own"),
-                F.transform(around, lambda line: line.dropFields("hash")).alias("around"),
+            start = F.greatest(index - (shortest.longest_extension - 1), F.lit(0))
+            end = F.least(index + shortest.longest_extension, F.size(lines))
+            return let(
+                items_between(lines, start, end),
+                lambda around: F.struct(
+                    lines[index]["hash"].alias("fingerprint"),
+                    (index - start).alias("own"),
+                    around["number"].alias("numbers"),
+                    around["check"].alias("checks"),
+                ),
             )
 
-        minima = F.transform(lines, lambda _, first: _window_minimum(lines, first, shortest))
-        return F.transform(F.array_distinct(F.filter(minima, lambda at: at.isNotNull())), position)
+        firsts = F.sequence(F.lit(0), F.size(lines) - shortest.window)
+        minima = F.transform(firsts, lambda first: _window_minimum(lines, first, shortest))
+        positions = F.transform(F.array_distinct(minima), position)
+        return F.when(F.size(lines) >= shortest.window, positions)
 
     # In a step of its own, or the whole text would be hashed again for each of its positions.
     keyed = docs.select(*key_columns(), "text")
@@ -174,60 +185,38 @@ def fingerprint_positions(docs: DataFrame, shortest: RunLength) -> DataFrame:
 
 def _hashed_lines(text: Column) -> Column:
     """The lines that hold words. A match must agree in ``hash`` and in a second hash, ``check``."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)))
-    described = F.transform(
-        trimmed,
-        lambda line, number: F.struct(
-            number.alias("number"),
-            _size_in_words(line).alias("words"),
-            F.xxhash64(line).alias("hash"),
-            F.xxhash64(F.lit("check"), line).alias("check"),
-        ),
-    )
-    return F.filter(described, lambda line: line["words"] > 0)
 
+    def described(line: Column, number: Column) -> Column:
+        hashes = F.xxhash64(line).alias("hash"), F.xxhash64(F.lit("check"), line).alias("check")
+        return F.when(line != "", F.struct(number.alias("number"), *hashes))
 
-def _window_minimum(lines: Column, first: Column, shortest: RunLength) -> Column:
-    """The index of the rightmost smallest hash in the window from ``first``; null if none fits."""
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)))
+    return F.array_compact(F.transform(trimmed, described))
 
-    def window(count: Column, words: Column, minimum: Column) -> Column:
-        return F.struct(count.alias("lines"), words.alias("words"), minimum.alias("minimum"))
 
-    def complete(seen: Column) -> Column:
-        return shortest.met_by(seen["lines"], seen["words"])
+def _window_minimum(lines: Column, first: Column, shortest: RunLength) -> Column:
+    """The index of the rightmost smallest hash in the window from ``first``."""
 
-    def widen(seen: Column, line: Column) -> Column:
-        smaller = line["hash"] <= lines[seen["minimum"]]["hash"]
-        minimum = F.when(smaller, first + seen["lines"]).otherwise(seen["minimum"])
-        wider = window(seen["lines"] + 1, seen["words"] + line["words"], minimum)
-        return F.when(complete(seen), seen).otherwise(wider)
+    def smaller(best: Column, at: Column) -> Column:
+        return F.when(lines[at]["hash"] <= lines[best]["hash"], at).otherwise(best)
 
-    return F.aggregate(
-        F.slice(lines, first + 1, shortest.lines),
-        window(F.lit(0), F.lit(0), first),
-        widen,
-        lambda seen: F.when(complete(seen), seen["minimum"]),
-    )
+    return F.aggregate(F.sequence(first, first + (shortest.window - 1)), first, smaller)
 
 
 def _extensions(shortest: RunLength) -> Column:
     """Every way to extend a position, backwards and forwards, to a run that counts."""
-    own, around = F.col("own"), F.col("around")
+    own, numbers = F.col("own"), F.col("numbers")
 
-    def starting_at(first: Column) -> Column:
-        lasts = F.sequence(own, F.least(first + shortest.longest_extension, F.size(around)) - 1)
-        return F.transform(lasts, lambda last: F.slice(around, first + 1, last - first + 1))
-
-    def counts(run: Column) -> Column:
-        words = F.aggregate(run, F.lit(0), lambda total, line: total + line["words"])
-        return shortest.met_by(F.size(run), words)
+    def of_length(length: int) -> Column:
+        def described(first: Column) -> Column:
+            return F.struct(
+                F.xxhash64(F.slice("checks", first + 1, length)).alias("digest"),
+                numbers[first].alias("first_line"),
+                numbers[first + (length - 1)].alias("last_line"),
+            )
 
-    def described(run: Column) -> Column:
-        return F.struct(
-            F.xxhash64(F.transform(run, lambda line: line["check"])).alias("digest"),
-            F.element_at(run, 1)["number"].alias("first_line"),
-            F.element_at(run, -1)["number"].alias("last_line"),
-        )
+        firsts = F.sequence(own - (length - 1), own)
+        fitting = F.filter(firsts, lambda first: first.between(0, F.size(numbers) - length))
+        return F.transform(fitting, described)
 
-    runs = F.flatten(F.transform(F.sequence(F.lit(0), own), starting_at))
-    return F.transform(F.filter(runs, counts), described)
+    return F.concat(*map(of_length, range(shortest.window, shortest.longest_extension + 1)))

@@ -149,6 +149,22 @@ def salted(
         return counted.withColumn(salt, value).drop(key, count)
 
     slices = F.coalesce(count, F.lit(1))
+    all_slices = F.explode(F.sequence(F.lit(0), slices - 1))
+    return with_salt(rows, _own_slice(rows, slices)), with_salt(partners, all_slices)
+
+
+def with_slice(rows: DataFrame, on: Sequence[str], salt: str, keys: DataFrame) -> DataFrame:
+    """Put each row whose key is hot in ``keys`` in one slice of it. For others ``salt`` is null.
+
+    Only ``keys`` is read before this returns, so the rows may be costly to compute.
+    """
+    key, count = (unused_name(stem, rows) for stem in ("key", "slices"))
+    hot_keys = materialize(_hot_keys(keys.select(F.xxhash64(*on).alias("_key")))).toDF(key, count)
+    counted = rows.withColumn(key, F.xxhash64(*on)).join(F.broadcast(hot_keys), key, "left")
+    return counted.withColumn(salt, _own_slice(rows, F.col(count))).drop(key, count)
+
+
+def _own_slice(rows: DataFrame, slices: Column) -> Column:
     plain_values = [
         column(field.name)
         for field in rows.schema
@@ -156,9 +172,7 @@ def salted(
     ]
     # The partition number spreads exact copies too. Unlike a random number, it is the same when
     # a lost task is run again.
-    own_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *plain_values), slices)
-    all_slices = F.explode(F.sequence(F.lit(0), slices - 1))
-    return with_salt(rows, own_slice), with_salt(partners, all_slices)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *plain_values), slices)
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame:
