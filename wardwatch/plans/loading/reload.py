@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.operators.running import with_position
+from wardwatch.plans.loading.ledger import Ledger
 from wardwatch.plans.loading.refresh import merge_landing
 from wardwatch.plans.loading.table import StoredTable
 from wardwatch.plans.loading.validation import judge_records
@@ -14,13 +15,14 @@ from wardwatch.schemas import ACCIDENTS, FILE_ORDER, REQUESTS, TableSpec
 from wardwatch.sources.extracts import unpack_archive
 from wardwatch.sources.folders import Folder, unique_name
 from wardwatch.sources.scratch import materialize, scratch_scope
-from wardwatch.sources.snapshots import MIXED, Snapshot
+from wardwatch.sources.snapshots import Snapshot
 
 EXTRACT_NAMES = {REQUESTS: "311_service_requests.csv", ACCIDENTS: "traffic_accidents.csv"}
 RUN_LOG = pa.schema(
     {"run_no": pa.int32(), "merged": pa.bool_()}
     | dict.fromkeys(["records", "changed_rows", "inserted_rows", "table_rows"], pa.int64())
 )
+_DIGEST_HALVES = ("digest_high", "digest_low")
 
 
 def replay_overwrites(table: StoredTable, archive: DataFrame, drop_zone: Folder) -> DataFrame:
@@ -68,23 +70,33 @@ def _overwrite(drop_zone: Folder, entry: str, records: DataFrame, spec: TableSpe
 
 
 def _changes(table: StoredTable, before: Snapshot, after: Snapshot) -> tuple[int, int]:
-    """The rows that changed and that were added, from the months whose files differ.
+    """The rows that changed and that were added, from the months that new extracts wrote to.
 
     An update makes all rows of a key alike, so a changed row is one that no longer occurs.
+    Only a digest of each row is shuffled.
     """
-    months = [month for month, files in after.folders.items() if files != before.folders.get(month)]
+    earlier, merged = (Ledger(each.progress, FILE_ORDER).applied for each in (before, after))
+    written = table.read(snapshot=after).where(F.col("file_id").isin(sorted(merged - earlier)))
+    if not (months := table.partitions_of(written)):
+        return 0, 0
     old, new = (
-        table.read(None if MIXED in months else months, snapshot)
-        .select(*table.spec.columns)
-        .withColumn("is_new", F.lit(snapshot is after))
+        table.read(months, snapshot).select(
+            *_row_digest(table.spec), F.lit(snapshot is after).alias("is_new")
+        )
         for snapshot in (before, after)
     )
     versions = (
         old.union(new)
-        .groupBy(*table.spec.columns)
+        .groupBy(*_DIGEST_HALVES)
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
     changed, added = versions.agg(
         F.sum(F.when(F.col("new") == 0, F.col("old"))), F.sum(F.col("new") - F.col("old"))
     ).first()
     return changed or 0, added or 0
+
+
+def _row_digest(spec: TableSpec) -> list[Column]:
+    """128 bits for a row's values. Hashing skips nulls, so their places are hashed as well."""
+    values = [*map(F.isnull, spec.columns), *spec.columns]
+    return [F.xxhash64(F.lit(half), *values).alias(half) for half in _DIGEST_HALVES]
