@@ -37,3 +37,9 @@ def plan_of(rows) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def rows_read(spark) -> int:
+    """The rows that this session has read from files so far."""
+    source = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem().getSourcesByName("executor")
+    return source.head().metricRegistry().counter("recordsRead").getCount()

load_drift_by_column: compare values in one pass

Symptom: Comparing 1.9 million stored and staged rows read 62.6 million rows.
Evidence: The count of every distinct value was written out and read again for the totals, two joins and two running totals, which wrote and reread sorted copies of their own.
Fix: Sort the counts into ranges once and compare loads with the stored table inside each range. Only the loads' values and one stored total per range are written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1125 -> 587 s, shuffle 3.00 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 0.78 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4292 -> 2165 s, shuffle 13.74 -> 9.25 GB, spill 4.49 -> 0.00 GB, read 19.93 -> 4.59 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1091 -> 634 s, shuffle 2.97 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 0.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -1,19 +1,25 @@
 """How far each column of each staged load lies from the same column of the stored table.
 
 Swapped columns and changed codes pass a positional load, but they shift the shares of values.
+
+The distinct values of both sides are sorted into ranges and compared there, in one pass. After it,
+only the loads' values and one total for each range are left to add up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardwatch.functions.logic import any_of
 from wardwatch.operators.joins import lookup_join
 from wardwatch.operators.running import with_total_before
 from wardwatch.schemas import DOUBLE, TIMESTAMP, Field, TableSpec
 from wardwatch.sources.scratch import leaves_only_its_result, materialize
 
-LOAD_COLUMN = ["load_id", "column_name"]
+LOAD_COLUMN = ["load_id", "column_no"]
+LOAD_RANGE = [*LOAD_COLUMN, "range"]
+VALUE = ["as_string", "as_double", "as_timestamp_ntz"]
 
 
 @leaves_only_its_result
@@ -24,47 +30,41 @@ def column_drift(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataF
     values, and for doubles and timestamps the Kolmogorov-Smirnov distance. Both follow from the
     load's own values, so the stored ones are counted once however many loads there are.
     """
-    cells = F.inline(F.array(*map(_cell, spec.fields)))
+    cells = F.inline(F.array(*(_cell(number, field) for number, field in enumerate(spec.fields))))
     both = stored.select(F.lit(None).cast("bigint").alias("load_id"), cells).union(
         staged.select("load_id", cells)
     )
-    counts = materialize(both.groupBy(*both.columns).agg(F.count("*").alias("rows")))
-    is_stored, filled = F.col("load_id").isNull(), F.col("value").isNotNull()
-    totals = materialize(
-        counts.groupBy(*LOAD_COLUMN).agg(
-            F.sum("rows").alias("load_rows"), _rows_where(filled).alias("filled")
-        )
-    )
-    stored_totals = totals.where(is_stored).select(
-        "column_name",
-        F.col("filled").alias("stored_filled"),
-        (1 - F.col("filled") / F.col("load_rows")).alias("stored_null_share"),
+    counts = both.groupBy(*both.columns).agg(F.count("*").alias("rows"))
+    values = materialize(_compared_in_ranges(counts))
+    is_stored, filled = F.col("load_id").isNull(), F.col("is_filled")
+    totals = values.groupBy(*LOAD_RANGE).agg(
+        F.sum("rows").alias("rows"), _rows_where(filled).alias("filled")
     )
-    sides = totals.where(~is_stored).join(stored_totals, "column_name", "left")
-
-    known = counts.where(is_stored).select("column_name", "value", F.col("rows").alias("stored"))
-    values = counts.where(~is_stored & filled).join(known, ["column_name", "value"], "left")
-    ordered = F.col("column_name").isin([f.name for f in spec.fields if _is_ordered(f)])
-    ranked = values.where(ordered).join(_rows_below(counts.where(ordered & filled)), both.columns)
-    values = values.where(~ordered).unionByName(ranked, allowMissingColumns=True)
+    ranges = materialize(_rows_below(totals))
 
     def excess(in_load: Column, in_store: Column) -> Column:
         return in_load / F.col("filled") - F.try_divide(in_store, F.col("stored_filled"))
 
-    step = excess(F.col("rows"), F.coalesce("stored", F.lit(0)))
-    before = excess(F.col("load_below"), F.col("stored_below"))
+    step = excess(F.col("rows"), F.col("stored"))
+    before = excess(
+        F.col("load_below_range") + F.col("load_below"),
+        F.col("stored_below_range") + F.col("stored_below"),
+    )
+    ordered = F.col("column_no").isin([n for n, f in enumerate(spec.fields) if _is_ordered(f)])
     # A load's shares jump only at its own values, so the widest gap lies at one or just before.
-    widest_gap = F.max(F.greatest(F.abs(before), F.abs(before + step)))
+    widest_gap = F.max(F.when(ordered, F.greatest(F.abs(before), F.abs(before + step))))
     figures = (
-        lookup_join(values, sides, LOAD_COLUMN)
+        lookup_join(values.where(~is_stored & filled), ranges, LOAD_RANGE)
         .groupBy(*LOAD_COLUMN)
         .agg(
-            _rows_where(F.col("stored").isNull()).alias("unseen_rows"),
+            _rows_where(F.col("stored") == 0).alias("unseen_rows"),
             F.coalesce(widest_gap, F.sum((step + F.abs(step)) / 2)).alias("distance"),
         )
     )
+    sides = ranges.select(*LOAD_COLUMN, "load_rows", "filled", "stored_null_share").distinct()
     return sides.join(figures, LOAD_COLUMN, "left").select(
-        *LOAD_COLUMN,
+        "load_id",
+        F.lit(spec.columns)[F.col("column_no")].alias("column_name"),
         "load_rows",
         (F.col("load_rows") - F.col("filled")).alias("null_rows"),
         F.coalesce("unseen_rows", F.lit(0)).alias("unseen_rows"),
@@ -77,33 +77,74 @@ def _is_ordered(field: Field) -> bool:
     return field.type in (DOUBLE, TIMESTAMP)
 
 
-def _cell(field: Field) -> Column:
-    """A column's name, and its value in the slot for its type."""
+def _cell(number: int, field: Field) -> Column:
+    """A column's number, and its value in the slot for its type."""
     slots = {"string": "NULL", "double": "NULL", "timestamp_ntz": "NULL"}
     slots[field.type.simpleString() if _is_ordered(field) else "string"] = field.name
     typed = ", ".join(f"cast({value} AS {kind}) AS as_{kind}" for kind, value in slots.items())
-    value = f"if({field.name} IS NULL, NULL, struct({typed}))"
-    return F.expr(f"struct('{field.name}' AS column_name, {value} AS value)")
+    return F.expr(f"struct({number} AS column_no, {typed})")
 
 
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
 
-def _rows_below(counts: DataFrame) -> DataFrame:
-    """For each value of each load, the rows with a lower one in the load and in the store."""
-    is_stored = F.col("load_id").isNull()
-    weighted = counts.withColumn("stored", F.when(is_stored, F.col("rows")).otherwise(0))
-    in_store = _total_within(weighted, ["column_name"], [F.col("value"), is_stored], "stored")
-    in_loads = in_store.where(~is_stored).withColumnRenamed("below", "stored_below")
-    return _total_within(in_loads, LOAD_COLUMN, [F.col("value")], "rows").select(
-        *LOAD_COLUMN, "value", "stored_below", F.col("below").alias("load_below")
+def _compared_in_ranges(counts: DataFrame) -> DataFrame:
+    """For each value of each load, its ``stored`` rows and both sides' lower ones in its ``range``.
+
+    The non-null stored values of a column and range are summed up in one row. The ranges differ
+    from one evaluation to the next, so write the result before using it twice.
+    """
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        counts.repartitionByRange(tasks, "column_no", *VALUE)
+        .withColumn("range", F.spark_partition_id())
+        # A window would deal the ranges out by their hash, and so give some tasks several.
+        .repartitionById(tasks, "range")
+        .withColumn("is_filled", any_of([F.col(slot).isNotNull() for slot in VALUE]))
+    )
+    is_stored, filled = F.col("load_id").isNull(), F.col("is_filled")
+    first, here, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
+    in_range = Window.partitionBy("range", "column_no").orderBy(*VALUE)
+    stored_rows = _rows_where(is_stored & filled)
+    compared = ranged.withColumns(
+        {
+            "stored": stored_rows.over(in_range.rangeBetween(here, here)),
+            "stored_up_to": stored_rows.over(in_range.rangeBetween(first, here)),
+            "stored_in_range": stored_rows.over(in_range.rowsBetween(first, last)),
+        }
+    )
+    in_load = Window.partitionBy(*LOAD_RANGE).orderBy(*VALUE).rowsBetween(first, here)
+    is_highest = F.col("stored_up_to") == F.col("stored_in_range")
+    return compared.where(~is_stored | ~filled | is_highest).select(
+        *LOAD_RANGE,
+        "is_filled",
+        F.when(is_stored & filled, F.col("stored_in_range")).otherwise(F.col("rows")).alias("rows"),
+        "stored",
+        (F.col("stored_up_to") - F.col("stored")).alias("stored_below"),
+        (_rows_where(filled).over(in_load) - F.col("rows")).alias("load_below"),
     )
 
 
-def _total_within(rows: DataFrame, group: list[str], order: list[Column], amount: str) -> DataFrame:
-    """Add ``below``, the amount before each row in its group, however large the group is."""
-    running = materialize(with_total_before(rows, [*group, *order], amount, "below"))
-    starts = running.groupBy(*group).agg(F.min("below").alias("start"))
-    joined = lookup_join(running, starts, group)
-    return joined.withColumn("below", F.col("below") - F.col("start")).drop("start")
+def _rows_below(totals: DataFrame) -> DataFrame:
+    """For each range of each load, both sides' rows in lower ranges and in the whole column."""
+    is_stored = F.col("load_id").isNull()
+    weighted = totals.withColumn("stored", F.when(is_stored, F.col("filled")).otherwise(0))
+    order = ["column_no", "range", is_stored]
+    running = materialize(with_total_before(weighted, order, "stored", "below"))
+    columns = running.groupBy("column_no").agg(
+        F.min("below").alias("start"),
+        F.sum("stored").alias("stored_filled"),
+        (1 - F.try_divide(F.sum("stored"), _rows_where(is_stored))).alias("stored_null_share"),
+    )
+    load = Window.partitionBy(*LOAD_COLUMN)
+    in_loads = running.where(~is_stored).join(F.broadcast(columns), "column_no")
+    return in_loads.select(
+        *LOAD_RANGE,
+        (F.sum("filled").over(load.orderBy("range")) - F.col("filled")).alias("load_below_range"),
+        (F.col("below") - F.col("start")).alias("stored_below_range"),
+        F.sum("rows").over(load).alias("load_rows"),
+        F.sum("filled").over(load).alias("filled"),
+        "stored_filled",
+        "stored_null_share",
+    )
