@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -74,7 +74,7 @@ def gathering_join(
     key. ``label`` is a text that follows from the key, is never null and has few values.
     """
     per_task = ROWS_PER_FILE.of(rows.sparkSession)
-    counts = dict(sorted(rows.groupBy(label).count().collect()))
+    counts, seen = _labels_and_seen_keys(rows, on, label)
     edges = list(accumulate((math.ceil(n / per_task) for n in counts.values()), initial=0))
     number = F.array_position(F.lit(list(counts)).cast("array<string>"), label).cast("int")
     first_task, end_task = F.get(F.lit(edges), number - 1), F.get(F.lit(edges), number)
@@ -84,7 +84,7 @@ def gathering_join(
     )
     values = F.struct(*(column(name) for name in lookup.columns if name not in on))
     offers = lookup.where(all_filled(on) & (number > 0)).select(*on, values.alias(offer))
-    sliced, offers = salted(rows, offers, on, salt)
+    sliced, offers = salted(rows, offers, on, salt, seen)
     own_task = first_task + F.pmod(F.xxhash64(*on, salt), end_task - first_task)
     # A join would shuffle by its keys again. A window accepts the rows where they are.
     offer_first = Window.partitionBy(task, *on, salt).orderBy(F.isnull(offer))
@@ -137,12 +137,20 @@ def _value_bytes(value: Column, kind: DataType) -> Column | int:
 
 
 def salted(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], salt: str
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    salt: str,
+    seen: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Put each row in one slice of its key, and each partner in all of them."""
+    """Put each row in one slice of its key, and each partner in all of them.
+
+    A caller that already has the rows' :func:`_seen_keys` saves a scan by passing them as ``seen``.
+    """
     key, count = (unused_name(stem, rows, partners) for stem in ("key", "slices"))
     fingerprint = F.xxhash64(*on)
-    hot_keys = materialize(_hot_keys(rows.select(fingerprint.alias("_key")))).toDF(key, count)
+    seen = _seen_keys(rows, on) if seen is None else seen
+    hot_keys = materialize(_hot_keys(seen)).toDF(key, count)
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
         counted = side.withColumn(key, fingerprint).join(F.broadcast(hot_keys), key, "left")
@@ -159,7 +167,7 @@ def with_slice(rows: DataFrame, on: Sequence[str], salt: str, keys: DataFrame) -
     Only ``keys`` is read before this returns, so the rows may be costly to compute.
     """
     key, count = (unused_name(stem, rows) for stem in ("key", "slices"))
-    hot_keys = materialize(_hot_keys(keys.select(F.xxhash64(*on).alias("_key")))).toDF(key, count)
+    hot_keys = materialize(_hot_keys(_seen_keys(keys, on))).toDF(key, count)
     counted = rows.withColumn(key, F.xxhash64(*on)).join(F.broadcast(hot_keys), key, "left")
     return counted.withColumn(salt, _own_slice(rows, F.col(count))).drop(key, count)
 
@@ -175,15 +183,33 @@ def _own_slice(rows: DataFrame, slices: Column) -> Column:
     return F.pmod(F.xxhash64(F.spark_partition_id(), *plain_values), slices)
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
+def _share_seen(spark: SparkSession) -> float:
+    return min(ROWS_SEEN_PER_SLICE / ROWS_PER_SLICE.of(spark), 1.0)
+
+
+def _seen_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``count`` of each key's fingerprint among the rows that key sizes are estimated from."""
+    keys = rows.select(F.xxhash64(*on).alias("_key"))
+    return keys.sample(fraction=_share_seen(rows.sparkSession), seed=0).groupBy("_key").count()
+
+
+def _labels_and_seen_keys(
+    rows: DataFrame, on: Sequence[str], label: Column
+) -> tuple[dict[str, int], DataFrame]:
+    """The exact number of rows of each label, and :func:`_seen_keys` from the same scan."""
+    key = F.when(F.rand(seed=0) < _share_seen(rows.sparkSession), F.xxhash64(*on))
+    marked = rows.select(label.alias("label"), key.alias("_key"))
+    tally = materialize(marked.groupBy("label", "_key").count())
+    seen = tally.dropna(subset="_key").groupBy("_key").agg(F.sum("count").alias("count"))
+    return dict(sorted(tally.groupBy("label").sum("count").collect())), seen
+
+
+def _hot_keys(seen: DataFrame) -> DataFrame:
     """The keys that need several ``_slices``. A poor estimate costs balance, never a row."""
-    per_slice = ROWS_PER_SLICE.of(keys.sparkSession)
-    seen_per_slice = min(ROWS_SEEN_PER_SLICE, per_slice)
-    slices = F.least(F.ceil(F.count("*") / seen_per_slice), F.lit(MOST_SLICES))
+    seen_per_slice = min(ROWS_SEEN_PER_SLICE, ROWS_PER_SLICE.of(seen.sparkSession))
+    slices = F.least(F.ceil(F.col("count") / seen_per_slice), F.lit(MOST_SLICES))
     return (
-        keys.sample(fraction=seen_per_slice / per_slice, seed=0)
-        .groupBy("_key")
-        .agg(slices.alias("_slices"))
+        seen.select("_key", slices.alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"))
         .limit(MOST_HOT_KEYS)

@@ -17,6 +17,9 @@ from wardwatch.operators.joins import fits_broadcast, gathering_join, lookup_joi
 from wardwatch.operators.ranking import latest_per_key
 from wardwatch.sources.scratch import materialize
 
+# Marks the last versions whose key is stored. It is null for all others.
+MATCHED = "_matched"
+
 
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
@@ -31,18 +34,37 @@ def upsert(
     return updated.unionByName(_unmatched(versions, stored, key), allowMissingColumns=True)
 
 
-def last_versions(incoming: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The incoming rows that no later one supersedes."""
+def last_versions(
+    incoming: DataFrame, key: Sequence[str], order: Sequence[str], stored: DataFrame | None = None
+) -> DataFrame:
+    """The incoming rows that no later one supersedes.
+
+    Given ``stored``, those that update it are marked while the rows are still shuffled by key.
+    :func:`upsert_for_writing` then joins only these, and adds the others without a further search.
+    """
     keyed = all_filled(key)
-    return latest_per_key(incoming.where(keyed), key, order).union(incoming.where(~keyed))
+    latest = latest_per_key(incoming.where(keyed), key, order)
+    if stored is not None:
+        # With texts last, as ``latest_per_key`` groups them, the join can reuse both shuffles.
+        key = sorted(key, key=lambda name: dict(stored.dtypes)[name] == "string")
+        known = stored.select(*key).distinct().withColumn(MATCHED, F.lit(True))
+        latest = latest.join(known, key, "left")
+    return latest.unionByName(incoming.where(~keyed), allowMissingColumns=True)
 
 
 def upsert_for_writing(
-    stored: DataFrame, versions: DataFrame, key: Sequence[str], order: Sequence[str], label: Column
+    stored: DataFrame,
+    versions: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    label: Column,
+    may_match: Column | bool = True,
 ) -> tuple[DataFrame, DataFrame | None]:
     """:func:`upsert` of :func:`last_versions`, in the parts of :func:`overwrite_for_writing`."""
-    winners, added = versions.where(all_filled(key)), _unmatched(versions, stored, key)
-    scattered, gathered = overwrite_for_writing(stored, winners, key, order, label)
+    updates = F.col(MATCHED) if MATCHED in versions.columns else all_filled(key)
+    winners = versions.where(updates).drop(MATCHED)
+    added = _unmatched(versions, stored.where(F.lit(may_match)), key)
+    scattered, gathered = overwrite_for_writing(stored, winners, key, order, label, may_match)
     return scattered.unionByName(added, allowMissingColumns=True), gathered
 
 
@@ -74,19 +96,26 @@ def overwrite_matches(
 
 
 def overwrite_for_writing(
-    stored: DataFrame, winners: DataFrame, key: Sequence[str], order: Sequence[str], label: Column
+    stored: DataFrame,
+    winners: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    label: Column,
+    may_match: Column | bool = True,
 ) -> tuple[DataFrame, DataFrame | None]:
     """:func:`overwrite_matches` in two parts: rows that lie anywhere, and any gathered ones.
 
     Stored rows that have to be shuffled to meet their winners come out gathered by ``label``, so a
-    write by that label need not shuffle them again.
+    write by that label need not shuffle them again. ``may_match``, which is never null, is false
+    for stored rows that are known to have no winner. These go around that shuffle.
     """
     winners = _as_new(winners, key)
     if fits_broadcast(winners):
         joined = stored.join(F.broadcast(winners), list(key), "left")
         return _overwritten(stored, joined, order), None
-    gathered = _overwritten(stored, gathering_join(stored, winners, key, label), order)
-    return gathered.limit(0), gathered
+    candidates, others = stored.where(F.lit(may_match)), stored.where(~F.lit(may_match))
+    gathered = _overwritten(stored, gathering_join(candidates, winners, key, label), order)
+    return gathered.limit(0).unionByName(others, allowMissingColumns=True), gathered
 
 
 def with_winner(stored: DataFrame, winners: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -117,6 +146,8 @@ def _overwritten(stored: DataFrame, joined: DataFrame, order: Sequence[str]) ->
 
 def _unmatched(versions: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows with a null in their key go around the join, so both its sides hold each key once."""
+    if MATCHED in versions.columns:
+        return versions.where(F.isnull(MATCHED)).drop(MATCHED)
     keyed = all_filled(key)
     unknown = versions.where(keyed).join(stored.select(*key).distinct(), list(key), "left_anti")
     return unknown.unionByName(versions.where(~keyed))

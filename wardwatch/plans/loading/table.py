@@ -12,7 +12,13 @@ from wardwatch.plans.loading.ledger import Ledger
 from wardwatch.plans.loading.validation import Deliveries
 from wardwatch.schemas import FILE_ORDER, LOAD_ORDER, TableSpec
 from wardwatch.sources.scratch import materialize
-from wardwatch.sources.snapshots import MOST_FOLDERS, NULL_PARTITION, SnapshotTable, Transaction
+from wardwatch.sources.snapshots import (
+    MIXED,
+    MOST_FOLDERS,
+    NULL_PARTITION,
+    SnapshotTable,
+    Transaction,
+)
 
 
 class StoredTable(SnapshotTable):
@@ -73,8 +79,9 @@ class StoredTable(SnapshotTable):
         """
         months = self.partitions_of(incoming) if months is None else months
         if months:
-            versions = materialize(last_versions(incoming, self.spec.key, order))
-            self.rewrite(change, months - {NULL_PARTITION}, versions, order)
+            dated = months - {NULL_PARTITION}
+            versions = last_versions(incoming, self.spec.key, order, change.read(dated))
+            self.rewrite(change, dated, materialize(versions), order)
             change.compact(MOST_FOLDERS)
         change.lay_out()
 
@@ -85,10 +92,16 @@ class StoredTable(SnapshotTable):
         versions: DataFrame,
         order: Sequence[str],
     ) -> None:
-        """Write the months anew with the last versions upserted, shuffling stored rows once."""
-        stored, key = change.read(months), self.spec.key
-        rows, gathered = upsert_for_writing(stored, versions, key, order, self.partition)
-        change.replace(rows, months, gathered)
+        """Write the months anew with the last versions upserted, shuffling stored rows once.
+
+        Files that are not laid out by month go as a whole. They are merged as a whole too, so that
+        a broadcast join reads them once for these months and all others.
+        """
+        laid_out = MIXED not in change.snapshot.folders
+        replaced, may_match = (months, True) if laid_out else (None, self.falls_in(months))
+        stored, key = change.read(replaced), self.spec.key
+        rows, gathered = upsert_for_writing(stored, versions, key, order, self.partition, may_match)
+        change.replace(rows, replaced, gathered)
 
     def lay_out(self) -> None:
         """Make the table independent of the data that it started from."""
