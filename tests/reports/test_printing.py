@@ -1,6 +1,9 @@
 """Printed reports are whole."""
 
-from wardwatch.plans.reports.delivery import print_in_pages
+import pytest
+
+from tests.support.session import rows_read
+from wardwatch.plans.reports.delivery import REPORTS, print_in_pages, print_reports
 
 
 def test_every_row_is_printed_in_order_under_a_heading_for_each_page(spark, capsys):
@@ -9,3 +12,16 @@ def test_every_row_is_printed_in_order_under_a_heading_for_each_page(spark, caps
     lines = [line.replace(" ", "") for line in capsys.readouterr().out.splitlines()]
     assert [line for line in lines if "NULL" in line] == [f"|{n}|NULL|" for n in range(600)]
     assert (lines[0], lines.count("|id|name|")) == ("Title", 2)
+
+
+@pytest.mark.parametrize(("files", "scans"), [(1, 1), (3, 2)])
+def test_only_reports_of_several_splits_are_read_twice(spark, tmp_path, capsys, files, scans):
+    columns = sorted({name for report in REPORTS for name in report.order})
+    values = (f"nullif(id * 7 % 30, 0) AS {name}" for name in columns)
+    spark.range(30, numPartitions=files).selectExpr(*values).write.parquet(f"{tmp_path}/report")
+    rows, before = spark.read.parquet(f"{tmp_path}/report"), rows_read(spark)
+    print_reports({report.name: rows for report in REPORTS})
+    assert rows_read(spark) - before == scans * 30 * len(REPORTS)
+    cells = [line.split()[1] for line in capsys.readouterr().out.splitlines() if "|" in line]
+    printed = [cell for cell in cells if cell == "NULL" or cell.isdigit()]
+    assert printed == ["NULL", *map(str, range(1, 30))] * len(REPORTS)

@@ -120,7 +120,11 @@ def print_reports(reports: dict[str, DataFrame]) -> None:
     """Print every row of the delivered reports, fetching one partition at a time."""
 
     def sorted_rows(report: Report) -> Iterator[Row]:
-        return reports[report.name].orderBy(*report.order).toLocalIterator()
+        rows = reports[report.name]
+        if rows.rdd.getNumPartitions() == 1:
+            # Told that one task reads all rows, Spark sorts without a second scan or a shuffle.
+            rows = rows.coalesce(1)
+        return rows.orderBy(*report.order).toLocalIterator()
 
     # Asking for an iterator already runs the sort's shuffle, so the ten sorts overlap.
     spark = reports[REPORTS[0].name].sparkSession
