@@ -3,6 +3,7 @@
 from hashlib import sha512
 
 from tests.support.rows import at, to_csv, write_tables
+from tests.support.session import rows_read
 from wardwatch.plans.loading import reload
 from wardwatch.plans.loading.inputs import stored_table
 from wardwatch.schemas import REQUESTS
@@ -53,3 +54,15 @@ def test_only_rows_whose_values_differ_count_as_changed(spark, tmp_path):
     stored += [request("zero", latitude=-0.0), request("elsewhere", "2020-01-01")]
     runs = replay(spark, tmp_path, stored + alike, sent + alike, [request("twice", topic="y")])
     assert runs == [(1, True, 6, 3, 1, 9), (2, True, 7, 2, 1, 10), (3, False, 7, 0, 0, 10)]
+
+
+def test_untouched_months_are_counted_once_and_null_keys_each_time_they_come(spark, tmp_path):
+    untouched = [request(str(number), "2020-01-01") for number in range(5000)]
+    keyless = [request(None), {"case_summary": "undated"}]
+    stored = [*untouched, request("twice"), request("twice"), *keyless]
+    files = [request("twice", topic="x"), *keyless], [request("new", "2024-04-01")] * 2
+    before = rows_read(spark)
+    runs = replay(spark, tmp_path, stored, *files)
+    # The first run reads them for their keys, to lay them out, to compare and to count.
+    assert rows_read(spark) - before < 5 * len(untouched)
+    assert runs == [(1, True, 3, 2, 2, 5006), (2, True, 5, 0, 3, 5009), (3, False, 5, 0, 0, 5009)]

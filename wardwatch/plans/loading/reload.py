@@ -15,7 +15,7 @@ from wardwatch.schemas import ACCIDENTS, FILE_ORDER, REQUESTS, TableSpec
 from wardwatch.sources.extracts import unpack_archive
 from wardwatch.sources.folders import Folder, unique_name
 from wardwatch.sources.scratch import materialize, scratch_scope
-from wardwatch.sources.snapshots import Snapshot
+from wardwatch.sources.snapshots import MIXED, Snapshot
 
 EXTRACT_NAMES = {REQUESTS: "311_service_requests.csv", ACCIDENTS: "traffic_accidents.csv"}
 RUN_LOG = pa.schema(
@@ -32,6 +32,7 @@ def replay_overwrites(table: StoredTable, archive: DataFrame, drop_zone: Folder)
     extract lies in its ``landing``, and the versions that are overwritten move out beside that.
     """
     spark, name, runs = table.spark, EXTRACT_NAMES[table.spec], []
+    counted, table_rows = None, 0
     with scratch_scope(spark):
         records = _good_records(archive, table.spec)
         earlier_half = records.where(F.col("file_id") < _middle_file(archive))
@@ -39,8 +40,12 @@ def replay_overwrites(table: StoredTable, archive: DataFrame, drop_zone: Folder)
             _overwrite(drop_zone, f"landing/{name}", content, table.spec)
             before = table.snapshot()
             outcome = merge_landing(table, f"{drop_zone.path}/landing", pattern=name)
-            figures = _changes(table, before, table.snapshot())
-            values = (run_no, bool(outcome.merged), outcome.records, *figures, table.rows().count())
+            after = table.snapshot()
+            changed, inserted = _changes(table, before, after)
+            # Files never change, so the months that this run left alone need no second count.
+            table_rows = table_rows + inserted if before == counted else table.rows().count()
+            counted = after
+            values = (run_no, bool(outcome.merged), outcome.records, changed, inserted, table_rows)
             runs.append(dict(zip(RUN_LOG.names, values)))
     return spark.createDataFrame(pa.Table.from_pylist(runs, RUN_LOG))
 
@@ -75,9 +80,7 @@ def _changes(table: StoredTable, before: Snapshot, after: Snapshot) -> tuple[int
     An update makes all rows of a key alike, so a changed row is one that no longer occurs.
     Only a digest of each row is shuffled.
     """
-    earlier, merged = (Ledger(each.progress, FILE_ORDER).applied for each in (before, after))
-    written = table.read(snapshot=after).where(F.col("file_id").isin(sorted(merged - earlier)))
-    if not (months := table.partitions_of(written)):
+    if not (months := _written_months(table, before, after)):
         return 0, 0
     old, new = (
         table.read(months, snapshot).select(
@@ -96,6 +99,15 @@ def _changes(table: StoredTable, before: Snapshot, after: Snapshot) -> tuple[int
     return changed or 0, added or 0
 
 
+def _written_months(table: StoredTable, before: Snapshot, after: Snapshot) -> set[str]:
+    """The months with new folders. A first merge renews all, so there the rows' stamps tell."""
+    if MIXED not in before.folders:
+        return {month for month, now in after.folders.items() if now != before.folders.get(month)}
+    earlier, merged = (Ledger(each.progress, FILE_ORDER).applied for each in (before, after))
+    written = table.read(snapshot=after).where(F.col("file_id").isin(sorted(merged - earlier)))
+    return table.partitions_of(written)
+
+
 def _row_digest(spec: TableSpec) -> list[Column]:
     """128 bits for a row's values. Hashing skips nulls, so their places are hashed as well."""
     values = [*map(F.isnull, spec.columns), *spec.columns]
