@@ -130,21 +130,29 @@ def _rows_below(totals: DataFrame) -> DataFrame:
     """For each range of each load, both sides' rows in lower ranges and in the whole column."""
     is_stored = F.col("load_id").isNull()
     weighted = totals.withColumn("stored", F.when(is_stored, F.col("filled")).otherwise(0))
-    order = ["column_no", "range", is_stored]
-    running = materialize(with_total_before(weighted, order, "stored", "below"))
-    columns = running.groupBy("column_no").agg(
-        F.min("below").alias("start"),
+    of_column = [
         F.sum("stored").alias("stored_filled"),
         (1 - F.try_divide(F.sum("stored"), _rows_where(is_stored))).alias("stored_null_share"),
-    )
+    ]
+    order = [F.col("range"), is_stored]
+    in_store = _total_within(weighted, ["column_no"], order, "stored", of_column)
     load = Window.partitionBy(*LOAD_COLUMN)
-    in_loads = running.where(~is_stored).join(F.broadcast(columns), "column_no")
-    return in_loads.select(
+    return in_store.where(~is_stored).select(
         *LOAD_RANGE,
         (F.sum("filled").over(load.orderBy("range")) - F.col("filled")).alias("load_below_range"),
-        (F.col("below") - F.col("start")).alias("stored_below_range"),
+        F.col("below").alias("stored_below_range"),
         F.sum("rows").over(load).alias("load_rows"),
         F.sum("filled").over(load).alias("filled"),
         "stored_filled",
         "stored_null_share",
     )
+
+
+def _total_within(
+    rows: DataFrame, group: list[str], order: list[Column], amount: str, figures: list[Column]
+) -> DataFrame:
+    """Add ``below``, the amount before each row in its group, and the group's ``figures``."""
+    running = materialize(with_total_before(rows, [*group, *order], amount, "below"))
+    starts = running.groupBy(*group).agg(F.min("below").alias("start"), *figures)
+    joined = lookup_join(running, starts, group)
+    return joined.withColumn("below", F.col("below") - F.col("start")).drop("start")
