@@ -45,7 +45,7 @@ def records_of_lines(lines: DataFrame, numbers: DataFrame, most_line_breaks: int
     lines = lines.withColumns(
         {"split": F.xxhash64("path", "offset", "length"), "line": F.col("line").cast("binary")}
     )
-    summaries = materialize(_summaries(lines, most_line_breaks))
+    summaries = _summaries(lines, most_line_breaks)
     splits = materialize(_in_context(summaries.join(numbers, "extract", "left")))
     file = ["file_id", "header_line", "crlf"]
 
@@ -119,13 +119,13 @@ def _in_context(splits: DataFrame) -> DataFrame:
 def _loose_lines(splits: DataFrame, columns: list[str]) -> DataFrame:
     """A ``seam`` is the tail of a settled split and the heads up to the next settled one."""
     after_tail = F.col("settled_so_far")
-    seams = {"head": after_tail - F.col("settled").cast("int"), "tail": after_tail}
-    heads, tails = (
-        splits.select(F.xxhash64("path", n).alias("seam"), *columns, "lines_before", F.inline(end))
-        for end, n in seams.items()
+    before_head = after_tail - F.col("settled").cast("int")
+    ends = F.stack(F.lit(2), before_head, "head", after_tail, "tail").alias("seam_no", "loose")
+    loose = splits.select("path", *columns, "lines_before", ends).select(
+        F.xxhash64("path", "seam_no").alias("seam"), *columns, "lines_before", F.inline("loose")
     )
     in_extract = F.col("lines_before") + F.col("line_no")
-    return heads.union(tails).withColumn("line_no", in_extract).drop("lines_before")
+    return loose.withColumn("line_no", in_extract).drop("lines_before")
 
 
 def _per_run(
