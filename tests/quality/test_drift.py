@@ -41,3 +41,14 @@ def test_nulls_repeats_and_odd_values_in_any_number_of_ranges(spark, tmp_path, r
     data_dir = write_tables(tmp_path, service_requests=stored, staged_requests=staged)
     with configured(spark, {"spark.sql.shuffle.partitions": ranges}):
         assert_matches_sql(jobs.load_drift_by_column(spark, data_dir), sql.LOAD_DRIFT, data_dir)
+
+
+def test_runs_of_unseen_values_are_not_read_again(spark, tmp_path):
+    stored = [{"latitude": n * 1000.0, "topic": str(n * 1000)} for n in range(1, 6)] * 2 + [{}]
+    sent = [{"latitude": float(n), "topic": str(n)} for n in range(5000)] * 2 + [{}, {}]
+    staged = [{"load_id": n % 2, "row_id": n, **row} for n, row in enumerate(sent)]
+    data_dir = write_tables(tmp_path, service_requests=stored, staged_requests=staged)
+    before = rows_read(spark)
+    drifts = jobs.load_drift_by_column(spark, data_dir)
+    assert rows_read(spark) - before < 2 * len(staged)
+    assert_matches_sql(drifts, sql.LOAD_DRIFT, data_dir)

load_drift_by_column: reread fewer intermediate results

Symptom: Comparing 189,000 stored and staged rows read 454,814 rows in 26 scans.
Evidence: Each of the loads' distinct values was written and read twice. The totals per range were then written again and scanned for three joins.
Fix: Keep one row for each run of values that the stored column lacks, which gives the same distances. Take column totals from a window, and null counts from the aggregation that finds the distance.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1125 -> 587 s, shuffle 3.00 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 0.78 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4292 -> 2165 s, shuffle 13.74 -> 9.25 GB, spill 4.49 -> 0.00 GB, read 19.93 -> 4.59 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1091 -> 634 s, shuffle 2.97 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 0.77 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -43,7 +43,8 @@ def column_drift(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataF
     ranges = materialize(_rows_below(totals))
 
     def excess(in_load: Column, in_store: Column) -> Column:
-        return in_load / F.col("filled") - F.try_divide(in_store, F.col("stored_filled"))
+        stored_share = F.try_divide(in_store, F.col("stored_filled"))
+        return F.when(filled, in_load / F.col("filled") - stored_share)
 
     step = excess(F.col("rows"), F.col("stored"))
     before = excess(
@@ -54,20 +55,19 @@ def column_drift(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataF
     # A load's shares jump only at its own values, so the widest gap lies at one or just before.
     widest_gap = F.max(F.when(ordered, F.greatest(F.abs(before), F.abs(before + step))))
     figures = (
-        lookup_join(values.where(~is_stored & filled), ranges, LOAD_RANGE)
-        .groupBy(*LOAD_COLUMN)
+        lookup_join(values.where(~is_stored), ranges, LOAD_RANGE)
+        .groupBy(*LOAD_COLUMN, "load_rows", "filled", "stored_null_share")
         .agg(
-            _rows_where(F.col("stored") == 0).alias("unseen_rows"),
+            _rows_where(filled & (F.col("stored") == 0)).alias("unseen_rows"),
             F.coalesce(widest_gap, F.sum((step + F.abs(step)) / 2)).alias("distance"),
         )
     )
-    sides = ranges.select(*LOAD_COLUMN, "load_rows", "filled", "stored_null_share").distinct()
-    return sides.join(figures, LOAD_COLUMN, "left").select(
+    return figures.select(
         "load_id",
         F.lit(spec.columns)[F.col("column_no")].alias("column_name"),
         "load_rows",
         (F.col("load_rows") - F.col("filled")).alias("null_rows"),
-        F.coalesce("unseen_rows", F.lit(0)).alias("unseen_rows"),
+        "unseen_rows",
         "stored_null_share",
         F.when(F.col("distance") > 1, 1.0).otherwise(F.col("distance")).alias("distance"),
     )
@@ -92,8 +92,9 @@ def _rows_where(condition: Column) -> Column:
 def _compared_in_ranges(counts: DataFrame) -> DataFrame:
     """For each value of each load, its ``stored`` rows and both sides' lower ones in its ``range``.
 
-    The non-null stored values of a column and range are summed up in one row. The ranges differ
-    from one evaluation to the next, so write the result before using it twice.
+    The non-null stored values of a column and range are summed up in one row, and so is each run of
+    a load's unseen values. The ranges differ from one evaluation to the next, so write the result
+    before using it twice.
     """
     tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -114,29 +115,57 @@ def _compared_in_ranges(counts: DataFrame) -> DataFrame:
             "stored_in_range": stored_rows.over(in_range.rowsBetween(first, last)),
         }
     )
-    in_load = Window.partitionBy(*LOAD_RANGE).orderBy(*VALUE).rowsBetween(first, here)
     is_highest = F.col("stored_up_to") == F.col("stored_in_range")
-    return compared.where(~is_stored | ~filled | is_highest).select(
+    kept = compared.where(~is_stored | ~filled | is_highest).withColumn(
+        "stored_below", F.col("stored_up_to") - F.col("stored")
+    )
+    return _fold_unseen_runs(kept).select(
         *LOAD_RANGE,
         "is_filled",
         F.when(is_stored & filled, F.col("stored_in_range")).otherwise(F.col("rows")).alias("rows"),
         "stored",
-        (F.col("stored_up_to") - F.col("stored")).alias("stored_below"),
-        (_rows_where(filled).over(in_load) - F.col("rows")).alias("load_below"),
+        "stored_below",
+        "load_below",
     )
 
 
+def _fold_unseen_runs(values: DataFrame) -> DataFrame:
+    """Sum up in one row the values of a load that lie between two neighbouring stored ones.
+
+    Along such a run only the load's share grows, so both distances are those of a single value.
+    ``load_below`` counts the load's non-null rows before each remaining row, within its range.
+    """
+    filled = F.col("is_filled")
+    in_load = Window.partitionBy(*LOAD_RANGE).orderBy(*VALUE)
+    so_far = in_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    none_stored = F.lead("stored_up_to").over(in_load).eqNullSafe(F.col("stored_below"))
+    run_ends = values.withColumns(
+        {
+            "load_up_to": _rows_where(filled).over(so_far),
+            "goes_on": F.col("load_id").isNotNull() & filled & none_stored,
+        }
+    ).where(~F.col("goes_on"))
+    runs = run_ends.withColumn("load_below", F.lag("load_up_to", default=0).over(in_load))
+    in_run = F.col("load_up_to") - F.col("load_below")
+    return runs.withColumn("rows", F.when(filled, in_run).otherwise(F.col("rows")))
+
+
 def _rows_below(totals: DataFrame) -> DataFrame:
-    """For each range of each load, both sides' rows in lower ranges and in the whole column."""
+    """For each range of each load, both sides' rows in lower ranges and in the whole column.
+
+    A column has at most one total for each load and range, however many rows these hold.
+    """
     is_stored = F.col("load_id").isNull()
     weighted = totals.withColumn("stored", F.when(is_stored, F.col("filled")).otherwise(0))
+    column = Window.partitionBy("column_no")
+    stored_filled, stored_rows = F.sum("stored").over(column), _rows_where(is_stored).over(column)
     of_column = [
-        F.sum("stored").alias("stored_filled"),
-        (1 - F.try_divide(F.sum("stored"), _rows_where(is_stored))).alias("stored_null_share"),
+        stored_filled.alias("stored_filled"),
+        (1 - F.try_divide(stored_filled, stored_rows)).alias("stored_null_share"),
     ]
     order = [F.col("range"), is_stored]
     in_store = _total_within(weighted, ["column_no"], order, "stored", of_column)
-    load = Window.partitionBy(*LOAD_COLUMN)
+    load = Window.partitionBy("column_no", "load_id")
     return in_store.where(~is_stored).select(
         *LOAD_RANGE,
         (F.sum("filled").over(load.orderBy("range")) - F.col("filled")).alias("load_below_range"),
@@ -151,8 +180,9 @@ def _rows_below(totals: DataFrame) -> DataFrame:
 def _total_within(
     rows: DataFrame, group: list[str], order: list[Column], amount: str, figures: list[Column]
 ) -> DataFrame:
-    """Add ``below``, the amount before each row in its group, and the group's ``figures``."""
-    running = materialize(with_total_before(rows, [*group, *order], amount, "below"))
-    starts = running.groupBy(*group).agg(F.min("below").alias("start"), *figures)
-    joined = lookup_join(running, starts, group)
-    return joined.withColumn("below", F.col("below") - F.col("start")).drop("start")
+    """Add ``below``, the amount before each row in its group, and the window ``figures``."""
+    running = with_total_before(rows, [*group, *order], amount, "before")
+    below = F.col("before") - F.min("before").over(Window.partitionBy(*group))
+    # One sort serves the windows over a group and the later ones over each of its loads.
+    by_load = running.repartition(*group).sortWithinPartitions(*group, "load_id", "range")
+    return by_load.select(*rows.columns, below.alias("below"), *figures)
