@@ -12,20 +12,26 @@ from pyspark.sql import functions as F
 from wardwatch.operators.parallel import side_by_side
 from wardwatch.operators.stacking import stack
 from wardwatch.plans.reports import standard
-from wardwatch.plans.reports.tallies import accident_tally, condense, request_tally
+from wardwatch.plans.reports.tallies import GRAIN, accident_tally, at_grain, condense, request_tally
 from wardwatch.sources.scratch import materialize, scratch_scope
 from wardwatch.sources.snapshots import publish
 
 PREVIEW_ROWS = 20
 ROWS_PER_PAGE = 500
 
+BY_SEASON = ("name", "season", "logged_season", "created_season", "offense_type_id")
+BY_DAY = ("month_day",)
+BY_NAME_AND_DAY = ("name", "month_day")
+GRAINS = (BY_SEASON, BY_DAY, BY_NAME_AND_DAY)
+
 
 @dataclass(frozen=True)
 class Report:
-    """A standard report, the tallies that it takes, and how it is printed."""
+    """A standard report, the tallies that it takes and at which grain, and how it is printed."""
 
     build: Callable[..., DataFrame]
     tallies: tuple[str, ...]
+    grain: tuple[str, ...]
     title: str
     order: tuple[str, ...]
 
@@ -38,60 +44,70 @@ REPORTS = (
     Report(
         standard.accidents_per_season,
         tallies=("accidents",),
+        grain=BY_SEASON,
         title="Accidents by season",
         order=("season",),
     ),
     Report(
         standard.accidents_per_season_type,
         tallies=("accidents",),
+        grain=BY_SEASON,
         title="Accidents by offense type and season",
         order=("offense_type_id", "season"),
     ),
     Report(
         standard.max_accident_neighborhood_per_type,
         tallies=("accidents",),
+        grain=BY_SEASON,
         title="Hardest-hit neighborhood for each offense type",
         order=("offense_type_id",),
     ),
     Report(
         standard.avg_response_per_neighborhood,
         tallies=("requests",),
+        grain=BY_SEASON,
         title="Days to close a request, by neighborhood",
         order=("neighborhood",),
     ),
     Report(
         standard.avg_response_per_season,
         tallies=("requests",),
+        grain=BY_SEASON,
         title="Days to close a request, by season",
         order=("season",),
     ),
     Report(
         standard.avg_response_per_season_neighborhood,
         tallies=("requests",),
+        grain=BY_SEASON,
         title="Days to close a request, by neighborhood and season",
         order=("neighborhood", "season"),
     ),
     Report(
         standard.incident_volume_rank,
         tallies=("requests", "accidents"),
+        grain=BY_DAY,
         title="Days of the year, busiest first",
         order=("rank",),
     ),
     Report(
         standard.top_day_by_neighborhood,
         tallies=("requests", "accidents"),
+        grain=BY_NAME_AND_DAY,
         title="Busiest day in each neighborhood",
         order=("neighborhood",),
     ),
     Report(
         standard.bottom_day_by_neighborhood,
         tallies=("requests", "accidents"),
+        grain=BY_NAME_AND_DAY,
         title="Quietest day in each neighborhood",
         order=("neighborhood",),
     ),
     Report(
         standard.neighborhood_count,
         tallies=("requests",),
+        grain=BY_SEASON,
         title="Neighborhood names in requests, plus one",
         order=("n",),
     ),
@@ -102,14 +118,20 @@ def deliver_reports(requests: DataFrame, accidents: DataFrame, folder: str) -> d
     """Write each standard report to ``<folder>/<name>`` and return them as read back.
 
     Each table is scanned once, so all reports see the same state of it, even in a live database.
+    A report then reads only the folder with the sums at its own grain.
     """
+
+    def summed(tally: DataFrame) -> DataFrame:
+        # Rebalancing gives each grain few files, and keeps the write's sort out of the aggregation.
+        return materialize(condense(tally, GRAINS).hint("rebalance", GRAIN), partition_by=GRAIN)
+
     spark = requests.sparkSession
     with scratch_scope(spark):
-        condensed = [condense(request_tally(requests)), condense(accident_tally(accidents))]
-        tallies = dict(zip(("requests", "accidents"), side_by_side(spark, materialize, condensed)))
+        sums = side_by_side(spark, summed, [request_tally(requests), accident_tally(accidents)])
+        tallies = dict(zip(("requests", "accidents"), sums))
 
         def write(report: Report) -> DataFrame:
-            rows = report.build(*(tallies[name] for name in report.tallies))
+            rows = report.build(*(at_grain(tallies[name], report.grain) for name in report.tallies))
             return publish(rows, f"{folder}/{report.name}")
 
         written = side_by_side(spark, write, REPORTS)

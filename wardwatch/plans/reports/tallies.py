@@ -7,6 +7,8 @@ any number of reports can be drawn from it without another scan of the table.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from wardwatch.operators.stacking import stack
 from wardwatch.schemas import ACCIDENTS, REQUESTS
 
 MEASURES = ("rows", "closed_requests", "total_days")
+GRAIN = "grain"
 
 
 def accident_tally(accidents: DataFrame) -> DataFrame:
@@ -43,11 +46,24 @@ def request_tally(requests: DataFrame) -> DataFrame:
     )
 
 
-def condense(tally: DataFrame) -> DataFrame:
-    """The same tally with one row per group, whose number does not follow the table's size."""
+def condense(tally: DataFrame, grains: Collection[Collection[str]]) -> DataFrame:
+    """The same tally with one row per group, whose number does not follow the table's size.
+
+    One pass sums it up at all ``grains``. Each names columns to group by, of which those that the
+    tally lacks are left out. :func:`at_grain` picks the rows of one.
+    """
     groups = [name for name in tally.columns if name not in MEASURES]
     sums = [F.sum(name).alias(name) for name in tally.columns if name in MEASURES]
-    return tally.groupBy(*groups).agg(*sums)
+    sets = [[name for name in groups if name in grain] for grain in grains]
+    label = F.concat_ws("-", *(F.when(F.grouping(name) == 0, name) for name in groups))
+    return tally.groupingSets(sets, *groups).agg(*sums, label.alias(GRAIN))
+
+
+def at_grain(condensed: DataFrame, grain: Collection[str]) -> DataFrame:
+    """The tally by one of the grains that :func:`condense` was given."""
+    groups = [name for name in condensed.columns if name in grain]
+    measures = [name for name in condensed.columns if name in MEASURES]
+    return condensed.where(F.col(GRAIN) == "-".join(groups)).select(*groups, *measures)
 
 
 def day_counts(tally: DataFrame, *group: str) -> DataFrame:
