@@ -66,3 +66,14 @@ def test_untouched_months_are_counted_once_and_null_keys_each_time_they_come(spa
     # The first run reads them for their keys, to lay them out, to compare and to count.
     assert rows_read(spark) - before < 5 * len(untouched)
     assert runs == [(1, True, 3, 2, 2, 5006), (2, True, 5, 0, 3, 5009), (3, False, 5, 0, 0, 5009)]
+
+
+def test_compared_months_are_not_read_again_for_the_count(spark, tmp_path):
+    stored = [request(str(number // 2)) for number in range(5000)]
+    stored += [request(None), {"case_summary": "undated"}, request("old", "2020-01-01")]
+    before = rows_read(spark)
+    runs = replay(spark, tmp_path, stored, [request("0", topic="x")], [request("0", "2024-04-01")])
+    # Both merges read March for its keys, to rewrite it and twice to compare. The first one also
+    # reads it to find the written months.
+    assert round((rows_read(spark) - before) / len(stored)) == 2 * 4 + 1
+    assert runs == [(1, True, 1, 2, 0, 5003), (2, True, 2, 0, 1, 5004), (3, False, 2, 0, 0, 5004)]

@@ -41,9 +41,13 @@ def replay_overwrites(table: StoredTable, archive: DataFrame, drop_zone: Folder)
             before = table.snapshot()
             outcome = merge_landing(table, f"{drop_zone.path}/landing", pattern=name)
             after = table.snapshot()
-            changed, inserted = _changes(table, before, after)
-            # Files never change, so the months that this run left alone need no second count.
-            table_rows = table_rows + inserted if before == counted else table.rows().count()
+            months = _written_months(table, before, after)
+            changed, inserted, compared = _changes(table, months, before, after)
+            if before == counted:
+                # Files never change, so the months that this run left alone need no second count.
+                table_rows += inserted
+            else:
+                table_rows = compared + table.rows(after.folders.keys() - months).count()
             counted = after
             values = (run_no, bool(outcome.merged), outcome.records, changed, inserted, table_rows)
             runs.append(dict(zip(RUN_LOG.names, values)))
@@ -74,14 +78,16 @@ def _overwrite(drop_zone: Folder, entry: str, records: DataFrame, spec: TableSpe
     drop_zone.move(f"{draft}/file_id=0", entry)
 
 
-def _changes(table: StoredTable, before: Snapshot, after: Snapshot) -> tuple[int, int]:
-    """The rows that changed and that were added, from the months that new extracts wrote to.
+def _changes(
+    table: StoredTable, months: set[str], before: Snapshot, after: Snapshot
+) -> tuple[int, int, int]:
+    """The rows of these months that changed, that were added, and that are there afterwards.
 
     An update makes all rows of a key alike, so a changed row is one that no longer occurs.
     Only a digest of each row is shuffled.
     """
-    if not (months := _written_months(table, before, after)):
-        return 0, 0
+    if not months:
+        return 0, 0, 0
     old, new = (
         table.read(months, snapshot).select(
             *_row_digest(table.spec), F.lit(snapshot is after).alias("is_new")
@@ -93,10 +99,10 @@ def _changes(table: StoredTable, before: Snapshot, after: Snapshot) -> tuple[int
         .groupBy(*_DIGEST_HALVES)
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
-    changed, added = versions.agg(
-        F.sum(F.when(F.col("new") == 0, F.col("old"))), F.sum(F.col("new") - F.col("old"))
-    ).first()
-    return changed or 0, added or 0
+    lost = F.when(F.col("new") == 0, F.col("old"))
+    totals = versions.agg(F.sum(lost), F.sum("old"), F.sum("new")).first()
+    changed, old_rows, new_rows = (total or 0 for total in totals)
+    return changed, new_rows - old_rows, new_rows
 
 
 def _written_months(table: StoredTable, before: Snapshot, after: Snapshot) -> set[str]:

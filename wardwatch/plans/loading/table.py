@@ -36,9 +36,9 @@ class StoredTable(SnapshotTable):
         self.spec = spec
         self.create_if_missing(spec.schema(*LOAD_ORDER, *FILE_ORDER), initial)
 
-    def rows(self) -> DataFrame:
+    def rows(self, months: Collection[str] | None = None) -> DataFrame:
         """The declared columns of the current version. Later commits do not affect the result."""
-        return self.read().select(*self.spec.columns)
+        return self.read(months).select(*self.spec.columns)
 
     def falls_in(self, partitions: Collection[str]) -> Column:
         months = [None if label == NULL_PARTITION else label for label in partitions]
